@@ -1,0 +1,116 @@
+"""Training rows packed into NumPy blocks, for fits that scan the same rows many times.
+
+A scan maps every block to a few additive statistics and adds them up. Only those statistics, whose
+size depends on the model and never on the data, leave the executors. One scan serves all the models
+of a study, so its cost in Spark jobs does not grow with the number of folds and settings.
+"""
+
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from duewatch.models.trees import as_matrix
+from duewatch.sources.storage import shared_folder
+
+BLOCK_ROWS = 32_768
+FAN_IN = 32
+MIN_TASK_ROWS, MAX_TASK_ROWS = 12_000, 2_000_000
+
+_PACKED = "key long, payload binary"
+
+
+def task_rows(frame: DataFrame, rows: int) -> int:
+    """Rows per task: few enough to use every core, and enough to outweigh the task's result."""
+    per_core = -(-rows // frame.sparkSession.sparkContext.defaultParallelism)
+    return min(max(per_core, MIN_TASK_ROWS), MAX_TASK_ROWS)
+
+
+def _pack(key: int, content: Any) -> pa.RecordBatch:
+    return pa.record_batch({"key": pa.array([key], pa.int64()), "payload": [pickle.dumps(content, protocol=5)]})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
+    for batch in batches:
+        for key, payload in zip(batch["key"], batch["payload"], strict=True):
+            yield key.as_py(), pickle.loads(payload.as_buffer())
+
+
+def _add_up(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    sums = {}
+    for key, part in parts:
+        sums[key] = sums[key] + part if key in sums else part
+    return sums
+
+
+def _merge(parts: pa.Table) -> pa.Table:
+    ((key, total),) = _add_up(_unpack(parts.to_batches())).items()
+    return pa.Table.from_batches([_pack(key, total)]).append_column("shard", parts["shard"][:1])
+
+
+def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= BLOCK_ROWS:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Checkpointed blocks, each holding rows of one numbered group. They survive executor loss."""
+
+    frame: DataFrame
+    partitions: int
+
+    @classmethod
+    def _store(cls, packed: DataFrame) -> "Blocks":
+        shared_folder(packed.sparkSession)
+        stored = packed.checkpoint()
+        return cls(stored, stored.rdd.getNumPartitions())
+
+    @classmethod
+    def pack(cls, rows: DataFrame, encode: Callable[[int, np.ndarray], Any]) -> "Blocks":
+        """Turn ``(group, values)`` rows into blocks of ``encode(group, matrix)``, without a shuffle."""
+
+        def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in _gather(batches):
+                groups, values = table["group"].to_numpy(), table["values"].combine_chunks()
+                for group in np.unique(groups).tolist():
+                    yield _pack(group, encode(group, as_matrix(values.filter(groups == group))))
+
+        return cls._store(rows.select("group", "values").mapInArrow(pack_partition, _PACKED))
+
+    def update(self, change: Callable[[int, Any], Any]) -> "Blocks":
+        """New blocks of ``change(group, block)``, with the lineage cut."""
+
+        def update_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_pack(group, change(group, block)) for group, block in _unpack(batches))
+
+        return self._store(self.frame.mapInArrow(update_partition, _PACKED))
+
+    def add_up(self, measure: Callable[[int, Any], Iterable[tuple[int, np.ndarray]]]) -> dict[int, np.ndarray]:
+        """The sum per key of the ``(key, array)`` pairs that ``measure(group, block)`` yields.
+
+        Sums are merged in a tree, so that nothing receives more than ``FAN_IN`` parts per key.
+        """
+
+        def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = _add_up(part for group, block in _unpack(batches) for part in measure(group, block))
+            return (_pack(key, total) for key, total in sums.items())
+
+        parts, shards = self.frame.mapInArrow(measure_partition, _PACKED), self.partitions
+        if shards > FAN_IN:
+            parts = parts.withColumn("shard", F.spark_partition_id())
+        while shards > FAN_IN:
+            merging = parts.withColumn("shard", F.expr(f"shard DIV {FAN_IN}")).groupBy("key", "shard")
+            parts, shards = merging.applyInArrow(_merge, f"{_PACKED}, shard long"), -(-shards // FAN_IN)
+        return _add_up(_unpack(parts.toArrow().to_batches()))
