@@ -29,6 +29,7 @@ from duewatch.plans import (
     training,
 )
 from duewatch.session import build_session
+from duewatch.sources.storage import temporary_stages
 from duewatch.sources.tables import write_csv
 from duewatch.streaming import ingest as stream_ingest
 from duewatch.streaming import monitoring as stream_monitoring
@@ -82,22 +83,27 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
-    job, master, save, as_csv = (options.pop(name) for name in ("job", "master", "save", "csv"))
-    try:
-        result = job(build_session(master), **options)
-    except GateFailed as failure:
-        failure.report.show(100, truncate=False)
-        print(failure, file=sys.stderr)
-        return EXIT_GATE_FAILED
-    except InputRefused as refusal:
-        print(refusal, file=sys.stderr)
-        return EXIT_INPUT_REFUSED
-    if not save:
+def _hand_over(result: DataFrame, path: str | None, as_csv: bool) -> None:
+    if not path:
         result.show(40, truncate=False)
     elif as_csv:
-        write_csv(result, save, mode="error")
+        write_csv(result, path, mode="error")
     else:
-        result.write.parquet(save)
+        result.write.parquet(path)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = vars(build_parser().parse_args(arguments))
+    job, master, path, as_csv = (options.pop(name) for name in ("job", "master", "save", "csv"))
+    spark = build_session(master)
+    with temporary_stages(spark):
+        try:
+            _hand_over(job(spark, **options), path, as_csv)
+        except GateFailed as failure:
+            failure.report.show(100, truncate=False)
+            print(failure, file=sys.stderr)
+            return EXIT_GATE_FAILED
+        except InputRefused as refusal:
+            print(refusal, file=sys.stderr)
+            return EXIT_INPUT_REFUSED
     return 0

@@ -19,9 +19,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def number_sql(name: str) -> str:
+    return f"nanvl(cast({quoted(name)} AS double), NULL)"
+
+
 def number(name: str) -> Column:
     """The column as a double, with NaN turned into null. Spark would rank NaN above every number."""
-    return F.expr(f"nanvl(cast({quoted(name)} AS double), NULL)")
+    return F.expr(number_sql(name))
 
 
 def filled(fill_values: Mapping[str, float]) -> dict[str, Column]:

@@ -10,7 +10,7 @@ from duewatch.functions.probability import clip_probability, logit, sigmoid
 from duewatch.functions.values import clip
 from duewatch.models.logistic import Problem, design_blocks, design_row, solve
 from duewatch.operators.metrics import probability_quality, score_counts
-from duewatch.operators.ordering import BLOCK, GROUP, group_key, sorted_blocks
+from duewatch.operators.ordering import BLOCK, GROUP, group_key, groups_fit_a_block, sorted_blocks
 from duewatch.operators.small import collect_bounded, literal_table
 from duewatch.sources.storage import materialize
 
@@ -34,18 +34,26 @@ def _pool_violators(pools: pa.Table) -> pa.Table:
 def fit_isotonic(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The knots ``(*by, raw, calibrated)`` of each group's least-squares non-decreasing map.
 
-    Pooling adjacent violators gives the same result in any order, so it runs on bounded blocks of
-    sorted scores first. Only their pools meet in the final merge, and a block of n rows has at most
-    about n^(2/3) of them, because their rates are distinct fractions.
+    Pooling adjacent violators gives the same result in any order. So it runs on bounded blocks of
+    sorted scores, and again on blocks of their pools, until each group's pools fit a single block
+    or are the map itself.
     """
-    singles = sorted_blocks(score_counts(scored, by), by, ["score"]).selectExpr(
-        *by, BLOCK, "score AS low", "score AS high", "positives", "positives + negatives AS rows"
+    pools = materialize(
+        score_counts(scored, by).selectExpr(
+            *by, "score AS low", "score AS high", "positives", "positives + negatives AS rows"
+        )
     )
-    local = singles.groupBy(*by, BLOCK).applyInArrow(_pool_violators, singles.schema)
-    one_block = local.withColumn(BLOCK, F.lit(0).cast("long"))
-    pools = one_block.groupBy(*by, BLOCK).applyInArrow(_pool_violators, singles.schema)
+
+    def pool_within(ranges: DataFrame, block: Column) -> DataFrame:
+        numbered = ranges.select(*by, *_POOL_COLUMNS, block.alias(BLOCK))
+        return numbered.groupBy(*by, BLOCK).applyInArrow(_pool_violators, numbered.schema).drop(BLOCK)
+
+    while not groups_fit_a_block(pools, by):
+        earlier, pools = pools, materialize(pool_within(sorted_blocks(pools, by, ["low"]), F.col(BLOCK)))
+        if pools.count() == earlier.count():
+            break
     return materialize(
-        pools.select(
+        pool_within(pools, F.lit(0)).select(
             *by,
             F.explode(F.array_distinct(F.array("low", "high"))).alias("raw"),
             (F.col("positives") / F.col("rows")).alias("calibrated"),

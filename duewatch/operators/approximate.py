@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.operators.distribution import long_values
-from duewatch.operators.drift import BINS, psi_of_bins
+from duewatch.operators.drift import BINS, bin_counts, psi_of_bins
 from duewatch.operators.metrics import roc_auc, score_curve, top_capture, top_rows
 from duewatch.sources.storage import materialize
 
@@ -42,14 +42,25 @@ def sketch_profile(
     return sketched.select(*sketched.columns[:-2], *points, "distinct_values")
 
 
-def _cell_counts(values: DataFrame, grids: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rows per ``cell``: 2i for values between grid points i - 1 and i, 2i + 1 for those on point i."""
-    placed = values.join(F.broadcast(grids.select("feature", "grid")), "feature", "left").withColumn("below", F.lit(0))
+def _cell_totals(values: DataFrame, grids: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each occupied ``cell`` with its ``rows``, those ``through`` it, the ``total`` and its decile ``bin``.
+
+    Cell 2i holds the values between grid points i - 1 and i, and cell 2i + 1 those on point i. A
+    binary search finds it. ``grids`` has one row of bounded size per feature.
+    """
+    placed = values.join(F.broadcast(grids), "feature", "left").withColumn("below", F.lit(0))
     for power in reversed(range(DRIFT_GRID.bit_length())):
         step = 2**power
         placed = placed.withColumn("below", F.expr(f"below + if(get(grid, below + {step - 1}) < value, {step}, 0)"))
-    cell = F.expr("if(value IS NULL, NULL, 2 * below + if(get(grid, below) = value, 1, 0))")
-    return placed.groupBy(*by, "feature", cell.alias("cell")).agg(F.count("value").alias("rows"))
+    cell = F.expr("2 * below + if(get(grid, below) = value, 1, 0) AS cell")
+    group = Window.partitionBy(*by, "feature")
+    return (
+        placed.groupBy(*by, "feature", cell)
+        .agg(F.count("value").alias("rows"))
+        .withColumns({"through": F.sum("rows").over(group.orderBy("cell")), "total": F.sum("rows").over(group)})
+        .join(F.broadcast(grids.select("feature", "cut_cells")), "feature", "left")
+        .withColumn("bin", F.expr("size(filter(cut_cells, cut -> cell >= cut))"))
+    )
 
 
 def sketch_drift(reference: DataFrame, current: DataFrame, features: Sequence[str], batch: str) -> DataFrame:
@@ -59,42 +70,44 @@ def sketch_drift(reference: DataFrame, current: DataFrame, features: Sequence[st
     of their own, so heavy ties add no error. A group has at most ``2 * DRIFT_GRID`` cells.
     """
     reference_values = long_values(reference, features)
-    fractions = ", ".join(f"{step}D / {DRIFT_GRID}" for step in range(1, DRIFT_GRID))
-    per_decile = DRIFT_GRID // BINS
+    fractions = ", ".join(f"{step / DRIFT_GRID!r}D" for step in range(1, DRIFT_GRID))
     grids = materialize(
         reference_values.groupBy("feature")
         .agg(F.expr(f"percentile_approx(value + 0D, array({fractions}), {SKETCH_ACCURACY}) AS points"))
-        .select(
+        .selectExpr(
             "feature",
-            F.array_distinct("points").alias("grid"),
-            F.filter("points", lambda _, index: (index + 1) % per_decile == 0).alias("deciles"),
+            "array_distinct(points) AS grid",
+            f"filter(points, (point, index) -> (index + 1) % {DRIFT_GRID // BINS} = 0) AS deciles",
         )
+        .withColumn("cut_cells", F.expr("transform(array_distinct(deciles), cut -> 2 * array_position(grid, cut) - 1)"))
     )
 
-    def rows_below_each_cell(values: DataFrame, by: Sequence[str], side: str) -> DataFrame:
-        counts = F.map_from_entries(F.collect_list(F.when(F.col("cell").isNotNull(), F.struct("cell", "rows"))))
-        running = F.expr(
-            f"aggregate(sequence(0, {2 * DRIFT_GRID}), array(0L),"
-            " (sums, cell) -> array_append(sums, sums[cell] + coalesce(counts[cell], 0L)))"
-        )
-        grouped = _cell_counts(values, grids, by).groupBy(*by, "feature")
-        totals = grouped.agg(counts.alias("counts"), F.sum("rows").alias(f"{side}_values"))
-        return totals.withColumn(f"{side}_below", running).drop("counts")
-
-    def bin_counts(side: str) -> str:
-        inner = f"transform(array_distinct(deciles), cut -> {side}_below[int(2 * array_position(grid, cut) - 1)])"
-        return f"zip_with(array_append({inner}, {side}_values), array_prepend({inner}, 0L), (to, from) -> to - from)"
+    def sizes(side: str) -> list[Column]:
+        bins = F.slice(bin_counts("rows", BINS), 1, F.max(F.array_size("cut_cells")) + 1)
+        return [F.sum("rows").alias(f"{side}_values"), bins.alias(f"{side}_bins")]
+
+    shares = "collect_list(struct(cell, try_divide(through, total) AS share))"
+    share_below = "coalesce(array_max(filter(shares, each -> each.cell < upper).share), 0D)"
+    per_feature = (
+        _cell_totals(reference_values, grids, [])
+        .groupBy("feature")
+        .agg(*sizes("reference"), F.expr(f"{shares} AS shares"))
+        .withColumn("share_below", F.expr(f"transform(sequence(0, {2 * DRIFT_GRID}), upper -> {share_below})"))
+    )
+    per_feature = materialize(per_feature.drop("shares").join(grids.select("feature", "deciles"), "feature"))
 
-    gaps = (
-        "zip_with(reference_below, current_below,"
-        " (r, c) -> abs(try_divide(r, reference_values) - try_divide(c, current_values)))"
+    # The current side is flat between its occupied cells, so the widest gap lies at the edge of one.
+    widest_gap = F.expr(
+        "max(greatest(abs(try_divide(through - rows, total) - share_below[cell]),"
+        " abs(try_divide(through, total) - share_below[cell + 1]))) AS widest_gap"
     )
-    per_feature = grids.join(rows_below_each_cell(reference_values, [], "reference"), "feature")
     return (
-        rows_below_each_cell(long_values(current, features, [batch]), [batch], "current")
+        _cell_totals(long_values(current, features, [batch]), grids, [batch])
+        .join(F.broadcast(per_feature.select("feature", "share_below")), "feature", "left")
+        .groupBy(batch, "feature")
+        .agg(*sizes("current"), widest_gap)
         .join(F.broadcast(per_feature), "feature", "left")
         .fillna(0, ["reference_values"])
-        .withColumns({f"{side}_bins": F.expr(bin_counts(side)) for side in ("reference", "current")})
         .select(
             batch,
             "feature",
@@ -102,7 +115,7 @@ def sketch_drift(reference: DataFrame, current: DataFrame, features: Sequence[st
             "current_values",
             "deciles",
             psi_of_bins().alias("psi"),
-            F.expr(f"array_max({gaps}) AS ks_statistic"),
+            F.when(F.col("reference_values") > 0, F.col("widest_gap")).alias("ks_statistic"),
         )
     )
 

@@ -13,8 +13,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.functions.values import number
+from duewatch.functions.values import number_sql, quoted
 from duewatch.operators.ordering import running_totals
+from duewatch.sources.storage import materialize
 
 
 def exact_fraction(fraction: float | Fraction) -> Fraction:
@@ -24,13 +25,12 @@ def exact_fraction(fraction: float | Fraction) -> Fraction:
 
 def long_values(frame: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(*keep, feature, value)`` row per cell, so that all features share one shuffle."""
-    numbers = frame.select(*keep, *[number(name).alias(f"_{index}") for index, name in enumerate(features)])
-    cells = [F.col(f"_{index}").alias(name) for index, name in enumerate(features)]
-    return numbers.unpivot(list(keep), cells, "feature", "value")
+    numbers = frame.selectExpr(*map(quoted, keep), *[f"{number_sql(name)} AS {quoted(name)}" for name in features])
+    return numbers.unpivot(list(keep), None, "feature", "value")
 
 
 def accumulate(counts: DataFrame, by: Sequence[str], weights: Sequence[str] = ("rows",)) -> DataFrame:
-    """Make a distribution from ``(*by, value, *weights)`` rows with distinct values.
+    """Make a distribution from stored ``(*by, value, *weights)`` rows with distinct values.
 
     The count of the null value moves to ``<weight>_missing``, so ``<weight>``, ``<weight>_through``
     and ``<weight>_total`` cover real values only while wholly missing groups keep a row.
@@ -42,7 +42,7 @@ def accumulate(counts: DataFrame, by: Sequence[str], weights: Sequence[str] = ("
 
 def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """The distribution of the column ``value`` per group, weighted by ``rows``."""
-    return accumulate(values.groupBy(*by, "value").agg(F.count("*").alias("rows")), by)
+    return accumulate(materialize(values.groupBy(*by, "value").agg(F.count("*").alias("rows"))), by)
 
 
 def quantile(fraction: float | Fraction, weight: str = "rows") -> Column:

@@ -1,7 +1,7 @@
 """Exact drift statistics between a reference and a current population.
 
-Every function starts from *side counts*: ``(*by, value, reference, current)`` with one row per
-distinct value, null included. Counts add up, so those of a frozen reference can be stored once and
+Every function starts from stored *side counts*: ``(*by, value, reference, current)`` with one row
+per distinct value, null included. Counts add up, so those of a frozen reference are taken once and
 those of a stream can grow batch by batch.
 """
 
@@ -44,7 +44,7 @@ class DriftLimits:
 def side_counts(frame: DataFrame, features: Sequence[str], is_reference: Column) -> DataFrame:
     """Side counts per ``feature`` of a table that holds both populations and nothing else."""
     sided = require_columns(frame, features).withColumn("_is_reference", is_reference)
-    return (
+    return materialize(
         long_values(sided, features, ["_is_reference"])
         .groupBy("feature", "value")
         .agg(F.count_if("_is_reference").alias("reference"), F.count_if(~F.col("_is_reference")).alias("current"))
@@ -60,7 +60,7 @@ def against_reference(reference: DataFrame, current: DataFrame, key: str, batch:
     repeated = reference.join(batches, key).withColumn(batch, F.explode("_batches")).drop("_batches")
     sides = [repeated.withColumnRenamed("count", "reference"), current.withColumnRenamed("count", "current")]
     totals = [F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in SIDES]
-    return union_by_name(sides).groupBy(key, batch, "value").agg(*totals)
+    return materialize(union_by_name(sides).groupBy(key, batch, "value").agg(*totals))
 
 
 def _describe(side: str) -> list[Column]:
@@ -74,7 +74,7 @@ def _describe(side: str) -> list[Column]:
     ]
 
 
-def _bin_counts(side: str, bins: int) -> Column:
+def bin_counts(side: str, bins: int) -> Column:
     """Aggregate: the side's rows per value of the column ``bin``, as an array with empty bins kept."""
     return F.expr(f"array({', '.join(f'sum(if(bin = {index}, `{side}`, 0))' for index in range(bins))})")
 
@@ -88,7 +88,6 @@ def compare(counts: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame
     has ``reference_iqr``, ``ks_statistic``, ``missingness_change_pp`` and ``out_of_range_rows``.
     """
     by = list(by)
-    counts = materialize(counts)
     cdf_gap = "try_divide(reference_through, reference_total) - try_divide(current_through, current_total)"
     quantiles = F.array(*[quantile(Fraction(step, bins), "reference") for step in range(bins + 1)])
     summary = materialize(
@@ -110,7 +109,7 @@ def compare(counts: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame
         .withColumn("bin", F.expr(f"if(value IS NOT NULL, {cuts_passed}, NULL)"))
         .groupBy(*by)
         .agg(
-            *[_bin_counts(side, bins).alias(f"{side}_bins") for side in SIDES],
+            *[bin_counts(side, bins).alias(f"{side}_bins") for side in SIDES],
             F.expr("sum(int(value NOT BETWEEN reference_min AND reference_max) * `current`) AS out_of_range_rows"),
         )
     )
@@ -223,7 +222,7 @@ def equal_width_psi(counts: DataFrame, by: Sequence[str], bins: int = BINS) -> D
         .withColumn("bin", F.expr(f"least({bins - 1}, floor({bins} * (value - low) / (high - low)))"))
         .groupBy(*by)
         .agg(
-            *[_bin_counts(side, bins).alias(f"{side}_bins") for side in SIDES],
+            *[bin_counts(side, bins).alias(f"{side}_bins") for side in SIDES],
             *[F.sum(side).alias(f"{side}_values") for side in SIDES],
         )
         .select(*by, psi_of_bins().alias("equal_width_psi"))

@@ -9,7 +9,6 @@ from duewatch.errors import InputRefused
 
 SALTS = 256
 SALT = "_salt"
-HOT_KEYS = 10_000
 
 
 def salt(row_id: str) -> Column:
@@ -28,18 +27,6 @@ def with_group_count(frame: DataFrame, key: str, row_id: str, name: str) -> Data
     return salted.join(totals, [key, SALT], "left").select(*[frame[column] for column in frame.columns], name)
 
 
-def join_counted(rows: DataFrame, counted: DataFrame, keys: Sequence[str], share: Column) -> DataFrame:
-    """Inner-join rows to a table with one row per key that knows each key's ``share`` of ``rows``.
-
-    Shares add up to 1, so fewer than ``HOT_KEYS`` keys exceed ``1 / HOT_KEYS``. Those are broadcast
-    and their rows stay in place; all other keys are light enough to shuffle.
-    """
-    keys, is_hot = list(keys), share > 1 / HOT_KEYS
-    hot = counted.where(is_hot)
-    light_rows = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
-    return rows.join(F.broadcast(hot), keys).unionByName(light_rows.join(counted.where(~is_hot), keys))
-
-
 def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join that refuses a right side with repeated keys, which would multiply rows unnoticed."""
     if not right.groupBy(*keys).count().where(F.col("count") > 1).isEmpty():
@@ -47,7 +34,10 @@ def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return left.join(right, list(keys), "left")
 
 
-def spread(frame: DataFrame, row_id: str, rows_per_task: int = 1_000_000) -> DataFrame:
-    """Partition for work that costs far more per row than reading it: at least one task per core."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(max(cores, frame.count() // rows_per_task), row_id)
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a part of a small input, ahead of work that costs far more per row than a shuffle.
+
+    An input that already has more splits than there are cores stays where it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)

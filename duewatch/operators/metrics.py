@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.values import number, ratio_or_zero
 from duewatch.operators.distribution import exact_fraction
 from duewatch.operators.ordering import running_totals
+from duewatch.sources.storage import materialize
 
 CORE_METRICS = ("roc_auc", "average_precision", "brier", "ece", "top20_capture")
 LOWER_IS_BETTER = ("brier", "ece")
@@ -36,12 +37,8 @@ def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.where("positives + negatives > 0")
 
 
-def accumulate_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return running_totals(counts, by, [F.desc("score")], ["positives", "negatives"])
-
-
 def score_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return accumulate_scores(score_counts(scored, by), by)
+    return running_totals(materialize(score_counts(scored, by)), by, [F.desc("score")], ["positives", "negatives"])
 
 
 def roc_auc() -> Column:

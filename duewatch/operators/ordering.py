@@ -1,9 +1,11 @@
 """Running totals and row numbers over groups of any size.
 
-``Window.partitionBy(group).orderBy(value)`` sends a whole group to one task. Here rows are
-range-partitioned on group *and* sort key, so a large group spreads over as many tasks as it needs,
-and are then cut into blocks of bounded size. Work inside a block is local, and blocks are tied
-together by a table with one row per block.
+``Window.partitionBy(group).orderBy(value)`` sends a whole group to one task, so it is used only
+after counting shows that every group is small. Otherwise rows are range-partitioned on group *and*
+sort key, which spreads a large group over as many tasks as it needs, and are cut into blocks of
+bounded size. Work inside a block is local, and a table with one row per block ties them together.
+
+The input is read more than once, so it should be stored or cheap to compute.
 """
 
 from collections.abc import Sequence
@@ -11,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewatch.functions.values import quoted
 from duewatch.sources.storage import materialize
 
 BLOCK_ROWS_SETTING = "spark.duewatch.blockRows"
@@ -25,6 +26,10 @@ def block_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def groups_fit_a_block(frame: DataFrame, by: Sequence[str]) -> bool:
+    return frame.groupBy(*by).count().where(f"count > {block_rows(frame)}").isEmpty()
+
+
 def group_key(by: Sequence[str]) -> Column:
     """The grouping columns as one value that joins null to null, and exists when there are none."""
     return F.struct(*by) if by else F.lit(0)
@@ -41,6 +46,15 @@ def sorted_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[Column |
     return stored.withColumns({GROUP: group_key(by), BLOCK: F.expr(f"{POSITION} DIV {block_rows(frame)}")})
 
 
+def _window_totals(by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]) -> dict[str, Column]:
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    frames = {
+        "through": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return {f"{name}_{suffix}": F.sum(name).over(rows) for name in amounts for suffix, rows in frames.items()}
+
+
 def running_totals(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
@@ -48,20 +62,23 @@ def running_totals(
 
     ``order`` must identify a row within its group, as it does after grouping by the sort key.
     """
-    blocks = sorted_blocks(frame, by, order)
-    earlier = f"PARTITION BY {GROUP} ORDER BY {BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    inside = f"PARTITION BY {GROUP}, {BLOCK} ORDER BY {POSITION} ROWS UNBOUNDED PRECEDING"
-
-    offsets, results = [], []
-    for name in amounts:
-        amount, offset, total = quoted(name), quoted(f"{name}_offset"), quoted(f"{name}_total")
-        offsets.append(f"coalesce(sum({amount}) OVER ({earlier}), 0) AS {offset}")
-        offsets.append(f"sum({amount}) OVER (PARTITION BY {GROUP}) AS {total}")
-        results += [f"{offset} + sum({amount}) OVER ({inside}) AS {quoted(f'{name}_through')}", total]
+    if groups_fit_a_block(frame, by):
+        return frame.withColumns(_window_totals(by, order, amounts))
 
-    block_sums = blocks.groupBy(GROUP, BLOCK).agg(*[F.sum(name).alias(name) for name in amounts])
-    placed = blocks.join(block_sums.selectExpr(GROUP, BLOCK, *offsets), [GROUP, BLOCK])
-    return placed.selectExpr(*map(quoted, frame.columns), *results)
+    blocks = sorted_blocks(frame, by, order)
+    offsets = (
+        blocks.groupBy(GROUP, BLOCK)
+        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .withColumns(_window_totals([GROUP], [BLOCK], amounts))
+        .withColumns({f"{name}_through": F.col(f"{name}_through") - F.col(name) for name in amounts})
+        .drop(*amounts)
+    )
+    inside = Window.partitionBy(GROUP, BLOCK).orderBy(POSITION)
+    return (
+        blocks.join(offsets, [GROUP, BLOCK])
+        .withColumns({f"{name}_through": F.col(f"{name}_through") + F.sum(name).over(inside) for name in amounts})
+        .drop(GROUP, BLOCK, POSITION)
+    )
 
 
 def row_numbers(
@@ -72,17 +89,18 @@ def row_numbers(
     size: str = "group_rows",
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``, which must be unique, and add the group's size."""
+    if groups_fit_a_block(frame, by):
+        group = Window.partitionBy(*by)
+        numbered = F.row_number().over(group.orderBy(*order)).cast("long")
+        return frame.withColumns({number: numbered, size: F.count("*").over(group)})
+
     blocks = sorted_blocks(frame, by, order)
-    group = Window.partitionBy(GROUP)
     starts = (
         blocks.groupBy(GROUP, BLOCK)
         .agg(F.count("*").alias("_rows"), F.max(POSITION).alias("_last"))
-        .select(
-            GROUP,
-            BLOCK,
-            (F.sum("_rows").over(group.orderBy(BLOCK)) - F.col("_last")).alias("_shift"),
-            F.sum("_rows").over(group).alias(size),
-        )
+        .withColumns(_window_totals([GROUP], [BLOCK], ["_rows"]))
+    )
+    numbered = F.col("_rows_through") - (F.col("_last") - F.col(POSITION))
+    return blocks.join(starts, [GROUP, BLOCK]).select(
+        *frame.columns, numbered.alias(number), F.col("_rows_total").alias(size)
     )
-    numbered = (F.col(POSITION) + F.col("_shift")).alias(number)
-    return blocks.join(starts, [GROUP, BLOCK]).select(*frame.columns, numbered, size)

@@ -1,10 +1,10 @@
 """Model-free feature screening: profiles, association with a binary outcome, and redundancy."""
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +12,11 @@ from duewatch.functions.labels import item_at
 from duewatch.functions.statistics import correlation
 from duewatch.functions.values import holds, number
 from duewatch.operators.distribution import accumulate, centred_rank, long_values, median
-from duewatch.operators.joins import join_counted
 from duewatch.operators.ordering import running_totals
 from duewatch.sources.storage import materialize
 
 NEAR_CONSTANT_SHARE = 0.995
+FREQUENT_VALUES = 250_000
 
 
 def outcome_counts(frame: DataFrame, features: Sequence[str], outcome: str, by: Sequence[str] = ()) -> DataFrame:
@@ -100,27 +100,54 @@ def identical_pairs(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _rank_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Sum, per pair of features, the complete rows and the products and squares of their ranks."""
+def _rank_moments(batch: pa.RecordBatch, frequent: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Sum, per pair of features, the complete rows and the products and squares of their ranks.
+
+    ``frequent`` has each feature's frequent values, sorted, and their ranks. The other ranks come
+    with the row, as ``rare``.
+    """
+    width = len(frequent)
+    values = batch["row"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    ranks = np.zeros((width, len(values), width))
+    for column, (known, known_ranks) in enumerate(frequent):
+        if len(known):
+            ranks[column] = known_ranks.take(known.searchsorted(values[:, column]), axis=0, mode="clip")
+    rare = batch["rare"].flatten()
+    places = rare.field("column").to_numpy(), batch["rare"].value_parent_indices().to_numpy()
+    ranks[places] = rare.field("ranks").flatten().to_numpy().reshape(-1, width)
+
+    present = 1.0 - np.isnan(values)
+    ranks *= present.T[:, :, None] * present
+    squares = np.einsum("anb,anb->ab", ranks, ranks)
     first, second = np.triu_indices(width, 1)
-    for batch in batches:
-        cells = batch["cells"].flatten()
-        row, column = batch["cells"].value_parent_indices().to_numpy(), cells.field("column").to_numpy()
-        present = np.zeros((len(batch), width))
-        present[row, column] = 1
-        ranks = np.zeros((len(batch), width, width))
-        ranks[row, column] = cells.field("ranks").flatten().to_numpy().reshape(-1, width) * present[row]
-        squares = np.einsum("nab,nab->ab", ranks, ranks)
-        yield pa.record_batch(
-            {
-                "first": first.astype(np.int32),
-                "second": second.astype(np.int32),
-                "pair_rows": (present.T @ present)[first, second].astype(np.int64),
-                "products": np.einsum("nab,nba->ab", ranks, ranks)[first, second],
-                "first_squares": squares[first, second],
-                "second_squares": squares[second, first],
-            }
+    return pa.record_batch(
+        {
+            "first": first.astype(np.int32),
+            "second": second.astype(np.int32),
+            "pair_rows": (present.T @ present)[first, second].astype(np.int64),
+            "products": np.einsum("anb,bna->ab", ranks, ranks)[first, second],
+            "first_squares": squares[first, second],
+            "second_squares": squares[second, first],
+        }
+    )
+
+
+def _partner_ranks(cells: DataFrame, width: int) -> DataFrame:
+    """Per ``column`` and ``value``: its centred ``ranks`` among the rows that have each other column.
+
+    Shares of all cells add up to 1, so fewer than ``FREQUENT_VALUES`` values are ``is_frequent``.
+    """
+    partners = [f"with_{index}" for index in range(width)]
+    with_partner = [F.expr(f"count(row[{index}]) AS {name}") for index, name in enumerate(partners)]
+    counts = materialize(cells.groupBy("column", "value").agg(F.count("*").alias("rows"), *with_partner))
+    return materialize(
+        running_totals(counts, ["column"], ["value"], ["rows", *partners]).select(
+            "column",
+            "value",
+            F.expr(f"rows / rows_total / {width} > 1 / {FREQUENT_VALUES} AS is_frequent"),
+            F.array(*map(centred_rank, partners)).alias("ranks"),
         )
+    )
 
 
 def spearman_pairs(frame: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
@@ -128,32 +155,28 @@ def spearman_pairs(frame: DataFrame, features: Sequence[str], row_id: str) -> Da
 
     Sorting once per pair would take a shuffle of rows times pairs. Instead each value of a feature
     is counted once per *partner* that is present in the row, so one sort of the distinct values
-    yields its rank against every partner. Rows then fetch the ranks of their own values.
+    yields its rank against every partner. The ranks of frequent values are broadcast, which leaves
+    only rare values, and so no hot key, to be joined.
     """
     width = len(features)
-    partners = [f"with_{index}" for index in range(width)]
-    keys = ["column", "value"]
     rows = frame.select(row_id, F.array(*map(number, features)).alias("row"))
-    cells = rows.select("*", F.posexplode("row").alias(*keys)).where(F.col("value").isNotNull())
-    counts = cells.groupBy(*keys).agg(
-        F.count("*").alias("rows"), *[F.expr(f"count(row[{index}]) AS {name}") for index, name in enumerate(partners)]
-    )
-    ranks = materialize(
-        running_totals(counts, ["column"], ["value"], ["rows", *partners]).select(
-            *keys,
-            (F.col("rows") / F.col("rows_total") / width).alias("share"),
-            F.array(*map(centred_rank, partners)).alias("ranks"),
-        )
+    cells = rows.select("*", F.posexplode("row").alias("column", "value")).where("value IS NOT NULL")
+    ranks = _partner_ranks(cells, width)
+
+    table = ranks.where("is_frequent").toArrow().sort_by("value")
+    by_column = [table.filter(pc.field("column") == column) for column in range(width)]
+    frequent = frame.sparkSession.sparkContext.broadcast(
+        [(each["value"].to_numpy(), pc.list_flatten(each["ranks"]).to_numpy().reshape(-1, width)) for each in by_column]
     )
-    ranked_rows = (
-        join_counted(cells.drop("row"), ranks, keys, F.col("share"))
+    rare = (
+        cells.join(ranks.where("NOT is_frequent"), ["column", "value"])
         .repartition(row_id)
         .groupBy(row_id)
-        .agg(F.collect_list(F.struct("column", "ranks")).alias("cells"))
+        .agg(F.collect_list(F.struct("column", "ranks")).alias("rare"))
     )
     sums = ("products", "first_squares", "second_squares")
-    moments = ranked_rows.select("cells").mapInArrow(
-        lambda batches: _rank_moments(batches, width),
+    moments = rows.join(rare, row_id, "left").mapInArrow(
+        lambda batches: (_rank_moments(batch, frequent.value) for batch in batches),
         "first int, second int, pair_rows long, " + ", ".join(f"{name} double" for name in sums),
     )
     return moments.groupBy(

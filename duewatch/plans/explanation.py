@@ -36,7 +36,7 @@ def _holdout(rows: DataFrame) -> DataFrame:
 
 
 def _contributions(package: ModelPackage, loans: DataFrame, keep: list[str]) -> DataFrame:
-    return shapley.contributions(spread(loans, "row_id"), package.trees, package.inputs(), package.features, keep)
+    return shapley.contributions(spread(loans), package.trees, package.inputs(), package.features, keep)
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def reason_codes(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Name the five features that weigh most in the score of every flagged holdout loan."""
     package = deployed_package(spark, data_dir)
     scored = package.score(_holdout(training_rows(spark, data_dir)))
-    flagged = spread(materialize(scored.where(F.col("score") >= p.OPERATING_THRESHOLD)), "row_id")
+    flagged = spread(materialize(scored.where(F.col("score") >= p.OPERATING_THRESHOLD)))
     return Output(spark, output_dir).table("reason_codes", _reasons(package, flagged, ["row_id"], REASONS))
 
 
@@ -155,7 +155,7 @@ def _search_singles(spark: SparkSession, data_dir: str) -> tuple[what_if.Counter
     package, rows = deployed_package(spark, data_dir), training_rows(spark, data_dir)
     search = what_if.CounterfactualSearch(package, rows.where(p.TRAINING.contains("day")), p.OPERATING_THRESHOLD)
     best = search.nearest(package.features, SINGLE_GRID, at_once=1)
-    return search, spread(_holdout(rows), "row_id").withColumn("best", best)
+    return search, spread(_holdout(rows)).withColumn("best", best)
 
 
 def _counterfactuals(searched: DataFrame, **change: Column) -> DataFrame:

@@ -137,7 +137,7 @@ def second_opinion_drift(
 ) -> DataFrame:
     """Repeat the drift test with equal-width bins, to see which alarms depend on the choice of bins."""
     scored = deployed_package(spark, data_dir).score(_monitored_loans(spark, data_dir))
-    counts = materialize(_holdout_against_development(scored, MONITORED))
+    counts = _holdout_against_development(scored, MONITORED)
     limit = monitoring_policy(spark, policy_path).drift.psi_watch
     by_deciles, by_width = (holds(F.col(name) >= limit) for name in ("decile_psi", "equal_width_psi"))
     agreement = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch import portfolio as p
-from duewatch.operators.joins import with_group_count
+from duewatch.operators.joins import spread, with_group_count
 from duewatch.operators.ordering import row_numbers
 from duewatch.operators.summaries import fold_statistics
 from duewatch.sources import audit_log, run_log
@@ -59,7 +59,7 @@ def experiment_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.round("mean_brier", 12).asc_nulls_last(),
         "config_id",
     ]
-    ranked = row_numbers(settings, family, order)
+    ranked = row_numbers(materialize(settings), family, order)
     best = ranked.where("row_number = 1").select(*family, F.col("mean_roc_auc").alias("best_roc_auc"))
     return ranked.join(best, family).selectExpr(
         *settings.columns, "int(row_number) AS config_rank", "mean_roc_auc - best_roc_auc AS roc_auc_vs_best"
@@ -68,4 +68,4 @@ def experiment_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn an outside tool's nested drift reports into one row per monitored column."""
-    return column_drift_entries(load(spark, data_dir, "drift_reports", ("report_id", "created_at", "body")))
+    return column_drift_entries(spread(load(spark, data_dir, "drift_reports", ("report_id", "created_at", "body"))))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duewatch import portfolio as p
 from duewatch.functions.values import parse_number
+from duewatch.operators.joins import spread
 from duewatch.operators.metrics import CORE_METRICS, evaluate, top_rows
 from duewatch.operators.ordering import row_numbers
 from duewatch.operators.small import literal_table
@@ -49,7 +50,7 @@ def batch_scoring(
 
 def request_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer each JSON request once, with its scores or with the reason for refusing it."""
-    requests = load(spark, data_dir, "score_requests", ("request_id", "body"))
+    requests = spread(load(spark, data_dir, "score_requests", ("request_id", "body")))
     package, output = deployed_package(spark, data_dir), Output(spark, output_dir)
     answers = materialize(package.answer_requests(requests, "body", ["request_id"]).distinct())
     output.table("scored_requests", answers.where("status = 'scored'"))
@@ -64,7 +65,7 @@ def risk_priority_list(spark: SparkSession, data_dir: str, fraction: float = 0.2
     scored = deployed_package(spark, data_dir).score(loans, *scores).select(p.LOAN_ID, "batch_week", *scores).distinct()
     order = [F.desc("calibrated_score"), F.desc("raw_score"), p.LOAN_ID]
     return (
-        row_numbers(scored, ["batch_week"], order, "priority_rank", "batch_rows")
+        row_numbers(materialize(scored), ["batch_week"], order, "priority_rank", "batch_rows")
         .where(f"priority_rank <= {top_rows(fraction, 'batch_rows')}")
         .select(p.LOAN_ID, "batch_week", "priority_rank", "batch_rows", *scores)
         .withColumn("flagged", F.col("calibrated_score") >= p.OPERATING_THRESHOLD)

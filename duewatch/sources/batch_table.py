@@ -1,5 +1,6 @@
 """A Parquet table that grows in numbered batches, so that repeating a batch changes nothing."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from duewatch.errors import InputRefused
 from duewatch.sources.storage import matching_paths, write_parquet
 
-BATCH = "batch_id"
+CHANGES, SNAPSHOT = "changes", "snapshot"
 
 
 @dataclass(frozen=True)
@@ -17,29 +18,43 @@ class BatchTable:
     """One ``batch_id=<n>`` partition per batch. Earlier batches are never rewritten.
 
     Without ``keys`` the batches simply add up. With them each batch is an upsert: it holds the new
-    state of the keys that it touches, and a key's latest row counts.
+    state of the keys that it touches, and a key's latest row counts. A snapshot of the whole table
+    then follows every ``snapshot_every`` batches, so that a read never has to merge more than that.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
+    snapshot_every: int = 50
 
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch, replacing whatever an interrupted attempt left of it."""
-        return write_parquet(rows, f"{self.path}/{BATCH}={batch_id}")
+    def _folder(self, batch_id: int | str, kind: str) -> str:
+        return f"{self.path}/batch_id={batch_id}/kind={kind}"
 
-    def batch_ids(self) -> list[int]:
+    def batch_ids(self, kind: str = CHANGES) -> list[int]:
         """The batches that were written completely."""
-        markers = matching_paths(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix(f"{BATCH}=")) for marker in markers)
+        markers = matching_paths(self.spark, f"{self._folder('*', kind)}/_SUCCESS")
+        return sorted(int(marker.split("/")[-3].removeprefix("batch_id=")) for marker in markers)
+
+    def _live_folders(self, before: float = math.inf) -> list[str]:
+        """The latest snapshot, if there is one, and the changes since."""
+        start = max((batch_id for batch_id in self.batch_ids(SNAPSHOT) if batch_id < before), default=-1)
+        changes = [self._folder(batch_id, CHANGES) for batch_id in self.batch_ids() if start < batch_id < before]
+        return changes if start < 0 else [self._folder(start, SNAPSHOT), *changes]
 
-    def read(self) -> DataFrame:
-        """The table as of the complete batches that exist now."""
-        folders = [f"{self.path}/{BATCH}={batch_id}" for batch_id in self.batch_ids()]
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch, replacing whatever an interrupted attempt left of it."""
+        written = write_parquet(rows, self._folder(batch_id, CHANGES))
+        if self.keys and len(self._live_folders()) > self.snapshot_every:
+            write_parquet(self.read(), self._folder(batch_id, SNAPSHOT))
+        return written
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as of its complete batches, or of those ``before`` a given one."""
+        folders = self._live_folders(before)
         if not folders:
             raise InputRefused(f"Nothing has been written to {self.path} yet")
         rows = self.spark.read.option("basePath", self.path).parquet(*folders)
         if self.keys and len(folders) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
             rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        return rows.drop(BATCH)
+        return rows.drop("batch_id", "kind")

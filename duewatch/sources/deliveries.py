@@ -15,7 +15,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from duewatch.functions.dates import parse_date
 from duewatch.functions.values import parse_integer, parse_number
+from duewatch.operators.joins import spread
 from duewatch.operators.ordering import running_totals
+from duewatch.sources.storage import materialize
 from duewatch.sources.tables import CSV_OPTIONS
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -49,15 +51,15 @@ def lines_of_contents(files: DataFrame) -> DataFrame:
     """The non-empty lines of a table with one ``(file_name, content)`` row per file."""
     pieces = F.split(F.regexp_replace("content", rf"\A{BYTE_ORDER_MARK}", ""), r"\r?\n|\r\z")
     lines = files.select("file_name", F.posexplode(F.array_remove(pieces, "")).alias("position", "line"))
-    return lines.withColumn("chunk", F.expr(f"position DIV {LINES_PER_CHUNK}"))
+    return spread(lines.withColumn("chunk", F.expr(f"position DIV {LINES_PER_CHUNK}")))
 
 
 def index_chunks(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Per chunk: its file's ``header_ok`` and the shifts that turn a position into line numbers."""
+    """Stored, per chunk: its file's ``header_ok`` and the shifts that turn a position into line numbers."""
     names = ",".join(f'(?:{re.escape(name)}|"{re.escape(name)}")' for name in columns)
     is_header = F.col("line").rlike(rf"\A{names}\z")
     in_file = Window.partitionBy("file_name").orderBy("chunk")
-    chunks = (
+    chunks = materialize(
         lines.groupBy("file_name", "chunk")
         .agg(
             F.count("*").alias("lines"),
@@ -74,7 +76,7 @@ def index_chunks(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
     numbered = running_totals(chunks, [], ["file_name", "chunk"], ["data_lines"])
     row_shift = (F.col("data_lines_through") - F.col("last")).alias("row_shift")
-    return numbered.select("file_name", "chunk", "header_ok", "line_shift", row_shift)
+    return materialize(numbered.select("file_name", "chunk", "header_ok", "line_shift", row_shift))
 
 
 def parse_lines(lines: DataFrame, columns: Mapping[str, str], chunks: DataFrame | None = None) -> DataFrame:

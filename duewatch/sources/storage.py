@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.errors import InputRefused
 
+_stages_to_remove: ContextVar[list[str]] = ContextVar("stages_to_remove")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
@@ -28,6 +32,30 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stage_path(spark: SparkSession) -> str:
+    """A new scratch path for an intermediate result. See :func:`temporary_stages` for its removal."""
+    path = scratch_path(spark, "stage")
+    _stages_to_remove.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the intermediate results that were made inside, and nothing else.
+
+    Frames that a job returns may still read them, so use those up inside the block.
+    """
+    made: list[str] = []
+    token = _stages_to_remove.set(made)
+    try:
+        yield
+    finally:
+        _stages_to_remove.reset(token)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a frame that reads it."""
     frame.write.mode("overwrite").parquet(path)
@@ -37,10 +65,10 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder.
 
-    Unlike a cache, the result survives the loss of executors, needs no release and tells the
-    optimizer its true size, so that it is broadcast only when it really is small.
+    Unlike a cache, the result survives the loss of executors and tells the optimizer its true
+    size, so that it is broadcast only when it really is small.
     """
-    return write_parquet(frame, scratch_path(frame.sparkSession, "stage"))
+    return write_parquet(frame, stage_path(frame.sparkSession))
 
 
 def _locate(spark: SparkSession, path: str):

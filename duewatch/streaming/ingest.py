@@ -23,7 +23,7 @@ def _ingest_lines(output: Output, batch_id: int, files: DataFrame, lines: DataFr
 
     is_loan = F.col("status") == "ok"
     reason = F.when(is_loan, unusable_reason(F.col(p.DATE)))
-    chunks = materialize(deliveries.index_chunks(lines, DELIVERY_TYPES))
+    chunks = deliveries.index_chunks(lines, DELIVERY_TYPES)
     parsed = materialize(deliveries.parse_lines(lines, DELIVERY_TYPES, chunks).withColumn("reason", reason))
     is_accepted, lineage = is_loan & F.col("reason").isNull(), ("file_name", "line_no")
     store("accepted_loans", CLEANING.blank_cells(parsed.where(is_accepted).select(*lineage, *p.SOURCE_COLUMNS)))
@@ -74,13 +74,14 @@ def stream_customer_history(
     The table names customers, so it lives under ``restricted`` and apart from anything model-ready.
     """
     output, keys = Output(spark, output_dir), [p.CUSTOMER, p.DATE]
-    arrivals = BatchTable(spark, output.path("restricted/loans_per_customer_day"))
     history = BatchTable(spark, output.path("restricted/customer_history"), keys)
 
     def update_history(batch: DataFrame, batch_id: int) -> None:
-        arrived = arrivals.write(batch_id, batch.groupBy(*keys).count())
-        affected = arrivals.read().join(arrived.select(p.CUSTOMER), p.CUSTOMER, "left_semi")
-        days = affected.groupBy(*keys).agg(F.sum("count").alias("loans_on_date"))
+        days = batch.groupBy(*keys).agg(F.count("*").alias("loans_on_date"))
+        if batch_id:
+            known = history.read(before=batch_id).join(days.select(p.CUSTOMER), p.CUSTOMER, "left_semi")
+            both = days.unionByName(known.select(days.columns))
+            days = both.groupBy(*keys).agg(F.sum("loans_on_date").alias("loans_on_date"))
         corrected = daily_history(days, *keys, rows="loans_on_date").select(
             *keys,
             "loans_on_date",

@@ -16,7 +16,7 @@ from duewatch.sources.batch_table import BatchTable
 from duewatch.sources.policy import monitoring_policy
 from duewatch.sources.reports import Output
 from duewatch.sources.storage import materialize
-from duewatch.streaming.runner import arriving, run
+from duewatch.streaming.runner import arriving, first_deliveries, run
 
 WEEK = "batch_week"
 _FEATURES_SCHEMA = ", ".join(f"{name} double" for name in p.SCORING_FEATURES)
@@ -65,7 +65,7 @@ def stream_batch_monitoring(
         statuses.write(batch_id, status.drop("reference_rows").withColumnRenamed("current_rows", "row_count"))
         output.table("weekly_history", statuses.read())
 
-    loans = arriving(spark, data_dir, "new_loans", LOANS_SCHEMA).dropDuplicates([p.LOAN_ID])
+    loans = first_deliveries(arriving(spark, data_dir, "new_loans", LOANS_SCHEMA), p.LOAN_ID)
     run(loans, revise_weeks, output, "batch_monitoring", follow)
     return statuses.read()
 

@@ -7,13 +7,15 @@ writes to partitions named after its id, so one that is replayed after a crash d
 No job has a watermark: loans, requests and corrections count however late they come.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import is_file
+from duewatch.sources.storage import is_file, temporary_stages
 from duewatch.sources.tables import table_path
 
 FILES_PER_BATCH_SETTING = "spark.duewatch.filesPerBatch"
@@ -37,10 +39,29 @@ def arriving(spark: SparkSession, data_dir: str, table: str, schema: str) -> Dat
     return stream_reader(spark).schema(schema).parquet(source)
 
 
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """Let each non-null ``key`` of a stream through once. State holds the keys and nothing else.
+
+    Streaming deduplication has no map-side step, so a flood of redeliveries would all reach one
+    task. They are therefore thinned out where they are read.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([key])
+
+
 def run(rows: DataFrame, process: Callable[[DataFrame, int], None], output: Output, name: str, follow: bool) -> None:
     """Feed new and changed rows to ``process(batch, batch_id)``. State is kept on disk, since it only grows."""
+
+    def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages(output.spark):
+            process(batch, batch_id)
+
     settings = output.spark.conf
-    writer = rows.writeStream.outputMode("update").foreachBatch(process)
+    writer = rows.writeStream.outputMode("update").foreachBatch(process_and_tidy)
     writer = writer.option("checkpointLocation", output.path(f"checkpoints/{name}"))
     use_default_store = settings.get(_STATE_STORE_SETTING, None) is None
     if use_default_store:

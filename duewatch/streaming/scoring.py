@@ -7,7 +7,7 @@ from duewatch.plans.inputs import deployed_package
 from duewatch.sources.batch_table import BatchTable
 from duewatch.sources.reports import Output
 from duewatch.sources.storage import materialize
-from duewatch.streaming.runner import arriving, run
+from duewatch.streaming.runner import arriving, first_deliveries, run
 
 REQUESTS_SCHEMA = "request_id long, received_at timestamp, body string"
 
@@ -15,7 +15,7 @@ REQUESTS_SCHEMA = "request_id long, received_at timestamp, body string"
 def stream_request_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
-    """Answer every request exactly once, however late or often it is delivered. State holds ids only."""
+    """Answer every request exactly once, however late or often it is delivered."""
     output, identity = Output(spark, output_dir), ["request_id", "received_at"]
     scored, refused = (BatchTable(spark, output.path(name)) for name in ("scored_requests", "refused_requests"))
 
@@ -24,7 +24,7 @@ def stream_request_scoring(
         scored.write(batch_id, answers.where("status = 'scored'").drop("model_name"))
         refused.write(batch_id, answers.where("status != 'scored'").select(*identity, "status"))
 
-    requests = arriving(spark, data_dir, "score_requests", REQUESTS_SCHEMA).dropDuplicates(["request_id"])
+    requests = first_deliveries(arriving(spark, data_dir, "score_requests", REQUESTS_SCHEMA), "request_id")
     answers = deployed_package(spark, data_dir).answer_requests(requests, "body", identity)
     run(answers, store_answers, output, "request_scoring", follow)
     return union_by_name([scored.read(), refused.read()])
