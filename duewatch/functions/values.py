@@ -28,9 +28,23 @@ def number(name: str) -> Column:
     return F.expr(number_sql(name))
 
 
+def double_sql(value: float) -> str:
+    """A double as a SQL literal that keeps every digit."""
+    return f"double('{float(value)!r}')"
+
+
+def filled_sql(name: str, fill_value: float) -> str:
+    return f"coalesce({number_sql(name)}, {double_sql(fill_value)})"
+
+
 def filled(fill_values: Mapping[str, float]) -> dict[str, Column]:
     """Each named column as a double, with its fill value in place of null and NaN."""
-    return {name: F.coalesce(number(name), F.lit(float(fill))) for name, fill in fill_values.items()}
+    return {name: F.expr(filled_sql(name, fill)) for name, fill in fill_values.items()}
+
+
+def filled_array(fill_values: Mapping[str, float]) -> Column:
+    """The :func:`filled` columns as one array."""
+    return F.expr(f"array({', '.join(filled_sql(name, fill) for name, fill in fill_values.items())})")
 
 
 def parse_number(text: Column) -> Column:

@@ -6,8 +6,9 @@ of a study, so its cost in Spark jobs does not grow with the number of folds and
 """
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
@@ -15,15 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.models.trees import as_matrix
+from duewatch.functions.labels import item_at
+from duewatch.functions.matrices import as_matrix, matrix_row
+from duewatch.models.preprocessing import Inputs, TrainingSet, all_features, in_sets
 from duewatch.sources.storage import shared_folder
 
 BLOCK_ROWS = 32_768
 FAN_IN = 32
-MIN_TASK_ROWS, MAX_TASK_ROWS = 12_000, 2_000_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 8_000, 2_000_000
 
 _PACKED = "key long, payload binary"
 
+Measure = Callable[[int, Any], Iterable[tuple[int, np.ndarray]]]
+
 
 def task_rows(frame: DataFrame, rows: int) -> int:
     """Rows per task: few enough to use every core, and enough to outweigh the task's result."""
@@ -41,18 +46,20 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
             yield key.as_py(), pickle.loads(payload.as_buffer())
 
 
+def _narrowed(total: np.ndarray) -> np.ndarray:
+    """Whole numbers travel in the smallest type that holds them."""
+    if total.dtype.kind == "f":
+        return total
+    return total.astype(np.min_scalar_type(min(total.min(), -1 - total.max())))
+
+
 def _add_up(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     sums = {}
     for key, part in parts:
-        sums[key] = sums[key] + part if key in sums else part
+        sums[key] = np.add(sums[key], part, dtype=np.promote_types(part.dtype, np.int64)) if key in sums else part
     return sums
 
 
-def _merge(parts: pa.Table) -> pa.Table:
-    ((key, total),) = _add_up(_unpack(parts.to_batches())).items()
-    return pa.Table.from_batches([_pack(key, total)]).append_column("shard", parts["shard"][:1])
-
-
 def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting = []
     for batch in batches:
@@ -64,6 +71,17 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _merge(parts: DataFrame, finish: Callable[[int, np.ndarray], Any]) -> DataFrame:
+    """Add up the parts of each key and shard in one task, and pass on ``finish(key, total)``."""
+
+    def merge_group(group: pa.Table) -> pa.Table:
+        ((key, total),) = _add_up(_unpack(group.to_batches())).items()
+        return pa.Table.from_batches([_pack(key, finish(key, total))]).append_column("shard", group["shard"][:1])
+
+    shards = parts.withColumn("shard", F.expr(f"shard DIV {FAN_IN}")).groupBy("key", "shard")
+    return shards.applyInArrow(merge_group, f"{_PACKED}, shard long")
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Checkpointed blocks, each holding rows of one numbered group. They survive executor loss."""
@@ -97,20 +115,50 @@ class Blocks:
 
         return self._store(self.frame.mapInArrow(update_partition, _PACKED))
 
-    def add_up(self, measure: Callable[[int, Any], Iterable[tuple[int, np.ndarray]]]) -> dict[int, np.ndarray]:
-        """The sum per key of the ``(key, array)`` pairs that ``measure(group, block)`` yields.
-
-        Sums are merged in a tree, so that nothing receives more than ``FAN_IN`` parts per key.
-        """
+    def _partial_sums(self, measure: Measure) -> DataFrame:
+        """At most ``FAN_IN`` parts per key. More are merged in a tree, so that nothing receives more."""
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = _add_up(part for group, block in _unpack(batches) for part in measure(group, block))
-            return (_pack(key, total) for key, total in sums.items())
+            return (_pack(key, _narrowed(total)) for key, total in sums.items())
 
-        parts, shards = self.frame.mapInArrow(measure_partition, _PACKED), self.partitions
-        if shards > FAN_IN:
-            parts = parts.withColumn("shard", F.spark_partition_id())
+        parts = self.frame.mapInArrow(measure_partition, _PACKED).withColumn("shard", F.spark_partition_id())
+        shards = self.partitions
         while shards > FAN_IN:
-            merging = parts.withColumn("shard", F.expr(f"shard DIV {FAN_IN}")).groupBy("key", "shard")
-            parts, shards = merging.applyInArrow(_merge, f"{_PACKED}, shard long"), -(-shards // FAN_IN)
-        return _add_up(_unpack(parts.toArrow().to_batches()))
+            parts, shards = _merge(parts, lambda _, total: _narrowed(total)), -(-shards // FAN_IN)
+        return parts
+
+    def add_up(self, measure: Measure) -> dict[int, np.ndarray]:
+        """The sum per key of the ``(key, array)`` pairs that ``measure(group, block)`` yields."""
+        return _add_up(_unpack(self._partial_sums(measure).toArrow().to_batches()))
+
+    def decide(self, measure: Measure, choose: Callable[[int, np.ndarray], Any]) -> dict[int, Any]:
+        """``choose(key, sum)`` for each sum of :meth:`add_up`, evaluated on executors so that sums stay there."""
+        return dict(_unpack(_merge(self._partial_sums(measure), choose).toArrow().to_batches()))
+
+
+def binned_blocks(rows: DataFrame, sets: Sequence[TrainingSet]) -> Blocks:
+    """For tree models: ``(bins, outcome, row_key)`` blocks, where ``bins`` is features by rows.
+
+    A task holds rows of one set only, so it keeps the histograms of one model. The key is 32
+    repeatable random bits, from which each tree draws its sample.
+    """
+    rows_per_task = task_rows(rows, sum(training.row_count for training in sets))
+    tasks = [max(1, round(training.row_count / rows_per_task)) for training in sets]
+    features = all_features(sets)
+    recipes = [(Inputs.of(training, features), training.thresholds) for training in sets]
+
+    def encode(group: int, matrix: np.ndarray) -> tuple[np.ndarray, ...]:
+        inputs, thresholds = recipes[group]
+        bins = [np.searchsorted(*pair) for pair in zip(thresholds, inputs.pick(matrix[:, 2:]).T, strict=True)]
+        return np.array(bins, np.uint8), matrix[:, 0].astype(bool), matrix[:, 1].astype(np.uint32)
+
+    task = item_at(accumulate(tasks), "group") - 1 - F.pmod(F.hash("row_id"), item_at(tasks, "group"))
+    values = matrix_row(["outcome", "shiftrightunsigned(xxhash64(row_id), 32)"], features)
+    placed = in_sets(rows, sets).select("group", values.alias("values"), task.alias("task"))
+    return Blocks.pack(placed.repartitionById(sum(tasks), "task"), encode)
+
+
+def in_sample(row_key: np.ndarray, draws: np.ndarray, share: float) -> np.ndarray:
+    """Which rows belong to the samples that some odd 32-bit ``draws`` stand for, by multiply-shift hashing."""
+    return row_key * draws <= np.uint32(share * (2**32 - 1))

@@ -10,25 +10,20 @@ A split is thus chosen before the trees just ahead of it have their leaves. Leaf
 that lag: each is a Newton step on all earlier trees, those of its own cohort included.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from duewatch.functions.probability import seeded_hash, sigmoid
-from duewatch.functions.values import filled
-from duewatch.models.blocks import Blocks, task_rows
-from duewatch.models.preprocessing import TrainingSet, numbered_union
+from pyspark.sql import DataFrame
+
+from duewatch.functions.matrices import gather
+from duewatch.models.blocks import Blocks, binned_blocks, in_sample
+from duewatch.models.preprocessing import BINS, TrainingSet
 from duewatch.models.trees import TreeEnsemble
 
-BINS = 64
-SCANS_PER_CHECKPOINT = 6
-# Derivatives on a binary grid add up exactly, which makes a model independent of partitioning.
-_GRID = 2.0**20
+SCANS_PER_CHECKPOINT = 15
+# Derivatives are summed as whole multiples of 1 / _GRID. That is exact, so partitioning cannot change a model.
+_GRID = 2.0**14
 
 
 @dataclass(frozen=True)
@@ -44,19 +39,10 @@ class BoostingSettings:
     trees_per_scan: int = 10
 
 
-@dataclass(frozen=True)
-class BoostedModel:
-    """Fitted trees, whose sum is the log-odds of the positive class."""
-
-    fill_values: dict[str, float]
-    trees: TreeEnsemble
-
-    def inputs(self) -> Column:
-        return F.array(*filled(self.fill_values).values())
-
-    def score(self, frame: DataFrame) -> DataFrame:
-        margin = self.trees.function("double", lambda trees, rows: pa.array(trees.predict(rows)))
-        return frame.withColumn("score", sigmoid(margin(self.inputs())))
+def _rows_above(bins: np.ndarray) -> np.ndarray:
+    """Per feature and cut, one bit for each row that says whether its bin lies above the cut."""
+    cuts = np.arange(BINS + 1, dtype=np.uint8)[:, None]
+    return np.array([np.packbits(column > cuts, axis=1) for column in bins])
 
 
 @dataclass
@@ -73,30 +59,27 @@ class _Cohort:
     leaf_value: np.ndarray | None = None
     leaf_cover: np.ndarray | None = None
 
-    def route(self, tree: int, bins: np.ndarray) -> np.ndarray:
-        """Each row's node on the deepest level, given a features-by-rows matrix of bins."""
-        rows = np.arange(bins.shape[1])
-        node = np.zeros_like(rows)
+    def route(self, above: np.ndarray, rows: int) -> np.ndarray:
+        """Trees by rows: each row's node on the deepest level, from the bit sets of :func:`_rows_above`."""
+        trees, size = len(self.row_draws), above.shape[-1]
+        members = np.full((trees, 1, size), 255, np.uint8)
+        node = np.zeros((trees, rows), np.uint16)
         for feature, cut in zip(self.feature, self.cut, strict=True):
-            goes_right = bins.take((feature[tree] * len(rows)).take(node) + rows) > cut[tree].take(node)
-            node += node + goes_right
+            right = members & above[feature, cut]
+            members = np.stack([members ^ right, right], axis=2).reshape(trees, -1, size)
+            node += node + np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=rows)
         return node
 
-    def nodes(self, tree: int, number: int, training: TrainingSet) -> Iterator[dict]:
-        """One settled tree in the layout of a model package."""
-        pending = [(0, 0)]
-        while pending:
-            level, index = pending.pop()
-            leaves = slice(index << (len(self.cut) - level), (index + 1) << (len(self.cut) - level))
-            node = {"tree": number, "node": 2**level - 1 + index, "cover": self.leaf_cover[tree, leaves].sum()}
-            if level == len(self.cut) or self.cut[level][tree, index] == BINS:
-                yield node | {"feature": None, "probability": self.leaf_value[tree, leaves.start]}
-                continue
-            name = training.features[self.feature[level][tree, index]]
-            threshold = training.split_points[name][self.cut[level][tree, index]]
-            left = 2 * node["node"] + 1
-            yield node | {"feature": name, "threshold": threshold, "left_node": left, "right_node": left + 1}
-            pending += [(level + 1, 2 * index), (level + 1, 2 * index + 1)]
+    def node_arrays(self) -> tuple[np.ndarray, ...]:
+        """Once settled: feature, cut, cover and value as trees by nodes, level after level."""
+        trees, leaves = self.leaf_value.shape
+        sizes = [2**level for level in range(len(self.cut) + 1)]
+        return (
+            np.hstack([*self.feature, np.zeros((trees, leaves), int)]),
+            np.hstack([*self.cut, np.full((trees, leaves), BINS)]),
+            np.hstack([self.leaf_cover.reshape(trees, size, -1).sum(axis=-1) for size in sizes]),
+            np.hstack([self.leaf_value[:, :: leaves // size] for size in sizes]),
+        )
 
 
 @dataclass
@@ -127,12 +110,18 @@ class _Booster:
     def for_tasks(self) -> "_Booster":
         return replace(self, waiting=[], settled=[])
 
-    def catch_up(self, block: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
-        bins, outcome, row_key, margin = block
+    def _margin(self, above: np.ndarray, rows: int, stored: Sequence[np.ndarray]) -> np.ndarray:
+        """Every row's sum of the settled trees: that ``stored`` with its block, if any, and the recent ones."""
+        margin = stored[0].copy() if stored else np.zeros(rows)
         for cohort in self.recent:
-            for tree, values in enumerate(cohort.leaf_value):
-                margin = margin + values.take(cohort.route(tree, bins))
-        return bins, outcome, row_key, margin
+            for values, leaf in zip(cohort.leaf_value, cohort.route(above, rows), strict=True):
+                margin += gather(values, leaf)
+        return margin
+
+    def catch_up(self, block: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        """Runs in tasks: the block with its current margins as a fourth array."""
+        bins, outcome, row_key, *stored = block
+        return bins, outcome, row_key, self._margin(_rows_above(bins), len(outcome), stored)
 
     def _layout(self, sums: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
         """One flat array for a scan's sums, and each growing cohort's view of it.
@@ -150,22 +139,25 @@ class _Booster:
         return sums, [part.reshape(shape) for part, shape in zip(np.split(sums, ends[:-1]), shapes, strict=True)]
 
     def measure(self, block: tuple[np.ndarray, ...]) -> np.ndarray:
-        """Runs in tasks: a block's share of the sums that the growing cohorts need next."""
-        bins, outcome, row_key, margin = self.catch_up(block)
-        probability = 1 / (1 + np.exp(-margin))
+        """Runs in tasks: a block's share of the sums that the growing cohorts need next, as pairs of integers."""
+        bins, outcome, row_key, *stored = block
+        above, rows = _rows_above(bins), len(outcome)
+        probability = 1 / (1 + np.exp(-self._margin(above, rows, stored)))
         weight = np.where(outcome, self.positive_weight, 1.0) * _GRID
-        derivatives = np.rint(weight * (probability - outcome + 1j * probability * (1 - probability))) / _GRID
+        derivatives = np.rint(weight * (probability - outcome + 1j * probability * (1 - probability)))
 
         sums, views = self._layout()
+        bins = bins.astype(np.intp)
         for cohort, view in zip(self.growing, views, strict=True):
-            nodes = [cohort.route(tree, bins) for tree in range(len(view))]
+            nodes = cohort.route(above, rows).astype(np.intp)
             is_full = len(cohort.cut) == self.settings.max_depth
             for tree, node in enumerate(nodes):
-                sampled = derivatives * (row_key * cohort.row_draws[tree] < self.settings.row_sampling * 2**32)
+                sampled = derivatives * in_sample(row_key, cohort.row_draws[tree], self.settings.row_sampling)
                 first_cell = node * view.shape[-1]
-                for slot, cell in enumerate(nodes[: tree + 1] if is_full else bins[cohort.candidates[tree]]):
+                cells = nodes[: tree + 1] if is_full else [bins[feature] for feature in cohort.candidates[tree]]
+                for slot, cell in enumerate(cells):
                     np.add.at(view[tree, slot].ravel(), first_cell + cell, sampled)
-        return sums
+        return sums.view(float).astype(np.int64)
 
     def _quality(self, sums: np.ndarray) -> np.ndarray:
         return sums.real**2 / (sums.imag + self.settings.leaf_penalty + np.finfo(float).tiny)
@@ -201,9 +193,10 @@ class _Booster:
         if self.waiting:
             self.growing.append(self.waiting.pop(0))
 
-    def advance(self, sums: np.ndarray | None) -> None:
-        """Use a scan's sums, or ``None`` if the model has no rows, to move every cohort one step on."""
-        for cohort, view in zip(list(self.growing), self._layout(sums)[1], strict=True):
+    def advance(self, sums: np.ndarray) -> None:
+        """Use a scan's sums to move every cohort one step on."""
+        _, views = self._layout((sums / _GRID).view(complex))
+        for cohort, view in zip(list(self.growing), views, strict=True):
             if len(cohort.cut) < self.settings.max_depth:
                 self._add_level(cohort, view)
             else:
@@ -211,36 +204,27 @@ class _Booster:
                 self.recent.append(self.growing.pop(0))
                 self.settled.append(cohort)
 
-    def model(self, training: TrainingSet) -> BoostedModel:
-        trees = [(cohort, tree) for cohort in self.settled for tree in range(len(cohort.row_draws))]
-        nodes = [node for number, (cohort, tree) in enumerate(trees) for node in cohort.nodes(tree, number, training)]
-        return BoostedModel(training.fill_values, TreeEnsemble.from_nodes(nodes, training.features, average=False))
-
-
-def _binned_blocks(requests: Sequence[tuple[TrainingSet, BoostingSettings]]) -> Blocks:
-    """Blocks of bins, outcomes, row keys and margins. A task holds rows of one model only."""
-    rows_per_task = task_rows(requests[0][0].rows, sum(training.row_count for training, _ in requests))
-    tasks = [max(1, round(training.row_count / rows_per_task)) for training, _ in requests]
-    frames = []
-    for (training, settings), count, end in zip(requests, tasks, accumulate(tasks), strict=True):
-        row_key = F.shiftrightunsigned(seeded_hash(settings.seed, "row_id"), 32)
-        values = F.array("outcome", row_key, *filled(training.fill_values).values()).alias("values")
-        frames.append(training.rows.select(values, (end - 1 - row_key % count).cast("int").alias("task")))
-    points = [[training.split_points[name] for name in training.features] for training, _ in requests]
-
-    def encode(group: int, matrix: np.ndarray) -> tuple[np.ndarray, ...]:
-        outcome, row_key, *columns = matrix.T
-        bins = np.array([np.searchsorted(*pair) for pair in zip(points[group], columns, strict=True)], np.uint8)
-        return bins, outcome.astype(bool), row_key.astype(np.uint32), np.zeros(len(matrix))
-
-    return Blocks.pack(numbered_union(frames).repartitionById(sum(tasks), "task"), encode)
+    def ensemble(self, training: TrainingSet) -> TreeEnsemble:
+        feature, cut, cover, value = map(np.vstack, zip(*(each.node_arrays() for each in self.settled), strict=True))
+        own = np.arange(cut.size).reshape(cut.shape)
+        left = np.where(cut < BINS, own + np.arange(cut.shape[1]) + 1, own)
+        return TreeEnsemble(
+            width=len(training.features),
+            roots=own[:, 0].copy(),
+            feature=feature.ravel(),
+            threshold=training.thresholds[feature, cut].ravel(),
+            children=np.column_stack([left.ravel(), (left + (cut < BINS)).ravel()]),
+            cover=cover.ravel(),
+            value=value.ravel(),
+            divisor=1,
+        )
 
 
 def _scan(blocks: Blocks, boosters: Sequence[_Booster]) -> None:
     active = {group: booster.for_tasks() for group, booster in enumerate(boosters) if booster.growing}
     sums = blocks.add_up(lambda group, block: [(group, active[group].measure(block))] if group in active else [])
     for group in active:
-        boosters[group].advance(sums.get(group))
+        boosters[group].advance(sums[group])
 
 
 def _store_margins(blocks: Blocks, boosters: Sequence[_Booster]) -> Blocks:
@@ -250,12 +234,12 @@ def _store_margins(blocks: Blocks, boosters: Sequence[_Booster]) -> Blocks:
     return blocks.update(lambda group, block: behind[group].catch_up(block))
 
 
-def fit_boosted_models(requests: Sequence[tuple[TrainingSet, BoostingSettings]]) -> list[BoostedModel]:
-    """Fit log-loss models in which both classes weigh the same in total.
+def fit_boosted_trees(rows: DataFrame, requests: Sequence[tuple[TrainingSet, BoostingSettings]]) -> list[TreeEnsemble]:
+    """Fit log-loss models on non-empty training sets, weighing both classes the same in total.
 
-    The training sets must carry split points for ``BINS`` bins.
+    The trees of a model add up to log-odds.
     """
-    blocks = _binned_blocks(requests)
+    blocks = binned_blocks(rows, [training for training, _ in requests])
     boosters = [_Booster.start(training, settings) for training, settings in requests]
     for _ in range(max(len(booster.waiting) + booster.settings.max_depth for booster in boosters)):
         if any(len(booster.recent) >= SCANS_PER_CHECKPOINT for booster in boosters):
@@ -263,4 +247,4 @@ def fit_boosted_models(requests: Sequence[tuple[TrainingSet, BoostingSettings]])
         for booster in boosters:
             booster.admit_cohort()
         _scan(blocks, boosters)
-    return [booster.model(training) for booster, (training, _) in zip(boosters, requests, strict=True)]
+    return [booster.ensemble(training) for booster, (training, _) in zip(boosters, requests, strict=True)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.probability import clip_probability, logit, sigmoid
 from duewatch.functions.values import clip
-from duewatch.models.logistic import Problem, design_blocks, design_row, solve
+from duewatch.models.logistic import Problem, design_blocks, solve
 from duewatch.operators.metrics import probability_quality, score_counts
 from duewatch.operators.ordering import BLOCK, GROUP, group_key, groups_fit_a_block, sorted_blocks
 from duewatch.operators.small import collect_bounded, literal_table
@@ -107,8 +107,8 @@ def fit_platt(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         return literal_table(scored.sparkSession, extended, f"{counts.schema.toDDL()}, {columns}")
 
     numbers = per_group([[number] for number in range(len(groups))], "`group` int")
-    design = rows.join(F.broadcast(numbers), GROUP).select("group", design_row([logit("score")]))
-    blocks = design_blocks(design, sum(group.calibration_rows for group in groups))
+    design = rows.join(F.broadcast(numbers), GROUP).select("group", "outcome", logit("score").alias("log_odds"))
+    blocks = design_blocks(design, ["log_odds"], sum(group.calibration_rows for group in groups))
     weights = solve(blocks, [Problem(number, (0,), l2=1.0) for number in range(len(groups))])
     maps = per_group([pair.tolist() for pair in weights], "intercept double, slope double")
     return maps.select(*[F.col(GROUP)[key].alias(key) for key in by], *maps.columns[1:])

@@ -6,16 +6,17 @@ one scan can instead sum the gradient and Hessian of *every* model, and Newton's
 all of them in about ten scans.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.functions.matrices import matrix_row
 from duewatch.functions.probability import sigmoid
 from duewatch.models.blocks import Blocks, task_rows
-from duewatch.models.preprocessing import Scaling, TrainingSet, numbered_union, scalings
+from duewatch.models.preprocessing import Inputs, TrainingSet, all_features, in_sets
 
 MAX_SCANS = 200
 _FINAL_STEP = 1e-6
@@ -43,19 +44,33 @@ class Problem:
     held_out: int | None = None
 
 
-def design_row(features: Sequence[Column], part: Column | None = None) -> Column:
-    """The ``values`` that :func:`design_blocks` expects of a row with an ``outcome``."""
-    values = F.array("outcome", F.lit(-1) if part is None else part, F.lit(1.0), *features)
-    return values.cast("array<double>").alias("values")
+def design_blocks(
+    rows: DataFrame,
+    features: Sequence[str],
+    row_count: int,
+    prepare: Callable[[int, np.ndarray], np.ndarray] = lambda group, values: values,
+) -> Blocks:
+    """Pack rows with a ``group`` as outcome, ``part`` if they have one, and a design matrix that starts with ones."""
 
+    def encode(group: int, matrix: np.ndarray) -> tuple[np.ndarray, ...]:
+        design = np.vstack([np.ones(len(matrix)), prepare(group, matrix[:, 2:]).T])
+        return matrix[:, 0].astype(np.int8), matrix[:, 1].astype(np.int8), np.ascontiguousarray(design)
 
-def design_blocks(rows: DataFrame, row_count: int) -> Blocks:
-    """Pack ``(group, values)`` rows as outcome, part and a design matrix that starts with ones."""
+    values = matrix_row(["outcome", "part" if "part" in rows.columns else "-1"], features).alias("values")
+    tasks = max(1, -(-row_count // task_rows(rows, row_count)))
+    return Blocks.pack(rows.select("group", values).repartition(tasks), encode)
 
-    def encode(_: int, matrix: np.ndarray) -> tuple[np.ndarray, ...]:
-        return matrix[:, 0].astype(np.int8), matrix[:, 1].astype(np.int8), matrix[:, 2:].T.copy()
 
-    return Blocks.pack(rows.repartition(max(1, -(-row_count // task_rows(rows, row_count)))), encode)
+def standardised_blocks(rows: DataFrame, sets: Sequence[TrainingSet]) -> Blocks:
+    """:func:`design_blocks` in which each group is filled and standardised by its own training set."""
+    features = all_features(sets)
+    inputs = [Inputs.of(training, features) for training in sets]
+    scales = [np.array([(each.mean, each.deviation or np.inf) for each in training.facts.values()]) for training in sets]
+
+    def standardise(group: int, values: np.ndarray) -> np.ndarray:
+        return (inputs[group].pick(values) - scales[group][:, 0]) / scales[group][:, 1]
+
+    return design_blocks(rows, features, sum(training.row_count for training in sets), standardise)
 
 
 def _derivatives(problem: Problem, point: np.ndarray, block: tuple[np.ndarray, ...]) -> np.ndarray:
@@ -142,34 +157,19 @@ def solve(
     raise ArithmeticError(f"Logistic regression did not converge in {MAX_SCANS} scans")
 
 
-@dataclass(frozen=True)
-class LogisticModel:
-    """``weights`` holds the intercept and the coefficients, or is ``None`` if training lacked a class."""
-
-    scaling: Scaling
-    weights: np.ndarray | None
-
-    def score(self, frame: DataFrame) -> DataFrame:
-        if self.weights is None:
-            return frame.withColumn("score", F.lit(None).cast("double"))
-        intercept, *coefficients = self.weights.tolist()
-        terms = zip(self.scaling.standardised().values(), coefficients, strict=True)
-        return frame.withColumn("score", sigmoid(sum(value * weight for value, weight in terms) + intercept))
+def log_odds(training: TrainingSet, weights: np.ndarray) -> Column:
+    """A row's log-odds under an intercept and coefficients from :func:`solve`."""
+    intercept, *coefficients = weights.tolist()
+    terms = zip(training.standardised().values(), coefficients, strict=True)
+    return sum((value * coefficient for value, coefficient in terms), F.lit(intercept))
 
 
-def fit_logistic_models(requests: Sequence[tuple[TrainingSet, LogisticSettings]]) -> list[LogisticModel]:
-    """Fit class-balanced models on filled and standardised features."""
+def fit_logistic_models(rows: DataFrame, requests: Sequence[tuple[TrainingSet, LogisticSettings]]) -> list[Column]:
+    """Fit class-balanced models on training sets that have both classes, and return their probabilities."""
     sets = [training for training, _ in requests]
-    scales = scalings(sets)
-    designs = [
-        training.rows.select(design_row(list(scale.standardised().values())))
-        for training, scale in zip(sets, scales, strict=True)
-    ]
-    blocks = design_blocks(numbered_union(designs), sum(training.row_count for training in sets))
     problems = [
         Problem(group, tuple(range(len(each.features))), l2=settings.l2_penalty, class_weights=each.balanced_weights)
         for group, (each, settings) in enumerate(requests)
-        if each.smaller_class
     ]
-    solved = dict(zip((problem.group for problem in problems), solve(blocks, problems), strict=True))
-    return [LogisticModel(scale, solved.get(group)) for group, scale in enumerate(scales)]
+    solved = solve(standardised_blocks(in_sets(rows, sets), sets), problems)
+    return [sigmoid(log_odds(*fit)) for fit in zip(sets, solved, strict=True)]

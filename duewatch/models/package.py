@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,32 +10,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.json_text import as_number, mark_strings, members, object_keys
-from duewatch.functions.values import filled
-from duewatch.models.trees import TreeEnsemble, as_struct
+from duewatch.functions.matrices import as_struct
+from duewatch.functions.values import filled_array
+from duewatch.models.trees import TreeEnsemble
 from duewatch.sources.tables import require_columns
 
 RAW_PROBABILITY = "raw_delinquency_probability"
 CALIBRATED_PROBABILITY = "calibrated_delinquency_probability"
+MAX_PACKAGE_NODES = 1_000_000
 
 
 @dataclass(frozen=True)
 class ModelPackage:
-    """Feature order and fill values, tree nodes, and the ``(raw, calibrated)`` knots of a rising map."""
+    """Feature order and fill values, trees, and the ``(raw, calibrated)`` knots of a rising map."""
 
     artifact_version: str
     model_name: str
     fill_values: dict[str, float]
-    nodes: list[dict]
+    trees: TreeEnsemble
     knots: list[tuple[float, float]]
 
     @property
     def features(self) -> tuple[str, ...]:
         return tuple(self.fill_values)
 
-    @cached_property
-    def trees(self) -> TreeEnsemble:
-        return TreeEnsemble.from_nodes(self.nodes, self.features, average=True)
-
     @property
     def calibrator(self) -> Callable[[np.ndarray], np.ndarray]:
         """Raw to calibrated scores: linear between knots and constant beyond them."""
@@ -47,7 +45,7 @@ class ModelPackage:
 
     def inputs(self) -> Column:
         """A row's features in package order, with missing ones filled."""
-        return F.array(*filled(self.fill_values).values())
+        return filled_array(self.fill_values)
 
     def scores(self, inputs: Column | None = None) -> Column:
         """A struct of the ``raw`` and the ``calibrated`` score of the row, or of other ``inputs``."""

@@ -1,34 +1,52 @@
-"""What is learned from training rows before a model is: fill values, scales and class weights."""
+"""What is learned from training rows before a model is: fill values, scales, split points and class weights.
 
+Training rows have a unique ``row_id``, a ``day``, an ``outcome`` of 0 or 1 and the features.
+"""
+
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from duewatch.functions.values import filled
-from duewatch.operators.distribution import distribution, equal_count_cuts, long_values, median
+from duewatch.functions.dates import Period
+from duewatch.functions.values import double_sql, filled_sql
+from duewatch.operators.distribution import accumulate, equal_count_cuts, long_values, median, value_counts
 from duewatch.operators.small import collect_bounded
-from duewatch.operators.summaries import union_by_name
+from duewatch.operators.splits import explode_periods
+
+# Trees choose their splits among the edges of this many equally full bins per feature.
+BINS = 64
 
 
 @dataclass(frozen=True)
-class TrainingSet:
-    """Rows with a unique ``row_id``, an ``outcome`` of 0 or 1 and features, and facts about them.
+class FeatureFacts:
+    """A feature's exact median, the mean and population deviation once that fills its gaps, and its bin edges."""
+
+    fill_value: float = 0.0
+    mean: float = 0.0
+    deviation: float = 0.0
+    split_points: Sequence[float] = ()
 
-    ``fill_values`` are the exact medians, 0 for a feature without values. ``split_points`` are
-    observed quantiles at which trees may split, if they were asked for.
-    """
 
-    rows: DataFrame
+@dataclass(frozen=True)
+class TrainingSet:
+    """Facts about the training rows of one period."""
+
+    period: Period
     negatives: int
     positives: int
-    fill_values: dict[str, float]
-    split_points: dict[str, list[float]]
+    facts: dict[str, FeatureFacts]
 
     @property
     def features(self) -> tuple[str, ...]:
-        return tuple(self.fill_values)
+        return tuple(self.facts)
+
+    @property
+    def fill_values(self) -> dict[str, float]:
+        return {name: facts.fill_value for name, facts in self.facts.items()}
 
     @property
     def row_count(self) -> int:
@@ -43,69 +61,88 @@ class TrainingSet:
         """The weights of outcomes 0 and 1 that give both classes half of the total."""
         return tuple(self.row_count / (2 * max(size, 1)) for size in (self.negatives, self.positives))
 
+    @property
+    def thresholds(self) -> np.ndarray:
+        """Features by cuts: the largest value of each bin, and infinity from the last bin on."""
+        table = np.full((len(self.facts), BINS + 1), np.inf)
+        for row, facts in zip(table, self.facts.values(), strict=True):
+            row[: len(facts.split_points)] = facts.split_points
+        return table
+
     def using(self, features: Sequence[str]) -> "TrainingSet":
-        return replace(self, fill_values={name: self.fill_values[name] for name in features})
+        return replace(self, facts={name: self.facts[name] for name in features})
+
+    def standardised(self) -> dict[str, Column]:
+        """Filled and standardised features. One that was constant in training gives 0."""
+
+        def standardise(name: str, facts: FeatureFacts) -> str:
+            centred = f"{filled_sql(name, facts.fill_value)} - {double_sql(facts.mean)}"
+            return f"({centred}) / {double_sql(facts.deviation)}" if facts.deviation else "0D"
+
+        return {name: F.expr(standardise(name, facts)) for name, facts in self.facts.items()}
+
+
+def all_features(sets: Sequence[TrainingSet]) -> list[str]:
+    return list(dict.fromkeys(name for training in sets for name in training.features))
 
 
 @dataclass(frozen=True)
-class Scaling:
-    """Per feature, the fill value and the mean and population deviation of the filled values."""
+class Inputs:
+    """Inside a task, picks one model's ``columns`` from a matrix of several models' features and fills them."""
 
-    fill_values: dict[str, float]
-    means: dict[str, float]
-    deviations: dict[str, float]
+    columns: list[int]
+    fill_values: np.ndarray
+
+    @classmethod
+    def of(cls, training: TrainingSet, available: Sequence[str]) -> "Inputs":
+        return cls([available.index(name) for name in training.features], np.array([*training.fill_values.values()]))
+
+    def pick(self, matrix: np.ndarray) -> np.ndarray:
+        values = matrix.take(self.columns, axis=1)
+        return np.where(np.isnan(values), self.fill_values, values)
 
-    def standardised(self) -> dict[str, Column]:
-        """Filled and standardised features. One that was constant in training gives 0."""
-        return {
-            name: (value - self.means[name]) / self.deviations[name] if self.deviations[name] else F.lit(0.0)
-            for name, value in filled(self.fill_values).items()
-        }
 
+def in_sets(rows: DataFrame, sets: Sequence[TrainingSet]) -> DataFrame:
+    """Each row once for every set that it belongs to, with that set's position as ``group``."""
+    return explode_periods(rows, "day", [training.period for training in sets], "group")
 
-def numbered_union(frames: Sequence[DataFrame]) -> DataFrame:
-    """The frames stacked, with each one's position as ``group``."""
-    return union_by_name(frame.withColumn("group", F.lit(group)) for group, frame in enumerate(frames))
 
+def _feature_facts(summary: Row) -> FeatureFacts:
+    """Filling adds a second cluster of values, all at the median, to the observed ones."""
+    if summary.distinct_values <= 1:
+        constant = summary.median or 0.0
+        return FeatureFacts(constant, constant)
+    rows, offset = summary.present + summary.missing, summary.median - summary.mean
+    squares = summary.squares + offset**2 * summary.present * summary.missing / rows
+    mean = summary.mean + offset * summary.missing / rows
+    return FeatureFacts(summary.median, mean, math.sqrt(squares / rows), summary.points)
 
-def training_sets(frames: Sequence[DataFrame], features: Sequence[str], bins: int = 0) -> list[TrainingSet]:
-    """Describe several sets of training rows through one shuffle. ``bins`` asks for split points."""
+
+def training_sets(rows: DataFrame, periods: Sequence[Period], features: Sequence[str]) -> list[TrainingSet]:
+    """Describe the rows of several periods, which may overlap, from one scan."""
     keys = ["group", "feature"]
-    points = equal_count_cuts(bins) if bins else F.array()
+    cells = long_values(explode_periods(rows, "day", periods, "group"), [*features, "outcome"], ["group"])
+    counts = value_counts(cells, keys).withColumn("mass", F.expr("value * rows"))
     summary = (
-        distribution(long_values(numbered_union(frames), [*features, "outcome"], ["group"]), keys)
+        accumulate(counts, keys, ["rows", "mass"])
         .groupBy(*keys)
         .agg(
-            F.coalesce(median(), F.lit(0.0)).alias("median"),
-            points.alias("points"),
-            *[F.expr(f"sum(if(value = {outcome}, rows, 0)) AS rows_at_{outcome}") for outcome in (0, 1)],
+            median().alias("median"),
+            equal_count_cuts(BINS).alias("points"),
+            F.expr("count(value) AS distinct_values"),
+            F.expr("sum(rows) AS present"),
+            F.expr("sum(rows_missing) AS missing"),
+            F.expr("try_divide(sum(mass), sum(rows)) AS mean"),
+            F.expr("sum(rows * pow(value - try_divide(mass_total, rows_total), 2)) AS squares"),
+            F.expr("sum(if(value = 1, rows, 0)) AS ones"),
         )
     )
-    facts = {(row.group, row.feature): row for row in collect_bounded(summary)}
-
-    def describe(group: int, rows: DataFrame) -> TrainingSet:
-        if (group, "outcome") not in facts:
-            return TrainingSet(rows, 0, 0, dict.fromkeys(features, 0.0), {name: [] for name in features})
-        return TrainingSet(
-            rows,
-            negatives=facts[group, "outcome"].rows_at_0,
-            positives=facts[group, "outcome"].rows_at_1,
-            fill_values={name: facts[group, name].median for name in features},
-            split_points={name: facts[group, name].points for name in features},
-        )
+    found = {(row.group, row.feature): row for row in collect_bounded(summary)}
+
+    def describe(group: int, period: Period) -> TrainingSet:
+        if (outcomes := found.get((group, "outcome"))) is None:
+            return TrainingSet(period, 0, 0, dict.fromkeys(features, FeatureFacts()))
+        facts = {name: _feature_facts(found[group, name]) for name in features}
+        return TrainingSet(period, outcomes.present - outcomes.ones, outcomes.ones, facts)
 
-    return [describe(group, rows) for group, rows in enumerate(frames)]
-
-
-def scalings(sets: Sequence[TrainingSet]) -> list[Scaling]:
-    """The :class:`Scaling` of each training set, from one aggregate."""
-    values = [long_values(each.rows.withColumns(filled(each.fill_values)), each.features) for each in sets]
-    moments = numbered_union(values).groupBy("group", "feature").agg(F.avg("value"), F.stddev_pop("value"))
-    results = [
-        Scaling(each.fill_values, dict.fromkeys(each.features, 0.0), dict.fromkeys(each.features, 0.0))
-        for each in sets
-    ]
-    for group, feature, mean, deviation in collect_bounded(moments):
-        results[group].means[feature] = mean
-        results[group].deviations[feature] = deviation
-    return results
+    return [describe(group, period) for group, period in enumerate(periods)]

@@ -7,9 +7,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.functions.dates import Period
 from duewatch.functions.probability import seeded_hash
-from duewatch.models.logistic import Problem, design_blocks, design_row, solve
-from duewatch.models.preprocessing import numbered_union, scalings, training_sets
+from duewatch.functions.values import number_sql
+from duewatch.models.logistic import Problem, solve, standardised_blocks
+from duewatch.models.preprocessing import in_sets, training_sets
 from duewatch.operators.metrics import roc_auc, score_curve
 from duewatch.operators.ordering import row_numbers
 from duewatch.operators.small import collect_bounded, literal_table
@@ -28,35 +30,35 @@ _L1_SCHEMA = """
 
 
 class FoldSelection:
-    """Folds of ``(row_id, outcome, *features)`` rows, each filled and standardised on its own.
+    """Folds of training rows, each filled and standardised on its own.
 
     Give a ``seed`` to deal every fold's rows into stratified parts, which :meth:`sparse` needs.
     """
 
-    def __init__(self, folds: Mapping[str, DataFrame], features: Sequence[str], seed: int | None = None):
-        self.names, self.features = list(folds), list(features)
-        self.sets = training_sets(list(folds.values()), features)
-        self.spark = self.sets[0].rows.sparkSession
-        standardised = [
-            each.rows.withColumns(scale.standardised()).select("row_id", "outcome", *features)
-            for each, scale in zip(self.sets, scalings(self.sets), strict=True)
-        ]
-        self.rows, part = numbered_union(standardised), None
+    def __init__(self, rows: DataFrame, folds: Sequence[Period], features: Sequence[str], seed: int | None = None):
+        self.spark, self.names, self.features = rows.sparkSession, [fold.name for fold in folds], list(features)
+        self.sets = training_sets(rows, folds, features)
+        self.rows = in_sets(rows, self.sets).select("group", "row_id", "outcome", *features)
         if seed is not None:
             shuffled = row_numbers(self.rows, ["group", "outcome"], [seeded_hash(seed, "row_id"), "row_id"])
-            self.rows, part = shuffled.withColumn("part", F.col("row_number") % CV_PARTS), F.col("part")
-        design = self.rows.select("group", design_row([F.col(name) for name in features], part))
-        self.blocks = design_blocks(design, sum(each.row_count for each in self.sets))
+            self.rows = shuffled.withColumn("part", F.col("row_number") % CV_PARTS)
+        self.blocks = standardised_blocks(self.rows, self.sets)
 
     def _groups(self, rows_per_class: int) -> list[int]:
         return [group for group, each in enumerate(self.sets) if each.smaller_class >= rows_per_class]
 
     def _held_out_auc(self, fits: Mapping[tuple, np.ndarray]) -> dict[tuple[int, float], float]:
         """Per group and C, the mean ROC AUC of the parts, each scored by the model that left it out."""
-        held_out = [(group, c, part, weights.tolist()) for (group, c, part), weights in fits.items()]
-        models = literal_table(self.spark, held_out, "`group` int, c double, part long, weights array<double>")
-        margin = " + ".join(f"`{name}` * weights[{index}]" for index, name in enumerate(self.features, 1))
-        scored = self.rows.join(F.broadcast(models), ["group", "part"]).withColumn("score", F.expr(margin))
+        held_out = []
+        for (group, c, part), weights in fits.items():
+            facts = self.sets[group].facts.values()
+            slopes = weights[1:] / [each.deviation or np.inf for each in facts]
+            held_out.append((group, c, part, slopes.tolist(), [each.fill_value for each in facts]))
+        schema = "`group` int, c double, part long, slopes array<double>, fills array<double>"
+        models = F.broadcast(literal_table(self.spark, held_out, schema))
+        # Centring and the intercept shift all scores of a part alike, so they do not affect its ranking.
+        terms = [f"coalesce({number_sql(name)}, fills[{at}]) * slopes[{at}]" for at, name in enumerate(self.features)]
+        scored = self.rows.join(models, ["group", "part"]).withColumn("score", F.expr(" + ".join(terms)))
         keys = ["group", "c", "part"]
         parts = score_curve(scored, keys).groupBy(*keys).agg(roc_auc().alias("roc_auc"))
         means = parts.groupBy("group", "c").agg(F.round(F.avg("roc_auc"), 12))

@@ -4,146 +4,143 @@ Thousands of nested ``CASE`` expressions exceed what the JVM will compile, so tr
 and applied with NumPy. Scoring needs no shuffle and works alike on tables and streams.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property
-from itertools import accumulate
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.errors import TooLarge
+from duewatch.functions.matrices import as_matrix, gather
+from duewatch.models.leaves import Leaves
 
-MAX_NODES = 1_000_000
-_WORD = 64
-_WORDS_PER_INDEX = 64
-_WORDS_IN_CACHE = 65_536
-
-
-def _slices(rows: int, words_per_row: int) -> Iterator[slice]:
-    step = max(1, _WORDS_IN_CACHE // max(1, words_per_row))
-    return (slice(start, start + step) for start in range(0, rows, step))
-
-
-class _LeafIndex:
-    """Finds the leaves that rows reach by intersecting one bit set per feature.
-
-    A 64-bit word stands for up to 64 leaves of one tree, so at most one of its bits survives
-    (Lucchese et al. 2015, "QuickScorer").
-    """
-
-    def __init__(self, slots: np.ndarray, lower: np.ndarray, upper: np.ndarray, value: np.ndarray):
-        self.words = slots.max() // _WORD + 1
-        self.value = np.zeros((self.words, _WORD + 1))
-        self.value[slots // _WORD, slots % _WORD] = value
-        self.thresholds, self.bit_sets = [], []
-        for low, high in zip(lower.T, upper.T, strict=True):
-            cell_tops = np.unique(np.concatenate([low[low > -np.inf], high, [np.inf]]))
-            accepts = np.zeros((len(cell_tops), self.words * _WORD), bool)
-            accepts[:, slots] = (cell_tops[:, None] > low) & (cell_tops[:, None] <= high)
-            self.thresholds.append(cell_tops)
-            self.bit_sets.append(np.packbits(accepts, axis=1, bitorder="little").view("<u8"))
-
-    def accepting(self, features: Sequence[int], values: np.ndarray) -> np.ndarray:
-        """Per row of ``values``, the leaves that do not object to those values of ``features``."""
-        leaves = np.full((len(values), self.words), np.iinfo(np.uint64).max, np.uint64)
-        for feature, column in zip(features, values.T, strict=True):
-            leaves &= self.bit_sets[feature].take(self.thresholds[feature].searchsorted(column), axis=0)
-        return leaves
-
-    def total(self, leaves: np.ndarray) -> np.ndarray:
-        """The summed values of the surviving leaves. An empty word points past its leaves, at a zero."""
-        bit = np.bitwise_count(leaves - np.uint64(1))
-        return self.value.take(bit + np.arange(self.words) * (_WORD + 1)).sum(axis=-1)
+# About 200 MB of arrays.
+MAX_BROADCAST_NODES = 5_000_000
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """The leaves of some trees. A row reaches a leaf if ``lower < row <= upper`` in every feature.
+    """The nodes of some trees over ``width`` features. A prediction is the sum of leaf values over ``divisor``.
 
-    ``share`` is, per leaf and feature, the part of the training cover that the splits on that
-    feature send towards the leaf. A prediction is the sum of the reached values over ``divisor``.
+    A value above a node's ``threshold`` goes to the second of its ``children``, and a leaf is its own
+    child. ``cover`` is the training weight that reached the node.
     """
 
-    tree: np.ndarray
-    lower: np.ndarray
-    upper: np.ndarray
-    share: np.ndarray
+    width: int
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    cover: np.ndarray
     value: np.ndarray
     divisor: int
 
     @classmethod
-    def from_nodes(cls, nodes: Sequence[Mapping], features: Sequence[str], average: bool) -> "TreeEnsemble":
-        """Read nodes in the layout of a model package: values up to a threshold go left from root 0."""
-        if len(nodes) > MAX_NODES:
-            raise TooLarge(f"A model of {len(nodes)} nodes is too large to broadcast")
-        by_id = {(node["tree"], node["node"]): node for node in nodes}
-        column = {name: index for index, name in enumerate(features)}
-        whole_space = np.repeat([[-np.inf], [np.inf], [1.0]], len(features), axis=1)
-        pending = [(by_id[key], whole_space) for key in sorted(by_id, reverse=True) if key[1] == 0]
-        divisor = len(pending) if average else 1
-
-        leaves = []
-        while pending:
-            node, box = pending.pop()
-            if node["feature"] is None:
-                leaves.append((node["tree"], *box, node["probability"]))
-                continue
-            index = column[node["feature"]]
-            for side, bound, tighter in (("right_node", 0, max), ("left_node", 1, min)):
-                child, narrowed = by_id[node["tree"], node[side]], box.copy()
-                narrowed[bound, index] = tighter(box[bound, index], node["threshold"])
-                narrowed[2, index] *= child["cover"] / node["cover"]
-                pending.append((child, narrowed))
-        return cls(*map(np.array, zip(*leaves, strict=True)), divisor)
+    def from_nodes(cls, nodes: pa.StructArray, features: Sequence[str]) -> "TreeEnsemble":
+        """Read an averaging forest in the node layout of a model package."""
+
+        def column(name: str, missing: float) -> np.ndarray:
+            return nodes.field(name).fill_null(missing).to_numpy()
+
+        def address(name: str) -> np.ndarray:
+            return (column("tree", 0).astype(np.int64) << 32) + column(name, 0)
+
+        order = np.argsort(address("node"))
+        listed = [order[address("node")[order].searchsorted(address(side))] for side in ("left_node", "right_node")]
+        is_leaf = nodes.field("feature").is_null().to_numpy(zero_copy_only=False)
+        roots = order[column("node", 0)[order] == 0]
+        return cls(
+            width=len(features),
+            roots=roots,
+            feature=pc.index_in(nodes.field("feature"), pa.array(features)).fill_null(0).to_numpy(),
+            threshold=column("threshold", np.inf),
+            children=np.where(is_leaf, np.arange(len(nodes)), listed).T.copy(),
+            cover=column("cover", 0.0),
+            value=column("probability", 0.0),
+            divisor=len(roots),
+        )
+
+    def to_nodes(self, features: Sequence[str]) -> pa.StructArray:
+        """The node layout of a model package, in which each tree is numbered from its root, 0."""
+        tree, node = map(np.concatenate, zip(*self._levels(), strict=True))
+        order = np.argsort(tree, kind="stable")
+        tree, node = tree[order], node[order]
+        number = np.zeros(len(self.value), np.int32)
+        number[node] = np.arange(len(node)) - tree.searchsorted(tree)
+        is_leaf = self.children[node, 0] == node
+        columns = {
+            "tree": pa.array(tree, pa.int32()),
+            "node": pa.array(number[node]),
+            "feature": pa.array(features).take(pa.array(self.feature[node], mask=is_leaf)),
+            "threshold": pa.array(self.threshold[node], mask=is_leaf),
+            "left_node": pa.array(number[self.children[node, 0]], mask=is_leaf),
+            "right_node": pa.array(number[self.children[node, 1]], mask=is_leaf),
+            "cover": pa.array(self.cover[node], pa.float64()),
+            "probability": pa.array(self.value[node], mask=~is_leaf),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    def _levels(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From the roots down, the tree numbers and nodes of each level. Siblings are neighbours."""
+        tree, node = np.arange(len(self.roots)), self.roots
+        while len(node):
+            yield tree, node
+            splits = self.children[node, 0] != node
+            tree, node = tree[splits].repeat(2), self.children[node[splits]].ravel()
 
     @cached_property
-    def _indexes(self) -> list[_LeafIndex]:
-        _, first_leaf, leaves = np.unique(self.tree, return_index=True, return_counts=True)
-        padded = -(-leaves // _WORD) * _WORD
-        slots = np.arange(len(self.tree)) + np.repeat(padded.cumsum() - padded - first_leaf, leaves)
-        part, slots = np.divmod(slots, _WORD * _WORDS_PER_INDEX)
-        members = [part == number for number in range(part.max() + 1)]
-        return [_LeafIndex(slots[some], self.lower[some], self.upper[some], self.value[some]) for some in members]
-
-    @property
-    def base_value(self) -> float:
-        """The cover-weighted mean prediction: what the trees say knowing nothing about a row."""
-        return float(self.value @ self.share.prod(axis=1)) / self.divisor
+    def _depths(self) -> np.ndarray:
+        depths = np.zeros(len(self.roots), int)
+        for depth, (tree, _) in enumerate(self._levels()):
+            depths[tree] = depth
+        return depths
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
-        return self.predict_variants(rows, (), np.empty((1, 0)))[:, 0]
-
-    def predict_variants(self, rows: np.ndarray, changed: Sequence[int], settings: np.ndarray) -> np.ndarray:
-        """A rows-by-settings matrix of predictions with the ``changed`` features set to each setting."""
-        kept = [feature for feature in range(rows.shape[1]) if feature not in changed]
-        totals = np.zeros((len(rows), len(settings)))
-        for index in self._indexes:
-            by_setting = index.accepting(changed, settings)
-            for some in _slices(len(rows), by_setting.size):
-                totals[some] += index.total(index.accepting(kept, rows[some, kept])[:, None] & by_setting)
-        return totals / self.divisor
-
-    def predict_replacements(self, rows: np.ndarray, replaced: Sequence[int], values: np.ndarray) -> np.ndarray:
-        """Column j holds the predictions with only feature ``replaced[j]`` set to ``values[:, j]``."""
-        totals = np.zeros(values.shape)
-        for index in self._indexes:
-            for some in _slices(len(rows), index.words):
-                own = [index.accepting([feature], rows[some, feature, None]) for feature in range(rows.shape[1])]
-                anything = index.accepting([], rows[some, :0])
-                before, after = (list(accumulate(part, and_, initial=anything)) for part in (own, own[::-1]))
-                for column, feature in enumerate(replaced):
-                    leaves = index.accepting([feature], values[some, column, None])
-                    totals[some, column] += index.total(leaves & before[feature] & after[-feature - 2])
-        return totals / self.divisor
+        """Trees are added one by one, so that a row's result does not depend on the rows around it."""
+        cells, starts = rows.ravel(), np.arange(len(rows)) * self.width
+        total = np.zeros(len(rows))
+        for root, depth in zip(self.roots, self._depths, strict=True):
+            node = np.full(len(rows), root)
+            for _ in range(depth):
+                goes_right = gather(cells, starts + gather(self.feature, node)) > gather(self.threshold, node)
+                node = gather(self.children, node + node + goes_right)
+            total += gather(self.value, node)
+        return total / self.divisor
+
+    @cached_property
+    def leaves(self) -> Leaves:
+        """The same trees as one box of feature ranges per leaf, which explanations work on."""
+        lower, upper, share = (np.full((len(self.roots), self.width), start) for start in (-np.inf, np.inf, 1.0))
+        found = []
+        for tree, node in self._levels():
+            is_leaf = self.children[node, 0] == node
+            found.append([part[is_leaf] for part in (tree, lower, upper, share, self.value[node])])
+            parent = node[~is_leaf]
+            lower, upper, share = (part[~is_leaf].repeat(2, axis=0) for part in (lower, upper, share))
+            left, right = ((2 * np.arange(len(parent)) + side, self.feature[parent]) for side in (0, 1))
+            upper[left] = np.minimum(upper[left], self.threshold[parent])
+            lower[right] = np.maximum(lower[right], self.threshold[parent])
+            for side, place in enumerate((left, right)):
+                share[place] *= self.cover[self.children[parent, side]] / self.cover[parent]
+        parts = [np.concatenate(part) for part in zip(*found, strict=True)]
+        by_tree = np.argsort(parts[0], kind="stable")
+        return Leaves(*(part[by_tree] for part in parts), self.divisor)
+
+    def broadcast(self) -> Broadcast:
+        """The fields as a dictionary, since executors need not have this class installed."""
+        if len(self.value) > MAX_BROADCAST_NODES:
+            raise TooLarge(f"A model of {len(self.value)} nodes is too large to broadcast")
+        arrays = {field.name: getattr(self, field.name) for field in fields(self)}
+        return SparkSession.active().sparkContext.broadcast(arrays)
 
     def function(self, return_type: str, compute: Callable[..., pa.Array]) -> Callable[[Column], Column]:
         """A column function that calls ``compute(trees, matrix)`` on batches of a null-free array column."""
-        arrays = {field.name: getattr(self, field.name) for field in fields(self)}
-        shared = SparkSession.active().sparkContext.broadcast(arrays)
+        shared = self.broadcast()
 
         def apply_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             trees = TreeEnsemble(**shared.value)
@@ -151,17 +148,3 @@ class TreeEnsemble:
                 yield compute(trees, as_matrix(batch))
 
         return F.arrow_udf(apply_trees, return_type)
-
-
-def as_matrix(lists: pa.Array) -> np.ndarray:
-    """An Arrow array of equally long, null-free lists as a matrix."""
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def as_struct(**columns: np.ndarray | pa.Array) -> pa.Array:
-    return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -4,36 +4,41 @@ Input rows have a unique ``row_id``, a ``day``, an ``outcome`` of 0 or 1 and the
 become a grouping column, so calibration and metrics run once for a whole study.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.errors import InputRefused
-from duewatch.functions.probability import clip_probability
-from duewatch.models import boosting
-from duewatch.models.boosting import BoostingSettings, fit_boosted_models
+from duewatch.concurrency import side_by_side
+from duewatch.errors import InputRefused, TooLarge
+from duewatch.functions.dates import Period
+from duewatch.functions.labels import item_at
+from duewatch.functions.matrices import as_matrix, matrix_row
+from duewatch.functions.probability import clip_probability, sigmoid
+from duewatch.functions.values import clip
+from duewatch.models.boosting import BoostingSettings, fit_boosted_trees
 from duewatch.models.calibration import apply_isotonic, apply_platt, fit_isotonic, fit_platt
-from duewatch.models.forest import ForestSettings, concurrently, fit_forest
+from duewatch.models.forest import ForestSettings, fit_forests
 from duewatch.models.logistic import LogisticSettings, fit_logistic_models
-from duewatch.models.package import ModelPackage
-from duewatch.models.preprocessing import TrainingSet, training_sets
-from duewatch.models.trees import MAX_NODES
+from duewatch.models.package import MAX_PACKAGE_NODES, ModelPackage
+from duewatch.models.preprocessing import Inputs, TrainingSet, all_features, training_sets
+from duewatch.models.trees import TreeEnsemble
+from duewatch.operators.joins import spread
 from duewatch.operators.metrics import CORE_METRICS, evaluate
 from duewatch.operators.small import collect_bounded, literal_table
-from duewatch.operators.splits import Split, tag_periods
+from duewatch.operators.splits import Split, explode_periods, in_any
 from duewatch.operators.summaries import union_by_name
 from duewatch.sources.storage import materialize
 
 Settings = ForestSettings | BoostingSettings | LogisticSettings
 
-FORESTS_AT_ONCE = 3
 UNCALIBRATED, PLATT, ISOTONIC = "uncalibrated", "platt", "isotonic"
 
 _FAMILIES = {ForestSettings: "forest", BoostingSettings: "boosted", LogisticSettings: "logistic"}
-_FITTED_TOGETHER = {BoostingSettings: fit_boosted_models, LogisticSettings: fit_logistic_models}
+_ROW = ("row_id", "day", "outcome")
 _CALIBRATORS = {PLATT: (fit_platt, apply_platt), ISOTONIC: (fit_isotonic, apply_isotonic)}
 _FACTS_SCHEMA = """
     trial int, variant string, model string, fold string, feature_count int, settings map<string, string>,
@@ -87,36 +92,78 @@ class Study:
         """Each trial's training set. Trials that share a training period share its statistics."""
         periods = list(dict.fromkeys(trial.split.train for trial in self.trials))
         features = list(dict.fromkeys(name for trial in self.trials for name in trial.features))
-        bins = boosting.BINS * any(isinstance(trial.settings, BoostingSettings) for trial in self.trials)
-        sets = training_sets([self.rows.where(period.contains("day")) for period in periods], features, bins)
+        sets = training_sets(self.rows, periods, features)
         return [sets[periods.index(trial.split.train)].using(trial.features) for trial in self.trials]
 
-    def _later_rows(self, number: int) -> DataFrame:
-        later = tag_periods(self.rows, "day", self.trials[number].split.roles[1:], "role")
-        return later.withColumn("trial", F.lit(number))
-
-    def _fit_and_score(self, numbers: Sequence[int]) -> DataFrame:
-        """Scores are stored at once, so that a large forest is freed as soon as it has been used."""
-        requests = [(self.training[number], self.trials[number].settings) for number in numbers]
-        if fit_together := _FITTED_TOGETHER.get(type(requests[0][1])):
-            models = fit_together(requests)
-        else:
-            models = [fit_forest(*request) if request[0].row_count else None for request in requests]
-        scored = [
-            model.score(rows) if model else rows.withColumn("score", F.lit(None).cast("double"))
-            for model, rows in zip(models, map(self._later_rows, numbers), strict=True)
-        ]
-        return materialize(union_by_name(scored).select("trial", "role", "row_id", "day", "outcome", "score"))
+    def _requests(self, numbers: Sequence[int]) -> list[tuple[TrainingSet, Settings]]:
+        return [(self.training[number], self.trials[number].settings) for number in numbers]
+
+    def _later(self, number: int) -> Period:
+        return self.trials[number].split.after_training
+
+    def _tree_outputs(self, models: Mapping[int, TreeEnsemble]) -> DataFrame:
+        """Each trial's trees applied to its later rows. A row goes to Python once, however many trials want it."""
+        features = all_features([self.training[number] for number in models])
+        shared = {number: (Inputs.of(self.training[number], features), models[number].broadcast()) for number in models}
+
+        def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values, wanted = as_matrix(batch["values"]), as_matrix(batch["wanted"]).T > 0
+                for (number, (inputs, trees)), some in zip(shared.items(), wanted, strict=True):
+                    if some.any():
+                        scores = TreeEnsemble(**trees.value).predict(inputs.pick(values[some]))
+                        rows = batch.select(_ROW).filter(some).append_column("score", pa.array(scores))
+                        yield rows.append_column("trial", pa.repeat(pa.scalar(number, pa.int32()), len(rows)))
+
+        periods = [self._later(number) for number in models]
+        wanted = F.array(*[period.contains("day") for period in periods]).cast("array<tinyint>")
+        rows = spread(self.rows.where(in_any("day", periods)).select(*_ROW, *features))
+        schema = f"{rows.select(*_ROW).schema.toDDL()}, score double, trial int"
+        cells = rows.select(*_ROW, matrix_row([], features).alias("values"), wanted.alias("wanted"))
+        return materialize(cells.mapInArrow(score_partition, schema))
+
+    def _forest_scores(self, numbers: Sequence[int]) -> DataFrame:
+        instalments = fit_forests(self.rows, self._requests(numbers))
+        parts = [self._tree_outputs(dict(zip(numbers, trees, strict=True))) for trees in instalments]
+        if len(parts) == 1:
+            return parts[0]
+        # Decimals add up exactly, so equal rows get equal scores in whatever order the parts arrive.
+        total = F.sum(F.col("score").cast("decimal(20, 18)")).cast("double")
+        return materialize(union_by_name(parts).groupBy("trial", *_ROW).agg(clip(total, 0.0, 1.0).alias("score")))
+
+    def _boosted_scores(self, numbers: Sequence[int]) -> DataFrame:
+        trees = fit_boosted_trees(self.rows, self._requests(numbers))
+        return self._tree_outputs(dict(zip(numbers, trees, strict=True))).withColumn("score", sigmoid(F.col("score")))
+
+    def _logistic_scores(self, numbers: Sequence[int]) -> DataFrame:
+        probabilities = fit_logistic_models(self.rows, self._requests(numbers))
+        return union_by_name(
+            self.rows.where(self._later(number).contains("day")).select(
+                *_ROW, probability.alias("score"), F.lit(number).alias("trial")
+            )
+            for number, probability in zip(numbers, probabilities, strict=True)
+        )
+
+    def _no_scores(self, numbers: Sequence[int]) -> DataFrame:
+        rows = explode_periods(self.rows, "day", [self._later(number) for number in numbers])
+        return rows.select(*_ROW, F.lit(None).cast("double").alias("score"), item_at(numbers, "part").alias("trial"))
 
     @cached_property
     def raw_scores(self) -> DataFrame:
-        """``(trial, role, row_id, day, outcome, score)`` for all calibration and evaluation rows."""
-        batches: dict[object, list[int]] = {}
-        for number in sorted(range(len(self.trials)), key=lambda number: -self.training[number].row_count):
-            family = type(self.trials[number].settings)
-            batches.setdefault(family if family in _FITTED_TOGETHER else number, []).append(number)
-        parts = concurrently(self.rows.sparkSession, self._fit_and_score, batches.values(), FORESTS_AT_ONCE)
-        return union_by_name(parts)
+        """``(trial, role, row_id, day, outcome, score)`` for all calibration and evaluation rows.
+
+        The score is null if training had no rows, or only one class for a logistic model.
+        """
+        scorers = {"forest": self._forest_scores, "boosted": self._boosted_scores, "logistic": self._logistic_scores}
+        batches = {}
+        for number, (trial, training) in enumerate(zip(self.trials, self.training, strict=True)):
+            family = _FAMILIES[type(trial.settings)]
+            can_fit = training.smaller_class if family == "logistic" else training.row_count
+            batches.setdefault(scorers[family] if can_fit else self._no_scores, []).append(number)
+        parts = side_by_side(self.rows.sparkSession, *[partial(*batch) for batch in batches.items()])
+        first_evaluated = item_at([trial.split.evaluate.start for trial in self.trials], "trial")
+        role = F.when(F.col("day") < first_evaluated, "calibrate").otherwise("evaluate")
+        return union_by_name(parts).withColumn("role", role)
 
     def scores(self, methods: Sequence[str] = (UNCALIBRATED,), clipped: bool = False) -> DataFrame:
         """``(trial, row_id, outcome, method, score)`` for evaluation rows, all from one fit per trial.
@@ -149,14 +196,16 @@ def train_package(
 
     Returns the package and the facts for its manifest.
     """
-    (training,) = training_sets([train], features)
+    (training,) = training_sets(train, [Period("train")], features)
     calibration_rows = calibration.count()
     if not (training.row_count and calibration_rows):
         raise InputRefused("Both the training and the calibration period need rows")
-    nodes = fit_forest(training, settings).nodes(train.sparkSession)
+    if settings.node_estimate(training.row_count) > MAX_PACKAGE_NODES:
+        raise TooLarge(f"A forest of more than {MAX_PACKAGE_NODES} nodes cannot be packaged")
+    ((trees,),) = fit_forests(train, [(training, settings)])
     identity = [(0.0, 0.0), (1.0, 1.0)]
-    package = ModelPackage(version, f"forest_isotonic_{len(features)}", training.fill_values, nodes, identity)
-    knots = collect_bounded(fit_isotonic(package.score(calibration), []), MAX_NODES)
+    package = ModelPackage(version, f"forest_isotonic_{len(features)}", training.fill_values, trees, identity)
+    knots = collect_bounded(fit_isotonic(package.score(calibration), []), MAX_PACKAGE_NODES)
     facts = {
         "training_rows": training.row_count,
         "calibration_rows": calibration_rows,

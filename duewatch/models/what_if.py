@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.labels import item_at
+from duewatch.functions.matrices import as_lists, as_struct
 from duewatch.functions.values import filled, number
 from duewatch.models.package import ModelPackage
-from duewatch.models.trees import TreeEnsemble, as_lists, as_struct
+from duewatch.models.trees import TreeEnsemble
 from duewatch.operators.distribution import distribution, long_values, observed_grid, quantile
 from duewatch.operators.small import collect_bounded
 
@@ -37,8 +38,8 @@ def _rescored(package: ModelPackage, replacements: Sequence[tuple[str, Column]])
 
     def compute(trees: TreeEnsemble, matrix: np.ndarray) -> pa.Array:
         rows, values = matrix[:, :width], matrix[:, width:]
-        after = calibrate(trees.predict_replacements(rows, targets, values))
-        return as_struct(before=calibrate(trees.predict(rows)), after=as_lists(after))
+        after = calibrate(trees.leaves.predict_replacements(rows, targets, values))
+        return as_struct(before=calibrate(trees.leaves.predict(rows)), after=as_lists(after))
 
     inputs = F.concat(package.inputs(), F.array(*[value for _, value in replacements]))
     return package.trees.function("before double, after array<double>", compute)(inputs)
@@ -116,11 +117,11 @@ class CounterfactualSearch:
         calibrate, threshold, scales = self.package.calibrator, self.threshold, self._scales
 
         def compute(trees: TreeEnsemble, rows: np.ndarray) -> pa.Array:
-            before = calibrate(trees.predict(rows))
+            before = calibrate(trees.leaves.predict(rows))
             # Candidate 0 changes nothing. It never crosses, and stands in where nothing else does.
             changed = np.vstack([np.zeros(at_once, int), *(np.tile(at, (len(to), 1)) for at, to in families)])
             values = np.vstack([np.zeros(at_once), *(to for _, to in families)])
-            after = np.column_stack([before, *(calibrate(trees.predict_variants(rows, *each)) for each in families)])
+            after = np.column_stack([before, *(calibrate(trees.leaves.predict_variants(rows, *each)) for each in families)])
             distance = sum(np.abs(to - rows[:, at]) / scales[at] for at, to in zip(changed.T, values.T, strict=True))
 
             crosses = (after >= threshold) != (before >= threshold)[:, None]

@@ -40,9 +40,14 @@ def accumulate(counts: DataFrame, by: Sequence[str], weights: Sequence[str] = ("
     return running_totals(counts.withColumns(columns), by, ["value"], weights)
 
 
+def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Stored ``rows`` per group and distinct ``value``, null included."""
+    return materialize(values.groupBy(*by, "value").agg(F.count("*").alias("rows")))
+
+
 def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """The distribution of the column ``value`` per group, weighted by ``rows``."""
-    return accumulate(materialize(values.groupBy(*by, "value").agg(F.count("*").alias("rows"))), by)
+    return accumulate(value_counts(values, by), by)
 
 
 def quantile(fraction: float | Fraction, weight: str = "rows") -> Column:

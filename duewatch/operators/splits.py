@@ -38,6 +38,11 @@ class Split:
         calibrate = fold.days_before(days, "calibrate")
         return cls(fold.name, calibrate.everything_before("train"), calibrate, fold.renamed("evaluate"))
 
+    @property
+    def after_training(self) -> Period:
+        """The days that get a score: those of calibration, if any, and of evaluation."""
+        return Period(self.name, (self.calibrate or self.evaluate).start, self.evaluate.end)
+
     @property
     def roles(self) -> tuple[Period, ...]:
         return tuple(period for period in (self.train, self.calibrate, self.evaluate) if period)

@@ -71,7 +71,7 @@ def _reasons(package: ModelPackage, scored: DataFrame, keep: list[str], count: i
         F.get("inputs", F.col("reason.index")).alias("feature_value"),
         shap.alias("shap_value"),
         F.when(shap > 0, "increases").when(shap < 0, "decreases").otherwise("neutral").alias("direction"),
-        F.lit(package.trees.base_value).alias("base_value"),
+        F.lit(package.trees.leaves.base_value).alias("base_value"),
         "raw_score",
         F.col("score").alias("calibrated_score"),
     )

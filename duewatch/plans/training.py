@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duewatch import portfolio as p
 from duewatch.functions.labels import item_at
 from duewatch.models.package import ModelPackage
-from duewatch.models.preprocessing import scalings, training_sets
+from duewatch.models.preprocessing import training_sets
 from duewatch.models.trials import Settings, Study, Trial, train_package
 from duewatch.operators.metrics import evaluate
 from duewatch.operators.small import collect_bounded, literal_table
@@ -38,10 +38,9 @@ def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Fill, standardise and weight loans for any learner, using development statistics only."""
     rows = tag_periods(training_rows(spark, data_dir), "day", (p.DEVELOPMENT, p.HOLDOUT))
     in_development = p.DEVELOPMENT.contains("day")
-    (training,) = training_sets([rows.where(in_development)], p.SCORING_FEATURES)
-    (scaling,) = scalings([training])
-    Output(spark, output_dir).report("scaling", **asdict(scaling))
-    return rows.withColumns(scaling.standardised()).select(
+    (training,) = training_sets(rows, [p.DEVELOPMENT], p.SCORING_FEATURES)
+    Output(spark, output_dir).report("scaling", period=training.period, features=training.facts)
+    return rows.withColumns(training.standardised()).select(
         "row_id",
         "period",
         *p.SCORING_FEATURES,

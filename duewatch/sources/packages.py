@@ -1,16 +1,19 @@
 """Stored model packages: one Parquet row each, with a JSON manifest that carries its SHA-256."""
 
+import hashlib
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.errors import InputRefused, TooLarge
-from duewatch.models.package import ModelPackage
-from duewatch.models.trees import MAX_NODES
-from duewatch.operators.small import collect_bounded, literal_table
+from duewatch.models.package import MAX_PACKAGE_NODES, ModelPackage
+from duewatch.models.trees import TreeEnsemble
+from duewatch.operators.small import collect_bounded
 from duewatch.sources.reports import read_report, write_report
-from duewatch.sources.storage import exists
+from duewatch.sources.storage import exists, read_bytes, write_bytes
 
 PACKAGE_SCHEMA = """
     artifact_version string,
@@ -21,52 +24,61 @@ PACKAGE_SCHEMA = """
     knots array<struct<raw: double, calibrated: double>>
 """
 MAX_PACKAGES = 1_000
-MODEL_FOLDER, MANIFEST_FILE = "model", "manifest.json"
+MODEL_FILE, MANIFEST_FILE = "model.parquet", "manifest.json"
 
 
 def package_versions(packages: DataFrame) -> list[str]:
     return sorted(row[0] for row in collect_bounded(packages.select("artifact_version"), MAX_PACKAGES))
 
 
+def _from_row(row: pa.Table) -> ModelPackage:
+    fill_values = {feature["name"]: feature["fill_value"] for feature in row["features"][0].as_py()}
+    return ModelPackage(
+        artifact_version=row["artifact_version"][0].as_py(),
+        model_name=row["model_name"][0].as_py(),
+        fill_values=fill_values,
+        trees=TreeEnsemble.from_nodes(row["nodes"][0].values, list(fill_values)),
+        knots=sorted((knot["raw"], knot["calibrated"]) for knot in row["knots"][0].as_py()),
+    )
+
+
+def as_row(package: ModelPackage) -> pa.Table:
+    """The package as one row of a table of packages."""
+    nodes = package.trees.to_nodes(package.features)
+    return pa.table(
+        {
+            "artifact_version": [package.artifact_version],
+            "model_name": [package.model_name],
+            "features": [[{"name": name, "fill_value": fill} for name, fill in package.fill_values.items()]],
+            "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes),
+            "knots": [[{"raw": raw, "calibrated": calibrated} for raw, calibrated in package.knots]],
+        }
+    )
+
+
 def select_package(packages: DataFrame, version: str) -> ModelPackage:
     """One package of a table of packages. Its size is checked before it is fetched for broadcasting."""
     chosen = packages.where(F.col("artifact_version") == version)
-    fits = F.size("nodes") + F.size("knots") <= MAX_NODES
-    guarded = chosen.withColumns({name: F.when(fits, F.col(name)) for name in ("nodes", "knots")})
-    rows = guarded.limit(2).toArrow().to_pylist()
+    fits = f"greatest(size(nodes), size(knots)) <= {MAX_PACKAGE_NODES}"
+    guarded = chosen.withColumns({name: F.expr(f"if({fits}, {name}, NULL)") for name in ("nodes", "knots")})
+    rows = guarded.limit(2).toArrow()
     if len(rows) != 1:
         raise InputRefused(f"Expected exactly one model package with version {version}")
-    (row,) = rows
-    if row["nodes"] is None:
-        raise TooLarge(f"Model package {version} has more than {MAX_NODES} nodes")
-    return ModelPackage(
-        artifact_version=row["artifact_version"],
-        model_name=row["model_name"],
-        fill_values={feature["name"]: feature["fill_value"] for feature in row["features"]},
-        nodes=row["nodes"],
-        knots=sorted((knot["raw"], knot["calibrated"]) for knot in row["knots"]),
-    )
-
-
-def _digest(spark: SparkSession, folder: str) -> str:
-    files = spark.read.format("binaryFile").load(f"{folder}/{MODEL_FOLDER}", pathGlobFilter="*.parquet")
-    return collect_bounded(files.select(F.sha2("content", 256)), limit=1)[0][0]
+    if rows["nodes"].null_count:
+        raise TooLarge(f"Model package {version} has more than {MAX_PACKAGE_NODES} nodes")
+    return _from_row(rows)
 
 
 def save_package(spark: SparkSession, package: ModelPackage, folder: str, **facts: Any) -> str:
     """Write the package and a manifest with ``facts`` about its fit. Returns its SHA-256."""
-    row = (
-        package.artifact_version,
-        package.model_name,
-        list(package.fill_values.items()),
-        package.nodes,
-        package.knots,
-    )
-    literal_table(spark, [row], PACKAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/{MODEL_FOLDER}", "overwrite")
+    buffer = pa.BufferOutputStream()
+    pq.write_table(as_row(package), buffer, compression="zstd")
+    content = buffer.getvalue().to_pybytes()
+    write_bytes(spark, f"{folder}/{MODEL_FILE}", content)
     manifest = {
         "artifact_version": package.artifact_version,
         "model_name": package.model_name,
-        "sha256": _digest(spark, folder),
+        "sha256": hashlib.sha256(content).hexdigest(),
         "features": package.features,
         **facts,
     }
@@ -76,10 +88,10 @@ def save_package(spark: SparkSession, package: ModelPackage, folder: str, **fact
 
 def load_package(spark: SparkSession, folder: str) -> ModelPackage:
     """Read what :func:`save_package` wrote, refusing a package that no longer matches its manifest."""
-    manifest = read_report(spark, f"{folder}/{MANIFEST_FILE}")
-    if _digest(spark, folder) != manifest["sha256"]:
+    content = read_bytes(spark, f"{folder}/{MODEL_FILE}")
+    if hashlib.sha256(content).hexdigest() != read_report(spark, f"{folder}/{MANIFEST_FILE}")["sha256"]:
         raise InputRefused(f"The package in {folder} does not match the SHA-256 of its manifest")
-    return select_package(spark.read.parquet(f"{folder}/{MODEL_FOLDER}"), manifest["artifact_version"])
+    return _from_row(pq.read_table(pa.BufferReader(content)))
 
 
 def open_package(spark: SparkSession, location: str, version: str) -> ModelPackage:

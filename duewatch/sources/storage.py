@@ -91,26 +91,34 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace one small text file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Replace one small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read one small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
 def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
     """Refuse outputs that equal, contain or lie inside an input or each other."""
 

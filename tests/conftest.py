@@ -2,13 +2,15 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
 from duewatch.operators.ordering import BLOCK_ROWS_SETTING
 from duewatch.session import build_session
+from tests import made_up
+from tests.support import data_folder, read_frame
 
-pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,25 @@ def data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def portfolio(tmp_path_factory) -> str:
+    """A data folder of made-up tables with odd rows and a planted signal."""
+    loans = made_up.model_ready_loans(3_000)
+    return data_folder(
+        tmp_path_factory.mktemp("portfolio"),
+        loan_features=loans,
+        loans_raw=made_up.raw_loans(3_000),
+        new_loans=made_up.new_loans(1_500),
+        score_log=made_up.score_log(3_000),
+        model_packages=made_up.package_table(made_up.package(loans)),
+    )
+
+
+@pytest.fixture(scope="session")
+def loans(portfolio) -> pd.DataFrame:
+    return read_frame(portfolio, "loan_features").set_index("row_id").sort_index()
+
+
 @pytest.fixture
 def tiny_blocks(spark) -> Iterator[None]:
     """Make small inputs take the paths of huge ones: many blocks in many partitions."""

@@ -2,6 +2,7 @@
 
 import json
 import math
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from duewatch.definitions import definition
+from duewatch.functions.dates import Period
 
 
 def read_table(data_dir: Path, name: str) -> pa.Table:
@@ -28,6 +30,16 @@ def deliver(data_dir: Path, name: str, rows: pa.Table) -> None:
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
+def data_folder(data_dir: Path, **tables: pa.Table) -> str:
+    for name, rows in tables.items():
+        deliver(data_dir, name, rows)
+    return str(data_dir)
+
+
+def during(rows: pd.DataFrame, period: Period) -> pd.DataFrame:
+    return rows[rows.pdate.between(period.start or date.min, period.end or date.max)]
+
+
 def stored(output_dir: Path, name: str) -> pd.DataFrame:
     return pq.read_table(Path(output_dir, name)).to_pandas()
 
@@ -38,7 +50,8 @@ def report(output_dir: Path, name: str) -> dict:
 
 def as_pandas(frame: DataFrame, *index: str) -> pd.DataFrame:
     rows = frame.toArrow().to_pandas()
-    return rows.set_index(list(index), verify_integrity=True).sort_index() if index else rows
+    assert not index or not rows.duplicated(list(index)).any()
+    return rows.set_index(list(index)).sort_index() if index else rows
 
 
 def by_sql(name: str, data_dir: Path) -> pa.Table:
