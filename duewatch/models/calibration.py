@@ -10,7 +10,7 @@ from duewatch.functions.probability import clip_probability, logit, sigmoid
 from duewatch.functions.values import clip
 from duewatch.models.logistic import Problem, design_blocks, solve
 from duewatch.operators.metrics import probability_quality, score_counts
-from duewatch.operators.ordering import BLOCK, GROUP, group_key, groups_fit_a_block, sorted_blocks
+from duewatch.operators.ordering import BLOCK, GROUP, group_key, groups_fit_a_block, sorted_blocks, stored_if_large
 from duewatch.operators.small import collect_bounded, literal_table
 from duewatch.sources.storage import materialize
 
@@ -38,7 +38,7 @@ def fit_isotonic(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     sorted scores, and again on blocks of their pools, until each group's pools fit a single block
     or are the map itself.
     """
-    pools = materialize(
+    pools = stored_if_large(
         score_counts(scored, by).selectExpr(
             *by, "score AS low", "score AS high", "positives", "positives + negatives AS rows"
         )

@@ -81,6 +81,16 @@ class Leaves:
         """The cover-weighted mean prediction: what the trees say knowing nothing about a row."""
         return float(self.value @ self.share.prod(axis=1)) / self.divisor
 
+    def ranked(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows, ``lower`` and ``upper`` with features first, as small integers that compare alike but faster."""
+        ranks, lower, upper = [], [], []
+        for values, low, high in zip(rows.T, self.lower.T, self.upper.T, strict=True):
+            bounds = np.unique([low, high])
+            ranks.append(np.maximum(bounds.searchsorted(values), 1))
+            lower.append(bounds.searchsorted(low))
+            upper.append(bounds.searchsorted(high))
+        return tuple(np.array(part, np.min_scalar_type(np.max(upper))) for part in (ranks, lower, upper))
+
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """Sums as the variants do, so that a variant which reaches the same leaves differs by exactly 0."""
         return self.predict_variants(rows, (), np.empty((1, 0)))[:, 0]

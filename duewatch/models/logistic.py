@@ -19,7 +19,8 @@ from duewatch.models.blocks import Blocks, task_rows
 from duewatch.models.preprocessing import Inputs, TrainingSet, all_features, in_sets
 
 MAX_SCANS = 200
-_FINAL_STEP = 1e-6
+# Newton's method doubles the correct digits, so a step this short leaves an error of about 1e-10.
+_FINAL_STEP = 1e-5
 _DAMPING = 1e-12
 
 

@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.functions.labels import item_at
+from duewatch.functions.labels import item_at, lookup
 from duewatch.functions.matrices import as_lists, as_struct
 from duewatch.functions.values import filled, number
 from duewatch.models.package import ModelPackage
 from duewatch.models.trees import TreeEnsemble
-from duewatch.operators.distribution import distribution, long_values, observed_grid, quantile
+from duewatch.operators.distribution import accumulate, long_values, observed_quantiles, quantile_list
+from duewatch.operators.ordering import stored_if_large
 from duewatch.operators.small import collect_bounded
 
 SMALLEST_SCALE = 1e-9
@@ -82,19 +83,27 @@ class CounterfactualSearch:
     inside the task that holds the row, so the hundreds of variants of a row are never shuffled.
     """
 
-    def __init__(self, package: ModelPackage, training: DataFrame, threshold: float):
+    def __init__(
+        self, package: ModelPackage, training: DataFrame, threshold: float, fractions: Sequence[float | Fraction]
+    ):
+        """``fractions`` are the quantiles that searches may move to."""
         self.package, self.threshold = package, threshold
-        views = (training, training.withColumns(filled(package.fill_values)))
-        observed, complete = (long_values(view, package.features) for view in views)
-        cells = observed.withColumn("is_filled", F.lit(False)).union(complete.withColumn("is_filled", F.lit(True)))
-        values = distribution(cells, ["is_filled", "feature"])
-        self._observed = values.where("NOT is_filled")
-        ranges = dict(collect_bounded(values.where("is_filled").groupBy("feature").agg(quantile(0.75) - quantile(0.25))))
-        self._scales = np.array([max(ranges.get(name, 0.0), SMALLEST_SCALE) for name in package.features])
-
-    def grid(self, fractions: Sequence[float | Fraction]) -> DataFrame:
-        """The candidate values as ``(feature, value)`` rows."""
-        return observed_grid(self._observed, ["feature"], fractions)
+        counts = (
+            long_values(training, package.features)
+            .groupBy("feature", F.coalesce("value", lookup("feature", package.fill_values)).alias("value"))
+            .agg(F.count("value").alias("observed"), F.count("*").alias("filled"))
+        )
+        summary = accumulate(stored_if_large(counts), ["feature"], ["observed", "filled"]).groupBy("feature")
+        points = summary.agg(observed_quantiles(fractions, "observed"), quantile_list([0.25, 0.75], "filled"))
+        self._quantiles = {name: {} for name in package.features}
+        self._scales = np.full(len(package.features), SMALLEST_SCALE)
+        for name, values, (first_quartile, third_quartile) in collect_bounded(points):
+            self._quantiles[name] = dict(zip(fractions, values, strict=True))
+            self._scales[package.features.index(name)] = max(third_quartile - first_quartile, SMALLEST_SCALE)
+
+    def grid(self, feature: str, fractions: Sequence[float | Fraction]) -> list[float]:
+        """The distinct candidate values of a feature, rising."""
+        return sorted({self._quantiles[feature].get(q) for q in fractions} - {None})
 
     def nearest(
         self, features: Sequence[str], fractions: Sequence[float | Fraction], at_once: int, tolerance: float = 0.0
@@ -105,8 +114,7 @@ class CounterfactualSearch:
         order, their ``values``, the ``new_score`` and the ``distance``. Distances within ``tolerance``
         tie; then the score nearest the threshold wins, then earlier features and lower values.
         """
-        points = sorted(map(tuple, collect_bounded(self.grid(fractions))))
-        grids = {name: [value for feature, value in points if feature == name] for name in features}
+        grids = {name: self.grid(name, fractions) for name in features}
         families = [
             (
                 [self.package.features.index(name) for name in names],

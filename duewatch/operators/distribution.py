@@ -7,15 +7,14 @@ plain aggregates over such a table.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.values import number_sql, quoted
-from duewatch.operators.ordering import running_totals
-from duewatch.sources.storage import materialize
+from duewatch.operators.ordering import running_totals, stored_if_large
 
 
 def exact_fraction(fraction: float | Fraction) -> Fraction:
@@ -30,7 +29,7 @@ def long_values(frame: DataFrame, features: Sequence[str], keep: Sequence[str] =
 
 
 def accumulate(counts: DataFrame, by: Sequence[str], weights: Sequence[str] = ("rows",)) -> DataFrame:
-    """Make a distribution from stored ``(*by, value, *weights)`` rows with distinct values.
+    """Make a distribution from ``(*by, value, *weights)`` rows with distinct values.
 
     The count of the null value moves to ``<weight>_missing``, so ``<weight>``, ``<weight>_through``
     and ``<weight>_total`` cover real values only while wholly missing groups keep a row.
@@ -41,8 +40,8 @@ def accumulate(counts: DataFrame, by: Sequence[str], weights: Sequence[str] = ("
 
 
 def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Stored ``rows`` per group and distinct ``value``, null included."""
-    return materialize(values.groupBy(*by, "value").agg(F.count("*").alias("rows")))
+    """``rows`` per group and distinct ``value``, null included."""
+    return stored_if_large(values.groupBy(*by, "value").agg(F.count("*").alias("rows")))
 
 
 def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -50,22 +49,54 @@ def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return accumulate(value_counts(values, by), by)
 
 
-def quantile(fraction: float | Fraction, weight: str = "rows") -> Column:
-    """Aggregate over a distribution: the quantile interpolated at exactly position (n - 1)q."""
-    numerator, denominator = exact_fraction(fraction).as_integer_ratio()
-    scaled = f"(`{weight}_total` - 1) * {numerator}"
+def _order_statistics(fractions: Sequence[float | Fraction], weight: str, pick: str) -> str:
+    """SQL aggregate: for each fraction q, the values on either side of position (n - 1)q, passed to ``pick``.
+
+    ``pick`` sees them as ``at.lower`` and ``at.upper``, and the position as ``at.part / at.whole`` of
+    the way between them. Only the few rows next to such a position are collected.
+    """
+    ratios = [exact_fraction(q).as_integer_ratio() for q in fractions]
+    steps = math.lcm(*(whole for _, whole in ratios))
+    rows, through, last = f"`{weight}`", f"`{weight}_through`", f"(`{weight}_total` - 1)"
+    start, end = (f"({position}) * {steps} DIV greatest({last}, 1)" for position in (f"{through} - {rows} - 1", through))
+    is_near = f"{rows} > 0 AND ({through} = {rows} OR {end} > {start})"
+    near = f"collect_list(if({is_near}, struct({through} AS through, value), NULL))"
 
     def value_at(position: str) -> str:
-        return f"min(if(`{weight}` > 0 AND `{weight}_through` > {position}, value, NULL))"
+        return f"array_min(filter({near}, each -> each.through > {position}).value)"
+
+    scaled = f"max({last}) * q[0]"
+    neighbours = (
+        f"struct({value_at(f'{scaled} DIV q[1]')} AS lower, {value_at(f'({scaled} + q[1] - 1) DIV q[1]')} AS upper,"
+        f" {scaled} % q[1] AS part, q[1] AS whole)"
+    )
+    wanted = ", ".join(f"array({part}, {whole})" for part, whole in ratios)
+    return f"transform(transform(array({wanted}), q -> {neighbours}), at -> {pick})"
+
+
+def quantile_list(fractions: Sequence[float | Fraction], weight: str = "rows") -> Column:
+    """Aggregate over a distribution: the quantiles interpolated at exactly the positions (n - 1)q."""
+    between = "at.lower + (at.upper - at.lower) * at.part / at.whole"
+    return F.expr(_order_statistics(fractions, weight, f"if(at.lower = at.upper, at.lower, nanvl({between}, at.lower))"))
+
+
+def observed_quantiles(fractions: Sequence[float | Fraction], weight: str = "rows") -> Column:
+    """Aggregate over a distribution: the values nearest the positions (n - 1)q. Of two, the lower wins."""
+    return F.expr(_order_statistics(fractions, weight, "if(2 * at.part > at.whole, at.upper, at.lower)"))
 
-    lower = value_at(f"{scaled} DIV {denominator}")
-    upper = value_at(f"({scaled} + {denominator - 1}) DIV {denominator}")
-    between = f"{lower} + ({upper} - {lower}) * max({scaled} % {denominator}) / {denominator}"
-    return F.expr(f"if({lower} = {upper}, {lower}, nanvl({between}, {lower}))")
+
+def named_items(array: str, names: Iterable[str]) -> list[Column]:
+    """The items of an array column as columns of their own."""
+    return [F.expr(f"{array}[{index}] AS {quoted(name)}") for index, name in enumerate(names)]
 
 
 def median(weight: str = "rows") -> Column:
-    return quantile(0.5, weight)
+    """Aggregate over a distribution: the middle value, or the midpoint of the middle two."""
+    lower, upper = (
+        f"min(if(`{weight}` > 0 AND 2 * `{weight}_through` {reaches} `{weight}_total`, value, NULL))"
+        for reaches in (">=", ">")
+    )
+    return F.expr(f"if({lower} = {upper}, {lower}, nanvl({lower} + ({upper} - {lower}) / 2, {lower}))")
 
 
 def mean(weight: str = "rows") -> Column:
@@ -84,15 +115,15 @@ def quantiles(
     """One row per group and feature, with a column for each named quantile; null without values."""
     keys = [*by, "feature"]
     values = distribution(long_values(frame, features, by), keys)
-    return values.groupBy(*keys).agg(*[quantile(q).alias(name) for name, q in fractions.items()])
+    points = values.groupBy(*keys).agg(quantile_list(list(fractions.values())).alias("points"))
+    return points.select(*keys, *named_items("points", fractions))
 
 
 def medians(frame: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One row per group, with a ``<feature>_median`` column for each feature."""
-    long = quantiles(frame, features, {"median": 0.5}, by)
-    columns = [
-        F.max(F.when(F.col("feature") == name, F.col("median"))).alias(f"{name}_median") for name in features
-    ]
+    keys = [*by, "feature"]
+    long = distribution(long_values(frame, features, by), keys).groupBy(*keys).agg(median().alias("median"))
+    columns = [F.max(F.when(F.col("feature") == name, F.col("median"))).alias(f"{name}_median") for name in features]
     return long.groupBy(*by).agg(*columns)
 
 
@@ -104,19 +135,3 @@ def equal_count_cuts(bins: int) -> Column:
 
     closes_a_bin = f"{bins_filled('rows_through')} > {bins_filled('rows_through - rows')}"
     return F.expr(f"sort_array(collect_list(if({closes_a_bin}, value, NULL)))")
-
-
-def observed_grid(values: DataFrame, by: Sequence[str], fractions: Sequence[float | Fraction]) -> DataFrame:
-    """From a distribution, each group's distinct values nearest to the positions (n - 1)q.
-
-    Unlike interpolated quantiles these occur in the data. Of two equally near, the lower wins.
-    """
-    exact = [exact_fraction(q) for q in fractions]
-    scale = math.lcm(*(q.denominator for q in exact))
-    position = f"((rows_total - 1) * 2 * _numerator + {scale - 1}) DIV {2 * scale}"
-    return (
-        values.withColumn("_numerator", F.explode(F.lit([int(q * scale) for q in exact])))
-        .where(f"{position} BETWEEN rows_through - rows AND rows_through - 1")
-        .select(*by, "value")
-        .distinct()
-    )

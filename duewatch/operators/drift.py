@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.labels import joined_names, severity, worst_severity
 from duewatch.functions.statistics import kolmogorov_tail
-from duewatch.operators.distribution import accumulate, long_values, mean, quantile
+from duewatch.operators.distribution import accumulate, long_values, mean, named_items, quantile_list
 from duewatch.operators.summaries import union_by_name
 from duewatch.sources.storage import materialize
 from duewatch.sources.tables import require_columns
@@ -24,6 +24,8 @@ BINS = 10
 EMPTY_BIN = 1e-6
 MISSING_CATEGORY = "<missing>"
 
+_POINTS = ("min", "median", "max")
+
 
 @dataclass(frozen=True)
 class DriftLimits:
@@ -63,14 +65,12 @@ def against_reference(reference: DataFrame, current: DataFrame, key: str, batch:
     return materialize(union_by_name(sides).groupBy(key, batch, "value").agg(*totals))
 
 
-def _describe(side: str) -> list[Column]:
+def _describe(side: str, more_fractions: Sequence[float | Fraction] = ()) -> list[Column]:
     return [
-        F.sum(side).alias(f"{side}_values"),
-        F.sum(f"{side}_missing").alias(f"{side}_missing"),
+        F.expr(f"sum(`{side}`) AS {side}_values"),
+        F.expr(f"sum({side}_missing) AS {side}_missing"),
         mean(side).alias(f"{side}_mean"),
-        F.expr(f"min(if(`{side}` > 0, value, NULL)) AS {side}_min"),
-        F.expr(f"max(if(`{side}` > 0, value, NULL)) AS {side}_max"),
-        quantile(0.5, side).alias(f"{side}_median"),
+        quantile_list([0, 0.5, 1, *more_fractions], side).alias(f"{side}_points"),
     ]
 
 
@@ -89,19 +89,18 @@ def compare(counts: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame
     """
     by = list(by)
     cdf_gap = "try_divide(reference_through, reference_total) - try_divide(current_through, current_total)"
-    quantiles = F.array(*[quantile(Fraction(step, bins), "reference") for step in range(bins + 1)])
-    summary = materialize(
-        accumulate(counts, by, SIDES)
-        .groupBy(*by)
-        .agg(
-            *_describe("reference"),
-            *_describe("current"),
-            (quantile(0.75, "reference") - quantile(0.25, "reference")).alias("reference_iqr"),
-            F.expr(f"max(abs({cdf_gap})) AS ks_statistic"),
-            F.array_distinct(F.array_compact(quantiles)).alias("edges"),
-        )
-        .withColumn("cuts", F.expr("if(size(edges) <= 1, edges, slice(edges, 2, size(edges) - 2))"))
+    described = accumulate(counts, by, SIDES).groupBy(*by).agg(
+        *_describe("reference", [0.25, 0.75, *(Fraction(step, bins) for step in range(bins + 1))]),
+        *_describe("current"),
+        F.expr(f"max(abs({cdf_gap})) AS ks_statistic"),
     )
+    points = [
+        *[item for side in SIDES for item in named_items(f"{side}_points", (f"{side}_{name}" for name in _POINTS))],
+        F.expr("reference_points[4] - reference_points[3] AS reference_iqr"),
+        F.expr(f"array_distinct(array_compact(slice(reference_points, 6, {bins + 1}))) AS edges"),
+    ]
+    cuts = F.expr("if(size(edges) <= 1, edges, slice(edges, 2, size(edges) - 2))")
+    summary = materialize(described).select("*", *points).withColumn("cuts", cuts)
 
     cuts_passed = " + ".join(f"if(value >= get(cuts, {index}), 1, 0)" for index in range(bins - 1))
     binned = (

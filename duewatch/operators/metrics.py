@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.values import number, ratio_or_zero
 from duewatch.operators.distribution import exact_fraction
-from duewatch.operators.ordering import running_totals
-from duewatch.sources.storage import materialize
+from duewatch.operators.ordering import running_totals, stored_if_large
 
 CORE_METRICS = ("roc_auc", "average_precision", "brier", "ece", "top20_capture")
 LOWER_IS_BETTER = ("brier", "ece")
@@ -38,7 +37,8 @@ def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def score_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return running_totals(materialize(score_counts(scored, by)), by, [F.desc("score")], ["positives", "negatives"])
+    counts = stored_if_large(score_counts(scored, by))
+    return running_totals(counts, by, [F.desc("score")], ["positives", "negatives"])
 
 
 def roc_auc() -> Column:

@@ -1,11 +1,11 @@
 """Running totals and row numbers over groups of any size.
 
 ``Window.partitionBy(group).orderBy(value)`` sends a whole group to one task, so it is used only
-after counting shows that every group is small. Otherwise rows are range-partitioned on group *and*
+if the input is small or counting shows that every group is. Otherwise rows are range-partitioned on group *and*
 sort key, which spreads a large group over as many tasks as it needs, and are cut into blocks of
 bounded size. Work inside a block is local, and a table with one row per block ties them together.
 
-The input is read more than once, so it should be stored or cheap to compute.
+A large input is read more than once, so it should be cheap to compute or :func:`stored_if_large`.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewatch.sources.storage import materialize
+from duewatch.sources.storage import estimated_bytes, materialize
 
 BLOCK_ROWS_SETTING = "spark.duewatch.blockRows"
 DEFAULT_BLOCK_ROWS = 500_000
+_BYTES_PER_ROW = 32
 
 GROUP, BLOCK, POSITION = "_group", "_block", "_position"
 
@@ -26,8 +27,17 @@ def block_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def _is_small(frame: DataFrame) -> bool:
+    """Whether the whole frame is about a block at most, going by the size of the files behind it."""
+    return estimated_bytes(frame) <= block_rows(frame) * _BYTES_PER_ROW
+
+
+def stored_if_large(frame: DataFrame) -> DataFrame:
+    return frame if _is_small(frame) else materialize(frame)
+
+
 def groups_fit_a_block(frame: DataFrame, by: Sequence[str]) -> bool:
-    return frame.groupBy(*by).count().where(f"count > {block_rows(frame)}").isEmpty()
+    return _is_small(frame) or frame.groupBy(*by).count().where(f"count > {block_rows(frame)}").isEmpty()
 
 
 def group_key(by: Sequence[str]) -> Column:

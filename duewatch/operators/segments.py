@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.operators.distribution import accumulate, distribution, long_values, quantile
+from duewatch.operators.distribution import accumulate, distribution, long_values, quantile_list
 from duewatch.sources.storage import materialize
 
 TIED_DISTANCE = 1e-12
@@ -22,7 +22,7 @@ def quantile_bands(
     """
     keys = [*by, "feature"]
     cells = long_values(frame, columns, [*by, *keep]).where(F.col("value").isNotNull())
-    points = F.array(*[quantile(Fraction(step, bands)) for step in range(bands + 1)])
+    points = quantile_list([Fraction(step, bands) for step in range(bands + 1)])
     edges = distribution(cells, keys).groupBy(*keys).agg(F.array_distinct(points).alias("edges"))
     passed = " + ".join(f"if(value > get(edges, {index}), 1, 0)" for index in range(1, bands))
     return (
@@ -68,9 +68,9 @@ def example_cases(
         .groupBy(*by, F.col("score").alias("value"))
         .agg(F.count("*").alias("rows"), F.min(row_id).alias(row_id))
     )
-    targets = [part for name, q in percentiles.items() for part in (F.lit(name), quantile(q))]
-    targets += [F.lit(part) for name in ("just_below", "just_above") for part in (name, threshold)]
-    cases = materialize(accumulate(scores, by).groupBy(*by).agg(F.create_map(*targets).alias("targets")))
+    names = F.lit([*percentiles, "just_below", "just_above"])
+    targets = F.map_from_arrays(names, F.concat(quantile_list(list(percentiles.values())), F.lit([threshold] * 2)))
+    cases = materialize(accumulate(scores, by).groupBy(*by).agg(targets.alias("targets")))
 
     wrong_side = F.when(F.col("value") < threshold, "just_above").otherwise("just_below")
     case = [*by, "case_name", "target_score"]

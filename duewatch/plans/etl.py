@@ -5,11 +5,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch import portfolio as p
+from duewatch.concurrency import side_by_side
 from duewatch.errors import GateFailed
-from duewatch.functions.dates import parse_date
 from duewatch.operators.small import literal_table
 from duewatch.operators.validation import Findings
-from duewatch.plans.inputs import CLEANING, open_extract, source_columns, unusable, unusable_reason
+from duewatch.plans.inputs import CLEANING, open_extract, source_columns, triaged, unusable
 from duewatch.plans.populations import write_representation
 from duewatch.plans.preparation import build_model_ready, new_run_id, write_cleaning_evidence
 from duewatch.plans.quality import check_interim, check_model_ready, check_raw, report_findings
@@ -64,15 +64,18 @@ def _run_stages(
     progress.check("raw_validation", raw_findings, blocking=False)
 
     raw = source_columns(extract)
-    cleaned = materialize(CLEANING.clean(raw))
-    write_cleaning_evidence(output, raw, cleaned, progress.trail.run_id)
-    output.table("quarantine", unusable(cleaned))
-    interim = write_parquet(cleaned.where(unusable_reason(parse_date(p.DATE)).isNull()), interim_path)
-    interim_findings = check_interim(interim, minimum_rows)
+    cleaned = materialize(triaged(CLEANING.clean(raw)))
+    interim = cleaned.where("reason IS NULL").select(*raw.columns)
+    interim_findings, *_ = side_by_side(
+        output.spark,
+        lambda: check_interim(write_parquet(interim, interim_path), minimum_rows),
+        lambda: write_cleaning_evidence(output, raw, cleaned, progress.trail.run_id),
+        lambda: output.table("quarantine", unusable(cleaned)),
+    )
     progress.finish("clean_interim", raw_findings.row_count, interim_findings.row_count)
     progress.check("interim_validation", interim_findings)
 
-    candidate = materialize(build_model_ready(interim))
+    candidate = materialize(build_model_ready(cleaned))
     findings = check_model_ready(candidate, minimum_rows)
     progress.finish("model_dataset", interim_findings.row_count, findings.row_count)
     progress.check("processed_validation", findings)

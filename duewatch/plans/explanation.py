@@ -153,7 +153,8 @@ def median_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def _search_singles(spark: SparkSession, data_dir: str) -> tuple[what_if.CounterfactualSearch, DataFrame]:
     """The search, and the holdout loans with their nearest single change as ``best``."""
     package, rows = deployed_package(spark, data_dir), training_rows(spark, data_dir)
-    search = what_if.CounterfactualSearch(package, rows.where(p.TRAINING.contains("day")), p.OPERATING_THRESHOLD)
+    training = rows.where(p.TRAINING.contains("day"))
+    search = what_if.CounterfactualSearch(package, training, p.OPERATING_THRESHOLD, (*SINGLE_GRID, *PAIR_GRID))
     best = search.nearest(package.features, SINGLE_GRID, at_once=1)
     return search, spread(_holdout(rows)).withColumn("best", best)
 
@@ -185,5 +186,6 @@ def counterfactual_pair(spark: SparkSession, data_dir: str, output_dir: str | No
     for index in range(2):
         change[f"feature_{index + 1}"] = item_at(search.package.features, F.col("best.changed")[index])
         change[f"to_value_{index + 1}"] = F.col("best.values")[index]
-    table = _counterfactuals(loans.where("NOT best.found").withColumn("best", best), **change)
+    unsolved = materialize(loans.select("row_id", *search.package.features, "best.found")).where("NOT found")
+    table = _counterfactuals(unsolved.withColumn("best", best), **change)
     return Output(spark, output_dir).table("counterfactual_pair", table)

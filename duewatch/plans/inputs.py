@@ -67,24 +67,30 @@ def unusable_reason(day: Column) -> Column:
     )
 
 
-def unusable(cleaned: DataFrame) -> DataFrame:
-    """The cleaned loans that go to quarantine, with their ``reason``."""
-    return cleaned.withColumn("reason", unusable_reason(parse_date(p.DATE))).dropna(subset=["reason"])
+def with_parsed_date(loans: DataFrame, name: str = p.DATE) -> DataFrame:
+    """As a generator's output the date is parsed once, and not again in every filter that reads it."""
+    return loans.withColumn(name, F.explode(F.array(parse_date(p.DATE))))
 
 
-def with_parsed_date(loans: DataFrame) -> DataFrame:
-    """As a generator's output the date is parsed once, and not again in every filter that reads it."""
-    return loans.withColumn(p.DATE, F.explode(F.array(parse_date(p.DATE))))
+def triaged(loans: DataFrame) -> DataFrame:
+    """Add each loan's parsed ``day`` and the ``reason`` why it cannot be used, if there is one."""
+    return with_parsed_date(loans, "day").withColumn("reason", unusable_reason(F.col("day")))
+
+
+def unusable(loans: DataFrame) -> DataFrame:
+    """The :func:`triaged` loans that go to quarantine."""
+    return loans.where("reason IS NOT NULL").drop("day")
 
 
-def usable(cleaned: DataFrame) -> DataFrame:
-    """The cleaned loans that are not :func:`unusable`, with the date parsed and the target added."""
-    loans = with_parsed_date(cleaned).where(unusable_reason(F.col(p.DATE)).isNull())
-    return loans.withColumn(p.TARGET, 1 - F.col(p.LABEL))
+def usable(loans: DataFrame) -> DataFrame:
+    """The other :func:`triaged` loans, with the parsed date in place of its text and the target added."""
+    columns = {p.DATE: F.col("day"), p.TARGET: 1 - F.col(p.LABEL)}
+    return loans.where("reason IS NULL").withColumns(columns).drop("day", "reason")
 
 
 def usable_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable(cleaned_loans(spark, data_dir))
+    """The usable cleaned loans. Triage comes first, so that date filters apply before copies are shuffled."""
+    return usable(CLEANING.clean(triaged(raw_loans(spark, data_dir)).where("reason IS NULL")))
 
 
 def model_ready(spark: SparkSession, data_dir: str, required: Sequence[str] = p.SCORING_FEATURES) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch import portfolio as p
+from duewatch.concurrency import side_by_side
 from duewatch.functions.labels import lookup, severity, worst_severity
 from duewatch.functions.probability import clip_probability
 from duewatch.functions.values import holds
@@ -57,7 +58,7 @@ def _holdout_against_development(loans: DataFrame, columns: tuple[str, ...]) ->
     return drift.side_counts(loans, columns, p.DEVELOPMENT.contains(p.DATE))
 
 
-def _side_by_side(reference: str, current: str, *statistics: str) -> list[Column]:
+def _both_sides(reference: str, current: str, *statistics: str) -> list[Column]:
     """Statistics of a drift comparison, with its two sides under other names."""
     names = dict(zip(drift.SIDES, (reference, current), strict=True))
     return [F.col(f"{side}_{each}").alias(f"{name}_{each}") for each in statistics for side, name in names.items()]
@@ -78,11 +79,11 @@ def prediction_drift(spark: SparkSession, data_dir: str, policy_path: str | None
     return drift.assess(counts, [*MODEL, "period"], monitoring_policy(spark, policy_path).drift).select(
         *MODEL,
         "period",
-        *_side_by_side(*drift.SIDES, "rows"),
+        *_both_sides(*drift.SIDES, "rows"),
         "psi",
         "ks_statistic",
         "missingness_change_pp",
-        *_side_by_side(*drift.SIDES, "mean", "median"),
+        *_both_sides(*drift.SIDES, "mean", "median"),
         "severity",
     )
 
@@ -108,13 +109,18 @@ def monitoring_run(
     package, output = deployed_package(spark, data_dir), Output(spark, output_dir)
     scored = package.score(_monitored_loans(spark, data_dir))
     limits = monitoring_policy(spark, policy_path).drift
-    assessed = materialize(drift.assess(_holdout_against_development(scored, MONITORED), ["feature"], limits))
-    output.table("feature_drift", assessed.where(F.col("feature") != SCORE).select(*DRIFT_COLUMNS))
+    metrics = (*CORE_METRICS, *RATES)
 
-    performance = dict.fromkeys((*CORE_METRICS, *RATES))
-    if labels_reliable:
+    def measure_drift() -> DataFrame:
+        return materialize(drift.assess(_holdout_against_development(scored, MONITORED), ["feature"], limits))
+
+    def measure_performance() -> dict:
+        if not labels_reliable:
+            return dict.fromkeys(metrics)
         holdout = scored.where(p.HOLDOUT.contains(p.DATE)).withColumnRenamed(p.TARGET, "outcome")
-        performance = evaluate(holdout, threshold=p.OPERATING_THRESHOLD).select(*performance).first().asDict()
+        return evaluate(holdout, threshold=p.OPERATING_THRESHOLD).select(*metrics).first().asDict()
+
+    assessed, performance = side_by_side(spark, measure_drift, measure_performance)
     status = drift.monitoring_status(assessed, p.SCORING_FEATURES, SCORE).select(
         F.lit(package.artifact_version).alias("artifact_version"),
         "reference_rows",
@@ -122,7 +128,8 @@ def monitoring_run(
         *("overall_status", "features_escalate", "features_watch", "score_psi", "score_ks", "score_severity"),
         *[F.lit(value).cast("double").alias(name) for name, value in performance.items()],
     )
-    latest = output.table("monitoring_status", status)
+    features = assessed.where(F.col("feature") != SCORE).select(*DRIFT_COLUMNS)
+    latest, _ = output.tables(monitoring_status=status, feature_drift=features)
 
     run = {"run_id": new_run_id(), "run_timestamp_utc": datetime.now(UTC)}
     stamped = latest.withColumns({name: F.lit(value) for name, value in run.items()})
@@ -171,7 +178,7 @@ def temporal_representativeness(
     comparison = drift.compare(counts, ["feature"]).select(
         "feature",
         cutoff.alias("cutoff_date"),
-        *_side_by_side("earlier", "later", "missing_rate", "mean", "median"),
+        *_both_sides("earlier", "later", "missing_rate", "mean", "median"),
         "ks_statistic",
         drift.ks_pvalue().alias("ks_pvalue"),
         drift.psi_clipped_shares().alias("psi"),
@@ -210,7 +217,7 @@ def late_feature_quality(
         .withColumns(measures)
         .select(
             "feature",
-            *_side_by_side("labelled", "late", "missing_rate"),
+            *_both_sides("labelled", "late", "missing_rate"),
             *[F.col(f"reference_{name}").alias(f"labelled_{name}") for name in ("min", "max", "median")],
             *[F.col(f"current_{name}").alias(f"late_{name}") for name in ("min", "max", "median")],
             *measures,

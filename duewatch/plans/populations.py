@@ -140,8 +140,7 @@ def monitoring_populations(
     output = Output(spark, output_dir)
     output.report("monitoring_populations", published=published, populations=summary)
     if published:
-        for period in frozen:
-            output.table(period.name, loans.where(period.contains(p.DATE)))
+        output.tables(**{period.name: loans.where(period.contains(p.DATE)) for period in frozen})
     elif enforce:
         raise GateFailed("monitoring_populations", summary)
     return summary

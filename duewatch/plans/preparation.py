@@ -7,22 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch import portfolio as p
+from duewatch.concurrency import side_by_side
 from duewatch.operators.history import with_prior_rows
 from duewatch.operators.small import collect_bounded, item_rows, literal_table
-from duewatch.plans.inputs import (
-    CLEANING,
-    DELIVERY_TYPES,
-    cleaned_loans,
-    raw_loans,
-    unusable,
-    unusable_reason,
-    usable,
-    with_parsed_date,
-)
+from duewatch.plans.inputs import CLEANING, DELIVERY_TYPES, cleaned_loans, raw_loans, triaged, unusable, usable
 from duewatch.sources import deliveries
 from duewatch.sources.reports import Output
 from duewatch.sources.storage import materialize
-from duewatch.sources.tables import load, require_columns
+from duewatch.sources.tables import load
 
 
 def new_run_id() -> str:
@@ -45,9 +37,7 @@ def csv_ingest(
     else:
         lines = deliveries.lines_of_contents(load(spark, data_dir, "loan_files", ("file_name", "content")))
     parsed = materialize(deliveries.parse_lines(lines, DELIVERY_TYPES))
-    output = Output(spark, output_dir)
-    output.table("rejected_lines", rejected_lines(parsed))
-    return output.table("delivered_loans", parsed.drop("line"))
+    return Output(spark, output_dir).tables(delivered_loans=parsed.drop("line"), rejected_lines=rejected_lines(parsed))[0]
 
 
 def write_cleaning_audit(output: Output, raw: DataFrame, cleaned: DataFrame, run_id: str) -> DataFrame:
@@ -66,8 +56,11 @@ def report_items(output: Output, name: str, items: DataFrame, **context: str) ->
 
 
 def write_cleaning_evidence(output: Output, raw: DataFrame, cleaned: DataFrame, run_id: str) -> None:
-    write_cleaning_audit(output, raw, cleaned, run_id)
-    report_items(output, "cleaning_summary", CLEANING.summary(raw, cleaned), run_id=run_id)
+    side_by_side(
+        output.spark,
+        lambda: write_cleaning_audit(output, raw, cleaned, run_id),
+        lambda: report_items(output, "cleaning_summary", CLEANING.summary(raw, cleaned), run_id=run_id),
+    )
 
 
 def clean_interim(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,10 +83,9 @@ def cleaning_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     return report_items(Output(spark, output_dir), "cleaning_summary", CLEANING.summary(raw, CLEANING.clean(raw)))
 
 
-def build_model_ready(cleaned: DataFrame) -> DataFrame:
-    """The usable loans with trusted labels, with their history but without customer, label or source row."""
-    required = (p.SOURCE_ROW, p.CUSTOMER, p.DATE, p.LABEL, *p.SOURCE_PREDICTORS)
-    loans = usable(require_columns(cleaned, required).select(*required)).where(p.LABELLED.contains(p.DATE))
+def build_model_ready(loans: DataFrame) -> DataFrame:
+    """Of triaged loans, the usable ones with trusted labels: with their history, without customer or label."""
+    loans = usable(loans).where(p.LABELLED.contains(p.DATE))
     return (
         with_prior_rows(loans, p.CUSTOMER, p.DATE, p.SOURCE_ROW)
         .withColumns({p.PRIOR_LOANS: F.col("prior_rows"), p.IS_REPEAT: (F.col("prior_rows") > 0).cast("int")})
@@ -103,20 +95,17 @@ def build_model_ready(cleaned: DataFrame) -> DataFrame:
 
 def model_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the table that models train on, in which a loan knows only its customer's earlier days."""
-    cleaned, output = materialize(cleaned_loans(spark, data_dir)), Output(spark, output_dir)
-    output.table("quarantine", unusable(cleaned))
-    return output.table("model_ready", build_model_ready(cleaned))
+    loans = materialize(triaged(cleaned_loans(spark, data_dir)))
+    return Output(spark, output_dir).tables(model_ready=build_model_ready(loans), quarantine=unusable(loans))[0]
 
 
 def dataset_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reconcile the cleaned loans with the model-ready ones, and count the target and the gaps."""
-    needed = (p.SOURCE_ROW, p.CUSTOMER, p.DATE, p.LABEL, p.AREA, *p.SOURCE_PREDICTORS)
-    cleaned = materialize(cleaned_loans(spark, data_dir).select(*needed))
-    is_usable = unusable_reason(F.col(p.DATE)).isNull()
-    is_late = is_usable & p.LATE.contains(p.DATE)
-    kinds = with_parsed_date(cleaned).groupBy(
-        p.AREA, is_usable.alias("is_usable"), F.when(is_late, F.col(p.LABEL)).alias("late_label")
-    )
+    needed = (p.SOURCE_ROW, p.CUSTOMER, p.LABEL, p.AREA, *p.SOURCE_PREDICTORS, "day", "reason")
+    loans = materialize(triaged(cleaned_loans(spark, data_dir)).select(*needed))
+    is_usable = F.isnull("reason")
+    late_label = F.when(is_usable & p.LATE.contains("day"), F.col(p.LABEL))
+    kinds = loans.groupBy(p.AREA, is_usable.alias("is_usable"), late_label.alias("late_label"))
     inflow = {
         "input_rows": F.expr("coalesce(sum(count), 0)"),
         "unusable_rows": F.expr("coalesce(sum(count) FILTER (WHERE NOT is_usable), 0)"),
@@ -132,5 +121,5 @@ def dataset_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
         **{f"missing:{name}": F.count_if(F.isnull(name)) for name in p.PREDICTORS},
     }
     items = item_rows(kinds.count(), inflow, "amount", "double")
-    items = items.union(item_rows(build_model_ready(cleaned), outflow, "amount", "double"))
+    items = items.union(item_rows(build_model_ready(loans), outflow, "amount", "double"))
     return report_items(Output(spark, output_dir), "dataset_summary", items)

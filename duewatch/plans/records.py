@@ -20,7 +20,7 @@ HEADLINE_METRICS = ("average_precision", "brier", "ece_10bin", "roc_auc", "top20
 def audit_log_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add offered events to the privacy log, except those whose details are unreadable or name a person."""
     events = load(spark, data_dir, "audit_events", (*audit_log.EVENT_COLUMNS, "details"))
-    screened = materialize(audit_log.screen_events(events, p.IDENTIFIER_KEYS))
+    screened = materialize(audit_log.screen_events(spread(events), p.IDENTIFIER_KEYS))
     audit_log.append_screened(screened, Output(spark, output_dir).path("audit_log"))
     return screened.select(*audit_log.EVENT_COLUMNS, "outcome", "forbidden_keys")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duewatch import portfolio as p
 from duewatch.functions.probability import clip_probability, seeded_uniform
-from duewatch.operators.distribution import accumulate, mean, quantile
+from duewatch.operators.distribution import accumulate, mean, named_items, quantile_list
 from duewatch.operators.scenarios import shifted, shifts_for_means
 from duewatch.operators.small import literal_table
 from duewatch.plans.inputs import deployed_package, usable_loans
@@ -50,8 +50,9 @@ def scenario_summary(spark: SparkSession, data_dir: str, output_dir: str | None
         .agg(
             F.expr("sum(rows + rows_missing) AS row_count"),
             mean().alias("mean_probability"),
-            *[quantile(percent / 100).alias(f"p{percent:02d}") for percent in (5, 50, 95)],
+            quantile_list([0.05, 0.5, 0.95]).alias("points"),
         )
+        .select("scenario", "row_count", "mean_probability", *named_items("points", ["p05", "p50", "p95"]))
     )
     summary = (
         literal_table(spark, scenarios, _SCENARIO_SCHEMA)

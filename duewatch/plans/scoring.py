@@ -53,8 +53,10 @@ def request_scoring(spark: SparkSession, data_dir: str, output_dir: str | None =
     requests = spread(load(spark, data_dir, "score_requests", ("request_id", "body")))
     package, output = deployed_package(spark, data_dir), Output(spark, output_dir)
     answers = materialize(package.answer_requests(requests, "body", ["request_id"]).distinct())
-    output.table("scored_requests", answers.where("status = 'scored'"))
-    output.table("refused_requests", answers.where("status != 'scored'").select("request_id", "status"))
+    output.tables(
+        scored_requests=answers.where("status = 'scored'"),
+        refused_requests=answers.where("status != 'scored'").select("request_id", "status"),
+    )
     return answers
 
 

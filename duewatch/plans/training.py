@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch import portfolio as p
+from duewatch.concurrency import side_by_side
 from duewatch.functions.labels import item_at
 from duewatch.models.package import ModelPackage
 from duewatch.models.preprocessing import training_sets
@@ -14,7 +15,7 @@ from duewatch.operators.metrics import evaluate
 from duewatch.operators.small import collect_bounded, literal_table
 from duewatch.operators.splits import Split, tag_periods
 from duewatch.plans import settings
-from duewatch.plans.inputs import cleaned_loans, for_training, training_rows, unusable, usable
+from duewatch.plans.inputs import cleaned_loans, for_training, training_rows, triaged, unusable, usable
 from duewatch.plans.populations import retraining_rows
 from duewatch.plans.preparation import build_model_ready, new_run_id
 from duewatch.sources.packages import load_package, save_package
@@ -88,11 +89,13 @@ def raw_to_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = p.DEPLOYED_VERSION
 ) -> DataFrame:
     """Go from the raw extract to a stored model, and score every loan that came after its calibration."""
-    cleaned, output = materialize(cleaned_loans(spark, data_dir)), Output(spark, output_dir)
-    output.table("quarantine", unusable(cleaned))
-    output.table("model_ready", build_model_ready(cleaned))
-    rows = materialize(for_training(usable(cleaned), p.SOURCE_ROW))
-    package = _publish_selected_model(output, rows, version)
+    loans, output = materialize(triaged(cleaned_loans(spark, data_dir))), Output(spark, output_dir)
+    rows = for_training(usable(loans), p.SOURCE_ROW)
+    package, _ = side_by_side(
+        spark,
+        lambda: _publish_selected_model(output, rows, version),
+        lambda: output.tables(model_ready=build_model_ready(loans), quarantine=unusable(loans)),
+    )
     scores = package.score(tag_periods(rows, "day", (p.HOLDOUT, p.LATE)), *PROBABILITIES).select(
         F.col("row_id").alias(p.SOURCE_ROW),
         F.col("day").alias(p.DATE),

@@ -1,19 +1,21 @@
 """A Parquet table that grows in numbered batches, so that repeating a batch changes nothing."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duewatch.concurrency import side_by_side
 from duewatch.errors import InputRefused
 from duewatch.sources.storage import matching_paths, write_parquet
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class BatchTable:
     """One ``batch_id=<n>`` partition per batch. Earlier batches are never rewritten.
 
@@ -58,3 +60,8 @@ class BatchTable:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
             rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
         return rows.drop("batch_id", "kind")
+
+
+def write_batch(batch_id: int, parts: Mapping[BatchTable, DataFrame]) -> None:
+    """Store one batch in several tables side by side."""
+    side_by_side(next(iter(parts)).spark, *[partial(table.write, batch_id, rows) for table, rows in parts.items()])

@@ -3,10 +3,12 @@
 import dataclasses
 import json
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duewatch.concurrency import side_by_side
 from duewatch.operators.small import collect_records
 from duewatch.sources.storage import read_text, scratch_path, write_parquet, write_text
 
@@ -46,5 +48,9 @@ class Output:
         """Write a table and return the stored copy, so that later steps do not compute it again."""
         return write_parquet(frame, self.path(name))
 
+    def tables(self, **frames: DataFrame) -> list[DataFrame]:
+        """Write several independent tables side by side."""
+        return side_by_side(self.spark, *[partial(self.table, *entry) for entry in frames.items()])
+
     def report(self, name: str, /, **content: Any) -> None:
         write_report(self.spark, self.path(f"{name}.json"), content)

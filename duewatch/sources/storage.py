@@ -71,6 +71,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_parquet(frame, stage_path(frame.sparkSession))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, as ``explain("cost")`` shows it. It starts no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from duewatch import portfolio as p
 from duewatch.operators.history import daily_history
-from duewatch.plans.inputs import CLEANING, DELIVERY_TYPES, RAW_TYPES, unusable_reason, usable
+from duewatch.plans.inputs import CLEANING, DELIVERY_TYPES, RAW_TYPES, triaged, unusable_reason, usable
 from duewatch.plans.preparation import rejected_lines
 from duewatch.sources import deliveries
-from duewatch.sources.batch_table import BatchTable
+from duewatch.sources.batch_table import BatchTable, write_batch
 from duewatch.sources.reports import Output
 from duewatch.sources.storage import materialize
 from duewatch.streaming.runner import arriving, run, stream_reader
@@ -18,18 +18,11 @@ RAW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RAW_TYPES.items())
 
 
 def _ingest_lines(output: Output, batch_id: int, files: DataFrame, lines: DataFrame) -> None:
-    def store(name: str, rows: DataFrame) -> None:
-        BatchTable(output.spark, output.path(name)).write(batch_id, rows)
-
     is_loan = F.col("status") == "ok"
     reason = F.when(is_loan, unusable_reason(F.col(p.DATE)))
     chunks = deliveries.index_chunks(lines, DELIVERY_TYPES)
     parsed = materialize(deliveries.parse_lines(lines, DELIVERY_TYPES, chunks).withColumn("reason", reason))
     is_accepted, lineage = is_loan & F.col("reason").isNull(), ("file_name", "line_no")
-    store("accepted_loans", CLEANING.blank_cells(parsed.where(is_accepted).select(*lineage, *p.SOURCE_COLUMNS)))
-    store("quarantined_loans", parsed.where("reason IS NOT NULL").select(*lineage, *p.SOURCE_COLUMNS, "reason"))
-    store("rejected_lines", rejected_lines(parsed))
-
     tallies = parsed.groupBy("file_name").agg(
         F.count("*").alias("data_lines"),
         F.count_if(~is_loan).alias("rejected_lines"),
@@ -39,7 +32,13 @@ def _ingest_lines(output: Output, batch_id: int, files: DataFrame, lines: DataFr
     )
     headers = chunks.select("file_name", "header_ok").distinct()
     ledger = files.select("file_name").distinct().join(headers, "file_name", "left").join(tallies, "file_name", "left")
-    store("file_ledger", ledger.fillna(0).fillna(False))
+    tables = {
+        "accepted_loans": CLEANING.blank_cells(parsed.where(is_accepted).select(*lineage, *p.SOURCE_COLUMNS)),
+        "quarantined_loans": parsed.where("reason IS NOT NULL").select(*lineage, *p.SOURCE_COLUMNS, "reason"),
+        "rejected_lines": rejected_lines(parsed),
+        "file_ledger": ledger.fillna(0).fillna(False),
+    }
+    write_batch(batch_id, {BatchTable(output.spark, output.path(name)): rows for name, rows in tables.items()})
 
 
 def stream_file_ingest(
@@ -92,6 +91,6 @@ def stream_customer_history(
         )
         history.write(batch_id, corrected)
 
-    loans = usable(arriving(spark, data_dir, "loans_raw", RAW_SCHEMA)).select(*keys)
+    loans = usable(triaged(arriving(spark, data_dir, "loans_raw", RAW_SCHEMA))).select(*keys)
     run(loans, update_history, output, "customer_history", follow)
     return history.read()

@@ -12,7 +12,7 @@ from duewatch.operators.small import collect_bounded
 from duewatch.plans.inputs import deployed_package, model_ready
 from duewatch.plans.monitoring import DRIFT_COLUMNS, MONITORED, SCORE
 from duewatch.plans.outcomes import precedence, winning_report
-from duewatch.sources.batch_table import BatchTable
+from duewatch.sources.batch_table import BatchTable, write_batch
 from duewatch.sources.policy import monitoring_policy
 from duewatch.sources.reports import Output
 from duewatch.sources.storage import materialize
@@ -60,9 +60,9 @@ def stream_batch_monitoring(
         weeks = _on_dates_of(arrivals.read(), arrived, WEEK)
         counts = drift.against_reference(reference.read(), weeks, "feature", WEEK)
         assessed = materialize(drift.assess(counts, [WEEK, "feature"], limits))
-        feature_drift.write(batch_id, assessed.where(F.col("feature") != SCORE).select(WEEK, *DRIFT_COLUMNS))
-        status = drift.monitoring_status(assessed, p.SCORING_FEATURES, SCORE, [WEEK])
-        statuses.write(batch_id, status.drop("reference_rows").withColumnRenamed("current_rows", "row_count"))
+        features = assessed.where(F.col("feature") != SCORE).select(WEEK, *DRIFT_COLUMNS)
+        status = drift.monitoring_status(assessed, p.SCORING_FEATURES, SCORE, [WEEK]).drop("reference_rows")
+        write_batch(batch_id, {feature_drift: features, statuses: status.withColumnRenamed("current_rows", "row_count")})
         output.table("weekly_history", statuses.read())
 
     loans = first_deliveries(arriving(spark, data_dir, "new_loans", LOANS_SCHEMA), p.LOAN_ID)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.operators.summaries import union_by_name
 from duewatch.plans.inputs import deployed_package
-from duewatch.sources.batch_table import BatchTable
+from duewatch.sources.batch_table import BatchTable, write_batch
 from duewatch.sources.reports import Output
 from duewatch.sources.storage import materialize
 from duewatch.streaming.runner import arriving, first_deliveries, run
@@ -21,8 +21,8 @@ def stream_request_scoring(
 
     def store_answers(batch: DataFrame, batch_id: int) -> None:
         answers = materialize(batch)
-        scored.write(batch_id, answers.where("status = 'scored'").drop("model_name"))
-        refused.write(batch_id, answers.where("status != 'scored'").select(*identity, "status"))
+        accepted = answers.where("status = 'scored'").drop("model_name")
+        write_batch(batch_id, {scored: accepted, refused: answers.where("status != 'scored'").select(*identity, "status")})
 
     requests = first_deliveries(arriving(spark, data_dir, "score_requests", REQUESTS_SCHEMA), "request_id")
     answers = deployed_package(spark, data_dir).answer_requests(requests, "body", identity)
