@@ -23,9 +23,10 @@ from duewatch.sources.storage import shared_folder
 
 BLOCK_ROWS = 32_768
 FAN_IN = 32
-MIN_TASK_ROWS, MAX_TASK_ROWS = 8_000, 2_000_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 16_000, 2_000_000
 
 _PACKED = "key long, payload binary"
+_CODEC = "lz4"
 
 Measure = Callable[[int, Any], Iterable[tuple[int, np.ndarray]]]
 
@@ -37,13 +38,16 @@ def task_rows(frame: DataFrame, rows: int) -> int:
 
 
 def _pack(key: int, content: Any) -> pa.RecordBatch:
-    return pa.record_batch({"key": pa.array([key], pa.int64()), "payload": [pickle.dumps(content, protocol=5)]})
+    payload = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(payload, _CODEC) as stream:
+        stream.write(pickle.dumps(content, protocol=5))
+    return pa.record_batch({"key": pa.array([key], pa.int64()), "payload": [payload.getvalue().to_pybytes()]})
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
     for batch in batches:
         for key, payload in zip(batch["key"], batch["payload"], strict=True):
-            yield key.as_py(), pickle.loads(payload.as_buffer())
+            yield key.as_py(), pickle.loads(pa.input_stream(payload.as_buffer(), compression=_CODEC).read_buffer())
 
 
 def _narrowed(total: np.ndarray) -> np.ndarray:

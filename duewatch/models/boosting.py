@@ -8,10 +8,12 @@ cohort, adds one level to each growing cohort and settles the leaves of the olde
 
 A split is thus chosen before the trees just ahead of it have their leaves. Leaf values do not share
 that lag: each is a Newton step on all earlier trees, those of its own cohort included.
+
+Sums of derivatives are complex numbers, gradient + i * Hessian, so that one pass accumulates both.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,9 +23,10 @@ from duewatch.models.blocks import Blocks, binned_blocks, in_sample
 from duewatch.models.preprocessing import BINS, TrainingSet
 from duewatch.models.trees import TreeEnsemble
 
-SCANS_PER_CHECKPOINT = 15
+SCANS_PER_CHECKPOINT = 10
 # Derivatives are summed as whole multiples of 1 / _GRID. That is exact, so partitioning cannot change a model.
 _GRID = 2.0**14
+_SMALLEST_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class BoostingSettings:
     min_child_weight: float = 5.0
     leaf_penalty: float = 1.0
     seed: int = 42
-    trees_per_scan: int = 10
+    trees_per_scan: int = 15
 
 
 def _rows_above(bins: np.ndarray) -> np.ndarray:
@@ -54,11 +57,22 @@ class _Cohort:
 
     row_draws: np.ndarray
     candidates: np.ndarray
+    max_depth: int
     feature: list[np.ndarray] = field(default_factory=list)
     cut: list[np.ndarray] = field(default_factory=list)
     leaf_value: np.ndarray | None = None
     leaf_cover: np.ndarray | None = None
 
+    @property
+    def is_full(self) -> bool:
+        return len(self.cut) == self.max_depth
+
+    @property
+    def sums_shape(self) -> tuple[int, ...]:
+        """Sums go by tree, candidate feature, node and bin; at full depth by pairs of trees and of their leaves."""
+        (trees, features), nodes = self.candidates.shape, 2 ** len(self.cut)
+        return (trees, trees, nodes, nodes) if self.is_full else (trees, features, nodes, BINS)
+
     def route(self, above: np.ndarray, rows: int) -> np.ndarray:
         """Trees by rows: each row's node on the deepest level, from the bit sets of :func:`_rows_above`."""
         trees, size = len(self.row_draws), above.shape[-1]
@@ -70,97 +84,66 @@ class _Cohort:
             node += node + np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=rows)
         return node
 
-    def node_arrays(self) -> tuple[np.ndarray, ...]:
-        """Once settled: feature, cut, cover and value as trees by nodes, level after level."""
-        trees, leaves = self.leaf_value.shape
-        sizes = [2**level for level in range(len(self.cut) + 1)]
-        return (
-            np.hstack([*self.feature, np.zeros((trees, leaves), int)]),
-            np.hstack([*self.cut, np.full((trees, leaves), BINS)]),
-            np.hstack([self.leaf_cover.reshape(trees, size, -1).sum(axis=-1) for size in sizes]),
-            np.hstack([self.leaf_value[:, :: leaves // size] for size in sizes]),
-        )
-
-
-@dataclass
-class _Booster:
-    """One model under construction.
 
-    Sums of derivatives are complex numbers, gradient + i * Hessian, so that one pass over the rows
-    accumulates both. ``recent`` holds the settled cohorts that the stored margins do not include yet.
-    """
+@dataclass(frozen=True)
+class _Scan:
+    """What tasks know of one model. ``recent`` holds the settled cohorts that stored margins do not include yet."""
 
-    settings: BoostingSettings
     positive_weight: float
-    waiting: list[_Cohort]
-    growing: list[_Cohort] = field(default_factory=list)
-    recent: list[_Cohort] = field(default_factory=list)
-    settled: list[_Cohort] = field(default_factory=list)
-
-    @classmethod
-    def start(cls, training: TrainingSet, settings: BoostingSettings) -> "_Booster":
-        random, features = np.random.default_rng(settings.seed), len(training.features)
-        row_draws = random.integers(2**32, size=settings.trees, dtype=np.uint32) | np.uint32(1)
-        shuffled = random.permuted(np.tile(np.arange(features), (settings.trees, 1)), axis=1)
-        candidates = np.sort(shuffled[:, : max(1, int(features * settings.feature_sampling))])
-        size = settings.trees_per_scan
-        cohorts = [_Cohort(row_draws[at : at + size], candidates[at : at + size]) for at in range(0, settings.trees, size)]
-        return cls(settings, training.negatives / max(training.positives, 1), cohorts)
-
-    def for_tasks(self) -> "_Booster":
-        return replace(self, waiting=[], settled=[])
+    row_sampling: float
+    growing: list[_Cohort]
+    recent: list[_Cohort]
 
     def _margin(self, above: np.ndarray, rows: int, stored: Sequence[np.ndarray]) -> np.ndarray:
-        """Every row's sum of the settled trees: that ``stored`` with its block, if any, and the recent ones."""
         margin = stored[0].copy() if stored else np.zeros(rows)
         for cohort in self.recent:
             for values, leaf in zip(cohort.leaf_value, cohort.route(above, rows), strict=True):
                 margin += gather(values, leaf)
         return margin
 
-    def catch_up(self, block: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
-        """Runs in tasks: the block with its current margins as a fourth array."""
-        bins, outcome, row_key, *stored = block
+    def catch_up(self, bins: np.ndarray, outcome: np.ndarray, row_key: np.ndarray, *stored: np.ndarray) -> tuple:
+        """The block with a fourth array: every row's margin, which is the sum of the settled trees."""
         return bins, outcome, row_key, self._margin(_rows_above(bins), len(outcome), stored)
 
-    def _layout(self, sums: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
-        """One flat array for a scan's sums, and each growing cohort's view of it.
-
-        A cohort sums by tree, candidate feature, node and bin. At full depth it sums by pairs of
-        trees and pairs of their leaves.
-        """
-        shapes = []
-        for cohort in self.growing:
-            (trees, features), nodes = cohort.candidates.shape, 2 ** len(cohort.cut)
-            is_full = len(cohort.cut) == self.settings.max_depth
-            shapes.append((trees, trees, nodes, nodes) if is_full else (trees, features, nodes, BINS))
-        ends = np.cumsum([np.prod(shape) for shape in shapes])
-        sums = np.zeros(ends[-1], complex) if sums is None else sums
-        return sums, [part.reshape(shape) for part, shape in zip(np.split(sums, ends[:-1]), shapes, strict=True)]
-
-    def measure(self, block: tuple[np.ndarray, ...]) -> np.ndarray:
-        """Runs in tasks: a block's share of the sums that the growing cohorts need next, as pairs of integers."""
-        bins, outcome, row_key, *stored = block
+    def measure(self, bins: np.ndarray, outcome: np.ndarray, row_key: np.ndarray, *stored: np.ndarray) -> np.ndarray:
+        """A block's share of the sums that the growing cohorts need next, as one flat array of integers."""
         above, rows = _rows_above(bins), len(outcome)
         probability = 1 / (1 + np.exp(-self._margin(above, rows, stored)))
         weight = np.where(outcome, self.positive_weight, 1.0) * _GRID
         derivatives = np.rint(weight * (probability - outcome + 1j * probability * (1 - probability)))
 
-        sums, views = self._layout()
-        bins = bins.astype(np.intp)
-        for cohort, view in zip(self.growing, views, strict=True):
-            nodes = cohort.route(above, rows).astype(np.intp)
-            is_full = len(cohort.cut) == self.settings.max_depth
+        bins, parts = bins.astype(np.intp), []
+        for cohort in self.growing:
+            nodes, sums = cohort.route(above, rows).astype(np.intp), np.zeros(cohort.sums_shape, complex)
             for tree, node in enumerate(nodes):
-                sampled = derivatives * in_sample(row_key, cohort.row_draws[tree], self.settings.row_sampling)
-                first_cell = node * view.shape[-1]
-                cells = nodes[: tree + 1] if is_full else [bins[feature] for feature in cohort.candidates[tree]]
+                sampled = derivatives * in_sample(row_key, cohort.row_draws[tree], self.row_sampling)
+                first_cell = node * sums.shape[-1]
+                cells = nodes[: tree + 1] if cohort.is_full else [bins[feature] for feature in cohort.candidates[tree]]
                 for slot, cell in enumerate(cells):
-                    np.add.at(view[tree, slot].ravel(), first_cell + cell, sampled)
-        return sums.view(float).astype(np.int64)
+                    np.add.at(sums[tree, slot].ravel(), first_cell + cell, sampled)
+            parts.append(sums.ravel().view(float))
+        return np.concatenate(parts, dtype=np.int64, casting="unsafe")
+
 
-    def _quality(self, sums: np.ndarray) -> np.ndarray:
-        return sums.real**2 / (sums.imag + self.settings.leaf_penalty + np.finfo(float).tiny)
+class _Booster:
+    """One model under construction. Its cohorts wait, grow and settle in that order."""
+
+    def __init__(self, training: TrainingSet, settings: BoostingSettings):
+        self.training, self.settings = training, settings
+        random, features = np.random.default_rng(settings.seed), len(training.features)
+        row_draws = random.integers(2**32, size=settings.trees, dtype=np.uint32) | np.uint32(1)
+        shuffled = random.permuted(np.tile(np.arange(features), (settings.trees, 1)), axis=1)
+        candidates = np.sort(shuffled[:, : max(1, int(features * settings.feature_sampling))])
+        cohorts = (slice(at, at + settings.trees_per_scan) for at in range(0, settings.trees, settings.trees_per_scan))
+        self.waiting = [_Cohort(row_draws[some], candidates[some], settings.max_depth) for some in cohorts]
+        self.growing, self.recent, self.settled = [], [], []
+
+    def next_scan(self) -> _Scan:
+        positive_weight = self.training.negatives / max(self.training.positives, 1)
+        return _Scan(positive_weight, self.settings.row_sampling, self.growing, self.recent)
+
+    def _newton_step(self, sums: np.ndarray) -> np.ndarray:
+        return sums.real / (sums.imag + self.settings.leaf_penalty + np.finfo(float).tiny)
 
     def _is_heavy(self, sums: np.ndarray) -> np.ndarray:
         return sums.imag >= max(self.settings.min_child_weight, 1 / _GRID)
@@ -169,11 +152,11 @@ class _Booster:
         left = histograms.cumsum(axis=-1).transpose(0, 2, 1, 3)
         whole = left[..., -1:]
         right = whole - left
-        gain = self._quality(left) + self._quality(right) - self._quality(whole)
+        gain = sum(side.real * self._newton_step(side) for side in (left, right)) - whole.real * self._newton_step(whole)
         gain = np.where(self._is_heavy(left) & self._is_heavy(right), gain, 0.0).reshape(*left.shape[:2], -1)
         slot, cut = np.divmod(gain.argmax(axis=-1), BINS)
         cohort.feature.append(np.take_along_axis(cohort.candidates, slot, axis=1))
-        cohort.cut.append(np.where(gain.max(axis=-1) > 1e-6, cut, BINS).astype(np.uint8))
+        cohort.cut.append(np.where(gain.max(axis=-1) > _SMALLEST_GAIN, cut, BINS).astype(np.uint8))
 
     def _settle(self, cohort: _Cohort, overlaps: np.ndarray) -> None:
         """Set the leaves tree by tree, undoing any split that has become too light on one side."""
@@ -186,52 +169,58 @@ class _Booster:
                 splits &= self._is_heavy(children).all(axis=1)
                 cut[tree, ~splits] = BINS
                 pooled, splits = np.where(splits[:, None], children, pooled[:, None]).ravel(), splits.repeat(2)
-            step = pooled.real / (pooled.imag + self.settings.leaf_penalty + np.finfo(float).tiny)
-            cohort.leaf_value[tree], cohort.leaf_cover[tree] = -self.settings.learning_rate * step, leaves.imag
+            cohort.leaf_value[tree] = -self.settings.learning_rate * self._newton_step(pooled)
+            cohort.leaf_cover[tree] = leaves.imag
 
     def admit_cohort(self) -> None:
         if self.waiting:
             self.growing.append(self.waiting.pop(0))
 
-    def advance(self, sums: np.ndarray) -> None:
-        """Use a scan's sums to move every cohort one step on."""
-        _, views = self._layout((sums / _GRID).view(complex))
-        for cohort, view in zip(list(self.growing), views, strict=True):
-            if len(cohort.cut) < self.settings.max_depth:
-                self._add_level(cohort, view)
-            else:
-                self._settle(cohort, view)
+    def advance(self, measured: np.ndarray) -> None:
+        """Use the sum of :meth:`_Scan.measure` over all blocks to move every growing cohort one step on."""
+        remaining = (measured / _GRID).view(complex)
+        for cohort in list(self.growing):
+            sums, remaining = np.split(remaining, [np.prod(cohort.sums_shape)])
+            if cohort.is_full:
+                self._settle(cohort, sums.reshape(cohort.sums_shape))
                 self.recent.append(self.growing.pop(0))
                 self.settled.append(cohort)
-
-    def ensemble(self, training: TrainingSet) -> TreeEnsemble:
-        feature, cut, cover, value = map(np.vstack, zip(*(each.node_arrays() for each in self.settled), strict=True))
+            else:
+                self._add_level(cohort, sums.reshape(cohort.sums_shape))
+
+    def ensemble(self) -> TreeEnsemble:
+        """The settled trees, each with its nodes level after level."""
+        leaf_value = np.vstack([cohort.leaf_value for cohort in self.settled])
+        leaf_cover = np.vstack([cohort.leaf_cover for cohort in self.settled])
+        (trees, leaves), sizes = leaf_value.shape, [2**level for level in range(self.settings.max_depth + 1)]
+        feature = np.hstack([np.block([each.feature for each in self.settled]), np.zeros((trees, leaves), int)])
+        cut = np.hstack([np.block([each.cut for each in self.settled]), np.full((trees, leaves), BINS)])
         own = np.arange(cut.size).reshape(cut.shape)
         left = np.where(cut < BINS, own + np.arange(cut.shape[1]) + 1, own)
         return TreeEnsemble(
-            width=len(training.features),
+            width=len(self.training.features),
             roots=own[:, 0].copy(),
             feature=feature.ravel(),
-            threshold=training.thresholds[feature, cut].ravel(),
+            threshold=self.training.thresholds[feature, cut].ravel(),
             children=np.column_stack([left.ravel(), (left + (cut < BINS)).ravel()]),
-            cover=cover.ravel(),
-            value=value.ravel(),
+            cover=np.hstack([leaf_cover.reshape(trees, size, -1).sum(axis=-1) for size in sizes]).ravel(),
+            value=np.hstack([leaf_value[:, :: leaves // size] for size in sizes]).ravel(),
             divisor=1,
         )
 
 
-def _scan(blocks: Blocks, boosters: Sequence[_Booster]) -> None:
-    active = {group: booster.for_tasks() for group, booster in enumerate(boosters) if booster.growing}
-    sums = blocks.add_up(lambda group, block: [(group, active[group].measure(block))] if group in active else [])
-    for group in active:
+def _advance_all(blocks: Blocks, boosters: Sequence[_Booster]) -> None:
+    scans = {group: booster.next_scan() for group, booster in enumerate(boosters) if booster.growing}
+    sums = blocks.add_up(lambda group, block: [(group, scans[group].measure(*block))] if group in scans else [])
+    for group in scans:
         boosters[group].advance(sums[group])
 
 
 def _store_margins(blocks: Blocks, boosters: Sequence[_Booster]) -> Blocks:
-    behind = [booster.for_tasks() for booster in boosters]
+    scans = [booster.next_scan() for booster in boosters]
     for booster in boosters:
         booster.recent = []
-    return blocks.update(lambda group, block: behind[group].catch_up(block))
+    return blocks.update(lambda group, block: scans[group].catch_up(*block))
 
 
 def fit_boosted_trees(rows: DataFrame, requests: Sequence[tuple[TrainingSet, BoostingSettings]]) -> list[TreeEnsemble]:
@@ -240,11 +229,11 @@ def fit_boosted_trees(rows: DataFrame, requests: Sequence[tuple[TrainingSet, Boo
     The trees of a model add up to log-odds.
     """
     blocks = binned_blocks(rows, [training for training, _ in requests])
-    boosters = [_Booster.start(training, settings) for training, settings in requests]
-    for _ in range(max(len(booster.waiting) + booster.settings.max_depth for booster in boosters)):
+    boosters = [_Booster(*request) for request in requests]
+    while any(booster.waiting or booster.growing for booster in boosters):
         if any(len(booster.recent) >= SCANS_PER_CHECKPOINT for booster in boosters):
             blocks = _store_margins(blocks, boosters)
         for booster in boosters:
             booster.admit_cohort()
-        _scan(blocks, boosters)
-    return [booster.ensemble(training) for booster, (training, _) in zip(boosters, requests, strict=True)]
+        _advance_all(blocks, boosters)
+    return [booster.ensemble() for booster in boosters]

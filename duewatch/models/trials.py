@@ -184,8 +184,9 @@ class Study:
     def results(self, methods: Sequence[str] = (UNCALIBRATED,), clipped: bool = False) -> DataFrame:
         """:attr:`facts` and metrics per trial and method; the metrics are null where nothing was scored."""
         keys = ["trial", "method"]
-        metrics = evaluate(self.scores(methods, clipped), keys).select(*keys, "mean_score", "gap", *CORE_METRICS)
-        planned = self.facts.withColumn("method", F.explode(F.lit(list(methods))))
+        scores, facts = side_by_side(self.rows.sparkSession, lambda: self.scores(methods, clipped), lambda: self.facts)
+        metrics = evaluate(scores, keys).select(*keys, "mean_score", "gap", *CORE_METRICS)
+        planned = facts.withColumn("method", F.explode(F.lit(list(methods))))
         return planned.join(metrics, keys, "left").drop("trial")
 
 
