@@ -87,7 +87,7 @@ def _hand_over(result: DataFrame, path: str | None, as_csv: bool) -> None:
     if not path:
         result.show(40, truncate=False)
     elif as_csv:
-        write_csv(result, path, mode="error")
+        write_csv(result, path)
     else:
         result.write.parquet(path)
 

@@ -17,6 +17,14 @@ def matrix_row(expressions: Sequence[str], features: Sequence[str] = ()) -> Colu
     return F.expr(f"array({', '.join(cells)})")
 
 
+def each_item(results: Column | str, index: str, item: str) -> Column:
+    """A row per item of a never-empty array that a UDF returned.
+
+    For a plain ``posexplode`` the optimizer adds a test for emptiness, which would run the UDF twice.
+    """
+    return F.posexplode_outer(results).alias(index, item)
+
+
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """An Arrow array of equally long, null-free lists as a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -197,8 +197,8 @@ def train_package(
 
     Returns the package and the facts for its manifest.
     """
-    (training,) = training_sets(train, [Period("train")], features)
-    calibration_rows = calibration.count()
+    describe = partial(training_sets, train, [Period("train")], features)
+    (training,), calibration_rows = side_by_side(train.sparkSession, describe, calibration.count)
     if not (training.row_count and calibration_rows):
         raise InputRefused("Both the training and the calibration period need rows")
     if settings.node_estimate(training.row_count) > MAX_PACKAGE_NODES:
@@ -206,7 +206,7 @@ def train_package(
     ((trees,),) = fit_forests(train, [(training, settings)])
     identity = [(0.0, 0.0), (1.0, 1.0)]
     package = ModelPackage(version, f"forest_isotonic_{len(features)}", training.fill_values, trees, identity)
-    knots = collect_bounded(fit_isotonic(package.score(calibration), []), MAX_PACKAGE_NODES)
+    knots = collect_bounded(fit_isotonic(package.score(spread(calibration)), []), MAX_PACKAGE_NODES)
     facts = {
         "training_rows": training.row_count,
         "calibration_rows": calibration_rows,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.labels import item_at, lookup
-from duewatch.functions.matrices import as_lists, as_struct
+from duewatch.functions.matrices import as_lists, as_struct, each_item
 from duewatch.functions.values import filled, number
 from duewatch.models.package import ModelPackage
 from duewatch.models.trees import TreeEnsemble
@@ -54,7 +54,7 @@ def score_changes(frame: DataFrame, package: ModelPackage, moves: Sequence[Move]
         for move in moves
     ]
     scored = frame.select(_rescored(package, moved).alias("scores"))
-    cells = scored.select("scores.before", F.posexplode("scores.after").alias("move", "after"))
+    cells = scored.select("scores.before", each_item("scores.after", "move", "after"))
     return cells.select("move", (F.col("after") - F.col("before")).alias("change"))
 
 
@@ -63,7 +63,7 @@ def typical_value_effects(frame: DataFrame, package: ModelPackage, row_id: str)
     typical = [(name, F.lit(fill)) for name, fill in package.fill_values.items()]
     originals = F.array(*map(number, package.features)).alias("originals")
     scored = frame.select(row_id, originals, _rescored(package, typical).alias("scores"))
-    cells = scored.select(row_id, "originals", "scores.before", F.posexplode("scores.after").alias("index", "after"))
+    cells = scored.select(row_id, "originals", "scores.before", each_item("scores.after", "index", "after"))
     return cells.select(
         row_id,
         item_at(package.features, "index").alias("feature"),

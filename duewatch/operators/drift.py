@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.labels import joined_names, severity, worst_severity
 from duewatch.functions.statistics import kolmogorov_tail
 from duewatch.operators.distribution import accumulate, long_values, mean, named_items, quantile_list
+from duewatch.operators.ordering import stored_if_large
 from duewatch.operators.summaries import union_by_name
 from duewatch.sources.storage import materialize
 from duewatch.sources.tables import require_columns
@@ -59,7 +60,7 @@ def against_reference(reference: DataFrame, current: DataFrame, key: str, batch:
     ``reference`` has ``(key, value, count)`` and ``current`` has ``(key, batch, value, count)``.
     """
     batches = current.groupBy(key).agg(F.collect_set(batch).alias("_batches"))
-    repeated = reference.join(batches, key).withColumn(batch, F.explode("_batches")).drop("_batches")
+    repeated = reference.join(stored_if_large(batches), key).withColumn(batch, F.explode("_batches")).drop("_batches")
     sides = [repeated.withColumnRenamed("count", "reference"), current.withColumnRenamed("count", "current")]
     totals = [F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in SIDES]
     return materialize(union_by_name(sides).groupBy(key, batch, "value").agg(*totals))
@@ -216,7 +217,7 @@ def equal_width_psi(counts: DataFrame, by: Sequence[str], bins: int = BINS) -> D
     by = list(by)
     extremes = counts.groupBy(*by).agg(F.min("value").alias("low"), F.max("value").alias("high"))
     return (
-        counts.join(extremes, by)
+        counts.join(stored_if_large(extremes), by)
         .where("value IS NOT NULL AND high > low")
         .withColumn("bin", F.expr(f"least({bins - 1}, floor({bins} * (value - low) / (high - low)))"))
         .groupBy(*by)

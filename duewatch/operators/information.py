@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.probability import seeded_hash
 from duewatch.functions.statistics import digamma
 from duewatch.operators.distribution import long_values
-from duewatch.operators.ordering import BLOCK, sorted_blocks
+from duewatch.operators.ordering import BLOCK, sorted_blocks, stored_if_large
 from duewatch.operators.summaries import union_by_name
 from duewatch.sources.storage import materialize
 
@@ -40,7 +40,7 @@ def discrete_information(counts: DataFrame, fills: DataFrame, by: Sequence[str])
 
     both = f"{term('positives', 'all_positives')} + {term('rows - positives', 'row_count - all_positives')}"
     return (
-        categories.join(totals, keys)
+        categories.join(stored_if_large(totals), keys)
         .groupBy(*keys, "row_count", "fill_value")
         .agg(F.expr(f"greatest(0D, sum(({both}) / row_count)) AS mutual_information"))
     )

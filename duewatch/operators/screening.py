@@ -1,6 +1,6 @@
 """Model-free feature screening: profiles, association with a binary outcome, and redundancy."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.labels import item_at
+from duewatch.functions.matrices import as_matrix, matrix_row
 from duewatch.functions.statistics import correlation
 from duewatch.functions.values import holds, number
 from duewatch.operators.distribution import accumulate, centred_rank, long_values, median
-from duewatch.operators.ordering import running_totals
+from duewatch.operators.ordering import running_totals, stored_if_large
 from duewatch.sources.storage import materialize
 
 NEAR_CONSTANT_SHARE = 0.995
 FREQUENT_VALUES = 250_000
 
+_ROWS_IN_CACHE = 256
+_MOMENTS = ("products", "first_squares", "second_squares")
+
 
 def outcome_counts(frame: DataFrame, features: Sequence[str], outcome: str, by: Sequence[str] = ()) -> DataFrame:
     """Stored ``rows`` and ``positives`` per group, feature and value, null included."""
@@ -45,7 +49,7 @@ def profile(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     variance = F.try_divide(F.sum(centred * centred * present), F.sum(present) - 1)
     dominant_share = F.max(present) / F.sum(present)
     return (
-        counts.join(means, keys)
+        counts.join(stored_if_large(means), keys)
         .groupBy(*keys)
         .agg(
             F.sum("rows").alias("row_count"),
@@ -100,36 +104,34 @@ def identical_pairs(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _rank_moments(batch: pa.RecordBatch, frequent: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Sum, per pair of features, the complete rows and the products and squares of their ranks.
+def _rank_moments(batch: pa.RecordBatch, frequent: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Three features-by-features sums over complete pairs: rows, products of ranks and the first's squares.
 
-    ``frequent`` has each feature's frequent values, sorted, and their ranks. The other ranks come
+    ``frequent`` has each feature's frequent values, sorted, and their ranks. Any other ranks come
     with the row, as ``rare``.
     """
-    width = len(frequent)
-    values = batch["row"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-    ranks = np.zeros((width, len(values), width))
+    values = as_matrix(batch["row"])
+    ranks = np.zeros((len(values), len(frequent), len(frequent)))
     for column, (known, known_ranks) in enumerate(frequent):
         if len(known):
-            ranks[column] = known_ranks.take(known.searchsorted(values[:, column]), axis=0, mode="clip")
-    rare = batch["rare"].flatten()
-    places = rare.field("column").to_numpy(), batch["rare"].value_parent_indices().to_numpy()
-    ranks[places] = rare.field("ranks").flatten().to_numpy().reshape(-1, width)
+            ranks[:, column] = known_ranks.take(known.searchsorted(values[:, column]), axis=0, mode="clip")
+    if "rare" in batch.column_names and len(rare := batch["rare"].flatten()):
+        row = np.arange(len(values)).repeat(batch["rare"].value_lengths().fill_null(0).to_numpy())
+        ranks[row, rare.field("column").to_numpy()] = as_matrix(rare.field("ranks"))
 
     present = 1.0 - np.isnan(values)
-    ranks *= present.T[:, :, None] * present
-    squares = np.einsum("anb,anb->ab", ranks, ranks)
-    first, second = np.triu_indices(width, 1)
-    return pa.record_batch(
-        {
-            "first": first.astype(np.int32),
-            "second": second.astype(np.int32),
-            "pair_rows": (present.T @ present)[first, second].astype(np.int64),
-            "products": np.einsum("anb,bna->ab", ranks, ranks)[first, second],
-            "first_squares": squares[first, second],
-            "second_squares": squares[second, first],
-        }
-    )
+    ranks *= present[:, :, None] * present[:, None]
+    return np.array([present.T @ present, np.einsum("nab,nba->ab", ranks, ranks), np.einsum("nab,nab->ab", ranks, ranks)])
+
+
+def _pair_moments(batches: Iterator[pa.RecordBatch], frequent: list) -> Iterator[pa.RecordBatch]:
+    """One row per pair of features with a partition's :func:`_rank_moments`."""
+    slices = (batch.slice(start, _ROWS_IN_CACHE) for batch in batches for start in range(0, len(batch), _ROWS_IN_CACHE))
+    width = len(frequent)
+    rows, products, squares = sum((_rank_moments(some, frequent) for some in slices), np.zeros((3, width, width)))
+    pairs = first, second = np.triu_indices(width, 1)
+    columns = {"first": first.astype(np.int32), "second": second.astype(np.int32), "pair_rows": rows[pairs].astype(np.int64)}
+    yield pa.record_batch(columns | dict(zip(_MOMENTS, (products[pairs], squares[pairs], squares.T[pairs]), strict=True)))
 
 
 def _partner_ranks(cells: DataFrame, width: int) -> DataFrame:
@@ -150,38 +152,49 @@ def _partner_ranks(cells: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _with_rare_ranks(rows: DataFrame, cells: DataFrame, ranks: DataFrame, row_id: str) -> DataFrame:
+    """Add ``rare``: the ranks of those values of the row that are not frequent. No hot value is shuffled."""
+    cell = ["column", "value"]
+    # The optimizer does not count the rows that an explode adds, and would broadcast the cells.
+    rare_ranks = ranks.where("NOT is_frequent").hint("merge")
+    rare = (
+        cells.join(F.broadcast(ranks.where("is_frequent").select(*cell)), cell, "left_anti")
+        .join(rare_ranks, cell)
+        .repartition(row_id)
+        .groupBy(row_id)
+        .agg(F.collect_list(F.struct("column", "ranks")).alias("rare"))
+    )
+    return rows.join(rare.hint("merge"), row_id, "left")
+
+
 def spearman_pairs(frame: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
     """``pair_rows`` and ``spearman`` of every feature pair, ranked afresh on the pair's complete rows.
 
     Sorting once per pair would take a shuffle of rows times pairs. Instead each value of a feature
     is counted once per *partner* that is present in the row, so one sort of the distinct values
-    yields its rank against every partner. The ranks of frequent values are broadcast, which leaves
-    only rare values, and so no hot key, to be joined.
+    yields its rank against every partner. At most ``FREQUENT_VALUES`` ranks are broadcast: all of
+    them if they fit, and otherwise those of the frequent values, while the rare ones are joined.
     """
     width = len(features)
-    rows = frame.select(row_id, F.array(*map(number, features)).alias("row"))
-    cells = rows.select("*", F.posexplode("row").alias("column", "value")).where("value IS NOT NULL")
+    numbers = frame.select(row_id, F.array(*map(number, features)).alias("row"))
+    cells = numbers.select("*", F.posexplode("row").alias("column", "value")).where("value IS NOT NULL")
     ranks = _partner_ranks(cells, width)
+    rows = frame.select(row_id, matrix_row([], features).alias("row"))
+    if ranks.count() > FREQUENT_VALUES:
+        rows, ranks = _with_rare_ranks(rows, cells, ranks, row_id), ranks.where("is_frequent")
 
-    table = ranks.where("is_frequent").toArrow().sort_by("value")
+    table = ranks.toArrow().sort_by("value")
     by_column = [table.filter(pc.field("column") == column) for column in range(width)]
     frequent = frame.sparkSession.sparkContext.broadcast(
         [(each["value"].to_numpy(), pc.list_flatten(each["ranks"]).to_numpy().reshape(-1, width)) for each in by_column]
     )
-    rare = (
-        cells.join(ranks.where("NOT is_frequent"), ["column", "value"])
-        .repartition(row_id)
-        .groupBy(row_id)
-        .agg(F.collect_list(F.struct("column", "ranks")).alias("rare"))
-    )
-    sums = ("products", "first_squares", "second_squares")
-    moments = rows.join(rare, row_id, "left").mapInArrow(
-        lambda batches: (_rank_moments(batch, frequent.value) for batch in batches),
-        "first int, second int, pair_rows long, " + ", ".join(f"{name} double" for name in sums),
+    moments = rows.mapInArrow(
+        lambda batches: _pair_moments(batches, frequent.value),
+        "first int, second int, pair_rows long, " + ", ".join(f"{name} double" for name in _MOMENTS),
     )
     return moments.groupBy(
         item_at(features, "first").alias("feature_1"), item_at(features, "second").alias("feature_2")
-    ).agg(F.sum("pair_rows").alias("pair_rows"), correlation(*map(F.sum, sums)).alias("spearman"))
+    ).agg(F.sum("pair_rows").alias("pair_rows"), correlation(*map(F.sum, _MOMENTS)).alias("spearman"))
 
 
 def protected_terms_in(name: Column | str, terms: Sequence[str], whole_words: bool = False) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.operators.distribution import accumulate, distribution, long_values, quantile_list
+from duewatch.operators.ordering import stored_if_large
 from duewatch.sources.storage import materialize
 
 TIED_DISTANCE = 1e-12
@@ -79,8 +80,9 @@ def example_cases(
         .where(F.col("case_name") != wrong_side)
         .withColumn("distance", F.abs(F.col("value") - F.col("target_score")))
     )
+    nearest = stored_if_large(distances.groupBy(*case).agg(F.min("distance").alias("least")))
     winners = (
-        distances.join(distances.groupBy(*case).agg(F.min("distance").alias("least")), case)
+        distances.join(nearest, case)
         .where(F.col("distance") <= F.col("least") + TIED_DISTANCE)
         .groupBy(*case)
         .agg(F.min(row_id).alias(row_id))

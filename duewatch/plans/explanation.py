@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duewatch import portfolio as p
 from duewatch.errors import InputRefused
 from duewatch.functions.labels import display_name, item_at
+from duewatch.functions.matrices import each_item
 from duewatch.functions.values import filled
 from duewatch.models import permutation, shapley, what_if
 from duewatch.models.package import ModelPackage
@@ -64,7 +65,7 @@ def _reasons(package: ModelPackage, scored: DataFrame, keep: list[str], count: i
     )
     by_size = F.expr("sort_array(transform(contributions, (shap, index) -> struct(-abs(shap), index, shap)))")
     shap = F.col("reason.shap")
-    return explained.select("*", F.posexplode(F.slice(by_size, 1, count)).alias("position", "reason")).select(
+    return explained.select("*", each_item(F.slice(by_size, 1, count), "position", "reason")).select(
         *keep,
         (F.col("position") + 1).alias("importance_rank"),
         item_at(package.features, "reason.index").alias("feature"),
@@ -81,7 +82,7 @@ def reason_codes(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Name the five features that weigh most in the score of every flagged holdout loan."""
     package = deployed_package(spark, data_dir)
     scored = package.score(_holdout(training_rows(spark, data_dir)))
-    flagged = spread(materialize(scored.where(F.col("score") >= p.OPERATING_THRESHOLD)))
+    flagged = spread(materialize(scored).where(F.col("score") >= p.OPERATING_THRESHOLD))
     return Output(spark, output_dir).table("reason_codes", _reasons(package, flagged, ["row_id"], REASONS))
 
 

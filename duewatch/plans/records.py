@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch import portfolio as p
+from duewatch.concurrency import side_by_side
 from duewatch.operators.joins import spread, with_group_count
-from duewatch.operators.ordering import row_numbers
+from duewatch.operators.ordering import row_numbers, stored_if_large
 from duewatch.operators.summaries import fold_statistics
 from duewatch.sources import audit_log, run_log
 from duewatch.sources.drift_reports import column_drift_entries
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize
+from duewatch.sources.storage import materialize, require_replaceable
 from duewatch.sources.tables import load, write_csv
 
 HEADLINE_PARAMS = ("config_id", "fold", "learning_rate", "max_depth", "min_samples_leaf", "model")
@@ -28,9 +29,12 @@ def audit_log_append(spark: SparkSession, data_dir: str, output_dir: str | None
 def experiment_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every run with all its parameters and metrics as CSV, and return the headline columns."""
     runs, output = load(spark, data_dir, "experiment_runs"), Output(spark, output_dir)
-    write_csv(runs.select(*run_log.wide_columns(*run_log.logged_names(runs))), output.path("runs_wide"))
-    counts = runs.groupBy("experiment").agg(F.count("*").alias("runs"))
-    counts.write.mode("overwrite").json(output.path("runs_per_experiment"))
+    wide, per_experiment = (require_replaceable(spark, output.path(name)) for name in ("runs_wide", "runs_per_experiment"))
+    side_by_side(
+        spark,
+        lambda: write_csv(runs.select(*run_log.wide_columns(*run_log.logged_names(runs))), wide, "overwrite"),
+        lambda: runs.groupBy("experiment").agg(F.count("*").alias("runs")).write.json(per_experiment, "overwrite"),
+    )
     headline = runs.select(*run_log.wide_columns(HEADLINE_PARAMS, HEADLINE_METRICS))
     return with_group_count(headline, "experiment", "run_id", "experiment_run_count")
 
@@ -59,9 +63,9 @@ def experiment_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.round("mean_brier", 12).asc_nulls_last(),
         "config_id",
     ]
-    ranked = row_numbers(materialize(settings), family, order)
+    ranked = row_numbers(stored_if_large(settings), family, order)
     best = ranked.where("row_number = 1").select(*family, F.col("mean_roc_auc").alias("best_roc_auc"))
-    return ranked.join(best, family).selectExpr(
+    return ranked.join(stored_if_large(best), family).selectExpr(
         *settings.columns, "int(row_number) AS config_rank", "mean_roc_auc - best_roc_auc AS roc_auc_vs_best"
     )
 

@@ -73,5 +73,8 @@ def scenario_labels(spark: SparkSession, data_dir: str, output_dir: str | None =
         "is_synthetic": F.lit(True),
     }
     rows = late.select("*", _each(scenarios)).withColumns({**drawn, "seed": F.lit(seed)})
-    table = Output(spark, output_dir).table("synthetic/scenario_labels", rows)
+    output = Output(spark, output_dir)
+    table = output.table("synthetic/scenario_labels", rows)
+    realised = table.groupBy("scenario", "target_mean").agg(F.avg("synthetic_delinquent_5d").alias("realised_rate"))
+    output.report("synthetic/scenario_labels", seed=seed, is_synthetic=True, scenarios=realised)
     return table.select("scenario", p.SOURCE_ROW, p.DATE, *drawn)

@@ -7,7 +7,7 @@ from duewatch import portfolio as p
 from duewatch.functions.values import parse_number
 from duewatch.operators.joins import spread
 from duewatch.operators.metrics import CORE_METRICS, evaluate, top_rows
-from duewatch.operators.ordering import row_numbers
+from duewatch.operators.ordering import row_numbers, stored_if_large
 from duewatch.operators.small import literal_table
 from duewatch.operators.summaries import baseline_changes
 from duewatch.plans.inputs import deployed_package, distinct_new_loans, holds_csv
@@ -67,7 +67,7 @@ def risk_priority_list(spark: SparkSession, data_dir: str, fraction: float = 0.2
     scored = deployed_package(spark, data_dir).score(loans, *scores).select(p.LOAN_ID, "batch_week", *scores).distinct()
     order = [F.desc("calibrated_score"), F.desc("raw_score"), p.LOAN_ID]
     return (
-        row_numbers(materialize(scored), ["batch_week"], order, "priority_rank", "batch_rows")
+        row_numbers(stored_if_large(scored), ["batch_week"], order, "priority_rank", "batch_rows")
         .where(f"priority_rank <= {top_rows(fraction, 'batch_rows')}")
         .select(p.LOAN_ID, "batch_week", "priority_rank", "batch_rows", *scores)
         .withColumn("flagged", F.col("calibrated_score") >= p.OPERATING_THRESHOLD)

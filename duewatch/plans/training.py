@@ -11,6 +11,7 @@ from duewatch.functions.labels import item_at
 from duewatch.models.package import ModelPackage
 from duewatch.models.preprocessing import training_sets
 from duewatch.models.trials import Settings, Study, Trial, train_package
+from duewatch.operators.joins import spread
 from duewatch.operators.metrics import evaluate
 from duewatch.operators.small import collect_bounded, literal_table
 from duewatch.operators.splits import Split, tag_periods
@@ -81,7 +82,7 @@ def train_package_model(
     """Train and calibrate the selected forest, store it under ``packages/<version>`` and score the holdout."""
     rows = training_rows(spark, data_dir)
     package = _publish_selected_model(Output(spark, output_dir), rows, version)
-    scored = package.score(rows.where(p.HOLDOUT.contains("day")), *PROBABILITIES)
+    scored = package.score(spread(rows.where(p.HOLDOUT.contains("day"))), *PROBABILITIES)
     return scored.select("row_id", F.col("outcome").alias(p.TARGET), *PROBABILITIES)
 
 
@@ -119,7 +120,7 @@ def _try_candidate(output: Output, rows: DataFrame, policy: RetrainingPolicy) ->
     folder = output.path(f"candidates/{version}")
     digest = save_package(output.spark, package, folder, target=p.TARGET, **facts)
 
-    metrics = evaluate(package.score(validation)).select(*CANDIDATE_METRICS).first()
+    metrics = evaluate(package.score(spread(validation))).select(*CANDIDATE_METRICS).first()
     parameters = [(name, str(value)) for name, value in (asdict(forest) | asdict(policy)).items()]
     columns = ", ".join(f"{name} double" for name in CANDIDATE_METRICS)
     run = literal_table(

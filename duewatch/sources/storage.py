@@ -32,7 +32,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage_path(spark: SparkSession) -> str:
+def _stage_path(spark: SparkSession) -> str:
     """A new scratch path for an intermediate result. See :func:`temporary_stages` for its removal."""
     path = scratch_path(spark, "stage")
     _stages_to_remove.get([]).append(path)
@@ -56,19 +56,33 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return a frame that reads it."""
-    frame.write.mode("overwrite").parquet(path)
+def require_replaceable(spark: SparkSession, path: str) -> str:
+    """Refuse to overwrite anything but an empty folder or a table that Spark wrote, or began to write."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and len(file_system.listStatus(location)):
+        _, written_by_spark = _locate(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}")
+        if not file_system.globStatus(written_by_spark):
+            raise InputRefused(f"{path} is in use and does not hold the output of an earlier run")
+    return path
+
+
+def _stored(frame: DataFrame, path: str, mode: str) -> DataFrame:
+    frame.write.parquet(path, mode)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of that of an earlier run, and return a frame that reads it."""
+    return _stored(frame, require_replaceable(frame.sparkSession, path), "overwrite")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder.
 
     Unlike a cache, the result survives the loss of executors and tells the optimizer its true
     size, so that it is broadcast only when it really is small.
     """
-    return write_parquet(frame, stage_path(frame.sparkSession))
+    return _stored(frame, _stage_path(frame.sparkSession), "error")
 
 
 def estimated_bytes(frame: DataFrame) -> int:

@@ -46,6 +46,6 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.toDF(*names)
 
 
-def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(frame: DataFrame, path: str, mode: str = "error") -> None:
     """Write a folder of headed CSV files."""
     frame.write.mode(mode).options(**CSV_OPTIONS, timeZone="UTC").csv(path, header=True)

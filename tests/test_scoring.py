@@ -46,6 +46,13 @@ def test_csv_input_needs_each_feature_exactly_once(spark, portfolio, package, tm
             score(*names)
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, portfolio, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(InputRefused, match="in use"):
+        scoring.score_table(spark, f"{portfolio}/new_loans.parquet", f"{portfolio}/model_packages.parquet", str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_requests_are_scored_or_refused_with_the_first_reason(spark, portfolio, package, tmp_path):
     valid = dict.fromkeys(p.SCORING_FEATURES, 1.0)
     bodies = {
