@@ -152,7 +152,8 @@ class _Booster:
         left = histograms.cumsum(axis=-1).transpose(0, 2, 1, 3)
         whole = left[..., -1:]
         right = whole - left
-        gain = sum(side.real * self._newton_step(side) for side in (left, right)) - whole.real * self._newton_step(whole)
+        left_fit, right_fit, whole_fit = (sums.real * self._newton_step(sums) for sums in (left, right, whole))
+        gain = left_fit + right_fit - whole_fit
         gain = np.where(self._is_heavy(left) & self._is_heavy(right), gain, 0.0).reshape(*left.shape[:2], -1)
         slot, cut = np.divmod(gain.argmax(axis=-1), BINS)
         cohort.feature.append(np.take_along_axis(cohort.candidates, slot, axis=1))

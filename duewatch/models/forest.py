@@ -115,7 +115,15 @@ class _Grove:
     """
 
     _NODE = np.dtype(
-        [("tree", "i4"), ("depth", "i2"), ("key", "u8"), ("rows", "i8", 2), ("feature", "i2"), ("cut", "u1"), ("left", "i4")]
+        [
+            ("tree", np.int32),
+            ("depth", np.int16),
+            ("key", np.uint64),
+            ("rows", np.int64, 2),
+            ("feature", np.int16),
+            ("cut", np.uint8),
+            ("left", np.int32),
+        ]
     )
 
     def __init__(self, training: TrainingSet, settings: ForestSettings, trees: slice):
@@ -138,10 +146,11 @@ class _Grove:
         """Take as many nodes off the waiting list as one scan may count."""
         opened, self.waiting = np.split(self.waiting, [CELLS_PER_SCAN // (self.tries * 2 * BINS)])
         nodes, features = self.nodes[opened], np.arange(len(self.training.features), dtype=np.uint64)
-        candidates = _scramble(_scramble(nodes["key"])[:, None] + features).argsort(axis=1)[:, : self.tries]
+        shuffled = _scramble(_scramble(nodes["key"])[:, None] + features).argsort(axis=1)
+        candidates = shuffled[:, : self.tries].astype(np.int16)
         trees = np.unique(nodes["tree"]).astype(np.intp)
         routing = (self.nodes[name].copy() for name in ("feature", "cut", "left"))
-        return _Census(*routing, nodes["depth"].max(), trees, self.row_draws[trees], opened, candidates.astype(np.int16))
+        return _Census(*routing, nodes["depth"].max(), trees, self.row_draws[trees], opened, candidates)
 
     def split(self, census: _Census, splits: np.ndarray) -> None:
         """Apply :func:`_best_splits` and put the children that could be split again on the waiting list."""
@@ -192,7 +201,9 @@ def _grow_once(blocks: Blocks, groves: Sequence[_Grove]) -> None:
         groves[group].split(census, np.concatenate(messages))
 
 
-def fit_forests(rows: DataFrame, requests: Sequence[tuple[TrainingSet, ForestSettings]]) -> Iterator[list[TreeEnsemble]]:
+def fit_forests(
+    rows: DataFrame, requests: Sequence[tuple[TrainingSet, ForestSettings]]
+) -> Iterator[list[TreeEnsemble]]:
     """Fit forests on non-empty training sets, yielding them in instalments small enough to broadcast.
 
     An instalment has some trees of every forest, and a forest's probability is the sum over its

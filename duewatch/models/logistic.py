@@ -66,10 +66,11 @@ def standardised_blocks(rows: DataFrame, sets: Sequence[TrainingSet]) -> Blocks:
     """:func:`design_blocks` in which each group is filled and standardised by its own training set."""
     features = all_features(sets)
     inputs = [Inputs.of(training, features) for training in sets]
-    scales = [np.array([(each.mean, each.deviation or np.inf) for each in training.facts.values()]) for training in sets]
+    means = [[each.mean for each in training.facts.values()] for training in sets]
+    deviations = [[each.deviation or np.inf for each in training.facts.values()] for training in sets]
 
     def standardise(group: int, values: np.ndarray) -> np.ndarray:
-        return (inputs[group].pick(values) - scales[group][:, 0]) / scales[group][:, 1]
+        return (inputs[group].pick(values) - means[group]) / deviations[group]
 
     return design_blocks(rows, features, sum(training.row_count for training in sets), standardise)
 

@@ -1,6 +1,6 @@
 """What a package would say if a row were different: sensitivities and counterfactuals for whole tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations, product
@@ -129,7 +129,8 @@ class CounterfactualSearch:
             # Candidate 0 changes nothing. It never crosses, and stands in where nothing else does.
             changed = np.vstack([np.zeros(at_once, int), *(np.tile(at, (len(to), 1)) for at, to in families)])
             values = np.vstack([np.zeros(at_once), *(to for _, to in families)])
-            after = np.column_stack([before, *(calibrate(trees.leaves.predict_variants(rows, *each)) for each in families)])
+            variants = [calibrate(trees.leaves.predict_variants(rows, *family)) for family in families]
+            after = np.column_stack([before, *variants])
             distance = sum(np.abs(to - rows[:, at]) / scales[at] for at, to in zip(changed.T, values.T, strict=True))
 
             crosses = (after >= threshold) != (before >= threshold)[:, None]

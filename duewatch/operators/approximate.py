@@ -139,8 +139,8 @@ def binned_ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         through = F.sum(name).over(group.orderBy(F.desc("cell")))
         cells = cells.withColumns({f"{name}_through": through, f"{name}_total": F.sum(name).over(group)})
 
-    through = "positives_through + negatives_through"
-    holds_cut = f"{through} - {top_rows(0.2, 'positives_total + negatives_total')} BETWEEN 1 AND positives + negatives - 1"
+    past_cut = f"positives_through + negatives_through - {top_rows(0.2, 'positives_total + negatives_total')}"
+    holds_cut = f"{past_cut} BETWEEN 1 AND positives + negatives - 1"
     is_accurate = F.expr(
         f"sum(if(is_mixed, positives / 2 * negatives, 0)) <= {ROC_AUC_ERROR}D * sum(positives) * sum(negatives)"
         f" AND sum(if(is_mixed AND {holds_cut}, least(positives, negatives), 0)) <= {CAPTURE_ERROR}D * sum(positives)"

@@ -58,7 +58,7 @@ def _order_statistics(fractions: Sequence[float | Fraction], weight: str, pick:
     ratios = [exact_fraction(q).as_integer_ratio() for q in fractions]
     steps = math.lcm(*(whole for _, whole in ratios))
     rows, through, last = f"`{weight}`", f"`{weight}_through`", f"(`{weight}_total` - 1)"
-    start, end = (f"({position}) * {steps} DIV greatest({last}, 1)" for position in (f"{through} - {rows} - 1", through))
+    start, end = (f"({row}) * {steps} DIV greatest({last}, 1)" for row in (f"{through} - {rows} - 1", through))
     is_near = f"{rows} > 0 AND ({through} = {rows} OR {end} > {start})"
     near = f"collect_list(if({is_near}, struct({through} AS through, value), NULL))"
 
@@ -77,7 +77,8 @@ def _order_statistics(fractions: Sequence[float | Fraction], weight: str, pick:
 def quantile_list(fractions: Sequence[float | Fraction], weight: str = "rows") -> Column:
     """Aggregate over a distribution: the quantiles interpolated at exactly the positions (n - 1)q."""
     between = "at.lower + (at.upper - at.lower) * at.part / at.whole"
-    return F.expr(_order_statistics(fractions, weight, f"if(at.lower = at.upper, at.lower, nanvl({between}, at.lower))"))
+    pick = f"if(at.lower = at.upper, at.lower, nanvl({between}, at.lower))"
+    return F.expr(_order_statistics(fractions, weight, pick))
 
 
 def observed_quantiles(fractions: Sequence[float | Fraction], weight: str = "rows") -> Column:

@@ -62,8 +62,8 @@ def _summarise_block(key: tuple, block: pa.Table) -> pa.Table:
         own = points[outcomes == outcome]
         depth = np.minimum(np.arange(len(own)), np.arange(len(own))[::-1])
         inner, rim = np.flatnonzero(depth >= k), depth < 2 * k
-        reaches = [np.maximum(own[inner] - own[inner - left], own[inner + k - left] - own[inner]) for left in range(k + 1)]
-        radius = np.minimum.reduce(reaches)
+        spans = [(own[inner] - own[inner - left], own[inner + k - left] - own[inner]) for left in range(k + 1)]
+        radius = np.minimum.reduce([np.maximum(*span) for span in spans])
         near = points.searchsorted(own[inner] + radius) - points.searchsorted(own[inner] - radius, "right")
         near, tally = np.unique(near, return_counts=True)
         settled = {"near": near, "points": tally}

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.probability import clip_probability, logit, sigmoid
+from duewatch.functions.values import as_column
 
 LARGEST_SHIFT = 12.0
 SHIFT_TOLERANCE = 1e-10
@@ -15,7 +16,8 @@ _PROBES = 32
 
 def shifted(probability: Column | str, shift: Column) -> Column:
     """The clipped probability after adding ``shift`` to its log-odds. No shift changes nothing."""
-    return clip_probability(F.when(shift == 0, clip_probability(probability)).otherwise(sigmoid(logit(probability) + shift)))
+    moved = sigmoid(logit(probability) + shift)
+    return clip_probability(F.when(shift == 0, as_column(probability)).otherwise(moved))
 
 
 def shifts_for_means(counts: DataFrame, targets: Sequence[float | None]) -> list[float | None]:

@@ -121,7 +121,8 @@ def _rank_moments(batch: pa.RecordBatch, frequent: list[tuple[np.ndarray, np.nda
 
     present = 1.0 - np.isnan(values)
     ranks *= present[:, :, None] * present[:, None]
-    return np.array([present.T @ present, np.einsum("nab,nba->ab", ranks, ranks), np.einsum("nab,nab->ab", ranks, ranks)])
+    products, squares = np.einsum("nab,nba->ab", ranks, ranks), np.einsum("nab,nab->ab", ranks, ranks)
+    return np.array([present.T @ present, products, squares])
 
 
 def _pair_moments(batches: Iterator[pa.RecordBatch], frequent: list) -> Iterator[pa.RecordBatch]:
@@ -129,9 +130,9 @@ def _pair_moments(batches: Iterator[pa.RecordBatch], frequent: list) -> Iterator
     slices = (batch.slice(start, _ROWS_IN_CACHE) for batch in batches for start in range(0, len(batch), _ROWS_IN_CACHE))
     width = len(frequent)
     rows, products, squares = sum((_rank_moments(some, frequent) for some in slices), np.zeros((3, width, width)))
-    pairs = first, second = np.triu_indices(width, 1)
-    columns = {"first": first.astype(np.int32), "second": second.astype(np.int32), "pair_rows": rows[pairs].astype(np.int64)}
-    yield pa.record_batch(columns | dict(zip(_MOMENTS, (products[pairs], squares[pairs], squares.T[pairs]), strict=True)))
+    first, second = np.array(np.triu_indices(width, 1), np.int32)
+    sums = [each[first, second] for each in (rows.astype(np.int64), products, squares, squares.T)]
+    yield pa.record_batch([first, second, *sums], ["first", "second", "pair_rows", *_MOMENTS])
 
 
 def _partner_ranks(cells: DataFrame, width: int) -> DataFrame:

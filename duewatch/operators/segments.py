@@ -26,10 +26,11 @@ def quantile_bands(
     points = quantile_list([Fraction(step, bands) for step in range(bands + 1)])
     edges = distribution(cells, keys).groupBy(*keys).agg(F.array_distinct(points).alias("edges"))
     passed = " + ".join(f"if(value > get(edges, {index}), 1, 0)" for index in range(1, bands))
+    bounds = ("edges[band - 1] AS lower_edge", "coalesce(get(edges, band), edges[0]) AS upper_edge")
     return (
         cells.join(materialize(edges), keys)
         .withColumn("band", F.expr(f"1 + {passed}"))
-        .selectExpr(*keys, *keep, "band", "edges[band - 1] AS lower_edge", "coalesce(get(edges, band), edges[0]) AS upper_edge")
+        .selectExpr(*keys, *keep, "band", *bounds)
     )
 
 
@@ -41,7 +42,7 @@ def histogram(frame: DataFrame, value: str, by: Sequence[str], bins: int, upper:
         inside.groupBy(*by, index.alias("bin"))
         .count()
         .groupBy(*by)
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"), F.sum("count").alias("total"))
+        .agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS counts"), F.sum("count").alias("total"))
     )
     rows = F.coalesce(F.try_element_at("counts", F.col("bin")), F.lit(0))
     return groups.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(

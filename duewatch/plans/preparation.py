@@ -37,7 +37,8 @@ def csv_ingest(
     else:
         lines = deliveries.lines_of_contents(load(spark, data_dir, "loan_files", ("file_name", "content")))
     parsed = materialize(deliveries.parse_lines(lines, DELIVERY_TYPES))
-    return Output(spark, output_dir).tables(delivered_loans=parsed.drop("line"), rejected_lines=rejected_lines(parsed))[0]
+    output = Output(spark, output_dir)
+    return output.tables(delivered_loans=parsed.drop("line"), rejected_lines=rejected_lines(parsed))[0]
 
 
 def write_cleaning_audit(output: Output, raw: DataFrame, cleaned: DataFrame, run_id: str) -> DataFrame:

@@ -29,11 +29,11 @@ def audit_log_append(spark: SparkSession, data_dir: str, output_dir: str | None
 def experiment_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every run with all its parameters and metrics as CSV, and return the headline columns."""
     runs, output = load(spark, data_dir, "experiment_runs"), Output(spark, output_dir)
-    wide, per_experiment = (require_replaceable(spark, output.path(name)) for name in ("runs_wide", "runs_per_experiment"))
+    wide, counts = (require_replaceable(spark, output.path(name)) for name in ("runs_wide", "runs_per_experiment"))
     side_by_side(
         spark,
         lambda: write_csv(runs.select(*run_log.wide_columns(*run_log.logged_names(runs))), wide, "overwrite"),
-        lambda: runs.groupBy("experiment").agg(F.count("*").alias("runs")).write.json(per_experiment, "overwrite"),
+        lambda: runs.groupBy("experiment").agg(F.count("*").alias("runs")).write.json(counts, "overwrite"),
     )
     headline = runs.select(*run_log.wide_columns(HEADLINE_PARAMS, HEADLINE_METRICS))
     return with_group_count(headline, "experiment", "run_id", "experiment_run_count")

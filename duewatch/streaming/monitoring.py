@@ -62,7 +62,8 @@ def stream_batch_monitoring(
         assessed = materialize(drift.assess(counts, [WEEK, "feature"], limits))
         features = assessed.where(F.col("feature") != SCORE).select(WEEK, *DRIFT_COLUMNS)
         status = drift.monitoring_status(assessed, p.SCORING_FEATURES, SCORE, [WEEK]).drop("reference_rows")
-        write_batch(batch_id, {feature_drift: features, statuses: status.withColumnRenamed("current_rows", "row_count")})
+        status = status.withColumnRenamed("current_rows", "row_count")
+        write_batch(batch_id, {feature_drift: features, statuses: status})
         output.table("weekly_history", statuses.read())
 
     loans = first_deliveries(arriving(spark, data_dir, "new_loans", LOANS_SCHEMA), p.LOAN_ID)

@@ -22,7 +22,8 @@ def stream_request_scoring(
     def store_answers(batch: DataFrame, batch_id: int) -> None:
         answers = materialize(batch)
         accepted = answers.where("status = 'scored'").drop("model_name")
-        write_batch(batch_id, {scored: accepted, refused: answers.where("status != 'scored'").select(*identity, "status")})
+        rejected = answers.where("status != 'scored'").select(*identity, "status")
+        write_batch(batch_id, {scored: accepted, refused: rejected})
 
     requests = first_deliveries(arriving(spark, data_dir, "score_requests", REQUESTS_SCHEMA), "request_id")
     answers = deployed_package(spark, data_dir).answer_requests(requests, "body", identity)

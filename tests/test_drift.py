@@ -12,7 +12,17 @@ from duewatch.operators import drift
 from duewatch.plans import monitoring
 from duewatch.sources.policy import monitoring_policy
 from tests import brute_force
-from tests.support import as_pandas, assert_same_rows, by_sql, data_folder, during, read_frame, read_table, report, stored
+from tests.support import (
+    as_pandas,
+    assert_same_rows,
+    by_sql,
+    data_folder,
+    during,
+    read_frame,
+    read_table,
+    report,
+    stored,
+)
 
 CASES = {
     "same": ([1, 2, 3, 4, 5] * 20, [1, 2, 3, 4, 5] * 20),
@@ -70,8 +80,9 @@ def test_drift_is_the_same_when_groups_span_many_blocks(spark, portfolio, tiny_b
 
 
 def test_a_population_without_a_monitored_feature_is_refused(spark, portfolio, tmp_path):
+    data = data_folder(tmp_path, loan_features=read_table(portfolio, "loan_features").drop("aon"))
     with pytest.raises(InputRefused, match="aon"):
-        monitoring.feature_drift(spark, data_folder(tmp_path, loan_features=read_table(portfolio, "loan_features").drop("aon")))
+        monitoring.feature_drift(spark, data)
 
 
 def test_monitoring_keeps_its_history_and_follows_the_policy(spark, portfolio, tmp_path):

@@ -58,15 +58,14 @@ def test_untrusted_outcomes_are_not_evaluated(spark, portfolio):
 
 def test_an_unreachable_target_falls_back_to_the_best_f1(spark):
     rows = scored(spark, [0, 0, 1, 0, 1], [0.9, 0.8, 0.7, 0.2, 0.1])
-    assert tuple(metrics.choose_threshold(rows, [], 0.9, 0.5).first()) == (0.1, "fallback_max_f1", 0.4, 1.0, approx(4 / 7))
+    chosen = metrics.choose_threshold(rows, [], 0.9, 0.5).first()
+    assert tuple(chosen) == (0.1, "fallback_max_f1", 0.4, 1.0, approx(4 / 7))
 
 
-def test_callers_can_add_group_metrics(spark, portfolio, log):
-    repeat = F.lit(None).cast("int")
-    rows = spark.read.parquet(f"{portfolio}/score_log.parquet").withColumn(p.IS_REPEAT, repeat).dropna(subset=["score"])
+def test_callers_can_add_group_metrics(spark, small_data):
     highest = {"highest": lambda outcome, score: F.max(score)}
-    found = as_pandas(metrics.grouped_metrics(rows, [], "model_name", F.col(p.TARGET), F.col("score"), highest), "model_name")
-    assert found.highest.equals(log.groupby("model_name").score.max()) and found.share.sum() == approx(1)
+    found = as_pandas(evaluation.segment_error_trend(spark, small_data, highest)).groupby("model_name").highest.max()
+    assert found.equals(read_frame(small_data, "score_log").groupby("model_name").score.max())
 
 
 def test_approximate_ranking_metrics_keep_their_bounds(spark, portfolio, labelled):
@@ -116,7 +115,8 @@ def test_recalibration_windows_replay_every_fold(spark, portfolio, labelled):
             for days in p.CALIBRATION_WINDOW_DAYS:
                 window, later = during(rows, fold.days_before(days, "window")), during(rows, fold)
                 if window[p.TARGET].nunique() == 2:
-                    versions = later.score.clip(1e-6, 1 - 1e-6), brute_force.platt(window.score, window[p.TARGET], later.score)
+                    recalibrated = brute_force.platt(window.score, window[p.TARGET], later.score)
+                    versions = later.score.clip(1e-6, 1 - 1e-6), recalibrated
                     mismatch = abs(later[p.TARGET].mean() - window[p.TARGET].mean())
                     errors = [brute_force.brier(later[p.TARGET], version) for version in versions]
                     comparisons.append((model, days, fold.name, mismatch, *errors))

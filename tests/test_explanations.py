@@ -60,7 +60,8 @@ def test_global_importance_averages_every_loan(spark, few, cases, contributions)
     assert (found.loc["development"].row_count == len(during(cases, p.DEVELOPMENT))).all()
     expected = contributions.abs().mean().sort_values(ascending=False, kind="stable")
     ranked = found.loc["holdout"].sort_values("importance_rank")
-    assert ranked.index.tolist() == expected.index.tolist() and ranked.mean_abs_shap.tolist() == approx(expected.tolist())
+    assert ranked.index.tolist() == expected.index.tolist()
+    assert ranked.mean_abs_shap.tolist() == approx(expected.tolist())
     assert ranked.mean_shap.to_dict() == approx(contributions.mean().to_dict())
 
 
@@ -111,15 +112,18 @@ def nearest_crossing(package, train: pd.DataFrame, row: dict, features, fraction
     grids = {}
     for name in features:
         values = np.sort(train[name].dropna())
-        grids[name] = sorted({values[math.ceil((len(values) - 1) * Fraction(str(q)) - Fraction(1, 2))] for q in fractions})
+        positions = [math.ceil((len(values) - 1) * Fraction(str(q)) - Fraction(1, 2)) for q in fractions]
+        grids[name] = sorted(set(values[positions]))
     was_flagged, crossings = package.calibrated(row) >= p.OPERATING_THRESHOLD, []
     for names in combinations(features, at_once):
         for values in product(*map(grids.get, names)):
             change = dict(zip(names, values, strict=True))
             score = package.calibrated(row | change)
             if (score >= p.OPERATING_THRESHOLD) != was_flagged:
-                crossings.append((sum(abs(change[name] - row[name]) / scales[name] for name in names), score, names, values))
-    return min(crossings, key=lambda each: (round(each[0], 9), round(abs(each[1] - p.OPERATING_THRESHOLD), 12)), default=None)
+                distance = sum(abs(change[name] - row[name]) / scales[name] for name in names)
+                crossings.append((distance, score, names, values))
+    crossings.sort(key=lambda each: (round(each[0], 9), round(abs(each[1] - p.OPERATING_THRESHOLD), 12)))
+    return crossings[0] if crossings else None
 
 
 def test_counterfactuals_match_an_exhaustive_search(spark, few, package, cases, holdout):

@@ -15,7 +15,8 @@ from duewatch.functions import dates, json_text, labels, probability, statistics
 @pytest.fixture
 def apply(spark):
     def evaluate(expression: Column, kind: str, *cells) -> list:
-        return [row[0] for row in spark.createDataFrame([[cell] for cell in cells], f"x {kind}").select(expression).collect()]
+        frame = spark.createDataFrame([[cell] for cell in cells], f"x {kind}")
+        return [row[0] for row in frame.select(expression).collect()]
 
     return evaluate
 
@@ -50,7 +51,7 @@ def test_probability_transforms_keep_null(apply):
 
 
 def test_seeded_draws_are_uniform_and_follow_the_seed(spark):
-    draws = spark.range(20_000).select(*[probability.seeded_uniform(seed, "id") for seed in (1, 2)]).toPandas().to_numpy()
+    draws = np.array(spark.range(20_000).select(*[probability.seeded_uniform(seed, "id") for seed in (1, 2)]).collect())
     assert np.histogram(draws, 10, (0, 1))[0] == approx(4_000, rel=0.06)
     assert abs(np.corrcoef(draws.T)[0, 1]) < 0.03
 
@@ -63,7 +64,8 @@ def test_special_functions(apply):
 
 
 def test_only_a_single_json_object_has_keys(apply):
-    others = ('{"a": 1} {"b": 2}', '{"a": 1},{"b": 2}', "{'a': 1}", '[{"a": 1}]', '{"a": NaN}', '{"a": 1', "null", "", None)
+    others = ('{"a": 1} {"b": 2}', '{"a": 1},{"b": 2}', "{'a': 1}", '[{"a": 1}]', '{"a": NaN}', '{"a": 1')
+    others += ("null", "", None)
     found = apply(json_text.object_keys(F.col("x")), "string", ' {"a": {"b": 1},\n"c": null} ', "{}", *others)
     assert found == [["a", "c"], [], *[None] * len(others)]
 
@@ -75,4 +77,5 @@ def test_json_numbers_are_told_from_quoted_ones(apply):
 
 
 def test_display_names_fall_back_to_title_case(apply):
-    assert apply(labels.display_name("x", {"aon": "Tenure"}), "string", "aon", "top_up_count") == ["Tenure", "Top Up Count"]
+    found = apply(labels.display_name("x", {"aon": "Tenure"}), "string", "aon", "top_up_count")
+    assert found == ["Tenure", "Top Up Count"]

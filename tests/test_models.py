@@ -164,7 +164,8 @@ def test_fit_logistic_is_the_penalised_optimum(spark, portfolio, loans):
     train, holdout = during(loans, p.DEVELOPMENT), during(loans, p.HOLDOUT)
     outcomes, values = train[p.TARGET].to_numpy(), brute_force.standardised(train[FEATURES], train[FEATURES])
     weights = brute_force.ridge_logistic(values, outcomes, brute_force.balanced_weights(outcomes))
-    expected = brute_force.sigmoid(brute_force.standardised(train[FEATURES], holdout[FEATURES]) @ weights[1:] + weights[0])
+    later_values = brute_force.standardised(train[FEATURES], holdout[FEATURES])
+    expected = brute_force.sigmoid(later_values @ weights[1:] + weights[0])
     assert as_pandas(training.fit_logistic(spark, portfolio), "row_id").probability.to_numpy() == approx(expected)
 
 
@@ -179,14 +180,16 @@ def test_a_trained_package_scores_as_stored_and_detects_tampering(spark, portfol
     train, calibration, holdout = (during(loans, period) for period in (p.TRAINING, p.CALIBRATION, p.HOLDOUT))
     assert_beats_simple_ranking(scores[p.TARGET], scores.calibrated_probability, holdout.cnt_ma_rech90)
     constant = np.full(len(holdout), train[p.TARGET].mean())
-    assert brute_force.brier(scores[p.TARGET], scores.calibrated_probability) < brute_force.brier(scores[p.TARGET], constant)
+    errors = [brute_force.brier(scores[p.TARGET], each) for each in (scores.calibrated_probability, constant)]
+    assert errors[0] < errors[1]
 
     folder = tmp_path / "packages" / "2.0.0"
     package = brute_force.Package(read_table(folder, "model").to_pylist()[0])
     assert len(package.trees) == 300 and package.fill_values == approx(train[FEATURES].median().to_dict())
     raw, calibration_raw = ([package.raw(row) for row in package.filled(part)] for part in (holdout, calibration))
     assert scores.raw_probability.to_numpy() == approx(raw)
-    assert scores.calibrated_probability.to_numpy() == approx(brute_force.isotonic(calibration_raw, calibration[p.TARGET], raw))
+    calibrated = brute_force.isotonic(calibration_raw, calibration[p.TARGET], raw)
+    assert scores.calibrated_probability.to_numpy() == approx(calibrated)
     manifest = report(folder, "manifest")
     assert (manifest["training_rows"], manifest["calibration_rows"]) == (len(train), len(calibration))
 
@@ -235,8 +238,10 @@ def test_a_failing_candidate_is_saved_for_review_and_not_promoted(spark, portfol
     assert gates["gates"] == {"roc_auc": True, "top20_capture": True, "brier": False}
     assert gates["requires_human_approval"] and not gates["promoted"]
     candidate = brute_force.Package(read_table(gates["candidate"], "model").to_pylist()[0])
-    expected = brute_force.core_metrics(validation[p.TARGET], list(map(candidate.calibrated, candidate.filled(validation))))
-    assert [result[name] for name in training.CANDIDATE_METRICS] == approx([expected[name] for name in training.CANDIDATE_METRICS])
+    scores = [candidate.calibrated(row) for row in candidate.filled(validation)]
+    expected = brute_force.core_metrics(validation[p.TARGET], scores)
+    for name in training.CANDIDATE_METRICS:
+        assert result[name] == approx(expected[name])
 
 
 def test_a_batch_that_is_too_small_is_refused(spark, portfolio, tmp_path):

@@ -24,7 +24,8 @@ def csv_line(**changes: object) -> str:
 
 
 def test_cleaning_blanks_cells_and_then_drops_copies(spark, tmp_path):
-    raw = made_up.raw_rows({"aon": -5, "cnt_da_rech30": 1.5}, {p.CUSTOMER: "222", "aon": 6e5}, {p.CUSTOMER: "222", "aon": 7e5})
+    alike_once_blanked = [{p.CUSTOMER: "222", "aon": value} for value in (6e5, 7e5)]
+    raw = made_up.raw_rows({"aon": -5, "cnt_da_rech30": 1.5}, *alike_once_blanked)
     cleaned = as_pandas(preparation.clean_interim(spark, data_folder(tmp_path / "in", loans_raw=raw), str(tmp_path)))
     assert sorted(cleaned[p.SOURCE_ROW]) == [1, 2] and cleaned.aon.isna().all()
     audit, summary = stored(tmp_path, "cleaning_audit"), report(tmp_path, "cleaning_summary")
@@ -42,7 +43,8 @@ def test_cleaning_blanks_cells_and_then_drops_copies(spark, tmp_path):
 def test_history_counts_strictly_earlier_days(spark, tmp_path):
     loans = [("01-06-2016", 1), ("1/6/2016", 0), ("2016-06-05", 1), ("24-07-2016", 1), ("02-06-2016", 2)]
     raw = made_up.raw_rows(*[{p.DATE: day, p.LABEL: label, "aon": index} for index, (day, label) in enumerate(loans)])
-    found = as_pandas(preparation.model_dataset(spark, data_folder(tmp_path / "in", loans_raw=raw), str(tmp_path)), "aon")
+    data = data_folder(tmp_path / "in", loans_raw=raw)
+    found = as_pandas(preparation.model_dataset(spark, data, str(tmp_path)), "aon")
     assert found[[p.PRIOR_LOANS, p.IS_REPEAT, p.TARGET]].to_numpy().tolist() == [[0, 0, 0], [0, 0, 1], [2, 1, 0]]
     assert stored(tmp_path, "quarantine").reason.tolist() == ["invalid_label"]
 
@@ -63,8 +65,10 @@ def test_files_in_a_folder_read_like_their_contents_in_a_table(spark, tmp_path):
     }
     (tmp_path / "landing").mkdir()
     for name, text in contents.items():
-        (tmp_path / "landing" / name).write_bytes(gzip.compress(text.encode()) if name.endswith("gz") else text.encode())
-    data = data_folder(tmp_path / "in", loan_files=pa.table({"file_name": list(contents), "content": list(contents.values())}))
+        encoded = gzip.compress(text.encode()) if name.endswith("gz") else text.encode()
+        (tmp_path / "landing" / name).write_bytes(encoded)
+    files = pa.table({"file_name": list(contents), "content": list(contents.values())})
+    data = data_folder(tmp_path / "in", loan_files=files)
 
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     try:
@@ -107,7 +111,8 @@ def test_a_failed_gate_leaves_the_published_table_alone(spark, portfolio, tmp_pa
     assert len(stored(tmp_path, "model_ready")) == stages.rows_out[6] and len(stored(tmp_path, "interim")) == 1
 
     events = as_pandas(read_log(spark, f"{paths[2]}/audit_log"))
-    assert events.event_type.value_counts().to_dict() == {"stage_finished": 9, "run_started": 2, "run_completed": 1, "run_failed": 1}
+    expected = {"stage_finished": 9, "run_started": 2, "run_completed": 1, "run_failed": 1}
+    assert events.event_type.value_counts().to_dict() == expected
     assert not events.details.str.contains("customer-").any()
 
 

@@ -40,7 +40,8 @@ def test_csv_input_needs_each_feature_exactly_once(spark, portfolio, package, tm
         return scoring.score_table(spark, str(path), f"{portfolio}/model_packages.parquet", str(tmp_path / "scores"))
 
     expected = package.fill_values | {"aon": 2}
-    assert tuple(score(*p.SCORING_FEATURES).first()) == (approx(package.raw(expected)), approx(package.calibrated(expected)), "made_up", "1.0.0")
+    probabilities = approx(package.raw(expected)), approx(package.calibrated(expected))
+    assert tuple(score(*p.SCORING_FEATURES).first()) == (*probabilities, "made_up", "1.0.0")
     for names in (p.SCORING_FEATURES[1:], (*p.SCORING_FEATURES, "aon")):
         with pytest.raises(InputRefused):
             score(*names)
@@ -48,8 +49,9 @@ def test_csv_input_needs_each_feature_exactly_once(spark, portfolio, package, tm
 
 def test_a_folder_with_other_files_is_never_overwritten(spark, portfolio, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
+    inputs = [f"{portfolio}/{name}.parquet" for name in ("new_loans", "model_packages")]
     with pytest.raises(InputRefused, match="in use"):
-        scoring.score_table(spark, f"{portfolio}/new_loans.parquet", f"{portfolio}/model_packages.parquet", str(tmp_path))
+        scoring.score_table(spark, *inputs, str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -68,20 +70,24 @@ def test_requests_are_scored_or_refused_with_the_first_reason(spark, portfolio,
         json.dumps(valid | {"aon": True}): "bad_value",
     }
     requests = pa.table({"request_id": range(len(bodies)), "body": list(bodies)})
-    tables = {"score_requests": pa.concat_tables([requests] * 2), "model_packages": read_table(portfolio, "model_packages")}
-    found = as_pandas(scoring.request_scoring(spark, data_folder(tmp_path / "in", **tables), str(tmp_path)), "request_id")
+    twice, packages = pa.concat_tables([requests] * 2), read_table(portfolio, "model_packages")
+    data = data_folder(tmp_path / "in", score_requests=twice, model_packages=packages)
+    found = as_pandas(scoring.request_scoring(spark, data, str(tmp_path)), "request_id")
     assert found.status.tolist() == list(bodies.values()) and found[3:].drop(columns="status").isna().all(axis=None)
     assert found[RAW_PROBABILITY][:3].tolist() == approx(list(map(package.raw, (valid, package.fill_values, valid))))
     assert (len(stored(tmp_path, "scored_requests")), len(stored(tmp_path, "refused_requests"))) == (3, 7)
 
 
 def test_the_audit_log_only_grows_and_never_takes_an_identifier_key(spark, tmp_path):
-    details = ['{"column": "msisdn", "nested": {"msisdn": 1}}', None, '{"msisdn": "555", "customer_id": null}', '{"a": "555"']
-    labels = dict.fromkeys(("run_id", "event_type", "stage", "status"), ["made_up"] * 4)
-    data = data_folder(tmp_path / "in", audit_events=pa.table(labels | {"timestamp_utc": [NOON] * 4, "details": details}))
+    accepted = ['{"column": "msisdn", "nested": {"msisdn": 1}}', None]
+    details = [*accepted, '{"msisdn": "555", "customer_id": null}', '{"a": "555"']
+    labels = dict.fromkeys(("run_id", "event_type", "status"), ["made_up"] * 4) | {"stage": list("abcd")}
+    events = pa.table(labels | {"timestamp_utc": [NOON] * 4, "details": details})
+    data = data_folder(tmp_path / "in", audit_events=events)
     for _ in range(2):
-        found = records.audit_log_append(spark, data, str(tmp_path)).select("outcome", "forbidden_keys").collect()
-    assert list(map(tuple, found)) == [("appended", None)] * 2 + [("refused", "customer_id,msisdn"), ("malformed", None)]
+        verdicts = records.audit_log_append(spark, data, str(tmp_path))
+    found = verdicts.orderBy("stage").select("outcome", "forbidden_keys").collect()
+    assert found == [("appended", None)] * 2 + [("refused", "customer_id,msisdn"), ("malformed", None)]
 
     log = str(tmp_path / "audit_log")
     with pytest.raises(InputRefused):
@@ -92,10 +98,11 @@ def test_the_audit_log_only_grows_and_never_takes_an_identifier_key(spark, tmp_p
 
 
 def test_outcome_deliveries_merge_in_any_order_and_any_number_of_times(spark, tmp_path):
-    loans = pa.table({p.LOAN_ID: [1, 2, 3, 4], p.DATE: [date(2016, 7, 27)] * 4, p.TARGET: pa.array([None, 0, 1, 1], pa.int32())})
+    originals = pa.array([None, 0, 1, 1], pa.int32())
+    loans = pa.table({p.LOAN_ID: [1, 2, 3, 4], p.DATE: [date(2016, 7, 27)] * 4, p.TARGET: originals})
     matured = NOON.replace(hour=0)
-    reports = [(1, NOON, 0), (2, NOON, 1), (3, matured, 1), (9, NOON, 1), (1, matured, 1), (2, NOON, 0), (3, NOON, None)]
-    reports.append((4, datetime(2016, 7, 31, 23, 59, 59, tzinfo=UTC), 0))
+    reports = [(1, NOON, 0), (2, NOON, 1), (3, matured, 1), (9, NOON, 1), (1, matured, 1), (2, NOON, 0)]
+    reports += [(3, NOON, None), (4, datetime(2016, 7, 31, 23, 59, 59, tzinfo=UTC), 0)]
     schema = pa.schema({p.LOAN_ID: pa.int64(), "reported_at": pa.timestamp("us", "UTC"), p.TARGET: pa.int32()})
     table = pa.table(list(zip(*reports, strict=True)), schema=schema)
     first, second, whole = (
@@ -106,7 +113,8 @@ def test_outcome_deliveries_merge_in_any_order_and_any_number_of_times(spark, tm
         merged = outcomes.outcome_merge(spark, delivery, str(tmp_path / "merged"))
     assert_same_rows(merged, outcomes.outcome_merge(spark, whole))
     found = as_pandas(merged, p.LOAN_ID)
-    assert found.action.tolist() == ["filled", "corrected", "confirmed", "untouched"] and found[p.TARGET].tolist() == [0, 1, 1, 1]
+    assert found.action.tolist() == ["filled", "corrected", "confirmed", "untouched"]
+    assert found[p.TARGET].tolist() == [0, 1, 1, 1]
     assert set(stored(tmp_path / "merged", "reports_set_aside").reason) == {"unmatched", "empty", "premature"}
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -20,8 +21,8 @@ from tests.support import as_pandas, assert_same_rows, by_sql, data_folder, duri
 PREDICTORS = list(p.PREDICTORS)
 
 
-def rank_correlation(rows: pd.DataFrame, feature: str) -> float:
-    return rows[[feature, p.TARGET]].dropna().rank().corr().iloc[0, 1]
+def abs_spearman(rows: pd.DataFrame) -> dict[str, float]:
+    return {name: abs(rows[[name, p.TARGET]].dropna().rank().corr().iloc[0, 1]) for name in sorted(PREDICTORS)}
 
 
 @pytest.mark.parametrize("in_blocks", [False, True])
@@ -57,15 +58,15 @@ def test_information_ranking_puts_the_planted_features_first(spark, portfolio, l
     found = as_pandas(screening.information_ranking(spark, portfolio), "feature")
     earlier = loans[loans.pdate <= sorted(loans.pdate)[len(loans) * 4 // 5 - 1]]
     assert set(found.mi_rank.nsmallest(3).index) == set(made_up.PLANTED) and (found.row_count == len(earlier)).all()
-    assert found.abs_spearman.to_dict() == approx({n: abs(rank_correlation(earlier, n)) for n in PREDICTORS}, nan_ok=True)
+    assert found.abs_spearman.to_dict() == approx(abs_spearman(earlier), nan_ok=True)
 
 
 def test_filter_stability_summarises_the_folds(spark, portfolio, loans, tmp_path):
     found = as_pandas(screening.fold_filter_stability(spark, portfolio, str(tmp_path)), "feature")
-    parts = [during(loans, fold) for fold in p.CALENDAR_FOLDS]
-    strengths = pd.DataFrame([{name: abs(rank_correlation(part, name)) for name in sorted(PREDICTORS)} for part in parts])
+    strengths = pd.DataFrame([abs_spearman(during(loans, fold)) for fold in p.CALENDAR_FOLDS])
+    ranks = strengths.rank(axis=1, ascending=False)
     assert found.std_abs_spearman.to_numpy() == approx(strengths.std().to_numpy(), nan_ok=True)
-    assert found.mean_spearman_rank.to_numpy() == approx(strengths.rank(axis=1, ascending=False).mean().to_numpy(), nan_ok=True)
+    assert found.mean_spearman_rank.to_numpy() == approx(ranks.mean().to_numpy(), nan_ok=True)
     information = stored(tmp_path, "information_matrix").set_index("feature").sort_index()
     assert found.mean_mi_rank.to_numpy() == approx(information.rank(ascending=False).mean(axis=1).to_numpy())
     assert len(stored(tmp_path, "filter_stability_without_history")) == 18
@@ -104,14 +105,16 @@ def test_leakage_review_finds_leaks_copies_and_telling_names(spark, portfolio, t
 def fold_design(loans: pd.DataFrame, fold) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = during(loans, fold)
     outcomes = rows[p.TARGET].to_numpy()
-    return brute_force.standardised(rows[PREDICTORS], rows[PREDICTORS]), outcomes, brute_force.balanced_weights(outcomes)
+    values = brute_force.standardised(rows[PREDICTORS], rows[PREDICTORS])
+    return values, outcomes, brute_force.balanced_weights(outcomes)
 
 
 def test_l1_coefficients_meet_the_conditions_of_the_optimum(spark, portfolio, loans):
     found = as_pandas(selection.l1_selection(spark, portfolio), "fold", "feature")
     for fold in p.CALENDAR_FOLDS:
         (values, outcomes, weights), fit = fold_design(loans, fold), found.loc[fold.name].loc[PREDICTORS]
-        errors = fit.chosen_c.max() * weights * (brute_force.sigmoid(values @ fit.coefficient + fit.intercept.max()) - outcomes)
+        chances = brute_force.sigmoid(values @ fit.coefficient + fit.intercept.max())
+        errors = fit.chosen_c.max() * weights * (chances - outcomes)
         slopes = errors @ values
         assert fit.chosen_c.max() in C_GRID and fit.selected[list(made_up.PLANTED)].all()
         assert errors.sum() == approx(0, abs=1e-6) and (np.abs(slopes[~fit.selected]) <= 1 + 1e-6).all()
@@ -137,13 +140,14 @@ def test_recursive_elimination_matches_plain_refitting(spark, portfolio, loans):
 
 def test_selection_stability_skips_a_fold_that_lacks_a_class(spark, portfolio, tmp_path):
     table = read_table(portfolio, "loan_features")
-    is_dropped = [day <= p.CALENDAR_FOLDS[0].end and late for day, late in zip(*table.select([p.DATE, p.TARGET]).to_pydict().values())]
-    data = data_folder(tmp_path / "data", loan_features=table.filter(~np.array(is_dropped, bool)))
+    is_kept = (pc.field(p.DATE) > p.CALENDAR_FOLDS[0].end) | (pc.field(p.TARGET) == 0)
+    data = data_folder(tmp_path / "data", loan_features=table.filter(is_kept))
     found = as_pandas(selection.selection_stability(spark, data, str(tmp_path)), "feature")
     folds = stored(tmp_path, "fold_selection").groupby("feature")
     assert (found.folds == 3).all() and found.elimination_frequency.sum() == approx(10)
     assert found.always_selected[list(made_up.PLANTED)].all() and found.l1_frequency[made_up.CONSTANT] == 0
-    assert found.sign_consistency.to_numpy() == approx(folds.coefficient.agg(lambda each: np.sign(each).value_counts().max() / 3))
+    commonest_sign = folds.coefficient.agg(lambda each: np.sign(each).value_counts().max())
+    assert found.sign_consistency.to_numpy() == approx(commonest_sign / 3)
 
 
 def test_boosted_importances_put_the_planted_features_first(spark, portfolio):

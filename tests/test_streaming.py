@@ -39,7 +39,9 @@ def test_a_stream_resumes_after_a_crash(spark, small_data, tmp_path, monkeypatch
     arriving, overlapping, fixed = STREAMS[name]
     job, data, output = jobs()[name], tmp_path / "in", str(tmp_path / "out")
     halves = {table: shuffled_halves(read_table(small_data, table), overlapping) for table in arriving}
-    for table, rows in ({table: read_table(small_data, table) for table in fixed} | {t: h[0] for t, h in halves.items()}).items():
+    for table in fixed:
+        deliver(data, table, read_table(small_data, table))
+    for table, (rows, _) in halves.items():
         deliver(data, table, rows)
     job(spark, str(data), output)
 

@@ -75,7 +75,8 @@ def test_holdout_acceptance_applies_every_gate(spark, portfolio, loans, tmp_path
     holdout, rate = during(loans, p.HOLDOUT)[p.TARGET], during(loans, p.DEVELOPMENT)[p.TARGET].mean()
     assert results.baseline_brier.to_numpy() == approx(((holdout - rate) ** 2).mean())
     assert (results.roc_auc > simple_auc(loans, p.HOLDOUT)).all()
-    development = stored(tmp_path, "holdout_acceptance_folds").query("fold != 'holdout'").groupby("model").roc_auc.mean()
+    folds = stored(tmp_path, "holdout_acceptance_folds")
+    development = folds[folds.fold != "holdout"].groupby("model").roc_auc.mean()
     assert results.roc_auc_drop.to_numpy() == approx((development - results.roc_auc).to_numpy())
     gates = "roc_auc >= 0.8 and top20_capture >= 0.5 and roc_auc_drop <= 0.03 and brier < baseline_brier"
     assert results.accepted.equals(results.eval(gates))
@@ -122,11 +123,13 @@ def test_calibration_windows_share_one_base_model(spark, portfolio, loans, tmp_p
 
 def test_classification_report_beats_flagging_nobody(spark, portfolio, loans):
     results = as_pandas(model_studies.classification_report(spark, portfolio), "evaluation")
-    model, baseline, outcomes = results.loc["model"], results.loc["majority_baseline"], during(loans, p.HOLDOUT)[p.TARGET]
+    model, baseline = results.loc["model"], results.loc["majority_baseline"]
+    outcomes = during(loans, p.HOLDOUT)[p.TARGET]
     assert (results.tp + results.fn == outcomes.sum()).all() and (results.fp + results.tn == (1 - outcomes).sum()).all()
     assert model.rule_status == "precision_recall_target_met" and model.precision > 0.45 and model.recall > 0.45
     assert model.roc_auc > simple_auc(loans, p.HOLDOUT)
-    assert (baseline.accuracy, baseline.average_precision, baseline.f1) == approx((1 - outcomes.mean(), outcomes.mean(), 0))
+    assert (baseline.accuracy, baseline.average_precision) == approx((1 - outcomes.mean(), outcomes.mean()))
+    assert baseline.f1 == 0
 
 
 def test_feature_set_comparison_prices_the_planted_features(spark, portfolio, loans):
@@ -147,9 +150,8 @@ def test_boosted_feature_variants(spark, portfolio, loans, tmp_path):
 
 def test_feature_addback_credits_only_the_planted_features(spark, portfolio):
     gains = as_pandas(feature_studies.feature_addback(spark, portfolio), "variant").roc_auc_change
-    planted, noise = (gains[[f"base_plus_{name}" for name in names]] for names in (
-        ("daily_decr30", "last_rech_date_ma"), ("aon", "daily_decr90", "rental30")
-    ))
+    planted = gains[["base_plus_daily_decr30", "base_plus_last_rech_date_ma"]]
+    noise = gains[["base_plus_aon", "base_plus_daily_decr90", "base_plus_rental30"]]
     assert len(gains) == 9 and gains["base_7"] == 0 and gains.idxmax() == "full_12"
     assert planted.min() > 0.02 > noise.max()
 
