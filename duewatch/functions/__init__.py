@@ -1 +1 @@
-"""Column expressions. Everything here compiles to built-in Spark functions."""
+"""Column expressions built from Spark's own functions, and the bridge between array columns and NumPy."""

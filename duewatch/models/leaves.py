@@ -10,9 +10,9 @@ import numpy as np
 
 from duewatch.functions.matrices import gather
 
-_WORD = 64
-_WORDS_PER_INDEX = 64
-_WORDS_IN_CACHE = 65_536
+_WORD_SIZES = (8, 16, 32, 64)
+_SLOTS_PER_INDEX = 8_192
+_WORDS_IN_CACHE = 32_768
 
 
 def _slices(rows: int, words_per_row: int) -> Iterator[slice]:
@@ -23,33 +23,33 @@ def _slices(rows: int, words_per_row: int) -> Iterator[slice]:
 class _LeafIndex:
     """Finds the leaves that rows reach by intersecting one bit set per feature.
 
-    A 64-bit word stands for up to 64 leaves of one tree, so at most one of its bits survives
+    A word of ``bits`` bits stands for leaves of a single tree, so at most one of its bits survives
     (Lucchese et al. 2015, "QuickScorer").
     """
 
-    def __init__(self, slots: np.ndarray, lower: np.ndarray, upper: np.ndarray, value: np.ndarray):
-        self.words = slots.max() // _WORD + 1
-        self.value = np.zeros((self.words, _WORD + 1))
-        self.value[slots // _WORD, slots % _WORD] = value
+    def __init__(self, bits: int, slots: np.ndarray, lower: np.ndarray, upper: np.ndarray, value: np.ndarray):
+        self.words, self.word_type = slots.max() // bits + 1, np.dtype(f"<u{bits // 8}")
+        self.value = np.zeros((self.words, bits + 1))
+        self.value[slots // bits, slots % bits] = value
+        self.word_starts = np.arange(self.words) * (bits + 1)
         self.thresholds, self.bit_sets = [], []
         for low, high in zip(lower.T, upper.T, strict=True):
             cell_tops = np.unique(np.concatenate([low[low > -np.inf], high, [np.inf]]))
-            accepts = np.zeros((len(cell_tops), self.words * _WORD), bool)
+            accepts = np.zeros((len(cell_tops), self.words * bits), bool)
             accepts[:, slots] = (cell_tops[:, None] > low) & (cell_tops[:, None] <= high)
             self.thresholds.append(cell_tops)
-            self.bit_sets.append(np.packbits(accepts, axis=1, bitorder="little").view("<u8"))
+            self.bit_sets.append(np.packbits(accepts, axis=1, bitorder="little").view(self.word_type))
 
     def accepting(self, features: Sequence[int], values: np.ndarray) -> np.ndarray:
         """Per row of ``values``, the leaves that do not object to those values of ``features``."""
-        leaves = np.full((len(values), self.words), np.iinfo(np.uint64).max, np.uint64)
+        leaves = np.full((len(values), self.words), np.iinfo(self.word_type).max, self.word_type)
         for feature, column in zip(features, values.T, strict=True):
             leaves &= self.bit_sets[feature].take(self.thresholds[feature].searchsorted(column), axis=0)
         return leaves
 
     def total(self, leaves: np.ndarray) -> np.ndarray:
         """The summed values of the surviving leaves. An empty word points past its leaves, at a zero."""
-        bit = np.bitwise_count(leaves - np.uint64(1))
-        return gather(self.value, bit + np.arange(self.words) * (_WORD + 1)).sum(axis=-1)
+        return gather(self.value, np.bitwise_count(leaves - 1) + self.word_starts).sum(axis=-1)
 
 
 @dataclass(frozen=True)
@@ -70,11 +70,12 @@ class Leaves:
     @cached_property
     def _indexes(self) -> list[_LeafIndex]:
         _, first_leaf, leaves = np.unique(self.tree, return_index=True, return_counts=True)
-        padded = -(-leaves // _WORD) * _WORD
+        bits = next((size for size in _WORD_SIZES if size >= leaves.max()), _WORD_SIZES[-1])
+        padded = -(-leaves // bits) * bits
         slots = np.arange(len(self.tree)) + np.repeat(padded.cumsum() - padded - first_leaf, leaves)
-        part, slots = np.divmod(slots, _WORD * _WORDS_PER_INDEX)
+        part, slots = np.divmod(slots, _SLOTS_PER_INDEX)
         members = [part == number for number in range(part.max() + 1)]
-        return [_LeafIndex(slots[some], self.lower[some], self.upper[some], self.value[some]) for some in members]
+        return [_LeafIndex(bits, slots[some], self.lower[some], self.upper[some], self.value[some]) for some in members]
 
     @property
     def base_value(self) -> float:

@@ -58,8 +58,11 @@ def _order_statistics(fractions: Sequence[float | Fraction], weight: str, pick:
     ratios = [exact_fraction(q).as_integer_ratio() for q in fractions]
     steps = math.lcm(*(whole for _, whole in ratios))
     rows, through, last = f"`{weight}`", f"`{weight}_through`", f"(`{weight}_total` - 1)"
+    # On a scale of whole steps, every wanted position is a mark. A row is near if it or a neighbour reaches one.
     start, end = (f"({row}) * {steps} DIV greatest({last}, 1)" for row in (f"{through} - {rows} - 1", through))
-    is_near = f"{rows} > 0 AND ({through} = {rows} OR {end} > {start})"
+    marks = ", ".join(f"{part * steps // whole}L" for part, whole in ratios)
+    spans_a_mark = f"{end} > {start} AND arrays_overlap(sequence({start} + 1, {end}), array({marks}))"
+    is_near = f"{rows} > 0 AND ({through} = {rows} OR {spans_a_mark})"
     near = f"collect_list(if({is_near}, struct({through} AS through, value), NULL))"
 
     def value_at(position: str) -> str:

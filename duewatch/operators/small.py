@@ -15,8 +15,8 @@ MAX_SUMMARY_ROWS = 100_000
 
 def collect_bounded(frame: DataFrame, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """All rows of a summary. Raises, rather than truncates, if there are more than ``limit``."""
-    # A bare limit would compute the partitions in growing waves, one wave after the other.
-    rows = frame.collect() if frame.isLocal() else frame.limit(limit + 1).coalesce(1).collect()
+    # Without the shuffle, ``take`` would compute the partitions in growing waves, one after the other.
+    rows = (frame if frame.isLocal() else frame.repartition(1)).take(limit + 1)
     if len(rows) > limit:
         raise TooLarge(f"Expected a summary of at most {limit} rows with columns {frame.columns}")
     return rows

@@ -198,7 +198,7 @@ def temporal_representativeness(
 def late_feature_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy_path: str | None = None
 ) -> DataFrame:
-    """Judge by features alone whether loans with untrusted outcomes could still be scored sensibly."""
+    """Tell from features alone whether loans with untrusted outcomes could still be scored sensibly."""
     limits = monitoring_policy(spark, policy_path).drift
     counts = drift.side_counts(usable_loans(spark, data_dir), p.SCORING_FEATURES, p.LABELLED.contains(p.DATE))
     measures = {

@@ -95,7 +95,8 @@ def test_permutation_importance_rescores_true_permutations(spark, few, package,
 
     losses = {name: [] for name in FEATURES}
     for _, repeat in pairs[pairs["repeat"] > 0].groupby("repeat"):
-        own, donors = package.filled(repeat), package.filled(pd.DataFrame(repeat.donor.tolist()).astype(float))
+        donated = pd.DataFrame({name: repeat[f"donor_{name}"] for name in FEATURES})
+        own, donors = package.filled(repeat), package.filled(donated)
         assert own != donors and sorted(map(str, own)) == sorted(map(str, donors))
         for name in FEATURES:
             scores = [package.raw(row | {name: donor[name]}) for row, donor in zip(own, donors, strict=True)]
