@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.labels import item_at
 from duewatch.functions.matrices import as_matrix, matrix_row
 from duewatch.models.preprocessing import Inputs, TrainingSet, all_features, in_sets
-from duewatch.sources.storage import shared_folder
+from duewatch.sources.storage import checkpoint
 
 BLOCK_ROWS = 32_768
 FAN_IN = 32
@@ -95,8 +95,7 @@ class Blocks:
 
     @classmethod
     def _store(cls, packed: DataFrame) -> "Blocks":
-        shared_folder(packed.sparkSession)
-        stored = packed.checkpoint()
+        stored = checkpoint(packed)
         return cls(stored, stored.rdd.getNumPartitions())
 
     @classmethod

@@ -85,6 +85,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _stored(frame, _stage_path(frame.sparkSession), "error")
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but the result keeps the frame's partitions as they are."""
+    shared_folder(frame.sparkSession)
+    stored = frame.checkpoint()
+    _stages_to_remove.get([]).append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, as ``explain("cost")`` shows it. It starts no job."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

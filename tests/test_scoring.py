@@ -9,11 +9,13 @@ from pytest import approx
 
 from duewatch import cli
 from duewatch import portfolio as p
+from duewatch.concurrency import side_by_side
 from duewatch.errors import InputRefused
 from duewatch.models.package import CALIBRATED_PROBABILITY, RAW_PROBABILITY
 from duewatch.plans import outcomes, records, scoring
 from duewatch.sources.audit_log import AuditTrail, read_log
-from duewatch.sources.storage import exists, materialize, temporary_stages
+from duewatch.sources.storage import checkpoint, matching_paths, materialize, shared_folder, temporary_stages
+from duewatch.sources.tables import read_csv
 from tests import brute_force
 from tests.support import as_pandas, assert_same_rows, data_folder, read_frame, read_table, stored
 
@@ -120,10 +122,26 @@ def test_outcome_deliveries_merge_in_any_order_and_any_number_of_times(spark, tm
 
 def test_only_intermediate_results_made_inside_a_block_are_removed(spark):
     kept = materialize(spark.range(3))
+    everything = f"{shared_folder(spark)}/*"
+    before = set(matching_paths(spark, everything))
     with temporary_stages(spark):
-        removed = materialize(kept.selectExpr("id + 1 AS id")).inputFiles()
-    assert kept.count() == 3 and removed
-    assert not any(exists(spark, path) for path in removed)
+        side_by_side(spark, lambda: materialize(kept), lambda: checkpoint(kept))
+        made = set(matching_paths(spark, everything)) - before
+    assert len(made) == 2 and not made & set(matching_paths(spark, everything))
+    assert kept.count() == 3
+
+
+def test_the_export_has_a_column_for_every_logged_name(spark, tmp_path):
+    labels = dict.fromkeys(("experiment", "run_name", "status"), ["made_up"] * 2)
+    times = {"start_time": [0, 1_500], "end_time": [1_000, None]}
+    params = [[{"name": "note", "val": 'a "quoted", text'}, {"name": "Note", "val": "other"}], None]
+    metrics = [[{"name": "brier", "val": float("nan")}], [{"name": "lift", "val": 2.5}]]
+    runs = pa.table({"run_id": ["a", "b"], "params": params, "metrics": metrics} | labels | times)
+    records.experiment_export(spark, data_folder(tmp_path / "in", experiment_runs=runs), str(tmp_path))
+    first, second = read_csv(spark, str(tmp_path / "runs_wide")).orderBy("run_id").collect()
+    assert first[6:] == ("other", 'a "quoted", text', None, None) and second[6:] == (None, None, None, "2.5")
+    assert (second.start_time, second.end_time) == ("1970-01-01T00:00:01.500Z", None)
+    assert spark.read.json(str(tmp_path / "runs_per_experiment")).first() == ("made_up", 2)
 
 
 def test_the_command_line_saves_results_and_signals_failures(spark, portfolio, tmp_path):
