@@ -11,9 +11,25 @@ SALTS = 256
 SALT = "_salt"
 
 
-def salt(row_id: str) -> Column:
+def salt(*row_id: Column | str) -> Column:
     """Splits the rows of one key into ``SALTS`` repeatable parts."""
-    return F.pmod(F.xxhash64(row_id), F.lit(SALTS))
+    return F.pmod(F.xxhash64(*row_id), F.lit(SALTS))
+
+
+def salted_totals(salted: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates over all rows of a key, repeated for each of its salts so that they join back on both."""
+    totals = salted.groupBy(key).agg(*aggregates, F.collect_set(SALT).alias(SALT))
+    return totals.withColumn(SALT, F.explode(SALT))
+
+
+def salted_join(frame: DataFrame, table: DataFrame, key: str, row_id: Column | str, how: str = "inner") -> DataFrame:
+    """Join to a table of any size with one row per key, spreading a hot key of ``frame`` over many tasks.
+
+    A row of ``table`` is repeated only for the salts that ask for it. ``frame`` is read twice.
+    """
+    salted = frame.withColumn(SALT, salt(row_id))
+    wanted = salted.select(key, SALT).distinct().join(table, key)
+    return salted.join(wanted, [key, SALT], how).drop(SALT)
 
 
 def with_group_count(frame: DataFrame, key: str, row_id: str, name: str) -> DataFrame:

@@ -103,7 +103,13 @@ def row_numbers(
         group = Window.partitionBy(*by)
         numbered = F.row_number().over(group.orderBy(*order)).cast("long")
         return frame.withColumns({number: numbered, size: F.count("*").over(group)})
+    return blockwise_row_numbers(frame, by, order, number, size)
 
+
+def blockwise_row_numbers(
+    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], number: str, size: str
+) -> DataFrame:
+    """:func:`row_numbers` for groups that are expected to be huge, which saves counting them first."""
     blocks = sorted_blocks(frame, by, order)
     starts = (
         blocks.groupBy(GROUP, BLOCK)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -85,6 +85,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _stored(frame, _stage_path(frame.sparkSession), "error")
 
 
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the intermediate results that it made on the way."""
+    path = _stage_path(spark)
+    with temporary_stages(spark):
+        return _stored(compute(), path, "error")
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but the result keeps the frame's partitions as they are."""
     shared_folder(frame.sparkSession)
