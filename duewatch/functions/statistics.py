@@ -16,11 +16,6 @@ def correlation(cross_moment: Column, first_moment: Column, second_moment: Colum
     return clip(F.try_divide(cross_moment, F.sqrt(first_moment * second_moment)), -1.0, 1.0)
 
 
-def pearson(x: Column | str, y: Column | str) -> Column:
-    """Aggregate: correlation over complete pairs. ``corr`` raises on a constant side in ANSI mode."""
-    return correlation(F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x))
-
-
 def digamma(name: str) -> Column:
     """The digamma function of a column of values of at least 1, to about 1e-11.
 

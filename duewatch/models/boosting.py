@@ -1,227 +1,90 @@
-"""Second-order gradient boosting from distributed histograms.
+"""Second-order gradient boosting, with the leaf penalty and the least Hessian per leaf that MLlib lacks.
 
-MLlib's boosting has neither a leaf penalty nor a minimum Hessian per leaf, and it scans the rows
-once per level of every tree: 1,500 times for 300 trees of depth 5. Here tasks sum gradient
-histograms over their blocks, and trees grow in a pipeline of *cohorts*. Every scan starts a new
-cohort, adds one level to each growing cohort and settles the leaves of the oldest, which takes
-``trees / trees_per_scan + max_depth`` scans for all the models of a study together.
-
-A split is thus chosen before the trees just ahead of it have their leaves. Leaf values do not share
-that lag: each is a Newton step on all earlier trees, those of its own cohort included.
-
-Sums of derivatives are complex numbers, gradient + i * Hessian, so that one pass accumulates both.
+Every split is chosen on the derivatives that all earlier trees leave. Over a whole table that would take a scan per
+level of every tree, 1,500 for 300 trees of depth 5, so each model is fitted by one task on its bounded sample.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from duewatch.functions.matrices import gather
-from duewatch.models.blocks import Blocks, binned_blocks, in_sample
-from duewatch.models.preprocessing import BINS, TrainingSet
+from duewatch.models.growing import Grower, Tree
+from duewatch.models.preprocessing import MAX_BINS, TrainingSet
+from duewatch.models.samples import Samples, TreeSettings
 from duewatch.models.trees import TreeEnsemble
 
-SCANS_PER_CHECKPOINT = 10
-# Derivatives are summed as whole multiples of 1 / _GRID. That is exact, so partitioning cannot change a model.
-_GRID = 2.0**14
-_SMALLEST_GAIN = 1e-6
-
 
-@dataclass(frozen=True)
-class BoostingSettings:
-    trees: int = 300
+@dataclass(frozen=True, kw_only=True)
+class BoostingSettings(TreeSettings):
     max_depth: int = 5
     learning_rate: float = 0.05
     row_sampling: float = 0.85
     feature_sampling: float = 0.85
     min_child_weight: float = 5.0
     leaf_penalty: float = 1.0
-    seed: int = 42
-    trees_per_scan: int = 15
 
 
-def _rows_above(bins: np.ndarray) -> np.ndarray:
-    """Per feature and cut, one bit for each row that says whether its bin lies above the cut."""
-    cuts = np.arange(BINS + 1, dtype=np.uint8)[:, None]
-    return np.array([np.packbits(column > cuts, axis=1) for column in bins])
+@dataclass
+class _BoostedTree(Grower):
+    """Its statistics are the gradient and the Hessian, which are 0 in the rows that the tree did not draw."""
+
+    settings: BoostingSettings
+    features: np.ndarray
+    level_above: np.ndarray | None = None
+
+    def _count(self, rows: np.ndarray | slice, node: np.ndarray, nodes: int) -> np.ndarray:
+        """As complex numbers, both derivatives are added up in one pass."""
+        sums, first_cell = np.zeros((len(self.features), nodes * MAX_BINS), complex), node * MAX_BINS
+        derivatives = self.statistics.T.view(complex)[:, 0][rows]
+        for cells, feature in zip(sums, self.features, strict=True):
+            np.add.at(cells, first_cell + self.bins[feature][rows], derivatives)
+        return np.array([sums.real, sums.imag]).reshape(2, -1, nodes, MAX_BINS).swapaxes(1, 2)
+
+    def histograms(self, rows: np.ndarray, node: np.ndarray, parents: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """Of two siblings only the smaller is counted. The other is what it leaves of their parent."""
+        if parents is None:
+            level = self._count(slice(None), node, 1)
+        else:
+            smaller = 2 * np.arange(len(parents)) + np.bincount(node).reshape(-1, 2).argmin(axis=1)
+            counted = np.flatnonzero(gather(np.bincount(smaller, minlength=2 * len(parents)) > 0, node))
+            sums = self._count(gather(rows, counted), gather(node, counted) >> 1, len(parents))
+            level = np.empty((2, 2 * len(parents), *sums.shape[2:]))
+            level[:, smaller], level[:, smaller ^ 1] = sums, self.level_above[:, parents] - sums
+        self.level_above = level
+        return np.tile(self.features, (level.shape[1], 1)), level
+
+    def _newton_step(self, sums: np.ndarray) -> np.ndarray:
+        return sums[0] / (sums[1] + (self.settings.leaf_penalty + np.finfo(float).tiny))
+
+    def merit(self, sums: np.ndarray) -> np.ndarray:
+        return sums[0] * self._newton_step(sums)
 
+    def describe(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return -self.settings.learning_rate * self._newton_step(sums), sums[1]
 
-@dataclass
-class _Cohort:
-    """Trees that grow in step. Per level, arrays are trees by nodes; node n has children 2n and 2n + 1.
 
-    Bins above a node's ``cut`` go right, so a cut of ``BINS`` leaves the node whole.
-    """
+def tree_draws(settings: BoostingSettings, tree: int, features: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that a tree may split on, and whether it sees each row."""
+    random = np.random.default_rng([settings.seed, tree])
+    chosen = random.permutation(features)[: max(1, int(features * settings.feature_sampling))]
+    return np.sort(chosen), random.random(rows, np.float32) < settings.row_sampling
 
-    row_draws: np.ndarray
-    candidates: np.ndarray
-    max_depth: int
-    feature: list[np.ndarray] = field(default_factory=list)
-    cut: list[np.ndarray] = field(default_factory=list)
-    leaf_value: np.ndarray | None = None
-    leaf_cover: np.ndarray | None = None
-
-    @property
-    def is_full(self) -> bool:
-        return len(self.cut) == self.max_depth
-
-    @property
-    def sums_shape(self) -> tuple[int, ...]:
-        """Sums go by tree, candidate feature, node and bin; at full depth by pairs of trees and of their leaves."""
-        (trees, features), nodes = self.candidates.shape, 2 ** len(self.cut)
-        return (trees, trees, nodes, nodes) if self.is_full else (trees, features, nodes, BINS)
-
-    def route(self, above: np.ndarray, rows: int) -> np.ndarray:
-        """Trees by rows: each row's node on the deepest level, from the bit sets of :func:`_rows_above`."""
-        trees, size = len(self.row_draws), above.shape[-1]
-        members = np.full((trees, 1, size), 255, np.uint8)
-        node = np.zeros((trees, rows), np.uint16)
-        for feature, cut in zip(self.feature, self.cut, strict=True):
-            right = members & above[feature, cut]
-            members = np.stack([members ^ right, right], axis=2).reshape(trees, -1, size)
-            node += node + np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=rows)
-        return node
-
-
-@dataclass(frozen=True)
-class _Scan:
-    """What tasks know of one model. ``recent`` holds the settled cohorts that stored margins do not include yet."""
-
-    positive_weight: float
-    row_sampling: float
-    growing: list[_Cohort]
-    recent: list[_Cohort]
-
-    def _margin(self, above: np.ndarray, rows: int, stored: Sequence[np.ndarray]) -> np.ndarray:
-        margin = stored[0].copy() if stored else np.zeros(rows)
-        for cohort in self.recent:
-            for values, leaf in zip(cohort.leaf_value, cohort.route(above, rows), strict=True):
-                margin += gather(values, leaf)
-        return margin
-
-    def catch_up(self, bins: np.ndarray, outcome: np.ndarray, row_key: np.ndarray, *stored: np.ndarray) -> tuple:
-        """The block with a fourth array: every row's margin, which is the sum of the settled trees."""
-        return bins, outcome, row_key, self._margin(_rows_above(bins), len(outcome), stored)
-
-    def measure(self, bins: np.ndarray, outcome: np.ndarray, row_key: np.ndarray, *stored: np.ndarray) -> np.ndarray:
-        """A block's share of the sums that the growing cohorts need next, as one flat array of integers."""
-        above, rows = _rows_above(bins), len(outcome)
-        probability = 1 / (1 + np.exp(-self._margin(above, rows, stored)))
-        weight = np.where(outcome, self.positive_weight, 1.0) * _GRID
-        derivatives = np.rint(weight * (probability - outcome + 1j * probability * (1 - probability)))
-
-        bins, parts = bins.astype(np.intp), []
-        for cohort in self.growing:
-            nodes, sums = cohort.route(above, rows).astype(np.intp), np.zeros(cohort.sums_shape, complex)
-            for tree, node in enumerate(nodes):
-                sampled = derivatives * in_sample(row_key, cohort.row_draws[tree], self.row_sampling)
-                first_cell = node * sums.shape[-1]
-                cells = nodes[: tree + 1] if cohort.is_full else [bins[feature] for feature in cohort.candidates[tree]]
-                for slot, cell in enumerate(cells):
-                    np.add.at(sums[tree, slot].ravel(), first_cell + cell, sampled)
-            parts.append(sums.ravel().view(float))
-        return np.concatenate(parts, dtype=np.int64, casting="unsafe")
-
-
-class _Booster:
-    """One model under construction. Its cohorts wait, grow and settle in that order."""
-
-    def __init__(self, training: TrainingSet, settings: BoostingSettings):
-        self.training, self.settings = training, settings
-        random, features = np.random.default_rng(settings.seed), len(training.features)
-        row_draws = random.integers(2**32, size=settings.trees, dtype=np.uint32) | np.uint32(1)
-        shuffled = random.permuted(np.tile(np.arange(features), (settings.trees, 1)), axis=1)
-        candidates = np.sort(shuffled[:, : max(1, int(features * settings.feature_sampling))])
-        cohorts = (slice(at, at + settings.trees_per_scan) for at in range(0, settings.trees, settings.trees_per_scan))
-        self.waiting = [_Cohort(row_draws[some], candidates[some], settings.max_depth) for some in cohorts]
-        self.growing, self.recent, self.settled = [], [], []
-
-    def next_scan(self) -> _Scan:
-        positive_weight = self.training.negatives / max(self.training.positives, 1)
-        return _Scan(positive_weight, self.settings.row_sampling, self.growing, self.recent)
 
-    def _newton_step(self, sums: np.ndarray) -> np.ndarray:
-        return sums.real / (sums.imag + self.settings.leaf_penalty + np.finfo(float).tiny)
-
-    def _is_heavy(self, sums: np.ndarray) -> np.ndarray:
-        return sums.imag >= max(self.settings.min_child_weight, 1 / _GRID)
-
-    def _add_level(self, cohort: _Cohort, histograms: np.ndarray) -> None:
-        left = histograms.cumsum(axis=-1).transpose(0, 2, 1, 3)
-        whole = left[..., -1:]
-        right = whole - left
-        left_fit, right_fit, whole_fit = (sums.real * self._newton_step(sums) for sums in (left, right, whole))
-        gain = left_fit + right_fit - whole_fit
-        gain = np.where(self._is_heavy(left) & self._is_heavy(right), gain, 0.0).reshape(*left.shape[:2], -1)
-        slot, cut = np.divmod(gain.argmax(axis=-1), BINS)
-        cohort.feature.append(np.take_along_axis(cohort.candidates, slot, axis=1))
-        cohort.cut.append(np.where(gain.max(axis=-1) > _SMALLEST_GAIN, cut, BINS).astype(np.uint8))
-
-    def _settle(self, cohort: _Cohort, overlaps: np.ndarray) -> None:
-        """Set the leaves tree by tree, undoing any split that has become too light on one side."""
-        cohort.leaf_value, cohort.leaf_cover = np.zeros((2, *overlaps.shape[1:3]))
-        for tree, overlap in enumerate(overlaps):
-            leaves = overlap[tree].diagonal() + np.einsum("tab,tb->a", overlap.imag, cohort.leaf_value)
-            pooled, splits = leaves.sum(keepdims=True), np.ones(1, bool)
-            for cut in cohort.cut:
-                children = leaves.reshape(len(splits), 2, -1).sum(axis=-1)
-                splits &= self._is_heavy(children).all(axis=1)
-                cut[tree, ~splits] = BINS
-                pooled, splits = np.where(splits[:, None], children, pooled[:, None]).ravel(), splits.repeat(2)
-            cohort.leaf_value[tree] = -self.settings.learning_rate * self._newton_step(pooled)
-            cohort.leaf_cover[tree] = leaves.imag
-
-    def admit_cohort(self) -> None:
-        if self.waiting:
-            self.growing.append(self.waiting.pop(0))
-
-    def advance(self, measured: np.ndarray) -> None:
-        """Use the sum of :meth:`_Scan.measure` over all blocks to move every growing cohort one step on."""
-        remaining = (measured / _GRID).view(complex)
-        for cohort in list(self.growing):
-            sums, remaining = np.split(remaining, [np.prod(cohort.sums_shape)])
-            if cohort.is_full:
-                self._settle(cohort, sums.reshape(cohort.sums_shape))
-                self.recent.append(self.growing.pop(0))
-                self.settled.append(cohort)
-            else:
-                self._add_level(cohort, sums.reshape(cohort.sums_shape))
-
-    def ensemble(self) -> TreeEnsemble:
-        """The settled trees, each with its nodes level after level."""
-        leaf_value = np.vstack([cohort.leaf_value for cohort in self.settled])
-        leaf_cover = np.vstack([cohort.leaf_cover for cohort in self.settled])
-        (trees, leaves), sizes = leaf_value.shape, [2**level for level in range(self.settings.max_depth + 1)]
-        feature = np.hstack([np.block([each.feature for each in self.settled]), np.zeros((trees, leaves), int)])
-        cut = np.hstack([np.block([each.cut for each in self.settled]), np.full((trees, leaves), BINS)])
-        own = np.arange(cut.size).reshape(cut.shape)
-        left = np.where(cut < BINS, own + np.arange(cut.shape[1]) + 1, own)
-        return TreeEnsemble(
-            width=len(self.training.features),
-            roots=own[:, 0].copy(),
-            feature=feature.ravel(),
-            threshold=self.training.thresholds[feature, cut].ravel(),
-            children=np.column_stack([left.ravel(), (left + (cut < BINS)).ravel()]),
-            cover=np.hstack([leaf_cover.reshape(trees, size, -1).sum(axis=-1) for size in sizes]).ravel(),
-            value=np.hstack([leaf_value[:, :: leaves // size] for size in sizes]).ravel(),
-            divisor=1,
-        )
-
-
-def _advance_all(blocks: Blocks, boosters: Sequence[_Booster]) -> None:
-    scans = {group: booster.next_scan() for group, booster in enumerate(boosters) if booster.growing}
-    sums = blocks.add_up(lambda group, block: [(group, scans[group].measure(*block))] if group in scans else [])
-    for group in scans:
-        boosters[group].advance(sums[group])
-
-
-def _store_margins(blocks: Blocks, boosters: Sequence[_Booster]) -> Blocks:
-    scans = [booster.next_scan() for booster in boosters]
-    for booster in boosters:
-        booster.recent = []
-    return blocks.update(lambda group, block: scans[group].catch_up(*block))
+def boost(bins: np.ndarray, outcomes: np.ndarray, settings: BoostingSettings) -> Iterator[Tree]:
+    weights = np.where(outcomes, (1 - outcomes).sum() / max(outcomes.sum(), 1), 1.0)
+    margins = np.zeros(len(outcomes))
+    for number in range(settings.trees):
+        features, is_drawn = tree_draws(settings, number, *bins.shape)
+        chances, drawn = 1 / (1 + np.exp(-margins)), weights * is_drawn
+        derivatives = np.column_stack([drawn * (chances - outcomes), drawn * chances * (1 - chances)]).T
+        grower = _BoostedTree(bins, derivatives, settings.min_child_weight, settings, features)
+        tree, ends = grower.grow(settings.max_depth)
+        margins += gather(tree.value, ends)
+        yield tree
 
 
 def fit_boosted_trees(rows: DataFrame, requests: Sequence[tuple[TrainingSet, BoostingSettings]]) -> list[TreeEnsemble]:
@@ -229,12 +92,5 @@ def fit_boosted_trees(rows: DataFrame, requests: Sequence[tuple[TrainingSet, Boo
 
     The trees of a model add up to log-odds.
     """
-    blocks = binned_blocks(rows, [training for training, _ in requests])
-    boosters = [_Booster(*request) for request in requests]
-    while any(booster.waiting or booster.growing for booster in boosters):
-        if any(len(booster.recent) >= SCANS_PER_CHECKPOINT for booster in boosters):
-            blocks = _store_margins(blocks, boosters)
-        for booster in boosters:
-            booster.admit_cohort()
-        _advance_all(blocks, boosters)
-    return [booster.ensemble() for booster in boosters]
+    models = [(training, settings, [partial(boost, settings=settings)], 1) for training, settings in requests]
+    return Samples(rows, requests).ensembles(models)

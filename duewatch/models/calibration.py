@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.probability import clip_probability, logit, sigmoid
 from duewatch.functions.values import clip
-from duewatch.models.logistic import Problem, design_blocks, solve
+from duewatch.models.logistic import FINAL_STEP, MAX_SCANS
 from duewatch.operators.metrics import probability_quality, score_counts
 from duewatch.operators.ordering import BLOCK, GROUP, group_key, groups_fit_a_block, sorted_blocks, stored_if_large
-from duewatch.operators.small import collect_bounded, literal_table
 from duewatch.sources.storage import materialize
 
 _POOL_COLUMNS = ("low", "high", "positives", "rows")
@@ -93,25 +92,48 @@ def apply_isotonic(scored: DataFrame, knots: DataFrame, by: Sequence[str], name:
     return joined.select(*scored.columns, value.alias(name))
 
 
+def _platt_step(counts: DataFrame, fits: DataFrame) -> DataFrame:
+    """One Newton step for every group. If a group's last step raised its loss, half of that is taken back instead."""
+    margin = "(slope * x + intercept)"
+    chance, log_partition = f"(1 / (1 + exp(-{margin})))", f"(greatest({margin}, 0) + log1p(exp(-abs({margin}))))"
+    surplus, curvature = f"(rows * {chance} - positives)", f"(rows * ({chance} * (1 - {chance}) + 1e-14))"
+    sums = {
+        "loss": f"sum(rows * {log_partition} - positives * {margin}) + slope * slope / 2",
+        "g0": f"sum({surplus})",
+        "g1": f"sum({surplus} * x) + slope",
+        "h00": f"sum({curvature})",
+        "h01": f"sum({curvature} * x)",
+        "h11": f"sum({curvature} * x * x) + 1",
+    }
+    overshot, changes = "loss > least_loss * (1 + 1e-12)", {"least_loss": F.least("loss", "least_loss")}
+    for name, numerator in (("intercept", "h01 * g1 - h11 * g0"), ("slope", "h01 * g0 - h00 * g1")):
+        step = f"if({overshot}, {name}_step / 2, ({numerator}) / (h00 * h11 - h01 * h01))"
+        changes |= {f"{name}_step": F.expr(step), name: F.expr(f"{name} + if({overshot}, -1, 1) * {step}")}
+    summed = counts.join(fits, GROUP).groupBy(*fits.columns).agg(*[F.expr(f"{sql} AS {n}") for n, sql in sums.items()])
+    return materialize(summed.withColumns(changes).drop(*sums))
+
+
 def fit_platt(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's ``slope`` and ``intercept`` of a ridge logistic fit on the score's log-odds.
 
-    Also gives ``calibration_rows`` and ``calibration_rate``. Groups that lack a class have no row.
+    Also gives ``calibration_rows`` and ``calibration_rate``. Groups that lack a class have no row. The fits stay
+    in a table, and a step is an aggregate over the counts per distinct score, so groups may be many or huge.
     """
-    rows = scored.dropna(subset=["score", "outcome"]).withColumn(GROUP, group_key(by))
-    counts = rows.groupBy(GROUP).agg(F.count("*").alias("calibration_rows"), F.avg("outcome").alias("calibration_rate"))
-    groups = collect_bounded(counts.where("calibration_rate > 0 AND calibration_rate < 1"))
-
-    def per_group(values: Sequence[Sequence], columns: str) -> DataFrame:
-        extended = [(*group, *more) for group, more in zip(groups, values, strict=True)]
-        return literal_table(scored.sparkSession, extended, f"{counts.schema.toDDL()}, {columns}")
-
-    numbers = per_group([[number] for number in range(len(groups))], "`group` int")
-    design = rows.join(F.broadcast(numbers), GROUP).select("group", "outcome", logit("score").alias("log_odds"))
-    blocks = design_blocks(design, ["log_odds"], sum(group.calibration_rows for group in groups))
-    weights = solve(blocks, [Problem(number, (0,), l2=1.0) for number in range(len(groups))])
-    maps = per_group([pair.tolist() for pair in weights], "intercept double, slope double")
-    return maps.select(*[F.col(GROUP)[key].alias(key) for key in by], *maps.columns[1:])
+    columns = group_key(by).alias(GROUP), logit("score").alias("x"), F.expr("positives + negatives AS rows")
+    counts = materialize(score_counts(scored, by).select(*columns, "positives"))
+    start = {"slope": F.lit(0.0), "intercept": logit("calibration_rate"), "least_loss": F.lit(float("inf"))}
+    fits = materialize(
+        counts.groupBy(GROUP)
+        .agg(F.expr("sum(rows) AS calibration_rows"), F.expr("sum(positives) / sum(rows) AS calibration_rate"))
+        .where("calibration_rate > 0 AND calibration_rate < 1")
+        .withColumns(start | dict.fromkeys(("slope_step", "intercept_step"), F.lit(0.0)))
+    )
+    for _ in range(MAX_SCANS):
+        fits = _platt_step(counts, fits)
+        if fits.where(F.greatest(F.abs("slope_step"), F.abs("intercept_step")) >= FINAL_STEP).isEmpty():
+            keys = [F.col(GROUP)[key].alias(key) for key in by]
+            return fits.select(*keys, "calibration_rows", "calibration_rate", "intercept", "slope")
+    raise ArithmeticError(f"Platt calibration did not converge in {MAX_SCANS} scans")
 
 
 def platt_score(score: Column | str = "score") -> Column:
@@ -121,7 +143,7 @@ def platt_score(score: Column | str = "score") -> Column:
 
 def apply_platt(scored: DataFrame, maps: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Add the value of the group's :func:`fit_platt` map as ``name``; null without a map."""
-    keyed = F.broadcast(maps.select(group_key(by).alias(GROUP), "slope", "intercept"))
+    keyed = maps.select(group_key(by).alias(GROUP), "slope", "intercept")
     joined = scored.join(keyed, group_key(by) == F.col(GROUP), "left")
     return joined.select(*scored.columns, platt_score().alias(name))
 
@@ -139,7 +161,7 @@ def compare_platt_windows(scored: DataFrame, by: Sequence[str], window_days: Seq
     versions = [clip_probability("score").alias("raw"), platt_score().alias("platt")]
     quality = (
         score_counts(scored.where("lead_days <= 0"), by)
-        .join(F.broadcast(maps), list(by))
+        .join(maps, list(by))
         .unpivot([*keys, "positives", "negatives"], versions, "version", "score")
         .groupBy(*keys, "version")
         .agg(*probability_quality())

@@ -1,220 +1,118 @@
-"""Class-balanced random forests from distributed histograms.
+"""Class-balanced random forests, with the trees of all forests of a study shared out among the tasks of one job.
 
-The studies fit up to 27 forests of 300 trees. MLlib takes them one at a time and shuffles an object
-per tree node, which costs seconds per forest however few rows there are. Here one Spark job adds a
-level to all forests at once: tasks count their rows per open node, feature, bin and class, a shuffle
-adds the counts up, and the receiving tasks return only the best split of each node.
-
-Every random choice is a hash of the seed and of the row or node, so a forest depends on its rows and
-settings only, and not on files, partitions or the other forests of a study.
+The studies fit up to 27 forests of 300 trees. MLlib takes them one at a time and shuffles an object per tree node,
+which costs seconds per forest however few rows there are. A tree's random choices follow from the seed and its
+number, so a forest does not depend on files, partitions or the other forests of a study.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from duewatch.errors import TooLarge
 from duewatch.functions.matrices import gather
-from duewatch.models.blocks import Blocks, binned_blocks, in_sample
-from duewatch.models.preprocessing import BINS, TrainingSet
+from duewatch.models.growing import Grower, Tree
+from duewatch.models.preprocessing import MAX_BINS, TrainingSet
+from duewatch.models.samples import Samples, TreeSettings
 from duewatch.models.trees import MAX_BROADCAST_NODES, TreeEnsemble
 
-# A tree sees the share of rows that a bootstrap sample holds, each of them once.
-ROW_SHARE = 1 - 1 / math.e
-CELLS_PER_SCAN = 2**24
-_NODES_PER_MESSAGE = 512
-_PAIRS_IN_CACHE = 16_384
+_LEAST_TREES_PER_TASK = 5
 
 
-@dataclass(frozen=True)
-class ForestSettings:
+@dataclass(frozen=True, kw_only=True)
+class ForestSettings(TreeSettings):
     """``None`` means no limit to the depth, and the rounded-down square root of the feature count."""
 
-    trees: int = 300
     max_depth: int | None = 8
     min_leaf_rows: int = 20
     features_per_split: int | None = None
-    seed: int = 42
-
-    def node_estimate(self, rows: int) -> int:
-        """An upper estimate of the nodes of all trees together."""
-        leaves = min(math.ceil(rows * ROW_SHARE / self.min_leaf_rows), 2 ** (self.max_depth or 62))
-        return 2 * max(leaves, 1) * self.trees
-
-
-def _scramble(keys: np.ndarray) -> np.ndarray:
-    """Unrelated-looking 64-bit keys from related ones, by the SplitMix64 finaliser (Steele et al. 2014)."""
-    keys = (keys ^ keys >> 30) * 0xBF58476D1CE4E5B9
-    keys = (keys ^ keys >> 27) * 0x94D049BB133111EB
-    return keys ^ keys >> 31
-
-
-@dataclass(frozen=True)
-class _Census:
-    """What tasks need in order to count the open nodes of one forest. It has that forest's node arrays."""
-
-    feature: np.ndarray
-    cut: np.ndarray
-    left: np.ndarray
-    depth: int
-    trees: np.ndarray
-    row_draws: np.ndarray
-    nodes: np.ndarray
-    candidates: np.ndarray
-
-    def count(self, bins: np.ndarray, outcome: np.ndarray, row_key: np.ndarray) -> np.ndarray:
-        """A block's rows by open node, candidate feature, class and bin."""
-        rows, (open_nodes, tries) = len(row_key), self.candidates.shape
-        # Rows that end in no open node are counted in a spare slot at the end.
-        slots = np.full(len(self.left), open_nodes)
-        slots[self.nodes] = np.arange(open_nodes)
-        left, starts = self.left.astype(np.intp), self.feature.astype(np.intp) * rows
-        candidate_starts = np.pad(self.candidates, ((0, 1), (0, 0))).T.astype(np.intp, order="C") * rows
-        class_and_bin = bins + outcome * np.uint8(BINS)
-
-        counts = np.zeros((open_nodes + 1, tries, 2, BINS), np.int32)
-        at_once = -(-_PAIRS_IN_CACHE // rows)
-        for some in (slice(first, first + at_once) for first in range(0, len(self.trees), at_once)):
-            samples = [np.flatnonzero(in_sample(row_key, draw, ROW_SHARE)) for draw in self.row_draws[some]]
-            row, node = np.concatenate(samples), self.trees[some].repeat([len(sample) for sample in samples])
-            for _ in range(self.depth):
-                node = gather(left, node) + (gather(bins, gather(starts, node) + row) > gather(self.cut, node))
-            slot = gather(slots, node)
-            first_cell = slot * counts[0].size
-            for attempt, column_starts in enumerate(candidate_starts):
-                cells = first_cell + gather(class_and_bin, gather(column_starts, slot) + row)
-                np.add.at(counts.ravel()[attempt * 2 * BINS :], cells, np.int32(1))
-        return counts[:-1]
-
-
-def _best_splits(counts: np.ndarray, class_weights: tuple[float, float], min_leaf_rows: int) -> np.ndarray:
-    """Per node: the candidate and cut of least Gini impurity, then both classes' rows on the left and in all.
-
-    The cut is ``BINS`` if no split leaves enough rows on both sides.
-    """
-    left = counts.transpose(2, 0, 1, 3).astype(float, order="C").cumsum(axis=-1).reshape(2, len(counts), -1)
-    whole = left[..., -1:]
-    impurity = np.zeros(left.shape[1:])
-    for negatives, positives in (left, whole - left):
-        weight = class_weights[0] * negatives + class_weights[1] * positives
-        is_large_enough = negatives + positives >= min_leaf_rows
-        impurity += np.divide(negatives * positives, weight, out=np.full_like(weight, np.inf), where=is_large_enough)
-    node, best = np.arange(len(counts)), impurity.argmin(axis=1)
-    cut = np.where(np.isfinite(impurity[node, best]), best % BINS, BINS)
-    return np.column_stack([best // BINS, cut, *left[:, node, best], *whole[..., 0]]).astype(np.int64)
-
-
-class _Grove:
-    """Some trees of one forest under construction, as one record per node.
-
-    Roots come first and siblings are neighbours. Bins above a node's ``cut`` go right, so a node that
-    is not split has the cut ``BINS`` and is its own ``left`` child.
-    """
 
-    _NODE = np.dtype(
-        [
-            ("tree", np.int32),
-            ("depth", np.int16),
-            ("key", np.uint64),
-            ("rows", np.int64, 2),
-            ("feature", np.int16),
-            ("cut", np.uint8),
-            ("left", np.int32),
-        ]
-    )
-
-    def __init__(self, training: TrainingSet, settings: ForestSettings, trees: slice):
-        self.training, self.settings = training, settings
-        self.tries = settings.features_per_split or math.isqrt(len(training.features))
-        keys = np.random.default_rng(settings.seed).integers(2**64, size=settings.trees, dtype=np.uint64)[trees]
-        self.row_draws = keys.astype(np.uint32) | np.uint32(1)
-        self.nodes = np.zeros(0, self._NODE)
-        self.waiting = self._add_leaves(tree=np.arange(len(keys)), key=keys)
-
-    def _add_leaves(self, **fields: np.ndarray) -> np.ndarray:
-        numbers = len(self.nodes) + np.arange(len(fields["tree"]))
-        leaves = np.zeros(len(numbers), self._NODE)
-        for name, values in (fields | {"cut": BINS, "left": numbers}).items():
-            leaves[name] = values
-        self.nodes = np.concatenate([self.nodes, leaves])
-        return numbers
-
-    def next_census(self) -> _Census:
-        """Take as many nodes off the waiting list as one scan may count."""
-        opened, self.waiting = np.split(self.waiting, [CELLS_PER_SCAN // (self.tries * 2 * BINS)])
-        nodes, features = self.nodes[opened], np.arange(len(self.training.features), dtype=np.uint64)
-        shuffled = _scramble(_scramble(nodes["key"])[:, None] + features).argsort(axis=1)
-        candidates = shuffled[:, : self.tries].astype(np.int16)
-        trees = np.unique(nodes["tree"]).astype(np.intp)
-        routing = (self.nodes[name].copy() for name in ("feature", "cut", "left"))
-        return _Census(*routing, nodes["depth"].max(), trees, self.row_draws[trees], opened, candidates)
-
-    def split(self, census: _Census, splits: np.ndarray) -> None:
-        """Apply :func:`_best_splits` and put the children that could be split again on the waiting list."""
-        self.nodes["rows"][census.nodes] = splits[:, 4:]
-        is_split = (splits[:, 1] < BINS) & splits[:, 4:].all(axis=1)
-        parents, splits = census.nodes[is_split], splits[is_split]
-        parent = self.nodes[parents].repeat(2)
-        rows = np.hstack([splits[:, 2:4], splits[:, 4:] - splits[:, 2:4]]).reshape(-1, 2)
-        keys = _scramble(parent["key"] + np.tile(np.uint64([1, 2]), len(parents)))
-        children = self._add_leaves(tree=parent["tree"], depth=parent["depth"] + 1, key=keys, rows=rows)
-        self.nodes["feature"][parents] = census.candidates[is_split][np.arange(len(parents)), splits[:, 0]]
-        self.nodes["cut"][parents], self.nodes["left"][parents] = splits[:, 1], children[::2]
-
-        is_shallow = parent["depth"] + 1 < (self.settings.max_depth or np.inf)
-        may_split = is_shallow & rows.all(axis=1) & (rows.sum(axis=1) >= 2 * self.settings.min_leaf_rows)
-        self.waiting = np.concatenate([self.waiting, children[may_split]])
-
-    def ensemble(self) -> TreeEnsemble:
-        """Leaves hold the weighted share of positives. A tree without any row takes that of the training set."""
-        rows, cut, left = (self.nodes[name] for name in ("rows", "cut", "left"))
-        seen = np.where(rows.any(axis=1, keepdims=True), rows, (self.training.negatives, self.training.positives))
-        weights = seen * self.training.balanced_weights
-        return TreeEnsemble(
-            width=len(self.training.features),
-            roots=np.arange(len(self.row_draws)),
-            feature=self.nodes["feature"].copy(),
-            threshold=self.training.thresholds[self.nodes["feature"], cut],
-            children=np.column_stack([left, left + (cut < BINS)]).astype(np.intp),
-            cover=rows.sum(axis=1),
-            value=weights[:, 1] / weights.sum(axis=1),
-            divisor=self.settings.trees,
-        )
-
-
-def _grow_once(blocks: Blocks, groves: Sequence[_Grove]) -> None:
-    """One scan. A message is keyed by its forest in the upper 32 bits and by its first open node in the lower."""
-    censuses = {group: grove.next_census() for group, grove in enumerate(groves) if len(grove.waiting)}
-    rules = [(grove.training.balanced_weights, grove.settings.min_leaf_rows) for grove in groves]
-
-    def measure(group: int, block: tuple[np.ndarray, ...]) -> Iterator[tuple[int, np.ndarray]]:
-        counts = censuses[group].count(*block) if group in censuses else ()
-        for first in range(0, len(counts), _NODES_PER_MESSAGE):
-            yield group << 32 | first, counts[first : first + _NODES_PER_MESSAGE]
-
-    chosen = blocks.decide(measure, lambda key, counts: _best_splits(counts, *rules[key >> 32]))
-    for group, census in censuses.items():
-        messages = [chosen[group << 32 | first] for first in range(0, len(census.nodes), _NODES_PER_MESSAGE)]
-        groves[group].split(census, np.concatenate(messages))
+    def most_nodes(self, rows: int) -> int:
+        """No single tree on a training set of ``rows`` rows has more nodes."""
+        return 2 * min(math.ceil(min(rows, self.max_rows) / self.min_leaf_rows), 2 ** (self.max_depth or 62))
+
+
+@dataclass
+class _ForestTree(Grower):
+    """Its statistics are how often a row was drawn as a negative, how often as a positive, and 1."""
+
+    class_weights: np.ndarray
+    tries: int
+    random: np.random.Generator
+
+    def histograms(self, rows: np.ndarray, node: np.ndarray, parents: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        nodes, (features, size) = 1 if parents is None else 2 * len(parents), self.bins.shape
+        candidates = self.random.random((nodes, features)).argsort(axis=1)[:, : self.tries]
+        statistics, first_cell = self.statistics.take(rows, axis=1), node * (self.tries * MAX_BINS)
+        sums = np.zeros((len(statistics), nodes * self.tries * MAX_BINS), statistics.dtype)
+        for attempt, starts in enumerate(candidates.T * size):
+            cells = first_cell + gather(self.bins, gather(starts, node) + rows)
+            for total, statistic in zip(sums, statistics, strict=True):
+                np.add.at(total[attempt * MAX_BINS :], cells, statistic)
+        return candidates, sums.reshape(len(sums), nodes, self.tries, MAX_BINS)
+
+    def merit(self, sums: np.ndarray) -> np.ndarray:
+        """Minus the weighted Gini impurity."""
+        negatives, positives = sums[:2] * self.class_weights
+        return -negatives * positives / (negatives + positives)
+
+    def describe(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        negatives, positives = sums[:2] * self.class_weights
+        return positives / (negatives + positives), sums[2].astype(float)
+
+
+def bootstrap(settings: ForestSettings, tree: int, rows: int) -> tuple[np.ndarray, np.random.Generator]:
+    """How often a tree draws each row, and the source of its other random choices."""
+    random = np.random.default_rng([settings.seed, tree])
+    return np.bincount(random.integers(rows, size=rows), minlength=rows), random
+
+
+def grow_trees(
+    bins: np.ndarray, outcomes: np.ndarray, settings: ForestSettings, trees: Sequence[int]
+) -> Iterator[Tree]:
+    """Each tree on its own bootstrap, in which both classes weigh the same in total."""
+    tries = min(settings.features_per_split or math.isqrt(len(bins)), len(bins))
+    for number in trees:
+        draws, random = bootstrap(settings, number, len(outcomes))
+        rows = np.flatnonzero(draws)
+        positives = draws[rows] * (outcomes[rows] > 0)
+        statistics = np.array([draws[rows] - positives, positives, np.ones_like(rows)])
+        weights = len(outcomes) / 2 / np.maximum(statistics[:2].sum(axis=1, keepdims=True), 1)
+        grower = _ForestTree(bins.take(rows, axis=1), statistics, settings.min_leaf_rows, weights, tries, random)
+        yield grower.grow(settings.max_depth)[0]
+
+
+def _instalments(requests: Sequence[tuple[TrainingSet, ForestSettings]]) -> Iterator[dict[int, list[int]]]:
+    held, nodes = {}, 0
+    for number, (training, settings) in enumerate(requests):
+        size = settings.most_nodes(training.row_count)
+        for tree in range(settings.trees):
+            if held and nodes + size > MAX_BROADCAST_NODES:
+                yield held
+                held, nodes = {}, 0
+            held.setdefault(number, []).append(tree)
+            nodes += size
+    yield held
 
 
 def fit_forests(
     rows: DataFrame, requests: Sequence[tuple[TrainingSet, ForestSettings]]
-) -> Iterator[list[TreeEnsemble]]:
-    """Fit forests on non-empty training sets, yielding them in instalments small enough to broadcast.
+) -> Iterator[dict[int, TreeEnsemble]]:
+    """Fit forests on non-empty training sets, yielding their trees in instalments small enough to broadcast.
 
-    An instalment has some trees of every forest, and a forest's probability is the sum over its
-    instalments. There is just one unless deep trees meet many rows.
+    An instalment maps positions in ``requests`` to trees, and a forest's probability is the sum over its
+    instalments. There is just one unless many deep trees meet many rows.
     """
-    instalments = -(-sum(settings.node_estimate(each.row_count) for each, settings in requests) // MAX_BROADCAST_NODES)
-    if instalments > max(settings.trees for _, settings in requests):
-        raise TooLarge("Single trees would be too large to broadcast; limit their depth or raise their leaf size")
-    blocks = binned_blocks(rows, [training for training, _ in requests])
-    for instalment in range(instalments):
-        groves = [_Grove(*request, slice(instalment, None, instalments)) for request in requests]
-        while any(len(grove.waiting) for grove in groves):
-            _grow_once(blocks, groves)
-        yield [grove.ensemble() for grove in groves]
+    samples, cores = Samples(rows, requests), rows.sparkSession.sparkContext.defaultParallelism
+    for instalment in _instalments(requests):
+        models = []
+        for number, trees in instalment.items():
+            training, settings = requests[number]
+            shares = batched(trees, max(math.ceil(len(trees) * len(instalment) / (2 * cores)), _LEAST_TREES_PER_TASK))
+            tasks = [partial(grow_trees, settings=settings, trees=share) for share in shares]
+            models.append((training, settings, tasks, settings.trees))
+        yield dict(zip(instalment, samples.ensembles(models), strict=True))

@@ -3,24 +3,25 @@
 Selection and calibration studies need up to hundreds of fits, each precise enough to rank nearly
 equal coefficients. MLlib would scan the rows some fifty times for each. With a few dozen features,
 one scan can instead sum the gradient and Hessian of *every* model, and Newton's method finishes
-all of them in about ten scans.
+all of them in about ten scans. Rows stay cached where they were read; only those sums are shuffled.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.functions.matrices import matrix_row
+from duewatch.functions.matrices import as_matrix, matrix_row
 from duewatch.functions.probability import sigmoid
-from duewatch.models.blocks import Blocks, task_rows
 from duewatch.models.preprocessing import Inputs, TrainingSet, all_features, in_sets
 
 MAX_SCANS = 200
 # Newton's method doubles the correct digits, so a step this short leaves an error of about 1e-10.
-_FINAL_STEP = 1e-5
+FINAL_STEP = 1e-5
 _DAMPING = 1e-12
 
 
@@ -45,36 +46,6 @@ class Problem:
     held_out: int | None = None
 
 
-def design_blocks(
-    rows: DataFrame,
-    features: Sequence[str],
-    row_count: int,
-    prepare: Callable[[int, np.ndarray], np.ndarray] = lambda group, values: values,
-) -> Blocks:
-    """Pack rows with a ``group`` as outcome, ``part`` if they have one, and a design matrix that starts with ones."""
-
-    def encode(group: int, matrix: np.ndarray) -> tuple[np.ndarray, ...]:
-        design = np.vstack([np.ones(len(matrix)), prepare(group, matrix[:, 2:]).T])
-        return matrix[:, 0].astype(np.int8), matrix[:, 1].astype(np.int8), np.ascontiguousarray(design)
-
-    values = matrix_row(["outcome", "part" if "part" in rows.columns else "-1"], features).alias("values")
-    tasks = max(1, -(-row_count // task_rows(rows, row_count)))
-    return Blocks.pack(rows.select("group", values).repartition(tasks), encode)
-
-
-def standardised_blocks(rows: DataFrame, sets: Sequence[TrainingSet]) -> Blocks:
-    """:func:`design_blocks` in which each group is filled and standardised by its own training set."""
-    features = all_features(sets)
-    inputs = [Inputs.of(training, features) for training in sets]
-    means = [[each.mean for each in training.facts.values()] for training in sets]
-    deviations = [[each.deviation or np.inf for each in training.facts.values()] for training in sets]
-
-    def standardise(group: int, values: np.ndarray) -> np.ndarray:
-        return (inputs[group].pick(values) - means[group]) / deviations[group]
-
-    return design_blocks(rows, features, sum(training.row_count for training in sets), standardise)
-
-
 def _derivatives(problem: Problem, point: np.ndarray, block: tuple[np.ndarray, ...]) -> np.ndarray:
     """The loss, gradient and flattened Hessian of one block, without penalties."""
     outcome, part, design = block
@@ -132,31 +103,65 @@ class _Descent:
         hessian += np.eye(size) * _DAMPING * hessian.trace()
         gradient = sums[1 : size + 1] + self.l2 * point
         self.point = _sparse_minimum(hessian, gradient - hessian @ point, self.l1, point)
-        self.finished = stalled or np.abs(self.point - point).max() < _FINAL_STEP
-
+        self.finished = stalled or np.abs(self.point - point).max() < FINAL_STEP
 
-def solve(
-    blocks: Blocks, problems: Sequence[Problem], starts: Sequence[np.ndarray] | None = None
-) -> list[np.ndarray]:
-    """For each problem, the intercept followed by its coefficients. Each must see both classes."""
-    descents = [_Descent(*pair) for pair in zip(problems, starts or [None] * len(problems), strict=True)]
-    for _ in range(MAX_SCANS):
-        wanted: dict[int, list] = {}
-        for number, (problem, descent) in enumerate(zip(problems, descents, strict=True)):
-            if not descent.finished:
-                wanted.setdefault(problem.group, []).append((number, problem, descent.point))
-        if not wanted:
-            return [descent.point for descent in descents]
 
-        def measure(group: int, block: tuple, wanted: dict = wanted) -> Iterator[tuple[int, np.ndarray]]:
-            for number, problem, point in wanted.get(group, ()):
-                yield number, _derivatives(problem, point, block)
-
-        for number, sums in blocks.add_up(measure).items():
-            if not np.isfinite(sums).all():
-                raise ArithmeticError("Logistic regression needs finite feature values")
-            descents[number].advance(sums)
-    raise ArithmeticError(f"Logistic regression did not converge in {MAX_SCANS} scans")
+@dataclass(frozen=True)
+class Design:
+    """Cached rows, each of which is filled and standardised by the training set at the position of its ``group``."""
+
+    rows: DataFrame
+    sets: Sequence[TrainingSet]
+
+    @classmethod
+    @contextmanager
+    def of(cls, rows: DataFrame, sets: Sequence[TrainingSet]) -> Iterator["Design"]:
+        """``rows`` have a ``group``, an ``outcome``, the features and, for cross-validation, a ``part``."""
+        values = matrix_row(["outcome", "part" if "part" in rows.columns else "-1"], all_features(sets))
+        cached = rows.select("group", values.alias("values")).persist()
+        try:
+            yield cls(cached, sets)
+        finally:
+            cached.unpersist()
+
+    def _scan(self, points: dict[int, tuple[Problem, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+        """The :func:`_derivatives` of each numbered problem at its point, summed over all rows."""
+        inputs = [Inputs.of(training, all_features(self.sets)) for training in self.sets]
+        means = [[each.mean for each in training.facts.values()] for training in self.sets]
+        deviations = [[each.deviation or np.inf for each in training.facts.values()] for training in self.sets]
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = {}
+            for batch in batches:
+                groups, matrix = batch["group"].to_numpy(), as_matrix(batch["values"])
+                for group in np.unique(groups):
+                    own = matrix[groups == group]
+                    values = (inputs[group].pick(own[:, 2:]) - means[group]) / deviations[group]
+                    design = np.ascontiguousarray(np.vstack([np.ones(len(own)), values.T]))
+                    block = own[:, 0].astype(np.int8), own[:, 1].astype(np.int8), design
+                    for number, (problem, point) in points.items():
+                        if problem.group == group:
+                            sums[number] = sums.get(number, 0) + _derivatives(problem, point, block)
+            for number, total in sums.items():
+                yield pa.record_batch({"cell": (number << 32) + np.arange(len(total)), "part": total})
+
+        parts = self.rows.mapInArrow(add_up, "cell long, part double")
+        totals = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
+        numbers, starts = np.unique(totals["cell"].to_numpy() >> 32, return_index=True)
+        return zip(numbers.tolist(), np.split(totals["total"].to_numpy(), starts[1:]), strict=True)
+
+    def solve(self, problems: Sequence[Problem], starts: Sequence[np.ndarray] | None = None) -> list[np.ndarray]:
+        """For each problem, the intercept followed by its coefficients. Each must see both classes."""
+        descents = [_Descent(*pair) for pair in zip(problems, starts or [None] * len(problems), strict=True)]
+        for _ in range(MAX_SCANS):
+            points = {at: (problems[at], descent.point) for at, descent in enumerate(descents) if not descent.finished}
+            if not points:
+                return [descent.point for descent in descents]
+            for number, sums in self._scan(points):
+                if not np.isfinite(sums).all():
+                    raise ArithmeticError("Logistic regression needs finite feature values")
+                descents[number].advance(sums)
+        raise ArithmeticError(f"Logistic regression did not converge in {MAX_SCANS} scans")
 
 
 def log_odds(training: TrainingSet, weights: np.ndarray) -> Column:
@@ -173,5 +178,5 @@ def fit_logistic_models(rows: DataFrame, requests: Sequence[tuple[TrainingSet, L
         Problem(group, tuple(range(len(each.features))), l2=settings.l2_penalty, class_weights=each.balanced_weights)
         for group, (each, settings) in enumerate(requests)
     ]
-    solved = solve(standardised_blocks(in_sets(rows, sets), sets), problems)
-    return [sigmoid(log_odds(*fit)) for fit in zip(sets, solved, strict=True)]
+    with Design.of(in_sets(rows, sets), sets) as design:
+        return [sigmoid(log_odds(*fit)) for fit in zip(sets, design.solve(problems), strict=True)]

@@ -1,7 +1,7 @@
-"""A frozen, calibrated forest and the scoring of tables and JSON requests with it."""
+"""A frozen, calibrated tree model and the scoring of tables and JSON requests with it."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.json_text import as_number, mark_strings, members, object_keys
 from duewatch.functions.matrices import as_struct
+from duewatch.functions.probability import PROBABILITY_MARGIN
 from duewatch.functions.values import filled_array
 from duewatch.models.trees import TreeEnsemble
 from duewatch.sources.tables import require_columns
@@ -20,15 +21,30 @@ CALIBRATED_PROBABILITY = "calibrated_delinquency_probability"
 MAX_PACKAGE_NODES = 1_000_000
 
 
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def _platt(raw: np.ndarray, slope: float, intercept: float) -> np.ndarray:
+    clipped = raw.clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
+    return _sigmoid(slope * np.log(clipped / (1 - clipped)) + intercept)
+
+
 @dataclass(frozen=True)
 class ModelPackage:
-    """Feature order and fill values, trees, and the ``(raw, calibrated)`` knots of a rising map."""
+    """Feature order and fill values, trees, and a calibration map.
+
+    The trees give a probability or, if ``sums_log_odds``, its log-odds. The map is the ``(slope, intercept)`` of
+    a ``platt`` curve if there is one, and else the ``(raw, calibrated)`` knots of a rising line.
+    """
 
     artifact_version: str
     model_name: str
     fill_values: dict[str, float]
     trees: TreeEnsemble
-    knots: list[tuple[float, float]]
+    knots: Sequence[tuple[float, float]] = ((0.0, 0.0), (1.0, 1.0))
+    platt: tuple[float, float] | None = None
+    sums_log_odds: bool = False
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -36,23 +52,22 @@ class ModelPackage:
 
     @property
     def calibrator(self) -> Callable[[np.ndarray], np.ndarray]:
-        """Raw to calibrated scores: linear between knots and constant beyond them."""
+        """Raw to calibrated scores. A line through knots is constant beyond them."""
+        if self.platt:
+            return partial(_platt, slope=self.platt[0], intercept=self.platt[1])
         raw, calibrated = np.array(self.knots).T
         return partial(np.interp, xp=raw, fp=calibrated)
 
-    def recalibrated(self, knots: list[tuple[float, float]]) -> "ModelPackage":
-        return replace(self, knots=knots)
-
     def inputs(self) -> Column:
         """A row's features in package order, with missing ones filled."""
         return filled_array(self.fill_values)
 
     def scores(self, inputs: Column | None = None) -> Column:
         """A struct of the ``raw`` and the ``calibrated`` score of the row, or of other ``inputs``."""
-        calibrate = self.calibrator
+        calibrate, sums_log_odds = self.calibrator, self.sums_log_odds
 
         def compute(trees: TreeEnsemble, rows: np.ndarray) -> pa.Array:
-            raw = trees.predict(rows)
+            raw = _sigmoid(trees.predict(rows)) if sums_log_odds else trees.predict(rows)
             return as_struct(raw=raw, calibrated=calibrate(raw))
 
         score = self.trees.function("raw double, calibrated double", compute)

@@ -4,8 +4,8 @@ Training rows have a unique ``row_id``, a ``day``, an ``outcome`` of 0 or 1 and
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -13,22 +13,47 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.dates import Period
 from duewatch.functions.values import double_sql, filled_sql
-from duewatch.operators.distribution import accumulate, equal_count_cuts, long_values, median, value_counts
+from duewatch.operators.distribution import accumulate, landmarks, long_values, median, value_counts
 from duewatch.operators.small import collect_bounded
 from duewatch.operators.splits import explode_periods
 
-# Trees choose their splits among the edges of this many equally full bins per feature.
-BINS = 64
+MAX_BINS = 255
 
 
 @dataclass(frozen=True)
 class FeatureFacts:
-    """A feature's exact median, the mean and population deviation once that fills its gaps, and its bin edges."""
+    """A feature's exact median, and the mean and population deviation once that fills its gaps.
+
+    ``landmarks`` outline its distribution: every value if there are few, else some by rows and some by rank.
+    """
 
     fill_value: float = 0.0
     mean: float = 0.0
     deviation: float = 0.0
-    split_points: Sequence[float] = ()
+    landmarks: np.ndarray = field(default_factory=lambda: np.zeros((0, 3)))
+
+    def _ranges(self, rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """The upper ends and sizes of the occupied ranges at and between landmarks, among ``rows`` filled values."""
+        values, own, through = self.landmarks.T
+        tops = np.concatenate([np.nextafter(values, -np.inf), values, [self.fill_value]])
+        sizes = np.concatenate([np.diff(through, prepend=0) - own, own, [rows - through.max(initial=0)]])
+        tops, position = np.unique(tops[sizes > 0], return_inverse=True)
+        return tops, np.bincount(position, sizes[sizes > 0])
+
+    def split_points(self, rows: int, bins: int) -> np.ndarray:
+        """The upper ends of all bins but the last.
+
+        Each value has its own bin if they fit. Otherwise a value that would fill two bins has one to itself, and
+        the other values share all remaining bins equally.
+        """
+        tops, sizes = self._ranges(rows)
+        if len(tops) <= bins:
+            return tops[:-1]
+        is_frequent = sizes >= 2 * rows / bins
+        fenced = (is_frequent | np.roll(is_frequent, -1))[:-1]
+        others = np.cumsum(sizes * ~is_frequent)
+        fills_a_bin = np.diff(others * (bins - fenced.sum()) // others[-1], prepend=0)[:-1] > 0
+        return tops[:-1][fenced | fills_a_bin]
 
 
 @dataclass(frozen=True)
@@ -61,17 +86,20 @@ class TrainingSet:
         """The weights of outcomes 0 and 1 that give both classes half of the total."""
         return tuple(self.row_count / (2 * max(size, 1)) for size in (self.negatives, self.positives))
 
-    @property
-    def thresholds(self) -> np.ndarray:
-        """Features by cuts: the largest value of each bin, and infinity from the last bin on."""
-        table = np.full((len(self.facts), BINS + 1), np.inf)
+    def thresholds(self, bins: int) -> np.ndarray:
+        """Features by cuts: the upper end of each bin, and infinity from the last bin on."""
+        table = np.full((len(self.facts), MAX_BINS + 1), np.inf)
         for row, facts in zip(table, self.facts.values(), strict=True):
-            row[: len(facts.split_points)] = facts.split_points
+            points = facts.split_points(self.row_count, bins)
+            row[: len(points)] = points
         return table
 
     def using(self, features: Sequence[str]) -> "TrainingSet":
         return replace(self, facts={name: self.facts[name] for name in features})
 
+    def with_features_of(self, other: "TrainingSet") -> "TrainingSet":
+        return replace(self, facts=self.facts | other.facts)
+
     def standardised(self) -> dict[str, Column]:
         """Filled and standardised features. One that was constant in training gives 0."""
 
@@ -82,7 +110,7 @@ class TrainingSet:
         return {name: F.expr(standardise(name, facts)) for name, facts in self.facts.items()}
 
 
-def all_features(sets: Sequence[TrainingSet]) -> list[str]:
+def all_features(sets: Iterable[TrainingSet]) -> list[str]:
     return list(dict.fromkeys(name for training in sets for name in training.features))
 
 
@@ -115,20 +143,20 @@ def _feature_facts(summary: Row) -> FeatureFacts:
     rows, offset = summary.present + summary.missing, summary.median - summary.mean
     squares = summary.squares + offset**2 * summary.present * summary.missing / rows
     mean = summary.mean + offset * summary.missing / rows
-    return FeatureFacts(summary.median, mean, math.sqrt(squares / rows), summary.points)
+    return FeatureFacts(summary.median, mean, math.sqrt(squares / rows), np.array(summary.landmarks))
 
 
 def training_sets(rows: DataFrame, periods: Sequence[Period], features: Sequence[str]) -> list[TrainingSet]:
     """Describe the rows of several periods, which may overlap, from one scan."""
     keys = ["group", "feature"]
     cells = long_values(explode_periods(rows, "day", periods, "group"), [*features, "outcome"], ["group"])
-    counts = value_counts(cells, keys).withColumn("mass", F.expr("value * rows"))
+    counts = value_counts(cells, keys).withColumns({"mass": F.expr("value * rows"), "kinds": F.lit(1)})
     summary = (
-        accumulate(counts, keys, ["rows", "mass"])
+        accumulate(counts, keys, ["rows", "mass", "kinds"])
         .groupBy(*keys)
         .agg(
             median().alias("median"),
-            equal_count_cuts(BINS).alias("points"),
+            landmarks({"rows": 4 * MAX_BINS, "kinds": MAX_BINS}).alias("landmarks"),
             F.expr("count(value) AS distinct_values"),
             F.expr("sum(rows) AS present"),
             F.expr("sum(rows_missing) AS missing"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.dates import Period
 from duewatch.functions.probability import seeded_hash
 from duewatch.functions.values import number_sql
-from duewatch.models.logistic import Problem, solve, standardised_blocks
+from duewatch.models.logistic import Design, Problem
 from duewatch.models.preprocessing import in_sets, training_sets
 from duewatch.operators.metrics import roc_auc, score_curve
 from duewatch.operators.ordering import row_numbers
@@ -42,7 +42,6 @@ class FoldSelection:
         if seed is not None:
             shuffled = row_numbers(self.rows, ["group", "outcome"], [seeded_hash(seed, "row_id"), "row_id"])
             self.rows = shuffled.withColumn("part", F.col("row_number") % CV_PARTS)
-        self.blocks = standardised_blocks(self.rows, self.sets)
 
     def _groups(self, rows_per_class: int) -> list[int]:
         return [group for group, each in enumerate(self.sets) if each.smaller_class >= rows_per_class]
@@ -75,7 +74,8 @@ class FoldSelection:
             Problem(group, columns, l1=1 / c, class_weights=self.sets[group].balanced_weights, held_out=part)
             for group, c, part in keys
         ]
-        fits = dict(zip(keys, solve(self.blocks, problems), strict=True))
+        with Design.of(self.rows, self.sets) as design:
+            fits = dict(zip(keys, design.solve(problems), strict=True))
         quality = self._held_out_auc(fits)
 
         records = []
@@ -96,16 +96,17 @@ class FoldSelection:
         remaining = {group: list(range(width)) for group in groups}
         weights = {group: np.zeros(width + 1) for group in groups}
         ranks = {(group, column): 1 for group in groups for column in range(width)}
-        for rank in range(width - math.ceil(width / 2) + 1, 1, -1):
-            problems = [
-                Problem(group, tuple(columns), l2=1.0, class_weights=self.sets[group].balanced_weights)
-                for group, columns in remaining.items()
-            ]
-            for group, fit in zip(groups, solve(self.blocks, problems, list(weights.values())), strict=True):
-                sizes = np.abs(fit[1:])
-                weakest = int(np.argmax(sizes <= sizes.min() + TIED_WITHIN))
-                ranks[group, remaining[group].pop(weakest)] = rank
-                weights[group] = np.delete(fit, weakest + 1)
+        with Design.of(self.rows, self.sets) as design:
+            for rank in range(width - math.ceil(width / 2) + 1, 1, -1):
+                problems = [
+                    Problem(group, tuple(columns), l2=1.0, class_weights=self.sets[group].balanced_weights)
+                    for group, columns in remaining.items()
+                ]
+                for group, fit in zip(groups, design.solve(problems, list(weights.values())), strict=True):
+                    sizes = np.abs(fit[1:])
+                    weakest = int(np.argmax(sizes <= sizes.min() + TIED_WITHIN))
+                    ranks[group, remaining[group].pop(weakest)] = rank
+                    weights[group] = np.delete(fit, weakest + 1)
         records = [
             (self.names[group], self.features[column], rank == 1, rank) for (group, column), rank in ranks.items()
         ]

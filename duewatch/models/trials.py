@@ -5,7 +5,7 @@ become a grouping column, so calibration and metrics run once for a whole study.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
 
 import pyarrow as pa
@@ -124,7 +124,7 @@ class Study:
 
     def _forest_scores(self, numbers: Sequence[int]) -> DataFrame:
         instalments = fit_forests(self.rows, self._requests(numbers))
-        parts = [self._tree_outputs(dict(zip(numbers, trees, strict=True))) for trees in instalments]
+        parts = [self._tree_outputs({numbers[at]: trees for at, trees in part.items()}) for part in instalments]
         if len(parts) == 1:
             return parts[0]
         # Decimals add up exactly, so equal rows get equal scores in whatever order the parts arrive.
@@ -190,10 +190,26 @@ class Study:
         return planned.join(metrics, keys, "left").drop("trial")
 
 
+def _calibrated(package: ModelPackage, calibration: DataFrame, method: str) -> ModelPackage:
+    if method == UNCALIBRATED:
+        return package
+    fitted = collect_bounded(_CALIBRATORS[method][0](package.score(spread(calibration)), []), MAX_PACKAGE_NODES)
+    if method == ISOTONIC:
+        return replace(package, knots=sorted(map(tuple, fitted)))
+    if not fitted:
+        raise InputRefused("Platt calibration needs both outcomes in the calibration period")
+    return replace(package, platt=(fitted[0].slope, fitted[0].intercept))
+
+
 def train_package(
-    train: DataFrame, calibration: DataFrame, features: Sequence[str], settings: ForestSettings, version: str
+    train: DataFrame,
+    calibration: DataFrame,
+    features: Sequence[str],
+    settings: ForestSettings | BoostingSettings,
+    version: str,
+    method: str = ISOTONIC,
 ) -> tuple[ModelPackage, dict]:
-    """Fit medians and a forest on ``train`` and an isotonic map on ``calibration``.
+    """Fit medians and trees on ``train``, and a map of their scores by ``method`` on ``calibration``.
 
     Returns the package and the facts for its manifest.
     """
@@ -201,16 +217,20 @@ def train_package(
     (training,), calibration_rows = side_by_side(train.sparkSession, describe, calibration.count)
     if not (training.row_count and calibration_rows):
         raise InputRefused("Both the training and the calibration period need rows")
-    if settings.node_estimate(training.row_count) > MAX_PACKAGE_NODES:
+    family = _FAMILIES[type(settings)]
+    if family == "boosted":
+        (trees,) = fit_boosted_trees(train, [(training, settings)])
+    elif settings.trees * settings.most_nodes(training.row_count) > MAX_PACKAGE_NODES:
         raise TooLarge(f"A forest of more than {MAX_PACKAGE_NODES} nodes cannot be packaged")
-    ((trees,),) = fit_forests(train, [(training, settings)])
-    identity = [(0.0, 0.0), (1.0, 1.0)]
-    package = ModelPackage(version, f"forest_isotonic_{len(features)}", training.fill_values, trees, identity)
-    knots = collect_bounded(fit_isotonic(package.score(spread(calibration)), []), MAX_PACKAGE_NODES)
+    else:
+        trees = next(fit_forests(train, [(training, settings)]))[0]
+    name = f"{family}_{method}_{len(features)}"
+    package = ModelPackage(version, name, training.fill_values, trees, sums_log_odds=family == "boosted")
     facts = {
         "training_rows": training.row_count,
+        "fitted_rows": min(training.row_count, settings.max_rows),
         "calibration_rows": calibration_rows,
         "parameters": asdict(settings),
-        "calibration_method": ISOTONIC,
+        "calibration_method": method,
     }
-    return package.recalibrated(sorted(map(tuple, knots))), facts
+    return _calibrated(package, calibration, method), facts

@@ -131,11 +131,11 @@ def medians(frame: DataFrame, features: Sequence[str], by: Sequence[str]) -> Dat
     return long.groupBy(*by).agg(*columns)
 
 
-def equal_count_cuts(bins: int) -> Column:
-    """Aggregate over a distribution: fewer than ``bins`` rising values that close equally full bins."""
+def landmarks(steps: Mapping[str, int]) -> Column:
+    """Aggregate over a distribution: rising ``[value, rows, rows_through]`` that cut each weight into its steps."""
 
-    def bins_filled(rows: str) -> str:
-        return f"least(({rows}) * {bins} DIV greatest(rows_total, 1), {bins - 1})"
+    def passed(weight: str, amount: str) -> str:
+        return f"({amount}) * {steps[weight]} DIV greatest({weight}_total, 1)"
 
-    closes_a_bin = f"{bins_filled('rows_through')} > {bins_filled('rows_through - rows')}"
-    return F.expr(f"sort_array(collect_list(if({closes_a_bin}, value, NULL)))")
+    ends_a_step = [f"{passed(name, f'{name}_through')} > {passed(name, f'{name}_through - {name}')}" for name in steps]
+    return F.expr(f"sort_array(collect_list(if({' OR '.join(ends_a_step)}, array(value, rows, rows_through), NULL)))")

@@ -101,7 +101,13 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     package = deployed_package(spark, data_dir)
     pairs = permutation.pair_with_donors(_holdout(training_rows(spark, data_dir)), package.features, SHUFFLES, p.SEED)
     losses = permutation.auc_losses(permutation.shuffled_scores(pairs, package.trees, package.fill_values))
-    return losses.select(item_at(package.features, "feature_index").alias("feature"), *losses.columns[1:])
+    return losses.select(
+        item_at(package.features, "feature_index").alias("feature"),
+        "baseline.row_count",
+        F.col("baseline.roc_auc").alias("baseline_roc_auc"),
+        "importance_mean",
+        "importance_std",
+    )
 
 
 def _describe_changes(changes: DataFrame) -> DataFrame:

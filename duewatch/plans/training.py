@@ -41,7 +41,11 @@ def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     rows = tag_periods(training_rows(spark, data_dir), "day", (p.DEVELOPMENT, p.HOLDOUT))
     in_development = p.DEVELOPMENT.contains("day")
     (training,) = training_sets(rows, [p.DEVELOPMENT], p.SCORING_FEATURES)
-    Output(spark, output_dir).report("scaling", period=training.period, features=training.facts)
+    scaling = {
+        name: {"fill_value": facts.fill_value, "mean": facts.mean, "deviation": facts.deviation}
+        for name, facts in training.facts.items()
+    }
+    Output(spark, output_dir).report("scaling", period=training.period, features=scaling)
     return rows.withColumns(training.standardised()).select(
         "row_id",
         "period",

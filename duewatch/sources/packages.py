@@ -1,6 +1,9 @@
 """Stored model packages: one Parquet row each, with a JSON manifest that carries its SHA-256."""
 
 import hashlib
+import uuid
+from dataclasses import replace
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -13,7 +16,7 @@ from duewatch.models.package import MAX_PACKAGE_NODES, ModelPackage
 from duewatch.models.trees import TreeEnsemble
 from duewatch.operators.small import collect_bounded
 from duewatch.sources.reports import read_report, write_report
-from duewatch.sources.storage import exists, read_bytes, write_bytes
+from duewatch.sources.storage import exists, publish, read_bytes, write_bytes
 
 PACKAGE_SCHEMA = """
     artifact_version string,
@@ -21,24 +24,35 @@ PACKAGE_SCHEMA = """
     features array<struct<name: string, fill_value: double>>,
     nodes array<struct<tree: int, node: int, feature: string, threshold: double,
                        left_node: int, right_node: int, cover: double, probability: double>>,
-    knots array<struct<raw: double, calibrated: double>>
+    knots array<struct<raw: double, calibrated: double>>,
+    platt array<double>,
+    sums_log_odds boolean
 """
 MAX_PACKAGES = 1_000
 MODEL_FILE, MANIFEST_FILE = "model.parquet", "manifest.json"
 
 
+def new_version(kind: str) -> str:
+    """A version that no other package has, and that sorts by time within its kind."""
+    return f"{kind}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def package_versions(packages: DataFrame) -> list[str]:
     return sorted(row[0] for row in collect_bounded(packages.select("artifact_version"), MAX_PACKAGES))
 
 
 def _from_row(row: pa.Table) -> ModelPackage:
     fill_values = {feature["name"]: feature["fill_value"] for feature in row["features"][0].as_py()}
+    trees = TreeEnsemble.from_nodes(row["nodes"][0].values, list(fill_values))
+    (options,) = row.drop_columns(["nodes", "knots"]).to_pylist()
     return ModelPackage(
         artifact_version=row["artifact_version"][0].as_py(),
         model_name=row["model_name"][0].as_py(),
         fill_values=fill_values,
-        trees=TreeEnsemble.from_nodes(row["nodes"][0].values, list(fill_values)),
+        trees=replace(trees, divisor=1) if options.get("sums_log_odds") else trees,
         knots=sorted((knot["raw"], knot["calibrated"]) for knot in row["knots"][0].as_py()),
+        platt=tuple(options.get("platt") or ()) or None,
+        sums_log_odds=bool(options.get("sums_log_odds")),
     )
 
 
@@ -52,6 +66,8 @@ def as_row(package: ModelPackage) -> pa.Table:
             "features": [[{"name": name, "fill_value": fill} for name, fill in package.fill_values.items()]],
             "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes),
             "knots": [[{"raw": raw, "calibrated": calibrated} for raw, calibrated in package.knots]],
+            "platt": pa.array([package.platt], pa.list_(pa.float64())),
+            "sums_log_odds": [package.sums_log_odds],
         }
     )
 
@@ -69,27 +85,38 @@ def select_package(packages: DataFrame, version: str) -> ModelPackage:
     return _from_row(rows)
 
 
+def package_digest(spark: SparkSession, folder: str) -> str | None:
+    """The SHA-256 of the package saved in a folder, or None if there is none."""
+    manifest = f"{folder}/{MANIFEST_FILE}"
+    return read_report(spark, manifest)["sha256"] if exists(spark, manifest) else None
+
+
 def save_package(spark: SparkSession, package: ModelPackage, folder: str, **facts: Any) -> str:
-    """Write the package and a manifest with ``facts`` about its fit. Returns its SHA-256."""
+    """Write the package and a manifest with ``facts`` about its fit. Returns its SHA-256.
+
+    The manifest appears last and at once, so an interrupted save publishes nothing. A published package is
+    never changed: saving the same one again does nothing, and saving another over it is refused.
+    """
     buffer = pa.BufferOutputStream()
     pq.write_table(as_row(package), buffer, compression="zstd")
     content = buffer.getvalue().to_pybytes()
+    digest = hashlib.sha256(content).hexdigest()
+    if published := package_digest(spark, folder):
+        if published != digest:
+            raise InputRefused(f"{folder} already holds another package; choose a new version")
+        return digest
     write_bytes(spark, f"{folder}/{MODEL_FILE}", content)
-    manifest = {
-        "artifact_version": package.artifact_version,
-        "model_name": package.model_name,
-        "sha256": hashlib.sha256(content).hexdigest(),
-        "features": package.features,
-        **facts,
-    }
-    write_report(spark, f"{folder}/{MANIFEST_FILE}", manifest)
-    return manifest["sha256"]
+    identity = {"artifact_version": package.artifact_version, "model_name": package.model_name, "sha256": digest}
+    draft = f"{folder}/_{uuid.uuid4().hex}.json"
+    write_report(spark, draft, {**identity, "features": package.features, **facts})
+    publish(spark, draft, f"{folder}/{MANIFEST_FILE}")
+    return digest
 
 
 def load_package(spark: SparkSession, folder: str) -> ModelPackage:
     """Read what :func:`save_package` wrote, refusing a package that no longer matches its manifest."""
     content = read_bytes(spark, f"{folder}/{MODEL_FILE}")
-    if hashlib.sha256(content).hexdigest() != read_report(spark, f"{folder}/{MANIFEST_FILE}")["sha256"]:
+    if hashlib.sha256(content).hexdigest() != package_digest(spark, folder):
         raise InputRefused(f"The package in {folder} does not match the SHA-256 of its manifest")
     return _from_row(pq.read_table(pa.BufferReader(content)))
 

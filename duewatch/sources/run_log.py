@@ -8,9 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.functions.labels import lookup
 from duewatch.operators.small import collect_bounded
 
 MAX_EXPORTED_COLUMNS = 10_000
+# What experiment trackers, and so the export, call a setting or metric that has another name in this library.
+LOGGED_AS = {"min_leaf_rows": "min_samples_leaf", "ece": "ece_10bin"}
 
 
 def now_millis() -> int:
@@ -65,11 +68,12 @@ def log_runs(
     """
 
     def entries(columns: Sequence[str], data_type: str) -> Column:
-        pairs = [f"named_struct('name', '{name}', 'val', cast(`{name}` AS {data_type}))" for name in columns]
+        pairs = [f"struct('{LOGGED_AS.get(name, name)}' AS name, {data_type}(`{name}`) AS val)" for name in columns]
         return F.expr(f"filter(array({', '.join(pairs)}), entry -> entry.val IS NOT NULL)")
 
     run_name = F.concat_ws("_", *params)
-    settings = F.map_entries("settings").cast("array<struct<name: string, val: string>>")
+    renamed = F.transform_keys("settings", lambda name, _: F.coalesce(lookup(name, LOGGED_AS), name))
+    settings = F.map_entries(renamed).cast("array<struct<name: string, val: string>>")
     runs = results.select(
         F.md5(F.concat(F.lit(uuid.uuid4().hex), run_name)).alias("run_id"),
         F.lit(experiment).alias("experiment"),

@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,21 +41,42 @@ def _stage_path(spark: SparkSession) -> str:
     return path
 
 
+def _remove(spark: SparkSession, stages: Iterable[str]) -> None:
+    for path in stages:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the intermediate results that were made inside, and nothing else.
+def temporary_stages(spark: SparkSession) -> Iterator[list[str]]:
+    """On leaving, remove the intermediate results that were made inside and are still listed, and nothing else.
 
     Frames that a job returns may still read them, so use those up inside the block.
     """
     made: list[str] = []
     token = _stages_to_remove.set(made)
     try:
-        yield
+        yield made
     finally:
         _stages_to_remove.reset(token)
-        for path in made:
-            file_system, location = _locate(spark, path)
-            file_system.delete(location, True)
+        _remove(spark, made)
+
+
+def removes_stages[**P](job: Callable[Concatenate[SparkSession, P], DataFrame]):
+    """Make a job remove its intermediate results when it ends, except any that the frame it returns still reads."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outer = _stages_to_remove.get([])
+        with temporary_stages(spark) as made:
+            result = job(spark, *arguments, **options)
+            folders_read = {file.split("/")[-2] for file in (result.inputFiles() if made else ())}
+            for path in [path for path in made if path.rpartition("/")[2] in folders_read]:
+                made.remove(path)
+                outer.append(path)
+        return result
+
+    return tidy_job
 
 
 def require_replaceable(spark: SparkSession, path: str) -> str:
@@ -92,14 +115,6 @@ def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
         return _stored(compute(), path, "error")
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but the result keeps the frame's partitions as they are."""
-    shared_folder(frame.sparkSession)
-    stored = frame.checkpoint()
-    _stages_to_remove.get([]).append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
-    return stored
-
-
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, as ``explain("cost")`` shows it. It starts no job."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -125,6 +140,28 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def file_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of the files at any depth of a folder, listed only as far as they are asked for."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        files = file_system.listFiles(location, True)
+        while files.hasNext():
+            yield files.next().getPath().getName()
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme and host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file that was just written its final name, so that no reader sees half of it."""
+    file_system, location = _locate(spark, draft)
+    if not file_system.rename(location, _locate(spark, path)[1]):
+        raise OSError(f"Could not publish {path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Replace one small file."""
     file_system, location = _locate(spark, path)
