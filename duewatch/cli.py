@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from duewatch.errors import GateFailed, InputRefused
 from duewatch.plans import (
+    chains,
     etl,
     evaluation,
     explanation,
@@ -22,6 +23,7 @@ from duewatch.plans import (
     preparation,
     quality,
     records,
+    review,
     scenarios,
     scoring,
     screening,
@@ -38,7 +40,7 @@ from duewatch.streaming import scoring as stream_scoring
 JOB_MODULES = (
     *(etl, preparation, quality, populations, patterns, screening, selection),
     *(training, model_studies, feature_studies, scoring, evaluation, explanation, scenarios),
-    *(monitoring, outcomes, records, stream_ingest, stream_scoring, stream_monitoring),
+    *(monitoring, outcomes, records, chains, review, stream_ingest, stream_scoring, stream_monitoring),
 )
 EXIT_GATE_FAILED, EXIT_INPUT_REFUSED = 1, 2
 

@@ -80,6 +80,12 @@ def bin_counts(side: str, bins: int) -> Column:
     return F.expr(f"array({', '.join(f'sum(if(bin = {index}, `{side}`, 0))' for index in range(bins))})")
 
 
+def bin_of_value(bins: int = BINS) -> Column:
+    """How many of the row's ``cuts`` its ``value`` reaches; null without a value."""
+    cuts_passed = " + ".join(f"if(value >= get(cuts, {index}), 1, 0)" for index in range(bins - 1))
+    return F.expr(f"if(value IS NOT NULL, {cuts_passed}, NULL)")
+
+
 def compare(counts: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame:
     """One row per group that describes both sides and how they differ.
 
@@ -103,17 +109,20 @@ def compare(counts: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame
     cuts = F.expr("if(size(edges) <= 1, edges, slice(edges, 2, size(edges) - 2))")
     summary = materialize(described).select("*", *points).withColumn("cuts", cuts)
 
-    cuts_passed = " + ".join(f"if(value >= get(cuts, {index}), 1, 0)" for index in range(bins - 1))
     binned = (
         counts.join(summary.select(*by, "cuts", "reference_min", "reference_max"), by)
-        .withColumn("bin", F.expr(f"if(value IS NOT NULL, {cuts_passed}, NULL)"))
+        .withColumn("bin", bin_of_value(bins))
         .groupBy(*by)
         .agg(
             *[bin_counts(side, bins).alias(f"{side}_bins") for side in SIDES],
             F.expr("sum(int(value NOT BETWEEN reference_min AND reference_max) * `current`) AS out_of_range_rows"),
         )
     )
+    return with_missing_rates(summary.join(binned, by))
 
+
+def with_missing_rates(compared: DataFrame) -> DataFrame:
+    """Add the rows and missing rates of both sides and their change, and trim the bins to those in use."""
     sizes = {}
     for side in SIDES:
         sizes[f"{side}_bins"] = F.expr(f"slice({side}_bins, 1, size(cuts) + 1)")
@@ -122,7 +131,7 @@ def compare(counts: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame
     # A single division keeps a change of exactly two or five points on the right side of its limit.
     missing_gap = "abs(double(current_missing) * reference_rows - double(reference_missing) * current_rows)"
     change = F.expr(f"try_divide(100 * {missing_gap}, double(reference_rows) * current_rows)")
-    return summary.join(binned, by).withColumns(sizes).withColumn("missingness_change_pp", change)
+    return compared.withColumns(sizes).withColumn("missingness_change_pp", change)
 
 
 def _divergence(reference_shares: str, current_shares: str) -> Column:
@@ -181,10 +190,14 @@ def out_of_range_rate() -> Column:
     return F.try_divide("out_of_range_rows", "current_rows")
 
 
+def graded(compared: DataFrame, limits: DriftLimits) -> DataFrame:
+    """Add the monitoring ``psi`` and a ``severity``."""
+    severity_level = limits.severity(F.col("psi"), F.col("missingness_change_pp"))
+    return compared.withColumn("psi", psi()).withColumn("severity", severity_level)
+
+
 def assess(counts: DataFrame, by: Sequence[str], limits: DriftLimits) -> DataFrame:
-    """:func:`compare` with the monitoring ``psi`` and a ``severity``."""
-    compared = compare(counts, by).withColumn("psi", psi())
-    return compared.withColumn("severity", limits.severity(F.col("psi"), F.col("missingness_change_pp")))
+    return graded(compare(counts, by), limits)
 
 
 def monitoring_status(

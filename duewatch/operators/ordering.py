@@ -120,3 +120,15 @@ def blockwise_row_numbers(
     return blocks.join(starts, [GROUP, BLOCK]).select(
         *frame.columns, numbered.alias(number), F.col("_rows_total").alias(size)
     )
+
+
+def with_previous(frame: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add as ``previous`` the never-null ``value`` of the group's row before, in an ``order`` that is unique."""
+    if groups_fit_a_block(frame, by):
+        return frame.withColumn("previous", F.lag(value).over(Window.partitionBy(*by).orderBy(*order)))
+
+    blocks = sorted_blocks(frame, by, order)
+    carried = F.lag(F.max_by(value, POSITION)).over(Window.partitionBy(GROUP).orderBy(BLOCK))
+    inside = F.lag(value).over(Window.partitionBy(GROUP, BLOCK).orderBy(POSITION))
+    joined = blocks.join(blocks.groupBy(GROUP, BLOCK).agg(carried.alias("_carried")), [GROUP, BLOCK])
+    return joined.select(*frame.columns, F.coalesce(inside, "_carried").alias("previous"))

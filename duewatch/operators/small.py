@@ -33,6 +33,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def record_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
+    """A :func:`literal_table` of the entries that the schema names. One that a record lacks is null."""
+    struct = StructType.fromDDL(schema)
+    return literal_table(spark, [[record.get(name) for name in struct.names] for record in records], struct)
+
+
 def whole_summary() -> WindowSpec:
     """A window over all rows of a summary. It runs in one task, so it is never for row-level data."""
     return Window.partitionBy()

@@ -15,17 +15,19 @@ from duewatch.plans.preparation import build_model_ready, new_run_id, write_clea
 from duewatch.plans.quality import check_interim, check_model_ready, check_raw, report_findings
 from duewatch.sources.audit_log import AuditTrail
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize, require_apart, write_parquet
+from duewatch.sources.storage import materialize, removes_stages, require_apart, write_parquet
 from duewatch.sources.tables import table_path
 
-STAGES = (
-    "raw_validation",
-    "clean_interim",
-    "interim_validation",
-    "model_dataset",
-    "processed_validation",
-    "representation_check",
-)
+# The stages in order, each named after its job, with the name that it has in the audit log.
+STAGES = {
+    "raw_validation": "raw_validation",
+    "clean_interim": "cleaning",
+    "interim_validation": "interim_validation",
+    "model_dataset": "model_dataset",
+    "processed_validation": "processed_validation",
+    "representation_check": "representation",
+}
+RUN_EVENT = "etl_run"
 _STAGE_SCHEMA = "stage_no int, stage string, status string, rows_in long, rows_out long, failed_rules int"
 
 
@@ -41,7 +43,8 @@ class _Progress:
         self, stage: str, rows_in: int, rows_out: int, status: str = "completed", failed: int | None = None
     ) -> None:
         self.outcomes[stage] = (status, rows_in, rows_out, failed)
-        self.trail.record("stage_finished", stage, status, rows_in=rows_in, rows_out=rows_out, failed_rules=failed)
+        counts = {"rows_in": rows_in, "rows_out": rows_out, "failed_rules": failed}
+        self.trail.record("stage_finished", STAGES[stage], status, **counts)
 
     def check(self, stage: str, findings: Findings, blocking: bool = True) -> None:
         report_findings(self.output, stage, findings)
@@ -64,18 +67,22 @@ def _run_stages(
     progress.check("raw_validation", raw_findings, blocking=False)
 
     raw = source_columns(extract)
-    cleaned = materialize(triaged(CLEANING.clean(raw)))
-    interim = cleaned.where("reason IS NULL").select(*raw.columns)
-    interim_findings, *_ = side_by_side(
+    # Copies agree in whether they are usable, so the two kinds are cleaned apart and each is written once.
+    loans = triaged(raw)
+    interim, quarantine = side_by_side(
         output.spark,
-        lambda: check_interim(write_parquet(interim, interim_path), minimum_rows),
-        lambda: write_cleaning_evidence(output, raw, cleaned, progress.trail.run_id),
-        lambda: output.table("quarantine", unusable(cleaned)),
+        lambda: write_parquet(CLEANING.clean(loans.where("reason IS NULL").select(*raw.columns)), interim_path),
+        lambda: output.table("quarantine", CLEANING.clean(unusable(loans))),
+    )
+    interim_findings, _ = side_by_side(
+        output.spark,
+        lambda: check_interim(interim, minimum_rows),
+        lambda: write_cleaning_evidence(output, raw, interim.union(quarantine.drop("reason")), progress.trail.run_id),
     )
     progress.finish("clean_interim", raw_findings.row_count, interim_findings.row_count)
     progress.check("interim_validation", interim_findings)
 
-    candidate = materialize(build_model_ready(cleaned))
+    candidate = materialize(build_model_ready(triaged(interim)))
     findings = check_model_ready(candidate, minimum_rows)
     progress.finish("model_dataset", interim_findings.row_count, findings.row_count)
     progress.check("processed_validation", findings)
@@ -84,6 +91,7 @@ def _run_stages(
     progress.finish("representation_check", findings.row_count, findings.row_count)
 
 
+@removes_stages
 def prepare_loans(
     spark: SparkSession,
     raw_path: str,
@@ -102,14 +110,14 @@ def prepare_loans(
     output = Output(spark, output_dir)
     trail = AuditTrail(spark, output.path("audit_log"), new_run_id(), p.IDENTIFIER_KEYS)
     progress = _Progress(output, trail)
-    trail.record("run_started", "etl", "started", raw=raw_path, interim=interim_path, model_ready=model_ready_path)
+    trail.record(RUN_EVENT, "etl", "started", raw=raw_path, interim=interim_path, model_ready=model_ready_path)
     try:
         _run_stages(progress, open_extract(spark, raw_path), interim_path, model_ready_path, minimum_rows)
     except Exception as error:
         # Only the type is logged, because an error message may quote the data.
-        trail.record("run_failed", "etl", "failed", error_type=type(error).__name__)
+        trail.record(RUN_EVENT, "etl", "failed", error_type=type(error).__name__)
         raise
-    trail.record("run_completed", "etl", "completed")
+    trail.record(RUN_EVENT, "etl", "completed")
     return progress.table()
 
 

@@ -18,7 +18,7 @@ from duewatch.operators.summaries import fold_statistics, union_by_name
 from duewatch.plans.inputs import deployed_package, labelled_scores, model_ready, score_log
 from duewatch.plans.populations import borrower_group
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize
+from duewatch.sources.storage import materialize, removes_stages
 
 MODEL = ["model_name"]
 RATES = ("precision", "recall", "f1")
@@ -85,6 +85,7 @@ def threshold_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.join(confusion, MODEL, "left").fillna(0, list(names)).withColumnsRenamed(names)
 
 
+@removes_stages
 def threshold_tradeoff(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = p.OPERATING_THRESHOLD
 ) -> DataFrame:
@@ -113,6 +114,7 @@ def review_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@removes_stages
 def segment_robustness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Look for quartiles of tenure or top-up activity in which a model does markedly worse."""
     scores = labelled_scores(spark, data_dir).where(p.HOLDOUT.contains(p.DATE))

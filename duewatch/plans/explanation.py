@@ -1,4 +1,7 @@
-"""Why the deployed model scores a loan as it does, and what would change its mind. No job samples."""
+"""Why the deployed model scores a loan as it does, and what would change its mind. No job samples.
+
+Give a job a ``package_path`` to have it explain a newly saved forest instead.
+"""
 
 from fractions import Fraction
 
@@ -19,10 +22,10 @@ from duewatch.operators.small import collect_bounded, literal_table
 from duewatch.operators.splits import tag_periods
 from duewatch.operators.summaries import place
 from duewatch.plans.evaluation import TYPICAL_CASES
-from duewatch.plans.inputs import deployed_package, training_rows
+from duewatch.plans.inputs import explained_package, training_rows
 from duewatch.plans.selection import SHUFFLES
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize
+from duewatch.sources.storage import materialize, removes_stages
 
 REASONS = 5
 NUDGE_IN_IQRS = 0.1
@@ -40,16 +43,20 @@ def _contributions(package: ModelPackage, loans: DataFrame, keep: list[str]) ->
     return shapley.contributions(spread(loans), package.trees, package.inputs(), package.features, keep)
 
 
-def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_values(spark: SparkSession, data_dir: str, package_path: str | None = None) -> DataFrame:
     """Split each holdout loan's raw score into the base value and one exact contribution per feature."""
     holdout = _holdout(training_rows(spark, data_dir))
-    return _contributions(deployed_package(spark, data_dir), holdout, ["row_id"]).drop("feature_index")
+    return _contributions(explained_package(spark, data_dir, package_path), holdout, ["row_id"]).drop("feature_index")
 
 
-def shap_global_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@removes_stages
+def shap_global_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, package_path: str | None = None
+) -> DataFrame:
     """Rank features by their mean absolute contribution, in development and again in the holdout."""
     loans = tag_periods(training_rows(spark, data_dir), "day", (p.DEVELOPMENT, p.HOLDOUT))
-    means = shapley.mean_contributions(_contributions(deployed_package(spark, data_dir), loans, ["period"]), ["period"])
+    package = explained_package(spark, data_dir, package_path)
+    means = shapley.mean_contributions(_contributions(package, loans, ["period"]), ["period"])
     ranked = means.withColumn("importance_rank", place(["period"], F.desc("mean_abs_shap"), F.asc("feature_index")))
     return Output(spark, output_dir).table("shap_importance", ranked.drop("feature_index"))
 
@@ -78,17 +85,27 @@ def _reasons(package: ModelPackage, scored: DataFrame, keep: list[str], count: i
     )
 
 
-def reason_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flagged_reasons(package: ModelPackage, scored: DataFrame, keep: list[str]) -> DataFrame:
+    """The main reasons of those stored, scored loans that reach the operating threshold."""
+    return _reasons(package, spread(scored.where(F.col("score") >= p.OPERATING_THRESHOLD)), keep, REASONS)
+
+
+@removes_stages
+def reason_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, package_path: str | None = None
+) -> DataFrame:
     """Name the five features that weigh most in the score of every flagged holdout loan."""
-    package = deployed_package(spark, data_dir)
-    scored = package.score(_holdout(training_rows(spark, data_dir)))
-    flagged = spread(materialize(scored).where(F.col("score") >= p.OPERATING_THRESHOLD))
-    return Output(spark, output_dir).table("reason_codes", _reasons(package, flagged, ["row_id"], REASONS))
+    package = explained_package(spark, data_dir, package_path)
+    scored = materialize(package.score(_holdout(training_rows(spark, data_dir))))
+    return Output(spark, output_dir).table("reason_codes", flagged_reasons(package, scored, ["row_id"]))
 
 
-def case_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@removes_stages
+def case_explanations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, package_path: str | None = None
+) -> DataFrame:
     """Explain in full, in plain feature names, a low, a typical and a high score and the two closest calls."""
-    package = deployed_package(spark, data_dir)
+    package = explained_package(spark, data_dir, package_path)
     scored = materialize(package.score(tag_periods(training_rows(spark, data_dir), "day", [p.HOLDOUT])))
     cases = example_cases(scored, "row_id", ["period"], TYPICAL_CASES, p.OPERATING_THRESHOLD)
     reasons = _reasons(package, cases, ["case_name", "row_id"], len(package.features))
@@ -96,9 +113,9 @@ def case_explanations(spark: SparkSession, data_dir: str, output_dir: str | None
     return Output(spark, output_dir).table("case_explanations", titled)
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, package_path: str | None = None) -> DataFrame:
     """Shuffle each feature across the holdout and record how much ROC AUC the deployed model loses."""
-    package = deployed_package(spark, data_dir)
+    package = explained_package(spark, data_dir, package_path)
     pairs = permutation.pair_with_donors(_holdout(training_rows(spark, data_dir)), package.features, SHUFFLES, p.SEED)
     losses = permutation.auc_losses(permutation.shuffled_scores(pairs, package.trees, package.fill_values))
     return losses.select(
@@ -130,9 +147,12 @@ def _describe_changes(changes: DataFrame) -> DataFrame:
     return totals.join(percentiles, "move").select(*totals.columns[:3], *percentiles.columns[1:], *totals.columns[3:])
 
 
-def perturbation_sensitivity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@removes_stages
+def perturbation_sensitivity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, package_path: str | None = None
+) -> DataFrame:
     """Nudge each influential feature by a tenth of its spread, to see whether small errors swing scores."""
-    package, rows = deployed_package(spark, data_dir), training_rows(spark, data_dir)
+    package, rows = explained_package(spark, data_dir, package_path), training_rows(spark, data_dir)
     training = rows.where(p.TRAINING.contains("day")).withColumns(filled(package.fill_values))
     ranges = collect_bounded(quantiles(training, p.INFLUENTIAL_FEATURES, {"low": 0, "q1": 0.25, "q3": 0.75, "high": 1}))
     if not ranges:
@@ -151,15 +171,17 @@ def perturbation_sensitivity(spark: SparkSession, data_dir: str, output_dir: str
     return Output(spark, output_dir).table("perturbation_sensitivity", table.drop("move"))
 
 
-def median_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_sensitivity(spark: SparkSession, data_dir: str, package_path: str | None = None) -> DataFrame:
     """For each holdout loan, how its risk would differ if one feature at a time were the training median."""
     holdout = _holdout(training_rows(spark, data_dir))
-    return what_if.typical_value_effects(holdout, deployed_package(spark, data_dir), "row_id")
+    return what_if.typical_value_effects(holdout, explained_package(spark, data_dir, package_path), "row_id")
 
 
-def _search_singles(spark: SparkSession, data_dir: str) -> tuple[what_if.CounterfactualSearch, DataFrame]:
+def _search_singles(
+    spark: SparkSession, data_dir: str, package_path: str | None
+) -> tuple[what_if.CounterfactualSearch, DataFrame]:
     """The search, and the holdout loans with their nearest single change as ``best``."""
-    package, rows = deployed_package(spark, data_dir), training_rows(spark, data_dir)
+    package, rows = explained_package(spark, data_dir, package_path), training_rows(spark, data_dir)
     training = rows.where(p.TRAINING.contains("day"))
     search = what_if.CounterfactualSearch(package, training, p.OPERATING_THRESHOLD, (*SINGLE_GRID, *PAIR_GRID))
     best = search.nearest(package.features, SINGLE_GRID, at_once=1)
@@ -172,9 +194,12 @@ def _counterfactuals(searched: DataFrame, **change: Column) -> DataFrame:
     return searched.select("row_id", "best.original_score", "best.found", *if_found)
 
 
-def counterfactual_single(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@removes_stages
+def counterfactual_single(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, package_path: str | None = None
+) -> DataFrame:
     """For every holdout loan, the smallest change of one feature that would flip its flag."""
-    search, loans = _search_singles(spark, data_dir)
+    search, loans = _search_singles(spark, data_dir, package_path)
     changed = F.col("best.changed")[0]
     table = _counterfactuals(
         loans,
@@ -185,9 +210,12 @@ def counterfactual_single(spark: SparkSession, data_dir: str, output_dir: str |
     return Output(spark, output_dir).table("counterfactual_single", table)
 
 
-def counterfactual_pair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@removes_stages
+def counterfactual_pair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, package_path: str | None = None
+) -> DataFrame:
     """Where no single feature can flip a loan's flag, the smallest change of two influential ones that can."""
-    search, loans = _search_singles(spark, data_dir)
+    search, loans = _search_singles(spark, data_dir, package_path)
     best = search.nearest(p.INFLUENTIAL_FEATURES, PAIR_GRID, at_once=2, tolerance=TIED_PAIR_DISTANCE)
     change = {}
     for index in range(2):

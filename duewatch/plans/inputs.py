@@ -1,11 +1,13 @@
 """The portfolio's tables in the shapes that the jobs start from."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch import portfolio as p
+from duewatch.errors import InputRefused
 from duewatch.functions.dates import parse_date
 from duewatch.functions.values import as_column, number
 from duewatch.models.package import ModelPackage
@@ -13,11 +15,13 @@ from duewatch.operators import cleaning
 from duewatch.operators.metrics import labelled
 from duewatch.sources import deliveries
 from duewatch.sources.packages import open_package
-from duewatch.sources.storage import matching_paths
-from duewatch.sources.tables import load, require_columns, table_path
+from duewatch.sources.storage import exists, file_names
+from duewatch.sources.tables import load, read_csv, require_columns, table_path
 
 RAW_TYPES = dict.fromkeys(p.SOURCE_COLUMNS, "string") | dict.fromkeys(p.MEASURES, "double") | {p.LABEL: "int"}
 DELIVERY_TYPES = RAW_TYPES | {p.DATE: "date"}
+_PARSED_TYPES = dict.fromkeys(p.PREDICTORS, "double") | {p.TARGET: "int", p.DATE: "date", "batch_week": "date"}
+_CAST_TYPES = {p.ROW_ID: "long", p.LOAN_ID: "long", "reported_at": "timestamp"}
 
 CLEANING = cleaning.Cleaning(
     row_id=p.SOURCE_ROW,
@@ -32,17 +36,37 @@ CLEANING = cleaning.Cleaning(
 
 
 def holds_csv(spark: SparkSession, location: str) -> bool:
-    return location.endswith((".csv", ".csv.gz", ".csv.bz2")) or bool(matching_paths(spark, f"{location}/*.csv*"))
+    """Whether the first data file at a location is CSV, and not Parquet."""
+    names = map(str.lower, chain([location], file_names(spark, location)))
+    endings = (*deliveries.CSV_ENDINGS, ".parquet")
+    return next((name for name in names if name.endswith(endings)), "").endswith(deliveries.CSV_ENDINGS)
 
 
 def open_extract(spark: SparkSession, location: str) -> DataFrame:
     """A raw extract: a Parquet table with ``source_row``, or CSV files whose lines are numbered here."""
     if not holds_csv(spark, location):
         return spark.read.parquet(location)
-    lines = deliveries.lines_of_folder(deliveries.read_folder(spark.read, location))
+    lines = deliveries.lines_of_folder(deliveries.read_folder(spark, location))
     return deliveries.parse_lines(lines, RAW_TYPES).select(p.SOURCE_ROW, *p.SOURCE_COLUMNS)
 
 
+def open_table(spark: SparkSession, location: str) -> DataFrame:
+    """Model-ready loans, new loans or outcome reports, from Parquet or from CSV with the portfolio's columns typed."""
+    if not holds_csv(spark, location):
+        return spark.read.parquet(location)
+    text = read_csv(spark, location)
+    typed = {name: deliveries.parse_field(F.col(name), kind) for name, kind in _PARSED_TYPES.items()}
+    typed |= {name: F.col(name).try_cast(kind) for name, kind in _CAST_TYPES.items()}
+    present = [name for name in text.columns if name in typed]
+    return require_columns(text, present).withColumns({name: typed[name] for name in present})
+
+
+def delivered_lines(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    if landing_dir:
+        return deliveries.lines_of_folder(deliveries.read_folder(spark, landing_dir))
+    return deliveries.lines_of_contents(load(spark, data_dir, "loan_files", ("file_name", "content")))
+
+
 def source_columns(extract: DataFrame) -> DataFrame:
     names = (p.SOURCE_ROW, *p.SOURCE_COLUMNS)
     return require_columns(extract, names).select(*names)
@@ -94,7 +118,10 @@ def usable_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_ready(spark: SparkSession, data_dir: str, required: Sequence[str] = p.SCORING_FEATURES) -> DataFrame:
-    return load(spark, data_dir, "loan_features", (p.DATE, p.TARGET, *required))
+    """``loan_features`` of a data folder, in Parquet or CSV. ``data_dir`` may also be a model-ready table itself."""
+    inside = (table_path(data_dir, "loan_features"), f"{data_dir}/loan_features.csv")
+    location = next((path for path in inside if exists(spark, path)), data_dir)
+    return require_columns(open_table(spark, location), (p.DATE, p.TARGET, *required))
 
 
 def for_training(loans: DataFrame, row_id: Column | str = p.ROW_ID) -> DataFrame:
@@ -124,5 +151,13 @@ def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(load(spark, data_dir, "score_log", ("model_name", p.DATE, "score", p.TARGET)), "score", p.TARGET)
 
 
-def deployed_package(spark: SparkSession, data_dir: str) -> ModelPackage:
-    return open_package(spark, table_path(data_dir, "model_packages"), p.DEPLOYED_VERSION)
+def deployed_package(spark: SparkSession, data_dir: str, package_path: str | None = None) -> ModelPackage:
+    """The package saved at ``package_path`` or, without one, the deployed version in the data folder."""
+    return open_package(spark, package_path or table_path(data_dir, "model_packages"), p.DEPLOYED_VERSION)
+
+
+def explained_package(spark: SparkSession, data_dir: str, package_path: str | None = None) -> ModelPackage:
+    package = deployed_package(spark, data_dir, package_path)
+    if package.sums_log_odds:
+        raise InputRefused("Explanations split a mean of probabilities, so they need a forest package")
+    return package

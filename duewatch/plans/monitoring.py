@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from duewatch import portfolio as p
 from duewatch.concurrency import side_by_side
-from duewatch.functions.labels import lookup, severity, worst_severity
+from duewatch.functions.labels import SEVERITIES, lookup, severity, worst_severity
 from duewatch.functions.probability import clip_probability
 from duewatch.functions.values import holds
 from duewatch.operators import drift
 from duewatch.operators.approximate import sketch_drift
 from duewatch.operators.distribution import quantiles
 from duewatch.operators.metrics import CORE_METRICS, LOWER_IS_BETTER, evaluate
-from duewatch.operators.small import whole_summary
+from duewatch.operators.small import collect_bounded, whole_summary
 from duewatch.operators.splits import fraction_cutoff, tag_periods
 from duewatch.operators.summaries import top_k
 from duewatch.plans.evaluation import MODEL, RATES
@@ -23,16 +23,18 @@ from duewatch.plans.inputs import (
     distinct_new_loans,
     labelled_scores,
     model_ready,
+    open_table,
     score_log,
     usable_loans,
     with_parsed_date,
 )
 from duewatch.plans.preparation import new_run_id
 from duewatch.plans.screening import SCREENED_FRACTION, features_where
+from duewatch.sources.packages import open_package, package_digest
 from duewatch.sources.policy import monitoring_policy
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize
-from duewatch.sources.tables import load
+from duewatch.sources.storage import materialize, removes_stages
+from duewatch.sources.tables import load, require_columns, table_path
 
 SCORE = "score"
 MONITORED = (*p.SCORING_FEATURES, SCORE)
@@ -94,34 +96,27 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.category_shares(loans.where(p.LABELLED.contains(p.DATE)), p.AREA, p.DEVELOPMENT.contains(p.DATE))
 
 
-def monitoring_run(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    policy_path: str | None = None,
-    labels_reliable: bool = True,
+def _monitor(
+    output: Output, populations: list[DataFrame], package_path: str, policy_path: str | None, labels_reliable: bool
 ) -> DataFrame:
-    """Condense feature drift, score drift and performance of the deployed model into one status.
-
-    The status is added to ``monitoring_history``. Performance is null unless ``labels_reliable``,
-    and never decides the status, which must be available before outcomes are.
-    """
-    package, output = deployed_package(spark, data_dir), Output(spark, output_dir)
-    scored = package.score(_monitored_loans(spark, data_dir))
-    limits = monitoring_policy(spark, policy_path).drift
-    metrics = (*CORE_METRICS, *RATES)
+    spark, metrics = output.spark, (*CORE_METRICS, *RATES)
+    package, limits = open_package(spark, package_path, p.DEPLOYED_VERSION), monitoring_policy(spark, policy_path).drift
+    monitored, labels = (*package.features, SCORE), [p.TARGET] if labels_reliable else []
+    reference = package.score(populations[0]).select(*monitored, F.lit(True).alias("is_reference"))
+    comparison = materialize(package.score(require_columns(populations[1], labels)).select(*monitored, *labels))
 
     def measure_drift() -> DataFrame:
-        return materialize(drift.assess(_holdout_against_development(scored, MONITORED), ["feature"], limits))
+        both = reference.union(comparison.select(*monitored, F.lit(False)))
+        return materialize(drift.assess(drift.side_counts(both, monitored, F.col("is_reference")), ["feature"], limits))
 
     def measure_performance() -> dict:
         if not labels_reliable:
             return dict.fromkeys(metrics)
-        holdout = scored.where(p.HOLDOUT.contains(p.DATE)).withColumnRenamed(p.TARGET, "outcome")
-        return evaluate(holdout, threshold=p.OPERATING_THRESHOLD).select(*metrics).first().asDict()
+        labelled = comparison.withColumnRenamed(p.TARGET, "outcome")
+        return evaluate(labelled, threshold=p.OPERATING_THRESHOLD).select(*metrics).first().asDict()
 
     assessed, performance = side_by_side(spark, measure_drift, measure_performance)
-    status = drift.monitoring_status(assessed, p.SCORING_FEATURES, SCORE).select(
+    status = drift.monitoring_status(assessed, package.features, SCORE).select(
         F.lit(package.artifact_version).alias("artifact_version"),
         "reference_rows",
         F.col("current_rows").alias("comparison_rows"),
@@ -135,10 +130,53 @@ def monitoring_run(
     stamped = latest.withColumns({name: F.lit(value) for name, value in run.items()})
     stamped.write.mode("append").parquet(output.path("monitoring_history"))
     drift_status = latest.drop(*performance).first().asDict()
-    output.report("monitoring_status", **run, limits=limits, drift=drift_status, performance=performance)
+    severities = [row.severity for row in collect_bounded(features.select("severity"))]
+    output.report(
+        "monitoring_status",
+        **run,
+        package_sha256=package_digest(spark, package_path),
+        limits=limits,
+        drift=drift_status,
+        features_by_severity={level: severities.count(level) for level in SEVERITIES},
+        performance=performance,
+    )
     return latest
 
 
+@removes_stages
+def monitor_populations(
+    spark: SparkSession,
+    reference_path: str,
+    comparison_path: str,
+    package_path: str,
+    output_dir: str | None = None,
+    policy_path: str | None = None,
+    labels_reliable: bool = True,
+) -> DataFrame:
+    """Do what ``monitoring_run`` does for any two stored populations, in Parquet or CSV, and any saved package."""
+    populations = [open_table(spark, path) for path in (reference_path, comparison_path)]
+    return _monitor(Output(spark, output_dir), populations, package_path, policy_path, labels_reliable)
+
+
+@removes_stages
+def monitoring_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy_path: str | None = None,
+    labels_reliable: bool = True,
+) -> DataFrame:
+    """Condense feature drift, score drift and performance of the deployed model into one status.
+
+    The status is added to ``monitoring_history``. Performance is null unless ``labels_reliable``,
+    and never decides the status, which must be available before outcomes are.
+    """
+    loans, packages = model_ready(spark, data_dir), table_path(data_dir, "model_packages")
+    populations = [loans.where(period.contains(p.DATE)) for period in (p.DEVELOPMENT, p.HOLDOUT)]
+    return _monitor(Output(spark, output_dir), populations, packages, policy_path, labels_reliable)
+
+
+@removes_stages
 def second_opinion_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy_path: str | None = None
 ) -> DataFrame:
@@ -167,6 +205,7 @@ def second_opinion_drift(
     return table
 
 
+@removes_stages
 def temporal_representativeness(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, fraction: float = SCREENED_FRACTION
 ) -> DataFrame:
@@ -195,6 +234,7 @@ def temporal_representativeness(
     return table
 
 
+@removes_stages
 def late_feature_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy_path: str | None = None
 ) -> DataFrame:

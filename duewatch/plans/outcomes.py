@@ -9,8 +9,8 @@ from duewatch.operators.cleaning import first_unmet
 from duewatch.plans.inputs import distinct_new_loans
 from duewatch.sources.batch_table import BatchTable
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize
-from duewatch.sources.tables import load
+from duewatch.sources.storage import materialize, removes_stages
+from duewatch.sources.tables import load, require_columns
 
 REPORT_COLUMNS = (p.LOAN_ID, "reported_at", p.TARGET)
 
@@ -29,9 +29,11 @@ def merge_reports(output: Output, loans: DataFrame, reports: DataFrame) -> DataF
     """Merge one delivery of distinct loans and of reports into the stored table, and return that table.
 
     Only loans that are new or whose winning report changes are written. Since the winner is a
-    maximum, deliveries may come in any order and any number of times.
+    maximum, deliveries may come in any order and any number of times. A report on an unknown
+    loan is offered again with every delivery, until its loan has come.
     """
     stored = BatchTable(output.spark, output.path("loan_outcomes"), [p.LOAN_ID])
+    set_aside = BatchTable(output.spark, output.path("reports_set_aside"), REPORT_COLUMNS)
     batch_id = max(stored.batch_ids(), default=-1) + 1
     target = loans.select(
         p.LOAN_ID,
@@ -53,10 +55,15 @@ def merge_reports(output: Output, loans: DataFrame, reports: DataFrame) -> DataF
             "premature": has_matured("reported_at", p.DATE, p.REPAYMENT_DAYS),
         }
     )
-    dated = reports.select(*REPORT_COLUMNS).distinct().join(target.select(p.LOAN_ID, p.DATE), p.LOAN_ID, "left")
-    judged = materialize(dated.select(*REPORT_COLUMNS, reason.alias("reason")))
-    set_aside = BatchTable(output.spark, output.path("reports_set_aside"), REPORT_COLUMNS)
-    set_aside.write(batch_id, judged.where("reason IS NOT NULL"))
+    offered = require_columns(reports, REPORT_COLUMNS).select(*REPORT_COLUMNS, F.lit(False).alias("has_waited"))
+    if batch_id:
+        waiting = set_aside.read(before=batch_id).where("reason = 'unmatched'")
+        offered = offered.union(waiting.select(*REPORT_COLUMNS, F.lit(True)))
+    distinct = offered.groupBy(*REPORT_COLUMNS).agg(F.bool_or("has_waited").alias("has_waited"))
+    dated = distinct.join(target.select(p.LOAN_ID, p.DATE), p.LOAN_ID, "left")
+    judged = materialize(dated.select(*distinct.columns, reason.alias("reason")))
+    revised = judged.where("if(has_waited, reason IS DISTINCT FROM 'unmatched', reason IS NOT NULL)")
+    set_aside.write(batch_id, revised.drop("has_waited").fillna("applied_later", ["reason"]))
 
     winners = judged.where("reason IS NULL").groupBy(p.LOAN_ID).agg(F.max(precedence()).alias("offered"))
     merged = target.join(winners, p.LOAN_ID, "left").withColumn("winner", F.greatest("offered", precedence()))
@@ -69,17 +76,22 @@ def merge_reports(output: Output, loans: DataFrame, reports: DataFrame) -> DataF
     return stored.read()
 
 
-def outcome_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored loans up to date with the matured outcome reports, saying what each report did.
-
-    Run it with the same ``output_dir`` for every delivery.
-    """
-    loans = distinct_new_loans(spark, data_dir, (p.DATE, p.TARGET))
-    table = merge_reports(Output(spark, output_dir), loans, load(spark, data_dir, "outcome_updates", REPORT_COLUMNS))
+def with_action(merged: DataFrame) -> DataFrame:
+    """Say what the reports did to each loan of :func:`merge_reports`, in place of its original outcome."""
     action = (
         F.when(F.col("reported_at").isNull(), "untouched")
         .when(F.col("original").isNull(), "filled")
         .when(F.col("original") == F.col(p.TARGET), "confirmed")
         .otherwise("corrected")
     )
-    return table.withColumn("action", action).drop("original")
+    return merged.withColumn("action", action).drop("original")
+
+
+@removes_stages
+def outcome_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored loans up to date with the matured outcome reports, saying what each report did.
+
+    Run it with the same ``output_dir`` for every delivery.
+    """
+    loans = distinct_new_loans(spark, data_dir, (p.DATE, p.TARGET))
+    return with_action(merge_reports(Output(spark, output_dir), loans, load(spark, data_dir, "outcome_updates")))

@@ -14,6 +14,7 @@ from duewatch.operators.small import whole_summary
 from duewatch.operators.summaries import with_series_spearman
 from duewatch.plans.inputs import model_ready, usable_loans
 from duewatch.sources.reports import Output
+from duewatch.sources.storage import removes_stages
 
 TRACKED = (p.PRIOR_LOANS, *p.SPEND_AND_BALANCES)
 
@@ -37,6 +38,7 @@ def _days_since_start() -> Column:
     return F.datediff(p.DATE, F.min(p.DATE).over(whole_summary())).alias("days_since_start")
 
 
+@removes_stages
 def daily_patterns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per day with its volume, delinquency, repeat share, spend and balances."""
     days = _behaviour(_tracked_loans(spark, data_dir), [p.DATE]).select(
@@ -52,6 +54,7 @@ def daily_patterns(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Output(spark, output_dir).table("daily_patterns", days)
 
 
+@removes_stages
 def month_position_patterns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delinquency and behaviour per quarter of each month, where a pay cycle would show."""
     labels = {"month": month_label(p.DATE), "month_position": month_position(p.DATE)}
@@ -60,6 +63,7 @@ def month_position_patterns(spark: SparkSession, data_dir: str, output_dir: str
     return Output(spark, output_dir).table("month_position_patterns", parts.drop(*means))
 
 
+@removes_stages
 def paired_day_of_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Line up two months day by day: a calendar effect repeats in rank, while drift shows as a difference."""
     loans = _tracked_loans(spark, data_dir).where(month_label(p.DATE).isin(*p.PAIRED_MONTHS.values()))
@@ -82,6 +86,7 @@ def paired_day_of_month(spark: SparkSession, data_dir: str, output_dir: str | No
     return Output(spark, output_dir).table("paired_day_of_month", table)
 
 
+@removes_stages
 def observation_window(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show how visible history grows merely because the extract gets longer.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from duewatch import portfolio as p
 from duewatch.errors import GateFailed
 from duewatch.functions.dates import month_label
+from duewatch.functions.values import number
 from duewatch.operators import splits
 from duewatch.operators.history import population_continuity
 from duewatch.operators.metrics import grouped_metrics
@@ -14,9 +15,11 @@ from duewatch.operators.splits import Split, tag_periods
 from duewatch.plans.inputs import model_ready, usable_loans
 from duewatch.sources.policy import retraining_policy
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize
+from duewatch.sources.storage import materialize, removes_stages
 from duewatch.sources.tables import load, require_columns
 
+FROZEN_POPULATIONS = (p.DEVELOPMENT.renamed("development_reference"), p.HOLDOUT.renamed("final_holdout"))
+
 
 def borrower_group() -> Column:
     is_repeat = F.col(p.IS_REPEAT)
@@ -40,17 +43,20 @@ def write_representation(output: Output, loans: DataFrame) -> DataFrame:
     return table
 
 
+@removes_stages
 def representation_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set first-time against returning borrowers by share and delinquency, overall and per month."""
     return write_representation(Output(spark, output_dir), load(spark, data_dir, "loan_features"))
 
 
-def grouping_usability(spark: SparkSession, data_dir: str) -> DataFrame:
+def grouping_usability(
+    spark: SparkSession, data_dir: str, columns: tuple[str, ...] = p.without(p.SOURCE_COLUMNS, p.CUSTOMER)
+) -> DataFrame:
     """Tell which source columns split the loans into more than one group, as a comparison needs."""
-    columns = (p.AREA, p.LABEL)
-    cells = load(spark, data_dir, "loans_raw", columns).unpivot(
-        [], [F.col(name).cast("string").alias(name) for name in columns], "column_name", "value"
-    )
+    # Adding 0 turns a negative zero into the ordinary one.
+    values = [(number(name) + 0.0 if name in p.MEASURES else F.col(name)).cast("string") for name in columns]
+    texts = load(spark, data_dir, "loans_raw", columns).select(*values).toDF(*columns)
+    cells = texts.unpivot([], None, "column_name", "value")
     known_rows = F.when(F.col("value").isNotNull(), F.col("count"))
     return (
         cells.groupBy("column_name", "value")
@@ -65,6 +71,7 @@ def grouping_usability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@removes_stages
 def split_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, enforce: bool = False
 ) -> DataFrame:
@@ -90,7 +97,7 @@ def split_validation(
     return table
 
 
-def _describe_periods(loans: DataFrame, parts: list[tuple], labels: str) -> DataFrame:
+def describe_periods(loans: DataFrame, parts: list[tuple], labels: str) -> DataFrame:
     """One row per ``(*labels, period)`` part, empty ones included. Only daily totals are repeated."""
     days = loans.groupBy(p.DATE).agg(
         F.count("*").alias("rows"),
@@ -121,18 +128,18 @@ def fold_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         schemes = {"expanding": Split.expanding(fold), "calibrated": Split.calibrated(fold, p.CALIBRATION_DAYS)}
         parts += [(scheme, fold.name, role.name, role) for scheme, split in schemes.items() for role in split.roles]
     loans = model_ready(spark, data_dir, [p.IS_REPEAT])
-    plan = _describe_periods(loans, parts, "scheme string, fold string, role string")
+    plan = describe_periods(loans, parts, "scheme string, fold string, role string")
     return plan.withColumn("has_both_classes", F.expr("delinquent_rows > 0 AND delinquent_rows < row_count"))
 
 
+@removes_stages
 def monitoring_populations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, enforce: bool = False
 ) -> DataFrame:
     """Freeze the reference and comparison populations, unless some loan belongs to neither."""
     loans = model_ready(spark, data_dir).select(p.DATE, *p.SCORING_FEATURES, p.TARGET)
-    frozen = [p.DEVELOPMENT.renamed("development_reference"), p.HOLDOUT.renamed("final_holdout")]
-    parts = [(period.name, period) for period in (*frozen, p.LATE.renamed("outside"))]
-    described = _describe_periods(loans, parts, "population string").drop("delinquency_rate", "repeat_share")
+    parts = [(period.name, period) for period in (*FROZEN_POPULATIONS, p.LATE.renamed("outside"))]
+    described = describe_periods(loans, parts, "population string").drop("delinquency_rate", "repeat_share")
     rows = collect_bounded(described)
     published = not any(row.row_count for row in rows if row.population == "outside")
     summary = literal_table(spark, rows, described.schema).withColumn("published", F.lit(published))
@@ -140,7 +147,7 @@ def monitoring_populations(
     output = Output(spark, output_dir)
     output.report("monitoring_populations", published=published, populations=summary)
     if published:
-        output.tables(**{period.name: loans.where(period.contains(p.DATE)) for period in frozen})
+        output.tables(**{period.name: loans.where(period.contains(p.DATE)) for period in FROZEN_POPULATIONS})
     elif enforce:
         raise GateFailed("monitoring_populations", summary)
     return summary

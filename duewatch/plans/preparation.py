@@ -10,11 +10,19 @@ from duewatch import portfolio as p
 from duewatch.concurrency import side_by_side
 from duewatch.operators.history import with_prior_rows
 from duewatch.operators.small import collect_bounded, item_rows, literal_table
-from duewatch.plans.inputs import CLEANING, DELIVERY_TYPES, cleaned_loans, raw_loans, triaged, unusable, usable
+from duewatch.plans.inputs import (
+    CLEANING,
+    DELIVERY_TYPES,
+    cleaned_loans,
+    delivered_lines,
+    raw_loans,
+    triaged,
+    unusable,
+    usable,
+)
 from duewatch.sources import deliveries
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize
-from duewatch.sources.tables import load
+from duewatch.sources.storage import materialize, removes_stages
 
 
 def new_run_id() -> str:
@@ -25,6 +33,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'ok'").selectExpr("file_name", "line_no", "status AS reason", "line")
 
 
+@removes_stages
 def csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
@@ -32,13 +41,10 @@ def csv_ingest(
 
     Deliveries are the files in ``landing_dir`` or, without one, the contents in the ``loan_files`` table.
     """
-    if landing_dir:
-        lines = deliveries.lines_of_folder(deliveries.read_folder(spark.read, landing_dir))
-    else:
-        lines = deliveries.lines_of_contents(load(spark, data_dir, "loan_files", ("file_name", "content")))
-    parsed = materialize(deliveries.parse_lines(lines, DELIVERY_TYPES))
-    output = Output(spark, output_dir)
-    return output.tables(delivered_loans=parsed.drop("line"), rejected_lines=rejected_lines(parsed))[0]
+    output, lines = Output(spark, output_dir), delivered_lines(spark, data_dir, landing_dir)
+    parsed = output.table("delivered_loans", deliveries.parse_lines(lines, DELIVERY_TYPES))
+    output.table("rejected_lines", rejected_lines(parsed))
+    return parsed.drop("line")
 
 
 def write_cleaning_audit(output: Output, raw: DataFrame, cleaned: DataFrame, run_id: str) -> DataFrame:
@@ -64,6 +70,7 @@ def write_cleaning_evidence(output: Output, raw: DataFrame, cleaned: DataFrame,
     )
 
 
+@removes_stages
 def clean_interim(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Blank impossible values and drop exact copies, writing the result with its audit and summary."""
     raw, output = raw_loans(spark, data_dir), Output(spark, output_dir)
@@ -72,12 +79,14 @@ def clean_interim(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return interim
 
 
+@removes_stages
 def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trace every blanked cell and removed copy to its source row, without naming the customer."""
     raw = raw_loans(spark, data_dir)
     return write_cleaning_audit(Output(spark, output_dir), raw, CLEANING.clean(raw), new_run_id())
 
 
+@removes_stages
 def cleaning_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Total the effect of each cleaning rule, and the loans before and after."""
     raw = raw_loans(spark, data_dir)
@@ -85,21 +94,27 @@ def cleaning_summary(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def build_model_ready(loans: DataFrame) -> DataFrame:
-    """Of triaged loans, the usable ones with trusted labels: with their history, without customer or label."""
+    """Of triaged loans, the usable ones with trusted labels: with their history, without customer or label.
+
+    ``row_id`` is the loan's scrambled position in the extract: unique, and unrelated for two loans of a customer.
+    """
     loans = usable(loans).where(p.LABELLED.contains(p.DATE))
     return (
         with_prior_rows(loans, p.CUSTOMER, p.DATE, p.SOURCE_ROW)
         .withColumns({p.PRIOR_LOANS: F.col("prior_rows"), p.IS_REPEAT: (F.col("prior_rows") > 0).cast("int")})
-        .select(*p.MODEL_READY_COLUMNS)
+        .select(F.xxhash64(p.SOURCE_ROW).alias(p.ROW_ID), *p.MODEL_READY_COLUMNS)
     )
 
 
+@removes_stages
 def model_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the table that models train on, in which a loan knows only its customer's earlier days."""
     loans = materialize(triaged(cleaned_loans(spark, data_dir)))
-    return Output(spark, output_dir).tables(model_ready=build_model_ready(loans), quarantine=unusable(loans))[0]
+    table, _ = Output(spark, output_dir).tables(model_ready=build_model_ready(loans), quarantine=unusable(loans))
+    return table.drop(p.ROW_ID)
 
 
+@removes_stages
 def dataset_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reconcile the cleaned loans with the model-ready ones, and count the target and the gaps."""
     needed = (p.SOURCE_ROW, p.CUSTOMER, p.LABEL, p.AREA, *p.SOURCE_PREDICTORS, "day", "reason")

@@ -7,12 +7,18 @@ from duewatch import portfolio as p
 from duewatch.errors import GateFailed
 from duewatch.functions.dates import parse_date
 from duewatch.operators import validation as rule
+from duewatch.operators.gaps import crossings, widest_gaps
+from duewatch.operators.small import collect_records, record_table
 from duewatch.operators.validation import Findings, Rule, validate
-from duewatch.plans.inputs import cleaned_loans
+from duewatch.plans.inputs import cleaned_loans, raw_loans, with_parsed_date
 from duewatch.sources.reports import Output
+from duewatch.sources.storage import removes_stages
 from duewatch.sources.tables import load
 
 NEVER_NEGATIVE = (*p.DURATIONS, *p.COUNTS, *p.AMOUNTS)
+_GAP_COLUMNS = """
+    field string, value_count long, gap_low double, gap_high double, above_count long, step_count long, jump_count long
+"""
 
 
 def _check_source_table(loans: DataFrame, minimum_rows: int, count_rules: list[Rule]) -> Findings:
@@ -126,3 +132,23 @@ def window_consistency(spark: SparkSession, data_dir: str, output_dir: str | Non
     checks = F.array(*map(_window_order, p.WINDOWED_MEASURES), _largest_loan(30), _largest_loan(90))
     findings = cleaned_loans(spark, data_dir).select(p.SOURCE_ROW, F.inline(checks)).dropna(subset=["field"])
     return Output(spark, output_dir).table("window_consistency", findings)
+
+
+@removes_stages
+def contamination_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the evidence for cleaning bounds: each measure's widest empty gap, and customers' jumps across it.
+
+    A real quantity seldom leaps an empty range from one loan of a customer to the next, while a corrupted cell does
+    so twice. Every raw row counts, but no missing or infinite value. A measure with one value has no gap.
+    """
+    raw = raw_loans(spark, data_dir)
+    fields = {name: {"field": name, "value_count": 0, "step_count": 0, "gap_high": None} for name in p.MEASURES}
+    for gap in collect_records(widest_gaps(raw, p.MEASURES)):
+        fields[gap["field"]] |= gap
+    levels = {name: field["gap_high"] or 0.0 for name, field in fields.items()}
+    histories = with_parsed_date(raw).dropna(subset=[p.CUSTOMER, p.DATE])
+    for steps in collect_records(crossings(histories, levels, p.CUSTOMER, [p.DATE, p.SOURCE_ROW])):
+        fields[steps["field"]] |= steps
+    for field in fields.values():
+        field["jump_count"] = None if field["gap_high"] is None else field.get("jump_count", 0)
+    return Output(spark, output_dir).table("contamination_scan", record_table(spark, fields.values(), _GAP_COLUMNS))

@@ -1,23 +1,26 @@
 """The records around the models: privacy events, experiment runs and outside drift reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch import portfolio as p
 from duewatch.concurrency import side_by_side
+from duewatch.functions.values import holds
 from duewatch.operators.joins import spread, with_group_count
 from duewatch.operators.ordering import row_numbers, stored_if_large
 from duewatch.operators.summaries import fold_statistics
+from duewatch.plans.etl import RUN_EVENT, STAGES
 from duewatch.sources import audit_log, run_log
 from duewatch.sources.drift_reports import column_drift_entries
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize, require_replaceable
+from duewatch.sources.storage import materialize, removes_stages, require_replaceable
 from duewatch.sources.tables import load, write_csv
 
 HEADLINE_PARAMS = ("config_id", "fold", "learning_rate", "max_depth", "min_samples_leaf", "model")
 HEADLINE_METRICS = ("average_precision", "brier", "ece_10bin", "roc_auc", "top20_capture")
 
 
+@removes_stages
 def audit_log_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add offered events to the privacy log, except those whose details are unreadable or name a person."""
     events = load(spark, data_dir, "audit_events", (*audit_log.EVENT_COLUMNS, "details"))
@@ -26,6 +29,39 @@ def audit_log_append(spark: SparkSession, data_dir: str, output_dir: str | None
     return screened.select(*audit_log.EVENT_COLUMNS, "outcome", "forbidden_keys")
 
 
+def audit_run_review(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Reconstruct each preparation run, exposing unfinished ones, missing stages and work without a passed gate.
+
+    Events are those of the audit log at ``log_path`` or, without one, those offered in ``audit_events``. Copies
+    count once, and an event that the log would refuse proves nothing.
+    """
+    events = audit_log.read_log(spark, log_path) if log_path else load(spark, data_dir, "audit_events")
+    screened = audit_log.screen_events(events.distinct(), p.IDENTIFIER_KEYS)
+    is_logged, stage, status = F.col("outcome") == "appended", F.col("stage"), F.col("status")
+    ends_run = is_logged & (F.col("event_type") == RUN_EVENT) & status.isin("completed", "failed")
+
+    def first(kind: Column) -> Column:
+        return F.min(F.when(is_logged & kind, F.col("timestamp_utc")))
+
+    def unproven(work: Column, gate: str) -> Column:
+        return first(work).isNotNull() & ~holds(first((stage == gate) & (status == "passed")) <= first(work))
+
+    expected = list(STAGES.values())
+    seen = F.collect_set(F.when(is_logged & stage.isin(expected), stage))
+    ending = F.max(F.when(ends_run, F.struct("timestamp_utc", "status")))["status"]
+    built_ungated = unproven(stage == "model_dataset", "interim_validation")
+    return screened.groupBy("run_id").agg(
+        F.count_if(is_logged).alias("logged_events"),
+        F.count_if(~is_logged).alias("rejected_events"),
+        first(is_logged).alias("first_event_at"),
+        F.max(F.when(is_logged, F.col("timestamp_utc"))).alias("last_event_at"),
+        F.coalesce(ending, F.lit("unfinished")).alias("outcome"),
+        F.array_join(F.array_except(F.lit(expected), seen), ",").alias("missing_stages"),
+        (built_ungated | unproven(ends_run & (status == "completed"), "processed_validation")).alias("gate_unproven"),
+    )
+
+
+@removes_stages
 def experiment_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every run with all its parameters and metrics as CSV, and return the headline columns."""
     runs, output = load(spark, data_dir, "experiment_runs"), Output(spark, output_dir)

@@ -14,7 +14,7 @@ from duewatch.operators.scenarios import shifted, shifts_for_means
 from duewatch.operators.small import literal_table
 from duewatch.plans.inputs import deployed_package, usable_loans
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize
+from duewatch.sources.storage import materialize, removes_stages
 
 Scenario = tuple[str, float | None, float | None]
 _SCENARIO_SCHEMA = "struct<scenario: string, target_mean: double, log_odds_shift: double>"
@@ -36,6 +36,7 @@ def _each(scenarios: list[Scenario]) -> Column:
     return F.inline(F.array(*[F.struct(*map(F.lit, scenario)).cast(_SCENARIO_SCHEMA) for scenario in scenarios]))
 
 
+@removes_stages
 def scenario_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe the late loans' risk as the model sees it, and as it would be at past delinquency rates."""
     _, counts, scenarios = _late_loans(spark, data_dir)
@@ -63,6 +64,7 @@ def scenario_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     return Output(spark, output_dir).table("scenario_summary", summary)
 
 
+@removes_stages
 def scenario_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = p.SEED) -> DataFrame:
     """Draw a repeatable outcome for every late loan under each scenario, marked as synthetic."""
     late, _, scenarios = _late_loans(spark, data_dir)

@@ -13,7 +13,7 @@ from duewatch.operators.summaries import baseline_changes
 from duewatch.plans.inputs import deployed_package, distinct_new_loans, holds_csv
 from duewatch.sources.packages import open_package, package_versions, select_package
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize, require_apart, write_parquet
+from duewatch.sources.storage import materialize, removes_stages, require_apart, write_parquet
 from duewatch.sources.tables import load, read_csv, require_columns, table_path
 
 
@@ -48,6 +48,7 @@ def batch_scoring(
     return score_table(spark, *inputs, Output(spark, output_dir).path("scores"), keep_inputs=keep_inputs)
 
 
+@removes_stages
 def request_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer each JSON request once, with its scores or with the reason for refusing it."""
     requests = spread(load(spark, data_dir, "score_requests", ("request_id", "body")))

@@ -14,7 +14,7 @@ from duewatch.operators.splits import fraction_cutoff, tag_periods
 from duewatch.operators.summaries import fold_statistics, rank_within, to_matrix, top_k, union_by_name
 from duewatch.plans.inputs import model_ready
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize
+from duewatch.sources.storage import materialize, removes_stages
 
 NEAR_DETERMINISTIC = 0.95
 REDUNDANT = 0.90
@@ -37,6 +37,7 @@ def _earlier_loans(spark: SparkSession, data_dir: str, fraction: float) -> DataF
     return loans.where(F.col(p.DATE) <= cutoff).withColumn("cutoff_date", cutoff)
 
 
+@removes_stages
 def leakage_review(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, features: tuple[str, ...] = p.SCORING_FEATURES
 ) -> DataFrame:
@@ -71,10 +72,12 @@ def leakage_review(
     output = Output(spark, output_dir)
     table = output.table("leakage_review", review.withColumn("status", status))
     flagged = features_where(table, is_flagged)
-    output.report("leakage_review", status="review_required" if flagged else "pass", features=features, flagged=flagged)
+    types = dict(loans.select(*features).dtypes)
+    output.report("leakage_review", status="review_required" if flagged else "pass", features=types, flagged=flagged)
     return table
 
 
+@removes_stages
 def filter_screening(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, fraction: float = SCREENED_FRACTION
 ) -> DataFrame:
@@ -94,6 +97,7 @@ def filter_screening(
     return table
 
 
+@removes_stages
 def feature_redundancy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, fraction: float = SCREENED_FRACTION
 ) -> DataFrame:
@@ -150,6 +154,7 @@ def information_ranking(spark: SparkSession, data_dir: str, fraction: float = SC
     return _filter_ranks(_earlier_loans(spark, data_dir, fraction), ["cutoff_date"])
 
 
+@removes_stages
 def fold_filter_stability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank predictors within each calendar fold, and show how much those ranks move between folds."""
     output = Output(spark, output_dir)

@@ -13,29 +13,29 @@ from duewatch.models.preprocessing import training_sets
 from duewatch.models.trials import Settings, Study, Trial, train_package
 from duewatch.operators.joins import spread
 from duewatch.operators.metrics import evaluate
-from duewatch.operators.small import collect_bounded, literal_table
+from duewatch.operators.small import collect_bounded, record_table
 from duewatch.operators.splits import Split, tag_periods
 from duewatch.plans import settings
-from duewatch.plans.inputs import cleaned_loans, for_training, training_rows, triaged, unusable, usable
+from duewatch.plans.inputs import cleaned_loans, for_training, open_table, training_rows, triaged, unusable, usable
 from duewatch.plans.populations import retraining_rows
-from duewatch.plans.preparation import build_model_ready, new_run_id
-from duewatch.sources.packages import load_package, save_package
+from duewatch.plans.preparation import build_model_ready
+from duewatch.sources.packages import load_package, new_version, save_package
 from duewatch.sources.policy import RetrainingPolicy, retraining_policy
 from duewatch.sources.reports import Output
-from duewatch.sources.run_log import log_runs, now_millis
-from duewatch.sources.storage import materialize
+from duewatch.sources.run_log import log_run, now_millis
+from duewatch.sources.storage import materialize, removes_stages
 from duewatch.sources.tables import table_path
 
 PROBABILITIES = ("raw_probability", "calibrated_probability")
 CANDIDATE_METRICS = ("roc_auc", "average_precision", "brier", "top20_capture")
-_CANDIDATE_COLUMNS = {
-    "status": "string",
-    **dict.fromkeys(("new_rows", "train_rows", "calibration_rows", "validation_rows"), "long"),
-    "calibration_start": "date",
-    **dict.fromkeys(CANDIDATE_METRICS, "double"),
-}
+COMPARED_METRICS = p.without(CANDIDATE_METRICS, "average_precision")
+_CANDIDATE_COLUMNS = """
+    status string, new_rows long, train_rows long, calibration_rows long, validation_rows long,
+    calibration_start date, roc_auc double, average_precision double, brier double, top20_capture double
+"""
 
 
+@removes_stages
 def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill, standardise and weight loans for any learner, using development statistics only."""
     rows = tag_periods(training_rows(spark, data_dir), "day", (p.DEVELOPMENT, p.HOLDOUT))
@@ -71,34 +71,37 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_probabilities(spark, data_dir, settings.BOOSTED)
 
 
-def _publish_selected_model(output: Output, rows: DataFrame, version: str) -> ModelPackage:
-    """Train and save the selected model. It is read back, so that scores come from what was stored."""
+def publish_selected_model(output: Output, rows: DataFrame, version: str | None = None) -> tuple[ModelPackage, str]:
+    """Train the selected model and save it, by default under a new version. Returns it as stored, and its folder."""
+    version = version or new_version("forest")
     train, calibration = (rows.where(period.contains("day")) for period in (p.TRAINING, p.CALIBRATION))
     package, facts = train_package(train, calibration, p.SCORING_FEATURES, settings.FOREST, version)
     folder = output.path(f"packages/{version}")
     save_package(output.spark, package, folder, target=p.TARGET, periods=[p.TRAINING, p.CALIBRATION], **facts)
-    return load_package(output.spark, folder)
+    return load_package(output.spark, folder), folder
 
 
+@removes_stages
 def train_package_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = p.DEPLOYED_VERSION
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str | None = None
 ) -> DataFrame:
     """Train and calibrate the selected forest, store it under ``packages/<version>`` and score the holdout."""
     rows = training_rows(spark, data_dir)
-    package = _publish_selected_model(Output(spark, output_dir), rows, version)
+    package, _ = publish_selected_model(Output(spark, output_dir), rows, version)
     scored = package.score(spread(rows.where(p.HOLDOUT.contains("day"))), *PROBABILITIES)
     return scored.select("row_id", F.col("outcome").alias(p.TARGET), *PROBABILITIES)
 
 
+@removes_stages
 def raw_to_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = p.DEPLOYED_VERSION
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str | None = None
 ) -> DataFrame:
     """Go from the raw extract to a stored model, and score every loan that came after its calibration."""
     loans, output = materialize(triaged(cleaned_loans(spark, data_dir))), Output(spark, output_dir)
     rows = for_training(usable(loans), p.SOURCE_ROW)
-    package, _ = side_by_side(
+    (package, _), _ = side_by_side(
         spark,
-        lambda: _publish_selected_model(output, rows, version),
+        lambda: publish_selected_model(output, rows, version),
         lambda: output.tables(model_ready=build_model_ready(loans), quarantine=unusable(loans)),
     )
     scores = package.score(tag_periods(rows, "day", (p.HOLDOUT, p.LATE)), *PROBABILITIES).select(
@@ -111,45 +114,52 @@ def raw_to_scores(
     return output.table("scores", scores)
 
 
-def _try_candidate(output: Output, rows: DataFrame, policy: RetrainingPolicy) -> dict:
+def _beside_deployed(scored: DataFrame, deployed: ModelPackage) -> dict:
+    """How the deployed model does on loans that a candidate has scored, and whose flag a switch would change."""
+    both = deployed.score(scored.withColumn("by_candidate", F.col("score") >= p.OPERATING_THRESHOLD))
+    flags = materialize(both.select("outcome", "score", "by_candidate"))
+    by_candidate, by_deployed = F.col("by_candidate"), F.col("score") >= p.OPERATING_THRESHOLD
+    switches = flags.agg(
+        F.count_if(by_deployed).alias("deployed_flagged"),
+        F.count_if(by_candidate).alias("candidate_flagged"),
+        F.count_if(by_candidate & ~by_deployed).alias("newly_flagged"),
+        F.count_if(by_deployed & ~by_candidate).alias("newly_cleared"),
+    )
+    quality = evaluate(flags).first()
+    return {f"deployed_{name}": quality[name] for name in COMPARED_METRICS} | switches.first().asDict()
+
+
+def _try_candidate(output: Output, rows: DataFrame, policy: RetrainingPolicy, deployed: ModelPackage | None) -> dict:
     """Fit, save, validate and log a candidate. Returns its metrics, gates and whereabouts."""
-    started, version = now_millis(), f"candidate-{new_run_id()}"
-    # Ids of the two origins may coincide, so they are interleaved.
-    row_id = F.shiftleft("record_id", 1) + (F.col("origin") == "new").cast("long")
+    started, version = now_millis(), new_version("candidate")
     train, calibration, validation = (
-        for_training(rows.where(F.col("role") == role), row_id) for role in ("train", "calibration", "validation")
+        for_training(rows.where(F.col("role") == role), F.xxhash64("origin", "record_id"))
+        for role in ("train", "calibration", "validation")
     )
     forest = replace(settings.FOREST, seed=policy.seed)
     package, facts = train_package(train, calibration, p.SCORING_FEATURES, forest, version)
     folder = output.path(f"candidates/{version}")
     digest = save_package(output.spark, package, folder, target=p.TARGET, **facts)
 
-    metrics = evaluate(package.score(spread(validation))).select(*CANDIDATE_METRICS).first()
-    parameters = [(name, str(value)) for name, value in (asdict(forest) | asdict(policy)).items()]
-    columns = ", ".join(f"{name} double" for name in CANDIDATE_METRICS)
-    run = literal_table(
-        output.spark, [(version, parameters, *metrics)], f"config_id string, settings map<string, string>, {columns}"
-    )
-    log_runs(run, output.path("experiment_runs.parquet"), "retraining", started, ["config_id"], CANDIDATE_METRICS)
+    scored = package.score(spread(validation))
+    scored = materialize(scored) if deployed else scored
+    comparison = {"comparison": _beside_deployed(scored, deployed)} if deployed else {}
+    metrics = evaluate(scored).select(*CANDIDATE_METRICS).first()
+    log, parameters = output.path("experiment_runs.parquet"), asdict(forest) | asdict(policy)
+    log_run(output.spark, log, "retraining", started, version, parameters, metrics.asDict())
     gates = {
         "roc_auc": (metrics.roc_auc or 0) >= policy.minimum_roc_auc,
         "top20_capture": (metrics.top20_capture or 0) >= policy.minimum_top20_capture,
         "brier": metrics.brier <= policy.maximum_brier,
     }
     status = "passed_gates" if all(gates.values()) else "failed_gates"
-    return {"status": status, **metrics.asDict(), "gates": gates, "candidate": folder, "sha256": digest}
-
+    return {"status": status, **metrics.asDict(), "gates": gates, "candidate": folder, "sha256": digest, **comparison}
 
-def retrain(
-    spark: SparkSession, base_path: str, new_path: str, output_dir: str | None = None, policy_path: str | None = None
-) -> DataFrame:
-    """Train a candidate on past and newly labelled loans and test it on the newest of them.
 
-    Each candidate is saved in a folder of its own, pass or fail. Nothing is ever promoted: the gate
-    report only tells a person whether there is something to approve.
-    """
-    policy, output = retraining_policy(spark, policy_path), Output(spark, output_dir)
-    base, new = spark.read.parquet(base_path), spark.read.parquet(new_path)
+def retrain_behind_gates(
+    output: Output, base: DataFrame, new: DataFrame, policy: RetrainingPolicy, deployed: ModelPackage | None = None
+) -> dict:
+    """Split the loans by time, try a candidate if there are enough of them, and write and return the gate report."""
     rows = retraining_rows(base, new, policy.validation_fraction, p.SCORING_FEATURES)
     sizes = rows.groupBy("role").agg(
         F.count("*").alias("rows"), F.count_if(F.col("origin") == "new").alias("new"), F.min(p.DATE).alias("start")
@@ -159,10 +169,23 @@ def retrain(
     result = {"status": "refused", "new_rows": sum(role.new for role in roles.values())}
     if result["new_rows"] >= policy.minimum_new_rows and len(roles) == 3:
         result |= {f"{name}_rows": role.rows for name, role in roles.items()}
-        result |= {"calibration_start": roles["calibration"].start, **_try_candidate(output, rows, policy)}
+        result |= {"calibration_start": roles["calibration"].start, **_try_candidate(output, rows, policy, deployed)}
     output.report("retraining_gates", **result, policy=policy, promoted=False, requires_human_approval=True)
-    schema = ", ".join(f"{name} {kind}" for name, kind in _CANDIDATE_COLUMNS.items())
-    return literal_table(spark, [[result.get(name) for name in _CANDIDATE_COLUMNS]], schema)
+    return result
+
+
+@removes_stages
+def retrain(
+    spark: SparkSession, base_path: str, new_path: str, output_dir: str | None = None, policy_path: str | None = None
+) -> DataFrame:
+    """Train a candidate on past and newly labelled loans, in Parquet or CSV, and test it on the newest of them.
+
+    Each candidate is saved in a folder of its own, pass or fail. Nothing is ever promoted: the gate
+    report only tells a person whether there is something to approve.
+    """
+    base, new = open_table(spark, base_path), open_table(spark, new_path)
+    result = retrain_behind_gates(Output(spark, output_dir), base, new, retraining_policy(spark, policy_path))
+    return record_table(spark, [result], _CANDIDATE_COLUMNS)
 
 
 def governed_retraining(

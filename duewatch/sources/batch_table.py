@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duewatch.concurrency import side_by_side
 from duewatch.errors import InputRefused
+from duewatch.operators.small import collect_bounded
 from duewatch.sources.storage import matching_paths, write_parquet
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
@@ -20,14 +21,18 @@ class BatchTable:
     """One ``batch_id=<n>`` partition per batch. Earlier batches are never rewritten.
 
     Without ``keys`` the batches simply add up. With them each batch is an upsert: it holds the new
-    state of the keys that it touches, and a key's latest row counts. A snapshot of the whole table
-    then follows every ``snapshot_every`` batches, so that a read never has to merge more than that.
+    state of the keys that it touches, and a key's latest row counts. With an ``amount`` as well, that
+    column is summed per key instead. A snapshot of the whole table follows every ``snapshot_every``
+    batches, so that a read never has to merge more than that. Rows are stored in the order of
+    ``clustered_by``, which lets a read of some values of that column skip the pages of all others.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     snapshot_every: int = 50
+    amount: str | None = None
+    clustered_by: str | None = None
 
     def _folder(self, batch_id: int | str, kind: str) -> str:
         return f"{self.path}/batch_id={batch_id}/kind={kind}"
@@ -43,19 +48,34 @@ class BatchTable:
         changes = [self._folder(batch_id, CHANGES) for batch_id in self.batch_ids() if start < batch_id < before]
         return changes if start < 0 else [self._folder(start, SNAPSHOT), *changes]
 
+    def _store(self, rows: DataFrame, batch_id: int, kind: str) -> DataFrame:
+        ordered = rows.sortWithinPartitions(self.clustered_by) if self.clustered_by else rows
+        return write_parquet(ordered, self._folder(batch_id, kind))
+
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch, replacing whatever an interrupted attempt left of it."""
-        written = write_parquet(rows, self._folder(batch_id, CHANGES))
+        written = self._store(rows, batch_id, CHANGES)
         if self.keys and len(self._live_folders()) > self.snapshot_every:
-            write_parquet(self.read(), self._folder(batch_id, SNAPSHOT))
+            self._store(self.read(), batch_id, SNAPSHOT)
         return written
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as of its complete batches, or of those ``before`` a given one."""
+    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of its complete batches, or of those ``before`` a given one.
+
+        With ``matching``, only rows that agree with one of its own are read and merged. Its columns must follow
+        from the keys and include ``clustered_by``, which has few values.
+        """
         folders = self._live_folders(before)
         if not folders:
             raise InputRefused(f"Nothing has been written to {self.path} yet")
         rows = self.spark.read.option("basePath", self.path).parquet(*folders)
+        if matching is not None:
+            clusters = [row[0] for row in collect_bounded(matching.select(self.clustered_by).distinct())]
+            rows = rows.where(F.col(self.clustered_by).isin(clusters))
+            if len(matching.columns) > 1:
+                rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        if self.amount:
+            return rows.groupBy(*self.keys).agg(F.sum(self.amount).alias(self.amount))
         if self.keys and len(folders) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
             rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -8,8 +8,9 @@ the cluster, and positions are consecutive within a chunk.
 
 import re
 from collections.abc import Mapping
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -17,11 +18,14 @@ from duewatch.functions.dates import parse_date
 from duewatch.functions.values import parse_integer, parse_number
 from duewatch.operators.joins import spread
 from duewatch.operators.ordering import running_totals
-from duewatch.sources.storage import materialize
+from duewatch.operators.small import literal_table
+from duewatch.sources.storage import absolute_path, is_file, materialize
 from duewatch.sources.tables import CSV_OPTIONS
 
 BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_CHUNK = 100_000
+CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]{,.gz,.bz2}", "recursiveFileLookup": True}
 
 _PARSERS = {"string": lambda text: text, "int": parse_integer, "double": parse_number, "date": parse_date}
 
@@ -31,20 +35,36 @@ def parse_field(text: Column, kind: str) -> Column:
     return _PARSERS[kind](text)
 
 
-def read_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The text of a folder's CSV files as ``(file_name, chunk, line)``, as a batch or a stream."""
-    text = reader.text(str(folder), lineSep="\n", pathGlobFilter="*.{csv,csv.gz,csv.bz2}")
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(
-        F.url_decode(encoded_name).alias("file_name"),
+def _name_within(spark: SparkSession, folder: str, address: str) -> Column:
+    """A file's path below ``folder``. If that is itself a file or a pattern, below the folder that holds it."""
+    parts = absolute_path(spark, folder).rstrip("/").split("/")
+    depth = len(list(takewhile(lambda part: not re.search(r"[*?\[{]", part), parts))) - is_file(spark, folder)
+    relative = F.regexp_replace(address, rf"\A[^/]*(//[^/]*)?/([^/]*/){{{depth - 1}}}", "")
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def read_folder(
+    spark: SparkSession, folder: str, reader: DataFrameReader | DataStreamReader | None = None
+) -> DataFrame:
+    """The text of the CSV files at any depth of a folder as ``(file_name, chunk, line)``, as a batch or a stream."""
+    return (reader or spark.read).text(folder, lineSep="\n", **_CSV_FILES).select(
+        _name_within(spark, folder, "_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("chunk"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
+def files_without_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each CSV file of a folder that Spark lists but, as it is empty, never reads."""
+    files = spark.read.format("binaryFile").load(folder, **_CSV_FILES)
+    listed = literal_table(spark, zip(files.inputFiles()), "address string")
+    with_bytes = files.select(_name_within(spark, folder, "_metadata.file_path"))
+    return listed.select(_name_within(spark, folder, "address")).subtract(with_bytes)
+
+
 def lines_of_folder(text: DataFrame) -> DataFrame:
-    """The non-empty lines of a :func:`read_folder` batch. A task reads its chunk in file order."""
-    return text.where(F.col("line") != "").withColumn("position", F.monotonically_increasing_id())
+    """The non-empty lines of a :func:`read_folder` batch, stored so that all readers see the same positions."""
+    return materialize(text.where(F.col("line") != "").withColumn("position", F.monotonically_increasing_id()))
 
 
 def lines_of_contents(files: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 import time
 import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.labels import lookup
-from duewatch.operators.small import collect_bounded
+from duewatch.operators.small import collect_bounded, literal_table
 
 MAX_EXPORTED_COLUMNS = 10_000
 # What experiment trackers, and so the export, call a setting or metric that has another name in this library.
@@ -85,3 +85,12 @@ def log_runs(
         entries(metrics, "double").alias("metrics"),
     )
     runs.write.mode("append").parquet(log)
+
+
+def log_run(
+    spark: SparkSession, log: str, experiment: str, started: int, version: str, params: Mapping, metrics: Mapping
+) -> None:
+    """Append the run that made one package."""
+    row = (version, [(name, str(value)) for name, value in params.items()], *metrics.values())
+    schema = ", ".join(["version string", "settings map<string, string>", *(f"{name} double" for name in metrics)])
+    log_runs(literal_table(spark, [row], schema), log, experiment, started, ["version"], list(metrics))

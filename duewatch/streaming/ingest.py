@@ -15,6 +15,11 @@ from duewatch.streaming.runner import arriving, run, stream_reader
 
 FILES_SCHEMA = "file_name string, delivered_at timestamp, content string"
 RAW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RAW_TYPES.items())
+CUSTOMER_BUCKETS = 4_096
+
+
+def _ledger(output: Output) -> BatchTable:
+    return BatchTable(output.spark, output.path("file_ledger"), ["file_name"])
 
 
 def _ingest_lines(output: Output, batch_id: int, files: DataFrame, lines: DataFrame) -> None:
@@ -36,9 +41,9 @@ def _ingest_lines(output: Output, batch_id: int, files: DataFrame, lines: DataFr
         "accepted_loans": CLEANING.blank_cells(parsed.where(is_accepted).select(*lineage, *p.SOURCE_COLUMNS)),
         "quarantined_loans": parsed.where("reason IS NOT NULL").select(*lineage, *p.SOURCE_COLUMNS, "reason"),
         "rejected_lines": rejected_lines(parsed),
-        "file_ledger": ledger.fillna(0).fillna(False),
     }
-    write_batch(batch_id, {BatchTable(output.spark, output.path(name)): rows for name, rows in tables.items()})
+    parts = {BatchTable(output.spark, output.path(name)): rows for name, rows in tables.items()}
+    write_batch(batch_id, parts | {_ledger(output): ledger.fillna(0).fillna(False)})
 
 
 def stream_file_ingest(
@@ -54,15 +59,18 @@ def stream_file_ingest(
     """
     output = Output(spark, output_dir)
     if landing_dir:
-        files, to_lines = deliveries.read_folder(stream_reader(spark), landing_dir), deliveries.lines_of_folder
+        files, to_lines = deliveries.read_folder(spark, landing_dir, stream_reader(spark)), deliveries.lines_of_folder
     else:
         files, to_lines = arriving(spark, data_dir, "loan_files", FILES_SCHEMA), deliveries.lines_of_contents
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        _ingest_lines(output, batch_id, batch, to_lines(batch))
+        names = batch.select("file_name")
+        if landing_dir:
+            names = names.union(deliveries.files_without_bytes(batch.sparkSession, landing_dir))
+        _ingest_lines(output, batch_id, names, to_lines(batch))
 
     run(files, ingest, output, "file_ingest", follow)
-    return BatchTable(spark, output.path("file_ledger")).read()
+    return _ledger(output).read()
 
 
 def stream_customer_history(
@@ -71,14 +79,17 @@ def stream_customer_history(
     """Keep one row per customer and loan date, correcting later days when an earlier loan turns up.
 
     The table names customers, so it lives under ``restricted`` and apart from anything model-ready.
+    A batch reads back only the buckets of its own customers.
     """
     output, keys = Output(spark, output_dir), [p.CUSTOMER, p.DATE]
-    history = BatchTable(spark, output.path("restricted/customer_history"), keys)
+    history = BatchTable(spark, output.path("restricted/customer_history"), keys, clustered_by="bucket")
+    bucket = F.pmod(F.xxhash64(p.CUSTOMER), F.lit(CUSTOMER_BUCKETS)).alias("bucket")
 
     def update_history(batch: DataFrame, batch_id: int) -> None:
         days = batch.groupBy(*keys).agg(F.count("*").alias("loans_on_date"))
         if batch_id:
-            known = history.read(before=batch_id).join(days.select(p.CUSTOMER), p.CUSTOMER, "left_semi")
+            days = materialize(days)
+            known = history.read(before=batch_id, matching=days.select(bucket, p.CUSTOMER))
             both = days.unionByName(known.select(days.columns))
             days = both.groupBy(*keys).agg(F.sum("loans_on_date").alias("loans_on_date"))
         corrected = daily_history(days, *keys, rows="loans_on_date").select(
@@ -88,9 +99,10 @@ def stream_customer_history(
             (F.col("prior_rows") > 0).cast("int").alias(p.IS_REPEAT),
             "first_seen",
             "history_days",
+            bucket,
         )
         history.write(batch_id, corrected)
 
     loans = usable(triaged(arriving(spark, data_dir, "loans_raw", RAW_SCHEMA))).select(*keys)
     run(loans, update_history, output, "customer_history", follow)
-    return history.read()
+    return history.read().drop("bucket")

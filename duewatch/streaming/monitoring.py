@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from duewatch import portfolio as p
 from duewatch.functions.dates import has_matured
 from duewatch.models.package import ModelPackage
-from duewatch.operators import drift, metrics
+from duewatch.operators import drift, frozen_reference, metrics
 from duewatch.operators.distribution import long_values
-from duewatch.operators.small import collect_bounded
+from duewatch.operators.ordering import stored_if_large
 from duewatch.plans.inputs import deployed_package, model_ready
 from duewatch.plans.monitoring import DRIFT_COLUMNS, MONITORED, SCORE
 from duewatch.plans.outcomes import precedence, winning_report
 from duewatch.sources.batch_table import BatchTable, write_batch
 from duewatch.sources.policy import monitoring_policy
 from duewatch.sources.reports import Output
-from duewatch.sources.storage import materialize
+from duewatch.sources.storage import materialize, temporary_stages
 from duewatch.streaming.runner import arriving, first_deliveries, run
 
 WEEK = "batch_week"
@@ -24,11 +24,6 @@ LOANS_SCHEMA = f"{p.LOAN_ID} long, {WEEK} date, {p.DATE} date, {_FEATURES_SCHEMA
 REPORTS_SCHEMA = f"{p.LOAN_ID} long, reported_at timestamp, {p.TARGET} int"
 
 
-def _on_dates_of(table: DataFrame, batch: DataFrame, day: str) -> DataFrame:
-    """The table's rows on the dates that a batch touches. Listing them lets the scan skip all others."""
-    return table.where(F.col(day).isin([row[day] for row in collect_bounded(batch.select(day).distinct())]))
-
-
 def _value_counts(package: ModelPackage, loans: DataFrame, by: list[str]) -> DataFrame:
     return long_values(package.score(loans), MONITORED, by).groupBy(*by, "feature", "value").count()
 
@@ -42,24 +37,26 @@ def stream_batch_monitoring(
 ) -> DataFrame:
     """Keep one drift status per delivery week, revised whenever more of that week's loans arrive.
 
-    The reference is counted once, on the first run. Arrivals are stored as value counts too, so a
-    revision is exact without reading or scoring any earlier loan again.
+    The reference is counted and sorted once, on the first run. Arrivals are stored as value counts with
+    their place in it, so a revision is exact and reads only the counts of the weeks that it touches.
     """
     output, package = Output(spark, output_dir), deployed_package(spark, data_dir)
     limits = monitoring_policy(spark, policy_path).drift
-    reference = BatchTable(spark, output.path("reference_counts"))
-    arrivals = BatchTable(spark, output.path("weekly_counts"))
+    summary, blocks = (BatchTable(spark, output.path(f"reference_{name}")) for name in ("summary", "blocks"))
+    placed_value = [WEEK, "feature", "value", "below", "through"]
+    arrivals = BatchTable(spark, output.path("weekly_counts"), placed_value, amount="count", clustered_by=WEEK)
     feature_drift = BatchTable(spark, output.path("weekly_feature_drift"), [WEEK, "feature"])
     statuses = BatchTable(spark, output.path("weekly_status_revisions"), [WEEK])
-    if not reference.batch_ids():
+    if not (summary.batch_ids() and blocks.batch_ids()):
         development = model_ready(spark, data_dir).where(p.DEVELOPMENT.contains(p.DATE))
-        reference.write(0, _value_counts(package, development, []))
+        with temporary_stages(spark):
+            frozen = frozen_reference.freeze(materialize(_value_counts(package, development, [])))
+            write_batch(0, dict(zip((summary, blocks), frozen, strict=True)))
 
     def revise_weeks(batch: DataFrame, batch_id: int) -> None:
-        arrived = arrivals.write(batch_id, _value_counts(package, batch, [WEEK]))
-        weeks = _on_dates_of(arrivals.read(), arrived, WEEK)
-        counts = drift.against_reference(reference.read(), weeks, "feature", WEEK)
-        assessed = materialize(drift.assess(counts, [WEEK, "feature"], limits))
+        placed = frozen_reference.placed(_value_counts(package, batch, [WEEK]), blocks.read())
+        weeks = arrivals.read(matching=arrivals.write(batch_id, placed).select(WEEK))
+        assessed = materialize(frozen_reference.assess(stored_if_large(weeks), summary.read(), WEEK, limits))
         features = assessed.where(F.col("feature") != SCORE).select(WEEK, *DRIFT_COLUMNS)
         status = drift.monitoring_status(assessed, p.SCORING_FEATURES, SCORE, [WEEK]).drop("reference_rows")
         status = status.withColumnRenamed("current_rows", "row_count")
@@ -71,6 +68,24 @@ def stream_batch_monitoring(
     return statuses.read()
 
 
+def _daily_sums(loans: DataFrame, sign: int) -> DataFrame:
+    """What loans add to their dates or, with the sign -1, take back. Decimals leave no rounding behind."""
+    return (
+        loans.selectExpr("*", f"{sign} * outcome AS positives", f"{sign} * (1 - outcome) AS negatives")
+        .groupBy(p.DATE)
+        .agg(
+            (sign * F.count("*")).alias("loans"),
+            (sign * F.count("outcome")).alias("matured_loans"),
+            *metrics.confusion(p.OPERATING_THRESHOLD),
+            F.expr(f"sum(cast({sign} * pow(score - outcome, 2) AS decimal(38, 20))) AS squared_error"),
+        )
+    )
+
+
+def _with_brier(days: DataFrame) -> DataFrame:
+    return days.withColumn("brier", F.expr("try_divide(double(squared_error), matured_loans)")).drop("squared_error")
+
+
 def stream_matured_performance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
@@ -78,29 +93,24 @@ def stream_matured_performance(
 
     Loans and reports meet in one aggregation per loan, in either order. It keeps only the latest
     report: if that one came too early, so did all the others. A stream-to-stream join would have to
-    keep every report for ever.
+    keep every report for ever. A date's sums change by what its changed loans now add, less what they did.
     """
     output = Output(spark, output_dir)
-    outcomes = BatchTable(spark, output.path("scored_outcomes"), [p.DATE, p.LOAN_ID])
-    days = BatchTable(spark, output.path("daily_performance_revisions"), [p.DATE])
+    outcomes = BatchTable(spark, output.path("scored_outcomes"), [p.DATE, p.LOAN_ID], clustered_by=p.DATE)
+    days = BatchTable(spark, output.path("daily_performance_revisions"), [p.DATE], clustered_by=p.DATE)
 
     def revise_days(batch: DataFrame, batch_id: int) -> None:
         known = batch.dropna(subset=[p.DATE]).withColumns(winning_report(F.col("report")))
         outcome = F.when(has_matured("reported_at", p.DATE, p.REPAYMENT_DAYS), F.col(p.TARGET))
         changed = outcomes.write(batch_id, known.select(p.DATE, p.LOAN_ID, SCORE, outcome.alias("outcome")))
-        performance = (
-            _on_dates_of(outcomes.read(), changed, p.DATE)
-            .selectExpr("*", "outcome AS positives", "1 - outcome AS negatives")
-            .groupBy(p.DATE)
-            .agg(
-                F.count("*").alias("loans"),
-                F.count("outcome").alias("matured_loans"),
-                *metrics.confusion(p.OPERATING_THRESHOLD),
-                metrics.brier().alias("brier"),
-            )
-        )
-        days.write(batch_id, performance)
-        output.table("daily_performance", days.read())
+        sums = _daily_sums(changed, 1)
+        if batch_id:
+            replaced = outcomes.read(before=batch_id, matching=changed.select(p.DATE, p.LOAN_ID))
+            so_far = days.read(before=batch_id, matching=changed.select(p.DATE))
+            parts = sums.union(_daily_sums(replaced, -1)).unionByName(so_far)
+            sums = parts.groupBy(p.DATE).agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
+        days.write(batch_id, sums)
+        output.table("daily_performance", _with_brier(days.read()))
 
     loans = deployed_package(spark, data_dir).score(arriving(spark, data_dir, "new_loans", LOANS_SCHEMA))
     reports = arriving(spark, data_dir, "outcome_updates", REPORTS_SCHEMA).dropna()
@@ -111,4 +121,4 @@ def stream_matured_performance(
         .agg(*[F.max(name).alias(name) for name in (p.DATE, SCORE, "report")])
     )
     run(state, revise_days, output, "matured_performance", follow)
-    return days.read()
+    return _with_brier(days.read())

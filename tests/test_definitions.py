@@ -8,7 +8,8 @@ import pytest
 from duewatch.cli import jobs
 from tests.support import assert_same_rows, by_sql
 
-DEFINED = sorted(file.stem for file in Path(resources.files("duewatch")).glob("*/sql/*.sql"))
+FOLDERS = [Path(resources.files("duewatch"), package, "sql") for package in ("plans", "streaming")]
+DEFINED = sorted(file.stem for folder in FOLDERS for file in folder.glob("*.sql"))
 
 
 @pytest.mark.parametrize("name", DEFINED)
