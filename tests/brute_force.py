@@ -87,6 +87,17 @@ def ridge_logistic(values: np.ndarray, outcomes: np.ndarray, weights: np.ndarray
     return point
 
 
+def sparse_logistic(values: np.ndarray, outcomes: np.ndarray, weights: np.ndarray, l1: float) -> np.ndarray:
+    """The intercept and coefficients under a penalty of ``l1`` times their sizes, by shrunken gradient steps."""
+    design = np.column_stack([np.ones(len(outcomes)), values])
+    step = 4 / np.linalg.norm((design.T * weights) @ design, 2)
+    point, shrinkage = np.zeros(design.shape[1]), step * l1 * (np.arange(design.shape[1]) > 0)
+    for _ in range(1_500):
+        point -= step * design.T @ (weights * (sigmoid(design @ point) - outcomes))
+        point -= point.clip(-shrinkage, shrinkage)
+    return point
+
+
 def platt(scores: Sequence, outcomes: Sequence, later_scores: Sequence) -> np.ndarray:
     intercept, slope = ridge_logistic(logit(scores), np.asarray(outcomes))
     return sigmoid(slope * logit(later_scores) + intercept)

@@ -1,6 +1,8 @@
 """Small tables for the tests. Every loan, customer number and model here is made up."""
 
+import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from duewatch import portfolio as p
 FIRST_DAY = date(2016, 6, 1)
 PLANTED = ("cnt_ma_rech90", "daily_decr30", "last_rech_date_ma")
 CONSTANT, NEVER_FILLED = "cnt_da_rech30", "last_rech_date_da"
+HEADER = ",".join(p.SOURCE_COLUMNS)
 
 
 def _days(random: np.random.Generator, rows: int, span: int, first: date = FIRST_DAY) -> list[date]:
@@ -85,6 +88,19 @@ def raw_rows(*changes: dict) -> pa.Table:
     return pa.Table.from_pylist(rows, raw_loans(10).schema)
 
 
+def csv_line(**changes: object) -> str:
+    cells = raw_rows({}).to_pylist()[0] | changes
+    return ",".join(str(cells[name]) for name in p.SOURCE_COLUMNS)
+
+
+def plain_loans(**columns: list) -> pa.Table:
+    """A ``loan_features`` table of repaid loans on the first day with 1 for every predictor, but for ``columns``."""
+    rows = len(next(iter(columns.values())))
+    ordinary = dict.fromkeys(p.PREDICTORS, 1) | {p.DATE: FIRST_DAY, p.TARGET: 0}
+    cells = {name: [value] * rows for name, value in ordinary.items()} | {p.ROW_ID: range(rows)} | columns
+    return pa.table(cells, model_ready_loans(10).schema)
+
+
 def score_log(rows: int, seed: int = 3) -> pa.Table:
     """Logged scores of a smooth model, of a coarse one that hits 0 and 1, and of one that saw no delinquency."""
     random = np.random.default_rng(seed)
@@ -138,6 +154,28 @@ def package(loans: pa.Table, trees: int = 5, depth: int = 4, seed: int = 4) -> d
     }
 
 
+def stump(version: str = p.DEPLOYED_VERSION, threshold: float = 5) -> dict:
+    """A package that scores 0.4 up to ``threshold`` top-ups in 90 days and 0.1 above, and fills any gap with 3."""
+    split = {"node": 0, "feature": "cnt_ma_rech90", "threshold": threshold, "left_node": 1, "right_node": 2, "cover": 2}
+    leaves = [{"node": 1, "probability": 0.4, "cover": 1}, {"node": 2, "probability": 0.1, "cover": 1}]
+    return {
+        "artifact_version": version,
+        "model_name": "stump",
+        "features": [{"name": name, "fill_value": 3.0} for name in p.SCORING_FEATURES],
+        "nodes": [node | {"tree": 0} for node in (split, *leaves)],
+        "knots": [{"raw": end, "calibrated": end} for end in (0.0, 1.0)],
+    }
+
+
+def retraining_policy(folder: Path, minimum_rows: int) -> str:
+    """The path of a policy whose Brier gate no model can pass."""
+    gates = {"minimum_roc_auc": 0.8, "minimum_top20_capture": 0.5, "maximum_brier_score": 0.001}
+    evaluation = {"new_batch_validation_fraction": 0.3, "random_state": 42, **gates}
+    policy = {"retraining": {"trigger": {"minimum_new_labelled_rows": minimum_rows}, "evaluation": evaluation}}
+    (folder / "policy.json").write_text(json.dumps(policy))
+    return str(folder / "policy.json")
+
+
 def package_table(*packages: dict) -> pa.Table:
     whole = dict.fromkeys(("tree", "node", "left_node", "right_node"), pa.int32())
     real = dict.fromkeys(("threshold", "cover", "probability"), pa.float64())

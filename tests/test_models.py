@@ -2,7 +2,6 @@
 
 import json
 from dataclasses import replace
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,18 +11,21 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from duewatch import portfolio as p
-from duewatch.errors import InputRefused, TooLarge
-from duewatch.models import blocks, forest
-from duewatch.models.boosting import BoostingSettings, fit_boosted_trees
-from duewatch.models.forest import ForestSettings, fit_forests
+from duewatch.errors import InputRefused
+from duewatch.functions.probability import seeded_uniform
+from duewatch.models import forest
+from duewatch.models.boosting import BoostingSettings, fit_boosted_trees, tree_draws
+from duewatch.models.forest import ForestSettings, bootstrap, fit_forests
 from duewatch.models.logistic import LogisticSettings
 from duewatch.models.preprocessing import TrainingSet, training_sets
+from duewatch.models.samples import Samples
 from duewatch.models.trees import TreeEnsemble
-from duewatch.models.trials import Study, Trial
+from duewatch.models.trials import PLATT, Study, Trial, train_package
 from duewatch.operators.splits import Split
 from duewatch.plans import training
 from duewatch.plans.inputs import training_rows
-from duewatch.sources.packages import load_package
+from duewatch.sources import packages
+from duewatch.sources.packages import load_package, save_package
 from tests import brute_force, made_up
 from tests.support import as_pandas, assert_same_rows, data_folder, during, read_frame, read_table, report, stored
 
@@ -70,10 +72,20 @@ def members(trees: TreeEnsemble, values: np.ndarray, node: int, reached: np.ndar
         yield from members(trees, values, right, reached & goes_right)
 
 
-def possible_sides(values: np.ndarray, training_set: TrainingSet, reached: np.ndarray):
-    for column, facts in zip(values.T, training_set.facts.values(), strict=True):
-        for point in facts.split_points:
-            yield reached & (column <= point), reached & (column > point)
+@pytest.fixture(scope="module")
+def coarse(rows) -> tuple:
+    """Rows with so few distinct values that any of them can be a cut: the frame, its set, and both in sample order."""
+    rounded = rows.withColumns({name: F.round(8 * F.asinh(name)) for name in FEATURES})
+    (training_set,) = training_sets(rounded, [p.DEVELOPMENT], FEATURES)
+    train = as_pandas(rounded.where(p.DEVELOPMENT.contains("day")).orderBy(seeded_uniform(0, "row_id")))
+    values = train[FEATURES].fillna(train[FEATURES].median()).to_numpy()
+    return rounded, training_set, values, train.outcome.to_numpy()
+
+
+def possible_sides(values: np.ndarray, statistics: np.ndarray) -> np.ndarray:
+    """Sides by statistics by cuts: the sums left and right of every value of every column."""
+    left = statistics @ np.hstack([column[:, None] <= np.unique(column) for column in values.T])
+    return np.array([left, statistics.sum(axis=1, keepdims=True) - left])
 
 
 def test_training_statistics_match_pandas(rows, loans):
@@ -88,52 +100,75 @@ def test_training_statistics_match_pandas(rows, loans):
     assert found.facts[made_up.CONSTANT].deviation == found.facts[made_up.NEVER_FILLED].deviation == 0
 
 
-def test_a_forest_tree_takes_the_split_of_least_impurity(rows, loans, development, monkeypatch):
-    monkeypatch.setattr(forest, "ROW_SHARE", 1.0)
-    settings = ForestSettings(trees=1, max_depth=3, min_leaf_rows=40, features_per_split=len(FEATURES))
-    ((tree,),) = fit_forests(rows, [(development, settings)])
-    train = during(loans, p.DEVELOPMENT)
-    values, outcomes = train[FEATURES].fillna(development.fill_values).to_numpy(), train[p.TARGET].to_numpy()
-    weights = brute_force.balanced_weights(outcomes)
-
-    def rate(reached: np.ndarray) -> float:
-        return np.average(outcomes[reached], weights=weights[reached])
-
-    def impurity(sides) -> float:
-        return sum(weights[side].sum() * rate(side) * (1 - rate(side)) for side in sides)
-
-    reaching = dict(members(tree, values, 0, np.ones(len(train), bool)))
-    assert len(reaching) > 7
-    for node, reached in reaching.items():
-        assert tree.cover[node] == reached.sum() >= 40
-        assert tree.value[node] == approx(rate(reached))
-        if tree.children[node, 0] != node:
-            allowed = [sides for sides in possible_sides(values, development, reached) if min(map(np.sum, sides)) >= 40]
-            assert impurity([reaching[child] for child in tree.children[node]]) == approx(min(map(impurity, allowed)))
-
-
-def test_boosted_leaves_are_newton_steps_on_the_earlier_trees(rows, loans, development):
-    settings = BoostingSettings(trees=6, max_depth=2, row_sampling=1, feature_sampling=1, trees_per_scan=1)
-    (trees,) = fit_boosted_trees(rows, [(development, settings)])
-    train = during(loans, p.DEVELOPMENT)
-    values, outcomes = train[FEATURES].fillna(development.fill_values).to_numpy(), train[p.TARGET].to_numpy()
-    weights, margin = np.where(outcomes, development.negatives / development.positives, 1), np.zeros(len(train))
-    for root in trees.roots:
-        chance = brute_force.sigmoid(margin)
-        gradient, hessian = weights * (chance - outcomes), weights * chance * (1 - chance)
-        for node, reached in members(trees, values, root, np.ones(len(train), bool)):
+def test_every_forest_split_has_the_least_impurity_on_its_bootstrap(coarse):
+    rounded, training_set, values, outcomes = coarse
+    settings = ForestSettings(trees=3, max_depth=4, min_leaf_rows=40, features_per_split=len(FEATURES))
+    trees = next(fit_forests(rounded, [(training_set, settings)]))[0]
+    for number, root in enumerate(trees.roots):
+        draws, _ = bootstrap(settings, number, len(values))
+        assert draws.sum() == len(values) and (draws == 0).mean() == approx(1 / np.e, abs=0.03)
+        classes = np.array([draws * (1 - outcomes), draws * outcomes])
+        statistics = np.vstack([classes / classes.sum(axis=1, keepdims=True), draws > 0])
+        reaching = dict(members(trees, values, root, draws > 0))
+        assert len(reaching) > 15
+        for node, reached in reaching.items():
+            negatives, positives, size = statistics @ reached
+            assert trees.cover[node] == size >= 40 and trees.value[node] == approx(positives / (negatives + positives))
+            if trees.children[node, 0] != node:
+                taken = np.array([statistics @ reaching[child] for child in trees.children[node]])[..., None]
+                sides = possible_sides(values[reached], statistics[:, reached])
+                allowed = sides[..., (sides[:, 2] >= 40).all(axis=0)]
+                impurities = [(s[:, 0] * s[:, 1] / (s[:, 0] + s[:, 1])).sum(axis=0).min() for s in (taken, allowed)]
+                assert impurities[0] == approx(impurities[1])
+
+
+def test_every_boosted_split_has_the_best_gain_given_all_earlier_trees(coarse):
+    (rounded, training_set, values, outcomes), settings = coarse, BoostingSettings(trees=40)
+    (trees,) = fit_boosted_trees(rounded, [(training_set, settings)])
+    weights, margin = np.where(outcomes, (1 - outcomes).sum() / outcomes.sum(), 1), np.zeros(len(values))
+
+    def merit(sides: np.ndarray) -> np.ndarray:
+        return (sides[:, 0] ** 2 / (sides[:, 1] + settings.leaf_penalty)).sum(axis=0)
+
+    for number, root in enumerate(trees.roots):
+        (features, is_drawn), chance = tree_draws(settings, number, *values.T.shape), brute_force.sigmoid(margin)
+        assert len(features) == 10 and is_drawn.mean() == approx(0.85, abs=0.03)
+        derivatives = weights * is_drawn * np.array([chance - outcomes, chance * (1 - chance)])
+        reaching, depths = dict(members(trees, values, root, np.ones(len(values), bool))), {root: 0}
+        for node, reached in reaching.items():
+            sides = possible_sides(values[reached][:, features], derivatives[:, reached])
+            whole = derivatives @ reached
+            best = merit(sides[..., (sides[:, 1] >= settings.min_child_weight).all(axis=0)]).max(initial=0)
             if trees.children[node, 0] == node:
-                assert hessian[reached].sum() >= settings.min_child_weight
-                step = -gradient[reached].sum() / (hessian[reached].sum() + settings.leaf_penalty)
-                assert trees.value[node] == approx(settings.learning_rate * step, abs=1e-4)
+                assert whole[1] >= settings.min_child_weight
+                assert depths[node] == settings.max_depth or best <= merit(whole[None]) + 1e-6
+                assert trees.value[node] == approx(-settings.learning_rate * whole[0] / (whole[1] + 1))
                 margin[reached] += trees.value[node]
+            else:
+                depths |= dict.fromkeys(trees.children[node], depths[node] + 1)
+                assert merit(np.array([derivatives @ reaching[side] for side in trees.children[node]])) == approx(best)
     assert trees.predict(values) == approx(margin)
 
 
+def test_a_rare_risky_value_is_split_off(rows):
+    is_rare = (F.col("row_id") % 100 == 0).cast("int")
+    planted = rows.withColumns({"aon": 1.0 - is_rare, "outcome": F.greatest("outcome", is_rare)})
+    settings = ForestSettings(trees=30, min_leaf_rows=5)
+    trees = next(fit_forests(planted, [(training_sets(planted, [p.DEVELOPMENT], ["aon"])[0], settings)]))[0]
+    assert trees.predict(np.array([[0.0], [1.0]])) == approx([1.0, 0.5], abs=0.03)
+
+
+def test_bins_that_a_frequent_value_frees_go_to_the_other_values(spark):
+    value = "CASE WHEN id < 1000 THEN id - 500.5 WHEN id < 9000 THEN 0 END AS x"
+    rows = spark.range(10_000).selectExpr("DATE '2016-06-01' AS day", "0 AS outcome", value)
+    (training_set,) = training_sets(rows, [p.DEVELOPMENT], ["x"])
+    filled = np.append(np.arange(1_000) - 500.5, np.zeros(9_000))
+    for bins in (20, 255):
+        sizes = np.sort(np.bincount(training_set.thresholds(bins)[0].searchsorted(filled)))
+        assert 0.9 * bins <= len(sizes) <= bins and sizes[-1] == 9_000 and sizes[-2] <= 2 * 1_000 / bins
+
+
 def test_models_do_not_depend_on_how_the_work_is_divided(rows, small_scores, monkeypatch):
-    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 500)
-    monkeypatch.setattr(blocks, "FAN_IN", 3)
-    monkeypatch.setattr(forest, "CELLS_PER_SCAN", 15_000)
     monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", 700)
     assert_same_rows(small_study(rows.repartition(5)).raw_scores, small_scores)
 
@@ -147,9 +182,16 @@ def test_later_rows_never_influence_a_fit(rows, small_scores):
     assert_same_rows(found, expected)
 
 
-def test_trees_too_large_to_broadcast_are_refused(rows, development):
-    with pytest.raises(TooLarge):
-        next(fit_forests(rows, [(replace(development, negatives=10**10), ForestSettings(max_depth=None))]))
+def test_trees_are_fitted_on_one_bounded_sample_and_score_every_row(rows, loans, development):
+    settings = ForestSettings(trees=20, max_depth=None, min_leaf_rows=10, max_rows=500)
+    requests = [(development.using(FEATURES[:5]), settings), (development, BoostingSettings(max_rows=500))]
+    (sample,), (again,) = (Samples(each, requests).shared.values() for each in (rows, rows.repartition(3)))
+    assert sample.value.shape == (13, 500) and (sample.value == again.value).all()
+    assert settings.most_nodes(10**12) == 100
+
+    study = Study(rows, [Trial("bounded", settings, p.SCORING_FEATURES, Split.expanding(p.HOLDOUT))])
+    scores = as_pandas(study.raw_scores, "row_id")
+    assert_beats_simple_ranking(scores.outcome, scores.score, during(loans, p.HOLDOUT).cnt_ma_rech90)
 
 
 def test_a_study_survives_missing_rows_and_classes(rows):
@@ -201,6 +243,23 @@ def test_a_trained_package_scores_as_stored_and_detects_tampering(spark, portfol
         load_package(spark, str(changed))
 
 
+def test_saving_changes_no_score_and_never_harms_an_earlier_package(spark, rows, tmp_path, monkeypatch):
+    train, calibration = (rows.where(period.contains("day")) for period in (p.TRAINING, p.CALIBRATION))
+    package, _ = train_package(train, calibration, FEATURES, SMALL_MODELS["boosted"], "1", PLATT)
+    first, second, newer = str(tmp_path / "1"), str(tmp_path / "2"), replace(package, artifact_version="2")
+    assert save_package(spark, package, first) == save_package(spark, package, first)
+    with pytest.raises(InputRefused, match="another package"):
+        save_package(spark, newer, first)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(packages, "publish", lambda *_: 1 / 0)
+        save_package(spark, newer, second)
+    assert packages.package_digest(spark, second) is None
+
+    scores = as_pandas(load_package(spark, first).score(calibration), "row_id")
+    assert scores.equals(as_pandas(package.score(calibration), "row_id"))
+    assert scores.score.to_numpy() == approx(brute_force.platt(scores.raw_score, scores.outcome, scores.raw_score))
+
+
 def test_training_without_a_calibration_week_is_refused(spark, portfolio, tmp_path):
     loans = read_table(portfolio, "loan_features")
     early = loans.filter(pa.array([day <= p.TRAINING.end for day in loans[p.DATE].to_pylist()]))
@@ -219,16 +278,9 @@ def test_raw_to_scores_covers_every_later_usable_loan(spark, portfolio, tmp_path
     assert_beats_simple_ranking(holdout[p.TARGET], holdout.calibrated_probability, raw.cnt_ma_rech90[holdout.index])
 
 
-def write_policy(folder: Path, minimum_rows: int) -> str:
-    gates = {"minimum_roc_auc": 0.8, "minimum_top20_capture": 0.5, "maximum_brier_score": 0.001}
-    evaluation = {"new_batch_validation_fraction": 0.3, "random_state": 42, **gates}
-    policy = {"retraining": {"trigger": {"minimum_new_labelled_rows": minimum_rows}, "evaluation": evaluation}}
-    (folder / "policy.json").write_text(json.dumps(policy))
-    return str(folder / "policy.json")
-
-
 def test_a_failing_candidate_is_saved_for_review_and_not_promoted(spark, portfolio, loans, tmp_path):
-    result = training.governed_retraining(spark, portfolio, str(tmp_path), write_policy(tmp_path, 1_350)).first()
+    policy = made_up.retraining_policy(tmp_path, 1_350)
+    result = training.governed_retraining(spark, portfolio, str(tmp_path), policy).first()
     new = read_frame(portfolio, "new_loans").dropna(subset=[p.TARGET]).drop_duplicates(p.LOAN_ID)
     validation = new.sort_values([p.DATE, p.LOAN_ID]).iloc[len(new) * 7 // 10 :]
     assert (result.status, result.new_rows, result.validation_rows) == ("failed_gates", 1_350, len(validation))
@@ -245,6 +297,7 @@ def test_a_failing_candidate_is_saved_for_review_and_not_promoted(spark, portfol
 
 
 def test_a_batch_that_is_too_small_is_refused(spark, portfolio, tmp_path):
-    result = training.governed_retraining(spark, portfolio, str(tmp_path), write_policy(tmp_path, 1_351)).first()
+    policy = made_up.retraining_policy(tmp_path, 1_351)
+    result = training.governed_retraining(spark, portfolio, str(tmp_path), policy).first()
     assert tuple(result) == ("refused", 1_350, *[None] * 8)
     assert not (tmp_path / "candidates").exists()

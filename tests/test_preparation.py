@@ -13,15 +13,9 @@ from duewatch.operators import validation
 from duewatch.plans import etl, populations, preparation, quality
 from duewatch.sources.audit_log import read_log
 from tests import made_up
+from tests.made_up import HEADER, csv_line
 from tests.support import as_pandas, assert_same_rows, data_folder, read_table, report, stored
 
-HEADER = ",".join(p.SOURCE_COLUMNS)
-
-
-def csv_line(**changes: object) -> str:
-    cells = made_up.raw_rows({}).to_pylist()[0] | changes
-    return ",".join(str(cells[name]) for name in p.SOURCE_COLUMNS)
-
 
 def test_cleaning_blanks_cells_and_then_drops_copies(spark, tmp_path):
     alike_once_blanked = [{p.CUSTOMER: "222", "aon": value} for value in (6e5, 7e5)]
@@ -82,6 +76,16 @@ def test_files_in_a_folder_read_like_their_contents_in_a_table(spark, tmp_path):
     assert sorted(stored(tmp_path, "rejected_lines").reason) == ["bad_header", "bad_width", "bad_width"]
 
 
+def test_files_of_the_same_name_in_two_subfolders_stay_apart(spark, tmp_path):
+    names = ["day=1/loans.csv", "day=2/loans.csv", "more 100%/B.CSV"]
+    for number, name in enumerate(names):
+        (tmp_path / "a b" / name).parent.mkdir(parents=True)
+        (tmp_path / "a b" / name).write_text("\n".join([HEADER, *(csv_line(aon=3 * number + n) for n in (1, 2, 3))]))
+    lines = as_pandas(preparation.csv_ingest(spark, "", landing_dir=str(tmp_path / "a b")), p.SOURCE_ROW)
+    assert lines.index.tolist() == lines.aon.tolist() == list(range(1, 10))
+    assert list(zip(lines.file_name, lines.line_no, strict=True)) == [(name, n) for name in names for n in (1, 2, 3)]
+
+
 def test_rules_treat_nan_and_absent_columns_as_missing(spark):
     frame = spark.createDataFrame(pa.table({"x": [1.0, -1.5, float("nan"), None], "flag": [1, 1, 0, 2]}))
     rules = [validation.not_null("x"), validation.non_negative("x"), validation.integer("x"), validation.integral("x")]
@@ -111,8 +115,8 @@ def test_a_failed_gate_leaves_the_published_table_alone(spark, portfolio, tmp_pa
     assert len(stored(tmp_path, "model_ready")) == stages.rows_out[6] and len(stored(tmp_path, "interim")) == 1
 
     events = as_pandas(read_log(spark, f"{paths[2]}/audit_log"))
-    expected = {"stage_finished": 9, "run_started": 2, "run_completed": 1, "run_failed": 1}
-    assert events.event_type.value_counts().to_dict() == expected
+    assert events.event_type.value_counts().to_dict() == {"stage_finished": 9, "etl_run": 4}
+    assert sorted(events.status[events.event_type == "etl_run"]) == ["completed", "failed", "started", "started"]
     assert not events.details.str.contains("customer-").any()
 
 

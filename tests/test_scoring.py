@@ -14,7 +14,8 @@ from duewatch.errors import InputRefused
 from duewatch.models.package import CALIBRATED_PROBABILITY, RAW_PROBABILITY
 from duewatch.plans import outcomes, records, scoring
 from duewatch.sources.audit_log import AuditTrail, read_log
-from duewatch.sources.storage import checkpoint, matching_paths, materialize, shared_folder, temporary_stages
+from duewatch.sources.batch_table import BatchTable
+from duewatch.sources.storage import matching_paths, materialize, removes_stages, shared_folder, temporary_stages
 from duewatch.sources.tables import read_csv
 from tests import brute_force
 from tests.support import as_pandas, assert_same_rows, data_folder, read_frame, read_table, stored
@@ -120,12 +121,32 @@ def test_outcome_deliveries_merge_in_any_order_and_any_number_of_times(spark, tm
     assert set(stored(tmp_path / "merged", "reports_set_aside").reason) == {"unmatched", "empty", "premature"}
 
 
+def test_a_report_that_comes_before_its_loan_counts_once_the_loan_does(spark, tmp_path):
+    loans = pa.table({p.LOAN_ID: [1, 2], p.DATE: [date(2016, 7, 27)] * 2, p.TARGET: pa.nulls(2, pa.int32())})
+    reports = pa.table({p.LOAN_ID: [2, 3], "reported_at": [NOON] * 2, p.TARGET: pa.array([1, 1], pa.int32())})
+    for name, delivery in (("first", (loans[:1], reports)), ("second", (loans[1:], reports[:0]))):
+        data = data_folder(tmp_path / name, new_loans=delivery[0], outcome_updates=delivery[1])
+        merged = outcomes.outcome_merge(spark, data, str(tmp_path))
+    assert sorted(merged.select(p.LOAN_ID, p.TARGET, "action").collect()) == [(1, None, "untouched"), (2, 1, "filled")]
+    set_aside = BatchTable(spark, str(tmp_path / "reports_set_aside"), outcomes.REPORT_COLUMNS).read()
+    assert sorted(set_aside.select(p.LOAN_ID, "reason").collect()) == [(2, "applied_later"), (3, "unmatched")]
+
+
+def test_a_job_removes_all_its_stages_but_those_that_its_result_reads(spark):
+    stages = f"{shared_folder(spark)}/stage-*"
+    before = matching_paths(spark, stages)
+    with temporary_stages(spark):
+        result = removes_stages(lambda session: materialize(materialize(session.range(3))))(spark)
+        assert len(matching_paths(spark, stages)) == len(before) + 1 and result.count() == 3
+    assert matching_paths(spark, stages) == before
+
+
 def test_only_intermediate_results_made_inside_a_block_are_removed(spark):
     kept = materialize(spark.range(3))
     everything = f"{shared_folder(spark)}/*"
     before = set(matching_paths(spark, everything))
     with temporary_stages(spark):
-        side_by_side(spark, lambda: materialize(kept), lambda: checkpoint(kept))
+        side_by_side(spark, lambda: materialize(kept), lambda: materialize(kept))
         made = set(matching_paths(spark, everything)) - before
     assert len(made) == 2 and not made & set(matching_paths(spark, everything))
     assert kept.count() == 3

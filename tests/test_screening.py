@@ -109,14 +109,25 @@ def fold_design(loans: pd.DataFrame, fold) -> tuple[np.ndarray, np.ndarray, np.n
     return values, outcomes, brute_force.balanced_weights(outcomes)
 
 
+def best_c(values: np.ndarray, outcomes: np.ndarray, weights: np.ndarray, parts: np.ndarray) -> float:
+    def held_out_auc(c: float, held: np.ndarray) -> float:
+        fit = brute_force.sparse_logistic(values[~held], outcomes[~held], weights[~held], 1 / c)
+        return brute_force.roc_auc(outcomes[held], values[held] @ fit[1:])
+
+    return max(C_GRID, key=lambda c: round(sum(held_out_auc(c, parts == part) for part in range(3)), 10))
+
+
 def test_l1_coefficients_meet_the_conditions_of_the_optimum(spark, portfolio, loans):
+    dealt = FoldSelection(training_rows(spark, portfolio), p.CALENDAR_FOLDS, made_up.PLANTED, p.SEED)
+    parts = as_pandas(dealt.rows, "row_id").part
     found = as_pandas(selection.l1_selection(spark, portfolio), "fold", "feature")
     for fold in p.CALENDAR_FOLDS:
         (values, outcomes, weights), fit = fold_design(loans, fold), found.loc[fold.name].loc[PREDICTORS]
         chances = brute_force.sigmoid(values @ fit.coefficient + fit.intercept.max())
         errors = fit.chosen_c.max() * weights * (chances - outcomes)
         slopes = errors @ values
-        assert fit.chosen_c.max() in C_GRID and fit.selected[list(made_up.PLANTED)].all()
+        assert fit.chosen_c.max() == best_c(values, outcomes, weights, parts[during(loans, fold).index].to_numpy())
+        assert fit.selected[list(made_up.PLANTED)].all()
         assert errors.sum() == approx(0, abs=1e-6) and (np.abs(slopes[~fit.selected]) <= 1 + 1e-6).all()
         assert slopes[fit.selected] == approx(-np.sign(fit.coefficient[fit.selected]).to_numpy(), abs=1e-5)
 

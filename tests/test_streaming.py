@@ -1,13 +1,19 @@
 """Streams give the batch answer however their input is split, repeated, reordered or interrupted."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from duewatch import portfolio as p
 from duewatch.cli import jobs
+from duewatch.operators import distribution, frozen_reference
+from duewatch.operators.drift import DriftLimits
 from duewatch.sources.batch_table import BatchTable
-from tests.support import as_pandas, assert_same_rows, by_sql, deliver, read_table, stored
+from tests import brute_force, made_up
+from tests.support import as_pandas, assert_same_rows, by_sql, data_folder, deliver, during, read_table, stored
 
 # Per job: the tables that arrive, whether they may be delivered again, and those that stand still.
 STREAMS = {
@@ -64,6 +70,82 @@ def test_a_landing_folder_is_ingested_file_by_file(spark, small_data, tmp_path):
     assert len(stored(tmp_path, "accepted_loans")) == as_pandas(ledger).accepted_rows.sum()
 
 
+def test_empty_upper_case_and_equally_named_files_each_get_a_ledger_row(spark, tmp_path):
+    content = f"{made_up.HEADER}\n{made_up.csv_line()}\n"
+    for files in ({"1/a.csv": content, "2/a.csv": content, "B.CSV": content, "void.csv": ""}, {"1/later void.csv": ""}):
+        for name, text in files.items():
+            (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "landing" / name).write_text(text)
+        ledger = jobs()["stream_file_ingest"](spark, "", str(tmp_path / "out"), str(tmp_path / "landing"))
+    assert sorted(ledger.select("file_name", "header_ok", "accepted_rows").collect()) == [
+        ("1/a.csv", True, 1),
+        ("1/later void.csv", False, 0),
+        ("2/a.csv", True, 1),
+        ("B.CSV", True, 1),
+        ("void.csv", False, 0),
+    ]
+
+
+def test_a_small_batch_neither_sorts_the_reference_nor_reads_other_weeks(spark, portfolio, tmp_path, monkeypatch):
+    loans = read_table(portfolio, "new_loans")[10:-10]
+    fixed = {name: read_table(portfolio, name) for name in ("loan_features", "model_packages")}
+    data = data_folder(tmp_path / "in", new_loans=loans[1:], **fixed)
+    jobs()["stream_batch_monitoring"](spark, data, str(tmp_path))
+
+    running_totals, sorted_weeks = distribution.running_totals, []
+
+    def recording(counts, *arguments):
+        sorted_weeks.append({row.batch_week for row in counts.select("batch_week").distinct().collect()})
+        return running_totals(counts, *arguments)
+
+    monkeypatch.setattr(distribution, "running_totals", recording)
+    deliver(data, "new_loans", loans[:1])
+    statuses = jobs()["stream_batch_monitoring"](spark, data, str(tmp_path))
+    assert sorted_weeks == [{loans["batch_week"][0].as_py()}]
+
+    package = brute_force.Package(fixed["model_packages"].to_pylist()[0])
+    development, found = during(fixed["loan_features"].to_pandas(), p.DEVELOPMENT), as_pandas(statuses, "batch_week")
+    for week, own in loans.to_pandas().groupby("batch_week"):
+        reference, scores = (np.array([*map(package.calibrated, package.filled(side))]) for side in (development, own))
+        cuts = np.unique(np.quantile(reference, np.arange(11) / 10))[1:-1]
+        wanted = len(own), brute_force.psi(reference, scores, cuts), brute_force.ks_statistic(reference, scores)
+        assert tuple(found.loc[week, ["row_count", "score_psi", "score_ks"]]) == pytest.approx(wanted)
+
+
+def test_a_frozen_reference_in_many_blocks_gives_the_exact_statistic(spark, tiny_blocks):
+    random = np.random.default_rng(0)
+    earlier, later = random.normal(size=400).round(1), np.append(random.normal(0.3, 2, 150).round(2), [-np.inf, np.inf])
+
+    def counted(values: np.ndarray, feature: str):
+        table = pa.table({"feature": [feature] * (len(values) + 1), "value": [*values, None]})
+        return spark.createDataFrame(table).groupBy("feature", "value").count()
+
+    summary, blocks = frozen_reference.freeze(counted(earlier, "x"))
+    arrivals = counted(later, "x").union(counted(later, "unknown")).selectExpr("*", "1 AS week")
+    limits = DriftLimits(0.1, 0.25, 2, 5)
+    found = as_pandas(frozen_reference.assess(frozen_reference.placed(arrivals, blocks), summary, "week", limits))
+    statistics = found.set_index("feature").ks_statistic
+    assert statistics["x"] == pytest.approx(brute_force.ks_statistic(earlier, later))
+    assert np.isnan(statistics["unknown"])
+
+
+def test_a_read_of_some_keys_is_filtered_in_the_scan(spark, tmp_path, capsys):
+    table = BatchTable(spark, str(tmp_path), ["id"], clustered_by="bucket")
+    for batch_id in range(2):
+        table.write(batch_id, spark.range(100).selectExpr("id", "id % 10 AS bucket", f"{batch_id} AS version"))
+    some = table.read(matching=spark.range(13, 15).selectExpr("id", "id % 10 AS bucket"))
+    assert sorted(some.collect()) == [(13, 3, 1), (14, 4, 1)]
+    some.explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(bucket, \[[34],[34]\]", capsys.readouterr().out)
+
+
+def test_amounts_add_up_the_same_across_snapshots(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), ["id"], snapshot_every=2, amount="count")
+    for batch_id in (0, 1, 2, 2, 3):
+        table.write(batch_id, spark.range(batch_id, batch_id + 2).selectExpr("id", "1L AS count"))
+    assert as_pandas(table.read(), "id")["count"].tolist() == [1, 2, 2, 2, 1]
+
+
 def test_upserts_read_the_same_across_snapshots(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), ["id"], snapshot_every=2)
     for batch_id in range(4):

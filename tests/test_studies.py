@@ -29,7 +29,7 @@ def assert_folds_are_sound(results: pd.DataFrame, loans: pd.DataFrame, calibrati
         calibration = len(during(loans, fold.days_before(calibration_days, "calibrate")))
         assert row.train_rows == len(during(loans, fold.everything_before("train"))) - calibration
         assert (row.eval_rows, row.observed_rate) == approx(tuple(during(loans, fold)[p.TARGET].agg(["count", "mean"])))
-        assert row.roc_auc > simple_auc(loans, fold) - 0.03
+        assert row.roc_auc > simple_auc(loans, fold)
 
 
 def test_results_are_the_metrics_of_each_calibrated_score(spark, portfolio):
@@ -59,6 +59,9 @@ def test_model_benchmark_ranks_families_and_logs_its_runs(spark, portfolio, loan
     assert means.sort_values("roc_auc").model_rank.tolist() == [3, 2, 1]
     leaderboard = as_pandas(records.experiment_leaderboard(spark, str(tmp_path)), "model")
     assert leaderboard.mean_roc_auc.to_numpy() == approx(means.roc_auc.to_numpy())
+    exported = as_pandas(records.experiment_export(spark, str(tmp_path)), "param__model", "param__fold")
+    assert exported.metric__ece_10bin.to_numpy() == approx(results.ece.to_numpy())
+    assert (exported.param__min_samples_leaf["forest"] == "20").all()
 
 
 def test_model_tuning_marks_the_best_of_each_family(spark, portfolio, loans, tmp_path):
