@@ -52,24 +52,24 @@ def drop_shared_lines(
     min_chars: int = 1,
     id_column: str = "doc_id",
     text_column: str = "text",
+    with_counts: bool = True,
 ) -> DataFrame:
     """Remove from every text the lines whose key is in ``min_documents`` documents or more.
 
     A line's key is the line without ASCII white space at its ends and with A to Z in lower case. Lines whose key
-    is shorter than ``min_chars`` always stay. The others keep their spelling and order, and ``n_lines`` and
-    ``n_dropped`` count the lines there were and those removed.
+    is shorter than ``min_chars`` always stay. What stays keeps its spelling and order. ``with_counts`` adds
+    ``n_lines`` and ``n_dropped``: the lines there were, and those removed.
 
     Every row comes back, with an empty text if it lost all its lines. A null text is one empty line and comes back
     empty. Documents are counted by id: rows with the same id count once, and so do all rows without one, but each
     is rebuilt from its own text. Time grows in proportion to a text's length.
     """
     lines = materialize(_hashed_lines(documents, min_chars, id_column, text_column))
-    losses = materialize(_shared_positions(lines, min_documents))
     lost = F.coalesce("lost", F.array().cast("array<int>"))
     rebuilt = (
         packed(documents, document=document_key(id_column, text_column))
-        .join(losses, "document", "left")
+        .join(_shared_positions(lines, min_documents), "document", "left")
         .withColumn("rest", evaluated_once(lines_of(F.col(ROW)[text_column]), lambda own: _reassembled(own, lost)))
     )
-    results = {text_column: F.col("rest.text"), "n_lines": F.col("rest.lines"), "n_dropped": F.size(lost).cast("long")}
-    return unpacked(rebuilt, **results)
+    counts = {"n_lines": F.col("rest.lines"), "n_dropped": F.size(lost).cast("long")} if with_counts else {}
+    return unpacked(rebuilt, **{text_column: F.col("rest.text")}, **counts)

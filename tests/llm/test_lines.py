@@ -18,7 +18,7 @@ def test_odd_rows_equal_brute_force(spark, tiny_blocks):
 
 
 def test_documents_are_counted_and_not_uses(spark):
-    rows = [(1, "twice\ntwice\ntwice\nthrice\nab"), (2, "twice\nThrice\nab"), (2, "twice\nThrice\nab"), (3, "ab\nthrice")]
+    rows = [(1, "twice\ntwice\ntwice\nthrice\nab"), *[(2, "twice\nThrice\nab")] * 2, (3, "ab\nthrice")]
     trimmed = drop_shared_lines(table(spark, rows), min_documents=3, min_chars=3)
     wanted = [(1, "twice\ntwice\ntwice\nab"), (2, "twice\nab"), (2, "twice\nab"), (3, "ab")]
     assert as_tuples(trimmed, "doc_id", "text") == wanted
