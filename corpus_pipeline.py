@@ -27,9 +27,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents share, and recount ``n_chars``. Every row stays, even if empty."""
-    trimmed = drop_shared_lines(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")), min_documents=10)
-    recounted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
-    return unpacked(trimmed, "text", **recounted)
+    trimmed = drop_shared_lines(docs, min_documents=10, with_counts=False)
+    return trimmed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else trimmed
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
