@@ -36,8 +36,12 @@ def wide_hash(text: Column) -> Column:
 
 
 def document_key(id_column: str, text_column: str) -> Column:
-    """Names a document in a join, even if its id is null or shared with another text."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("digest"))
+    """Names a document in a join, even if its id is null or shared with another text.
+
+    The digest is nullable, as it is once stored. A join would otherwise cast the key, and lose its partitioning.
+    """
+    digest = F.when(F.isnotnull(text_column), F.xxhash64(text_column))
+    return F.struct(F.col(id_column).alias("id"), digest.alias("digest"))
 
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

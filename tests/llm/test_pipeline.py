@@ -26,7 +26,8 @@ def test_jobs_equal_their_sql(spark, data, name, source):
 def test_every_stage_acts_on_what_the_one_before_it_kept(spark):
     bodies = {doc_id: prose(doc_id, 60) for doc_id in range(40)} | {40: prose(40, 50_000)}
     rows = [(n, f"{body}\n{FOOTER}", None, ["a", "b", None][n % 3], None) for n, body in bodies.items()]
-    rows += [rows[0], (50, bodies[1].upper(), "en", "a", 0), (51, FOOTER, "en", "a", 0), (None, bodies[2], "en", "b", 0)]
+    rows += [rows[0], (50, bodies[1].upper(), "en", "a", 0)]
+    rows += [(51, FOOTER, "en", "a", 0), (None, bodies[2], "en", "b", 0)]
     rejected = [(100 + n, text, "en", "a", 0) for n, text in enumerate([*ODD_TEXTS, prose(99, 30) * 4])]
     outputs = [with_clashing_columns(table(spark, rows + rejected, SCHEMA))]
     for _, stage in corpus_pipeline.STAGES:
