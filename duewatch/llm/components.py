@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from duewatch.llm.batches import in_blocks
 from duewatch.operators.joins import SALT, salt, salted_totals
 from duewatch.operators.ordering import block_rows
-from duewatch.sources.storage import materialize, stored_alone
+from duewatch.sources.storage import materialize
 
 LINKS = "high long, low long"
 
@@ -45,22 +45,21 @@ def _contracted(links: DataFrame) -> DataFrame:
     return materialize(links.mapInArrow(contract, LINKS))
 
 
-def _roots(links: DataFrame) -> DataFrame:
-    links = materialize(links)
-    while True:
-        salted = links.withColumn(SALT, salt("high", "low"))
-        ends = salted.select(F.explode(F.array("high", "low")).alias("node"), "low", SALT)
-        hooks = materialize(salted_totals(ends, "node", F.min("low").alias("root"), F.max("low").alias("rival")))
-        if hooks.where("root != rival").isEmpty():
-            return hooks.select("node", "root").distinct()
-        for end in ("high", "low"):
-            hooked = hooks.select(F.col("node").alias(end), SALT, F.col("root").alias(f"{end}_root"))
-            salted = salted.join(hooked, [end, SALT])
-        is_hook = F.col("low") == F.col("high_root")
-        moved = F.when(is_hook, F.col("high")).otherwise(F.col("high_root"))
-        links = _contracted(salted.select(moved.alias("moved"), "low_root"))
+def _moved(salted: DataFrame, hooks: DataFrame) -> DataFrame:
+    """A node's own hook now reaches one step further, and any other link joins what its two ends hooked on to."""
+    for end in ("high", "low"):
+        hooked = hooks.select(F.col("node").alias(end), SALT, F.col("root").alias(f"{end}_root"))
+        salted = salted.join(hooked, [end, SALT])
+    return salted.selectExpr("if(low = high_root, high, high_root) AS moved", "low_root")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` of the links ``(high, low)``, where ``high > low``, with the smallest ``root`` that it reaches."""
-    return stored_alone(links.sparkSession, lambda: _roots(links))
+    links = materialize(links)
+    while True:
+        salted = links.withColumn(SALT, salt("high", "low"))
+        ends = salted.select(F.explode(F.array("high", "low")).alias("node"), "low", SALT)
+        hooks = salted_totals(ends, "node", F.min("low").alias("root"), F.max("low").alias("rival"))
+        if not hooks.where("root != rival").count():
+            return ends.select("node", F.col("low").alias("root")).distinct()
+        links = _contracted(_moved(salted, hooks))

@@ -58,7 +58,7 @@ def _grouped(documents: DataFrame, method: SimHash, id_column: str, text_column:
     """Each row's ``document`` key and ``fingerprint``, and as ``root`` one fingerprint that stands for its group."""
     key, fingerprint = document_key(id_column, text_column), method.fingerprint(text_column)
     rows = materialize(documents.select(key.alias("document"), fingerprint.alias("fingerprint")))
-    links = hamming_links(materialize(rows.select("fingerprint").distinct()), method.max_distance)
+    links = hamming_links(rows.select("fingerprint").distinct(), method.max_distance)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = salted_join(rows, roots, "fingerprint", "document", "left")
     return linked.withColumn("root", F.coalesce("root", "fingerprint"))
