@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from duewatch.llm.columns import ROW, evaluated_once, or_empty, packed, unpacked, wide_hash
 from duewatch.llm.threads import reading_order
-from duewatch.operators.joins import salted_join
+from duewatch.operators.joins import SALT, salt, salted_totals
 from duewatch.sources.storage import materialize, stored_alone
 
 _MARKERS = r"^[ \t>]*>"
@@ -81,7 +81,8 @@ def _sentences(messages: DataFrame, columns: MessageColumns) -> DataFrame:
         return F.array_distinct(F.array_remove(squeezed, ""))
 
     def hashed(sentence: Column) -> Column:
-        return F.struct(wide_hash(sentence).alias("hash"), F.length(sentence).alias("chars"))
+        in_scope = F.concat_ws(" ", F.col("message.scope").cast("string"), sentence)
+        return F.struct(wide_hash(in_scope).alias("sentence"), F.length(sentence).alias("chars"))
 
     passages = evaluated_once(_parsed_lines(F.col(columns.text)), _passages)
     # A reply may quote one line of a list whose lines end without a full stop, so originals offer their lines too.
@@ -95,19 +96,22 @@ def _sentences(messages: DataFrame, columns: MessageColumns) -> DataFrame:
         .select("message", "pos", "col.level", F.transform(sentences, hashed).alias("sentences"))
         .select("message", F.struct("pos", "level", total.alias("chars")).alias("passage"), "sentences")
         .select("message", "passage", F.inline_outer("sentences"))
-        .where("hash IS NOT NULL")
-        .select("message", "passage", F.struct("message.scope", "hash").alias("sentence"), "chars")
+        .where("sentence IS NOT NULL")
     )
 
 
 def _parents(messages: DataFrame, columns: MessageColumns, min_share: float) -> DataFrame:
     sentences = materialize(_sentences(messages.where(F.isnotnull(columns.sent)), columns))
-    originals = sentences.where("passage.level = 0").groupBy("sentence").agg(F.min("message").alias("parent"))
+    salted = sentences.withColumn(SALT, salt("message"))
+    originals = salted_totals(salted, "sentence", F.expr("min(message) FILTER (WHERE passage.level = 0) AS parent"))
     evidence = F.struct(-F.col("passage.level"), "matched", "parent")
     return (
-        salted_join(sentences.where("passage.level > 0"), originals, "sentence", "message")
+        salted.where("passage.level > 0")
+        .join(originals, ["sentence", SALT])
         .where("parent.sent < message.sent")
         .distinct()
+        .drop("sentence", SALT)
+        .repartition("message")
         .groupBy("message", "passage", "parent")
         .agg(F.sum("chars").alias("matched"))
         .where(F.col("matched") >= min_share * F.col("passage.chars"))
@@ -131,9 +135,7 @@ def link_quotations(
     any other, and a null text is empty. Messages of the same time cannot quote each other and are ordered by a
     hash. Rows equal in all four columns are one message, and each of them gets its results.
     """
-    spark = messages.sparkSession
-    links = stored_alone(spark, lambda: _parents(messages, columns, min_share))
-    places = stored_alone(spark, lambda: reading_order(links))
+    places = reading_order(stored_alone(messages.sparkSession, lambda: _parents(messages, columns, min_share)))
     stripped = F.col(ROW).withField(columns.text, evaluated_once(_parsed_lines(F.col(ROW)[columns.text]), _own_words))
     return unpacked(
         packed(messages, message=columns.key()).withColumn(ROW, stripped).join(places, "message", "left"),

@@ -18,7 +18,7 @@ def _stop(message: str, replies_seen: Column) -> Column:
 
 def _walks(links: DataFrame) -> DataFrame:
     """Every stop but the first of each walk, the stop ``before`` it, and what that step adds to position and depth."""
-    replies = materialize(blockwise_row_numbers(links, ["parent"], ["message"], "number", "siblings"))
+    replies = blockwise_row_numbers(links, ["parent"], ["message"], "number", "siblings")
     answered = replies.where("number = 1").selectExpr("parent AS message", "siblings AS answers")
     down = F.struct(_stop("message", F.lit(0)), _stop("parent", F.col("number") - 1), F.lit(1), F.lit(1), "parent")
     last = _stop("message", F.coalesce("answers", F.lit(0)))
