@@ -17,6 +17,7 @@ from duewatch.llm.batches import as_lists, per_text
 from duewatch.llm.terms import Words, pair_hashes, with_pairs
 
 MAX_TEMPLATE_BYTES = 16 << 20
+_PRODUCTS_AT_ONCE = 1 << 16
 
 
 def _passage_numbers(words: Words) -> Iterator[np.ndarray]:
@@ -76,32 +77,36 @@ class LicenseMatcher:
         codes = np.minimum(cells & 0xFFFFFFFF, len(self._vocabulary))
         return cells >> 32, codes, (1 + np.log(counts)) * self._idf[codes]
 
-    def _best_templates(self, passage: np.ndarray, code: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The passages that match, with the template, the cosine and the length of the passage's vector."""
+    def _products(self, rows: np.ndarray, code: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Rows by templates: the inner products of sparse vectors, through the postings of their terms."""
+        starts, sizes = self._postings[code], self._postings[code + 1] - self._postings[code]
+        postings = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        cells = np.repeat(rows * len(self.names), sizes) + self._posted_templates[postings]
+        terms = np.repeat(weight, sizes) * self._posted_weights[postings]
+        return np.bincount(cells, terms, (rows[-1] + 1) * len(self.names)).reshape(-1, len(self.names))
+
+    def _best_templates(self, passage: np.ndarray, code: np.ndarray, weight: np.ndarray) -> Iterator[tuple]:
+        """In portions of bounded work: the passages that match, and their templates, cosines and vector lengths."""
         known = code < len(self._vocabulary)
         lengths = np.sqrt(np.bincount(passage, weight**2))
         # No cosine exceeds the part of a vector's length that lies in known terms, which rules out nearly all prose.
         possible = np.sqrt(np.bincount(passage, weight**2 * known)) >= self.min_cosine * lengths
         cells = np.flatnonzero(known & possible[passage])
-
-        starts, sizes = self._postings[code[cells]], np.diff(self._postings)[code[cells]]
-        postings = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        cells = np.repeat(cells, sizes)
-        pairs, pair = np.unique((passage[cells] << 32) | self._posted_templates[postings], return_inverse=True)
-        passages, templates = pairs >> 32, pairs & 0xFFFFFFFF
-        cosines = (np.bincount(pair, weight[cells] * self._posted_weights[postings]) / lengths[passages]).round(12)
-
-        order = np.lexsort((-cosines, passages))
-        best = order[(np.diff(passages[order], prepend=-1) != 0) & (cosines[order] >= self.min_cosine)]
-        return passages[best], templates[best], cosines[best], lengths[passages[best]]
+        work = np.bincount(passage[cells], np.diff(self._postings)[code[cells]], len(lengths))
+        portions = (np.cumsum(work + len(self.names) * possible) // _PRODUCTS_AT_ONCE)[passage[cells]]
+        for some in np.split(cells, np.flatnonzero(np.diff(portions, prepend=-1)))[1:]:
+            passages, rows = np.unique(passage[some], return_inverse=True)
+            cosines = (self._products(rows, code[some], weight[some]) / lengths[passages, None]).round(12)
+            close = cosines.max(axis=1) >= self.min_cosine
+            yield passages[close], cosines[close].argmax(axis=1), cosines[close].max(axis=1), lengths[passages[close]]
 
     def _match(self, texts: pa.Array) -> pa.ListArray:
         words, found = Words(texts), []
         codes = self._codes(words)
         for numbers in _passage_numbers(words):
-            passages, templates, cosines, lengths = self._best_templates(*self._weights(*codes, numbers))
-            owners = words.owners[np.searchsorted(numbers, passages)]
-            found += zip(owners, -(cosines * lengths).round(9), self.names[templates], -cosines, strict=True)
+            for passages, templates, cosines, lengths in self._best_templates(*self._weights(*codes, numbers)):
+                owners = words.owners[np.searchsorted(numbers, passages)]
+                found += zip(owners, -(cosines * lengths).round(9), self.names[templates], -cosines, strict=True)
         strongest: dict[tuple[int, str], float] = {}
         for owner, _, name, negated in sorted(found):
             strongest.setdefault((owner, name), -negated)
