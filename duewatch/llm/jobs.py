@@ -13,13 +13,15 @@ from duewatch.llm.batches import list_offsets, raw_bytes
 from duewatch.llm.bpe import BytePairCodec
 from duewatch.llm.columns import word_count
 from duewatch.llm.importance import fit_importance, resample
+from duewatch.llm.licenses import scan_licenses
 from duewatch.llm.lines import drop_shared_lines
 from duewatch.llm.mixing import Mixture, plan_mix
 from duewatch.llm.neighbours import nearest_neighbours
+from duewatch.llm.quotations import as_conversations, link_quotations
 from duewatch.llm.repetition import judge_repetition
 from duewatch.llm.simhash import near_duplicate_groups
 from duewatch.llm.toxicity import fit_toxicity
-from duewatch.sources.storage import materialize
+from duewatch.sources.storage import materialize, removes_stages
 from duewatch.sources.tables import load
 
 MIXTURE = Mixture(weights=(5, 2, 1), budget=1.0, max_copies=3)
@@ -69,6 +71,18 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@removes_stages
+def quoted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the threads of ``conversations`` from what its messages quote, as chats without the quotations."""
+    messages = load(spark, data_dir, "conversations", ("conv_id", "turn", "role", "text"))
+    return as_conversations(link_quotations(messages))
+
+
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every row of ``files`` the licence that it states, or inherits from the nearest licence file above it."""
+    return scan_licenses(load(spark, data_dir, "files", ("doc_id", "path", "text")))
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER) -> DataFrame:
     """Encode and decode every document, and return its token count with digests of the ids and the decoded text."""
     tokens = checked_tokens(BytePairCodec(spark, tokenizer), "text", with_ids=False)
@@ -87,6 +101,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+@removes_stages
 def source_mix(spark: SparkSession, data_dir: str, mixture: Mixture = MIXTURE) -> DataFrame:
     """Say how many words a mix of the sources takes from each document, beside its source's size and target."""
     measures = word_count("text").alias("size"), mix_identity().alias("identity")
@@ -101,6 +116,7 @@ def line_dedup(spark: SparkSession, data_dir: str, min_documents: int = 10) -> D
     return trimmed.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+@removes_stages
 def quality_resampling(
     spark: SparkSession, data_dir: str, keep: float = 0.9, max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:
@@ -113,6 +129,7 @@ def quality_resampling(
     return resample(documents, model, keep)
 
 
+@removes_stages
 def toxicity_scores(
     spark: SparkSession, data_dir: str, threshold: float = 0.7, max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:

@@ -6,11 +6,12 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from duewatch import cli
 from duewatch.llm import jobs
 from duewatch.llm.definitions import definition
 from duewatch.sources.storage import materialize
 from tests.llm.made_up import CLASHING, ODD_TEXTS, as_tuples, prose, table, with_clashing_columns
-from tests.support import assert_same_rows, data_folder, read_table
+from tests.support import assert_same_rows, data_folder, read_table, stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = "Subscribe to our newsletter today and never again miss any of our offers."
@@ -58,3 +59,14 @@ def test_an_empty_table_runs_through_all_stages(spark, small_data, tmp_path):
     empty = pa.Table.from_pylist([], read_table(small_data, "documents").schema)
     result = corpus_pipeline.run(spark, data_folder(tmp_path, documents=empty))
     assert result.isEmpty() and {"doc_id", "source", "token_ids"} <= set(result.columns)
+
+
+def test_corpus_jobs_run_from_the_command_line(spark, tmp_path):
+    # A repository and a chat that are made up for the test.
+    files = pa.table({"doc_id": [1, 2], "path": ["LICENSE", "a.py"], "text": ["Released under the MIT License.", ""]})
+    turns = pa.table({"conv_id": [1, 1], "turn": [0, 1], "role": ["ann", "bob"], "text": ["Tea?", "> Tea?\nYes."]})
+    data = data_folder(tmp_path / "in", files=files, conversations=turns)
+    for job in ("file_licenses", "quoted_conversations"):
+        assert cli.main([job, data, "--save", str(tmp_path / job)], [jobs]) == 0
+    assert stored(tmp_path, "file_licenses").license.tolist() == ["MIT", "MIT"]
+    assert stored(tmp_path, "quoted_conversations").chat.tolist() == ["<|ann|>\nTea?\n<|bob|>\nYes."]
