@@ -87,11 +87,15 @@ def threshold_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @removes_stages
 def threshold_tradeoff(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = p.OPERATING_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = p.OPERATING_THRESHOLD,
+    package_path: str | None = None,
 ) -> DataFrame:
     """Set workload against precision and recall for the deployed model, marking the row nearest ``threshold``."""
     holdout = model_ready(spark, data_dir).where(p.HOLDOUT.contains(p.DATE))
-    scored = deployed_package(spark, data_dir).score(holdout).withColumnRenamed(p.TARGET, "outcome")
+    scored = deployed_package(spark, data_dir, package_path).score(holdout).withColumnRenamed(p.TARGET, "outcome")
     percent = item_at(THRESHOLD_PERCENTS, "step")
     nearest = min(THRESHOLD_PERCENTS, key=lambda candidate: abs(candidate / 100 - threshold))
     grid = metrics.threshold_grid(scored, [candidate / 100 for candidate in THRESHOLD_PERCENTS]).select(

@@ -178,10 +178,14 @@ def monitoring_run(
 
 @removes_stages
 def second_opinion_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy_path: str | None = None,
+    package_path: str | None = None,
 ) -> DataFrame:
     """Repeat the drift test with equal-width bins, to see which alarms depend on the choice of bins."""
-    scored = deployed_package(spark, data_dir).score(_monitored_loans(spark, data_dir))
+    scored = deployed_package(spark, data_dir, package_path).score(_monitored_loans(spark, data_dir))
     counts = _holdout_against_development(scored, MONITORED)
     limit = monitoring_policy(spark, policy_path).drift.psi_watch
     by_deciles, by_width = (holds(F.col(name) >= limit) for name in ("decile_psi", "equal_width_psi"))
@@ -276,10 +280,10 @@ def late_feature_quality(
     return table
 
 
-def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_distribution(spark: SparkSession, data_dir: str, package_path: str | None = None) -> DataFrame:
     """Summarise the deployed model's scores on holdout loans and on the late loans, side by side."""
     loans = tag_periods(usable_loans(spark, data_dir), p.DATE, (p.HOLDOUT, p.LATE), "population")
-    scored = deployed_package(spark, data_dir).score(loans)
+    scored = deployed_package(spark, data_dir, package_path).score(loans)
     scores = materialize(scored.select("population", clip_probability(SCORE).alias(SCORE)))
     moments = scores.groupBy("population").agg(
         F.count("*").alias("row_count"), F.avg(SCORE).alias("mean_score"), F.stddev_pop(SCORE).alias("std_score")

@@ -49,10 +49,12 @@ def batch_scoring(
 
 
 @removes_stages
-def request_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def request_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, package_path: str | None = None
+) -> DataFrame:
     """Answer each JSON request once, with its scores or with the reason for refusing it."""
     requests = spread(load(spark, data_dir, "score_requests", ("request_id", "body")))
-    package, output = deployed_package(spark, data_dir), Output(spark, output_dir)
+    package, output = deployed_package(spark, data_dir, package_path), Output(spark, output_dir)
     answers = materialize(package.answer_requests(requests, "body", ["request_id"]).distinct())
     output.tables(
         scored_requests=answers.where("status = 'scored'"),
@@ -61,11 +63,13 @@ def request_scoring(spark: SparkSession, data_dir: str, output_dir: str | None =
     return answers
 
 
-def risk_priority_list(spark: SparkSession, data_dir: str, fraction: float = 0.2) -> DataFrame:
+def risk_priority_list(
+    spark: SparkSession, data_dir: str, fraction: float = 0.2, package_path: str | None = None
+) -> DataFrame:
     """Rank each week's new loans by risk and hand the top ``fraction`` to the follow-up team."""
     loans = load(spark, data_dir, "new_loans", (p.LOAN_ID, "batch_week"))
-    scores = ("raw_score", "calibrated_score")
-    scored = deployed_package(spark, data_dir).score(loans, *scores).select(p.LOAN_ID, "batch_week", *scores).distinct()
+    package, scores = deployed_package(spark, data_dir, package_path), ("raw_score", "calibrated_score")
+    scored = package.score(loans, *scores).select(p.LOAN_ID, "batch_week", *scores).distinct()
     order = [F.desc("calibrated_score"), F.desc("raw_score"), p.LOAN_ID]
     return (
         row_numbers(stored_if_large(scored), ["batch_week"], order, "priority_rank", "batch_rows")

@@ -34,13 +34,14 @@ def stream_batch_monitoring(
     output_dir: str | None = None,
     policy_path: str | None = None,
     follow: bool = False,
+    package_path: str | None = None,
 ) -> DataFrame:
     """Keep one drift status per delivery week, revised whenever more of that week's loans arrive.
 
     The reference is counted and sorted once, on the first run. Arrivals are stored as value counts with
     their place in it, so a revision is exact and reads only the counts of the weeks that it touches.
     """
-    output, package = Output(spark, output_dir), deployed_package(spark, data_dir)
+    output, package = Output(spark, output_dir), deployed_package(spark, data_dir, package_path)
     limits = monitoring_policy(spark, policy_path).drift
     summary, blocks = (BatchTable(spark, output.path(f"reference_{name}")) for name in ("summary", "blocks"))
     placed_value = [WEEK, "feature", "value", "below", "through"]
@@ -87,7 +88,11 @@ def _with_brier(days: DataFrame) -> DataFrame:
 
 
 def stream_matured_performance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    follow: bool = False,
+    package_path: str | None = None,
 ) -> DataFrame:
     """Keep each loan date's confusion counts and Brier score current as outcomes mature or are corrected.
 
@@ -112,7 +117,7 @@ def stream_matured_performance(
         days.write(batch_id, sums)
         output.table("daily_performance", _with_brier(days.read()))
 
-    loans = deployed_package(spark, data_dir).score(arriving(spark, data_dir, "new_loans", LOANS_SCHEMA))
+    loans = deployed_package(spark, data_dir, package_path).score(arriving(spark, data_dir, "new_loans", LOANS_SCHEMA))
     reports = arriving(spark, data_dir, "outcome_updates", REPORTS_SCHEMA).dropna()
     state = (
         loans.select(p.LOAN_ID, p.DATE, SCORE)

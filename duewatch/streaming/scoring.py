@@ -13,7 +13,11 @@ REQUESTS_SCHEMA = "request_id long, received_at timestamp, body string"
 
 
 def stream_request_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    follow: bool = False,
+    package_path: str | None = None,
 ) -> DataFrame:
     """Answer every request exactly once, however late or often it is delivered."""
     output, identity = Output(spark, output_dir), ["request_id", "received_at"]
@@ -26,6 +30,6 @@ def stream_request_scoring(
         write_batch(batch_id, {scored: accepted, refused: rejected})
 
     requests = first_deliveries(arriving(spark, data_dir, "score_requests", REQUESTS_SCHEMA), "request_id")
-    answers = deployed_package(spark, data_dir).answer_requests(requests, "body", identity)
+    answers = deployed_package(spark, data_dir, package_path).answer_requests(requests, "body", identity)
     run(answers, store_answers, output, "request_scoring", follow)
     return union_by_name([scored.read(), refused.read()])
