@@ -59,7 +59,7 @@ class Grower(ABC):
         """The tree, and the node at which each row ends."""
         size = self.bins.shape[1]
         rows, node, ends, parents = np.arange(size), np.zeros(size, np.intp), np.zeros(size, np.intp), None
-        sums, features, cuts = [self.statistics.sum(axis=1, keepdims=True)], [], []
+        sums, features, cuts = [np.array([[statistic.sum()] for statistic in self.statistics])], [], []
         while len(rows) and len(cuts) != max_depth:
             candidates, histograms = self.histograms(rows, node, parents)
             attempt, cut, left, splits = self._best_splits(histograms, sums[-1])
