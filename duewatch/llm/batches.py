@@ -37,18 +37,28 @@ def per_text(measure: Callable[[pa.Array], pa.Array], text: Column | str, data_t
     return measured.asNondeterministic()(_well_formed(text))
 
 
+def map_texts(
+    frame: DataFrame, text: str, process: Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The rows that ``process`` makes of the slices of each task, which are as in :func:`per_text`."""
+
+    def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return process(texts for batch in batches for texts in _slices(batch.column(0)))
+
+    return frame.select(_well_formed(text).alias("text")).mapInArrow(over_slices, schema)
+
+
 def summed_counts(frame: DataFrame, text: str, count: Callable[[pa.Array], np.ndarray], slots: int) -> np.ndarray:
     """How often ``count`` names each of ``slots`` slots over all texts. Tasks add up their own before the shuffle."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(slots, np.int64)
-        for batch in batches:
-            for texts in _slices(batch.column(0)):
-                np.add.at(counts, count(texts), 1)
+        for texts in slices:
+            np.add.at(counts, count(texts), 1)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"slot": used, "count": counts[used]})
 
-    parts = frame.select(_well_formed(text).alias("text")).mapInArrow(add_up, "slot long, count long")
+    parts = map_texts(frame, text, add_up, "slot long, count long")
     summed = parts.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
     totals = np.zeros(slots, np.int64)
     totals[summed["slot"].to_numpy()] = summed["count"].to_numpy()

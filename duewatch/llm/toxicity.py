@@ -9,6 +9,7 @@ and dealt into shards of bounded size. Each task fits a linear classifier to a s
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,24 +21,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.errors import InputRefused
-from duewatch.llm.batches import as_lists, per_text, summed_counts
+from duewatch.llm.batches import as_lists, map_texts, per_text, summed_counts
 from duewatch.llm.terms import Words
 from duewatch.sources.storage import materialize
 
 STEM_BYTES = 4
 _BIAS = -1
+_SIEVE_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted. All rows of both inputs are used; the limits bound the model and the work of one task.
 
-    Of the ``max_candidates`` terms in most toxic texts, the model gets at most ``max_terms``: those that are in
-    toxic texts at least ``min_lift`` of the way from chance to always, with a G statistic of ``min_evidence`` or more.
+    A term is telling if the texts that hold it are toxic at least ``min_lift`` of the way from chance to always,
+    with a G statistic of ``min_evidence`` or more. The model has a weight for the ``max_terms`` with most evidence.
     """
 
-    max_candidates: int = 200_000
-    max_terms: int = 5_000
+    max_terms: int = 20_000
     min_lift: float = 0.5
     min_evidence: float = 9.0
     shard_rows: int = 10_000
@@ -52,13 +53,17 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words.hashes(), ~words.hashes(STEM_BYTES)]).view(np.int64), np.tile(words.owners, 2)
 
 
+def _distinct(owners: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort((owners << 32) | slots)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return pairs >> 32, pairs.astype(np.int32)
+
+
 def _held(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct pair of a text's number and the position in ``vocabulary`` of a term that it holds, sorted."""
     terms, owners = _terms(texts)
     slots = vocabulary.get_indexer(terms)
-    pairs = np.sort((owners[slots >= 0] << 32) | slots[slots >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs.astype(np.int32)
+    return _distinct(owners[slots >= 0], slots[slots >= 0])
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -111,29 +116,34 @@ def fit_shard(examples: Examples, terms: int, prior: float, training: Training)
     return weights
 
 
-def _candidates(toxic: DataFrame, training: Training) -> tuple[pd.Index, np.ndarray]:
-    """Terms that are in more than one toxic text, and in how many."""
+def _texts_per_term(texts: DataFrame, sieve: np.ndarray, name: str) -> DataFrame:
+    """For every ``term`` whose slot in ``sieve`` is set, the number of texts that hold it."""
+
+    def count(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        for terms, owners in map(_terms, slices):
+            passes = sieve[terms & (_SIEVE_SLOTS - 1)]
+            slots, distinct = pd.factorize(terms[passes])
+            yield pa.record_batch({"term": distinct, "texts": np.bincount(_distinct(owners[passes], slots)[1])})
 
-    def distinct_terms(texts: pa.Array) -> pa.ListArray:
-        vocabulary = pd.Index(_terms(texts)[0]).unique()
-        owners, slots = _held(texts, vocabulary)
-        return as_lists(vocabulary.to_numpy()[slots], owners, len(texts))
+    return map_texts(texts, "text", count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias(name))
 
-    listed = toxic.select(per_text(distinct_terms, "text", "array<long>").alias("terms"))
-    counts = listed.select(F.explode("terms").alias("term")).groupBy("term").count().where("count > 1")
-    commonest = counts.orderBy(F.desc("count"), "term").limit(training.max_candidates).toArrow()
-    return pd.Index(commonest["term"].to_numpy()), commonest["count"].to_numpy()
 
+def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, ratio: float, prior: float, training: Training) -> pd.Index:
+    """The terms that are clearly more common in toxic texts, of which there are ``ratio`` per unlabelled one.
 
-def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, sizes: list[int], prior: float, training: Training):
-    """The candidates that are clearly more common in toxic texts than in unlabelled ones."""
-    terms, in_toxic = _candidates(toxic, training)
-    in_unlabelled = summed_counts(unlabelled, "text", lambda texts: _held(texts, terms)[1], len(terms))
-    by_chance = np.maximum(in_unlabelled * sizes[0] / sizes[1], prior * in_toxic)
-    precision = prior * in_toxic / by_chance
-    evidence = 2 * (in_toxic * np.log(in_toxic / by_chance) - in_toxic + by_chance)
-    telling = (precision >= prior + training.min_lift * (1 - prior)) & (evidence >= training.min_evidence)
-    return terms[telling][np.argsort(-evidence[telling], kind="stable")[: training.max_terms]]
+    Only a term in two toxic texts or more can be. A sieve of their hashes keeps most others out of the shuffle.
+    """
+    sieve = summed_counts(toxic, "text", lambda texts: _terms(texts)[0] & (_SIEVE_SLOTS - 1), _SIEVE_SLOTS) > 1
+    seen = F.col("in_toxic")
+    by_chance = F.greatest(F.col("in_unlabelled") * ratio, prior * seen)
+    evidence = 2 * (seen * F.log(seen / by_chance) - seen + by_chance)
+    is_precise = prior * seen / by_chance >= prior + training.min_lift * (1 - prior)
+    telling = (
+        _texts_per_term(toxic, sieve, "in_toxic")
+        .join(_texts_per_term(unlabelled, sieve, "in_unlabelled"), "term", "left")
+        .where((seen > 1) & is_precise & (evidence >= training.min_evidence))
+    )
+    return pd.Index(telling.orderBy(evidence.desc(), "term").limit(training.max_terms).toArrow()["term"].to_numpy())
 
 
 def _dealt(texts: DataFrame, terms: pd.Index, side: str, shards: int, uses: int) -> DataFrame:
@@ -164,7 +174,7 @@ def fit_toxicity(
     sizes = [toxic.count(), unlabelled.count()]
     terms = pd.Index([], np.int64)
     if all(sizes) and 0 < prior < 1:
-        terms = _telling_terms(toxic, unlabelled, sizes, prior, training)
+        terms = _telling_terms(toxic, unlabelled, sizes[0] / sizes[1], prior, training)
     if terms.empty:
         with np.errstate(divide="ignore"):
             return ToxicityModel(terms, np.zeros(0), float(np.log(prior) - np.log1p(-prior)))
