@@ -55,7 +55,7 @@ def test_a_grant_outweighs_reserved_rights_and_prose_matches_nothing():
     matcher = LicenseMatcher(TEMPLATES)
     (found,) = matched(matcher, f"Copyright 2020 Somebody. All rights reserved.\n\n{FULL['BSD-2-Clause']}")
     assert [match["license"] for match in found] == ["BSD-2-Clause", PROPRIETARY]
-    plain = [*ODD_TEXTS[1:], prose(1, 500), "The driver lost the license.", "Er kommt mit.\nMit."]
+    plain = [*ODD_TEXTS[1:], prose(1, 500), "The pilot lost the license.", "Er kommt mit.\nMit."]
     assert not any(matched(matcher, *plain)) and matched(matcher, "") == [[]]
 
 
