@@ -16,7 +16,7 @@ from duewatch.llm.lines import drop_shared_lines
 from duewatch.llm.mixing import mix_sources
 from duewatch.llm.repetition import drop_repetitive
 from duewatch.llm.simhash import SimHash, drop_near_duplicates
-from duewatch.sources.storage import stored_alone
+from duewatch.sources.storage import removes_stages, stored_alone
 from duewatch.sources.tables import load
 
 
@@ -57,6 +57,7 @@ STAGES = [
 ]
 
 
+@removes_stages
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder. Each is written as Parquet and read by the next."""
     docs = load(spark, sf_dir, "documents", ("doc_id", "text", "source"))
