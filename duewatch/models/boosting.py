@@ -4,7 +4,7 @@ Every split is chosen on the derivatives that all earlier trees leave. Over a wh
 level of every tree, 1,500 for 300 trees of depth 5, so each model is fitted by one task on its bounded sample.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,23 +36,26 @@ class _BoostedTree(Grower):
     features: np.ndarray
     level_above: np.ndarray | None = None
 
-    def _count(self, rows: np.ndarray | slice, node: np.ndarray, nodes: int) -> np.ndarray:
-        """As complex numbers, both derivatives are added up in one pass."""
-        sums, first_cell = np.zeros((len(self.features), nodes * MAX_BINS), complex), node * MAX_BINS
-        derivatives = self.statistics.T.view(complex)[:, 0][rows]
-        for cells, feature in zip(sums, self.features, strict=True):
-            np.add.at(cells, first_cell + self.bins[feature][rows], derivatives)
-        return np.array([sums.real, sums.imag]).reshape(2, -1, nodes, MAX_BINS).swapaxes(1, 2)
+    def _count(self, cells: Iterable[np.ndarray], derivatives: np.ndarray, nodes: int) -> np.ndarray:
+        sums = np.zeros((len(self.features), nodes * MAX_BINS), complex)
+        for totals, cell in zip(sums, cells, strict=True):
+            np.add.at(totals, cell, derivatives)
+        return sums.view(float).reshape(-1, nodes, MAX_BINS, 2).transpose(3, 1, 0, 2)
 
     def histograms(self, rows: np.ndarray, node: np.ndarray, parents: np.ndarray | None) -> tuple[np.ndarray, ...]:
-        """Of two siblings only the smaller is counted. The other is what it leaves of their parent."""
+        """Of two siblings only the one that seems smaller is counted. The other is what it leaves of their parent."""
+        # As complex numbers, both derivatives are added up in one pass.
+        derivatives, columns = self.statistics.T.view(complex)[:, 0], [self.bins[each] for each in self.features]
         if parents is None:
-            level = self._count(slice(None), node, 1)
+            level = self._count((column.astype(np.intp) for column in columns), derivatives, 1)
         else:
-            smaller = 2 * np.arange(len(parents)) + np.bincount(node).reshape(-1, 2).argmin(axis=1)
-            counted = np.flatnonzero(gather(np.bincount(smaller, minlength=2 * len(parents)) > 0, node))
-            sums = self._count(gather(rows, counted), gather(node, counted) >> 1, len(parents))
-            level = np.empty((2, 2 * len(parents), *sums.shape[2:]))
+            sizes = np.bincount(node[::16], minlength=2 * len(parents))
+            smaller = 2 * np.arange(len(parents)) + sizes.reshape(-1, 2).argmin(axis=1)
+            counted = np.flatnonzero(gather(np.bincount(smaller, minlength=len(sizes)) > 0, node))
+            rows, first_cell = gather(rows, counted), (gather(node, counted) >> 1) * MAX_BINS
+            cells = (first_cell + gather(column, rows) for column in columns)
+            sums = self._count(cells, gather(derivatives, rows), len(parents))
+            level = np.empty((2, len(sizes), *sums.shape[2:]))
             level[:, smaller], level[:, smaller ^ 1] = sums, self.level_above[:, parents] - sums
         self.level_above = level
         return np.tile(self.features, (level.shape[1], 1)), level

@@ -165,7 +165,7 @@ class Design:
 
 
 def log_odds(training: TrainingSet, weights: np.ndarray) -> Column:
-    """A row's log-odds under an intercept and coefficients from :func:`solve`."""
+    """A row's log-odds under an intercept and coefficients from :meth:`Design.solve`."""
     intercept, *coefficients = weights.tolist()
     terms = zip(training.standardised().values(), coefficients, strict=True)
     return sum((value * coefficient for value, coefficient in terms), F.lit(intercept))

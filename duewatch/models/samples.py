@@ -64,7 +64,7 @@ def _draw(rows: DataFrame, wanted: dict[tuple, TrainingSet]) -> Iterator[np.ndar
     drawn = (
         in_sets(rows, sets)
         .select("group", "outcome", seeded_uniform(0, "row_id").alias("draw"), matrix_row([], features).alias("values"))
-        .where(F.col("draw") < item_at(shares, "group"))
+        .where(F.isnotnull("outcome") & (F.col("draw") < item_at(shares, "group")))
         .mapInArrow(to_bins, "`group` int, draw double, cells binary")
         .toArrow()
     )

@@ -15,7 +15,7 @@ from duewatch.operators import cleaning
 from duewatch.operators.metrics import labelled
 from duewatch.sources import deliveries
 from duewatch.sources.packages import open_package
-from duewatch.sources.storage import exists, file_names
+from duewatch.sources.storage import exists, file_names, is_file
 from duewatch.sources.tables import load, read_csv, require_columns, table_path
 
 RAW_TYPES = dict.fromkeys(p.SOURCE_COLUMNS, "string") | dict.fromkeys(p.MEASURES, "double") | {p.LABEL: "int"}
@@ -117,10 +117,17 @@ def usable_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(CLEANING.clean(triaged(raw_loans(spark, data_dir)).where("reason IS NULL")))
 
 
+def _is_one_table(spark: SparkSession, location: str) -> bool:
+    is_named_so = location.rstrip("/").lower().endswith((".parquet", ".csv"))
+    return is_named_so or is_file(spark, location) or exists(spark, f"{location}/_SUCCESS")
+
+
 def model_ready(spark: SparkSession, data_dir: str, required: Sequence[str] = p.SCORING_FEATURES) -> DataFrame:
     """``loan_features`` of a data folder, in Parquet or CSV. ``data_dir`` may also be a model-ready table itself."""
     inside = (table_path(data_dir, "loan_features"), f"{data_dir}/loan_features.csv")
     location = next((path for path in inside if exists(spark, path)), data_dir)
+    if location == data_dir and not _is_one_table(spark, location):
+        raise InputRefused(f"{data_dir} neither holds loan_features nor is a table itself")
     return require_columns(open_table(spark, location), (p.DATE, p.TARGET, *required))
 
 

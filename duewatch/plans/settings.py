@@ -7,8 +7,11 @@ from duewatch.models.boosting import BoostingSettings
 from duewatch.models.forest import ForestSettings
 from duewatch.models.logistic import LogisticSettings
 
+# A tree model learns from a repeatable random sample of this many loans if its training period has more.
+MAX_FITTED_ROWS = 1_000_000
+
 LOGISTIC = LogisticSettings(l2_penalty=1.0)
-FOREST = ForestSettings(trees=300, max_depth=8, min_leaf_rows=20, seed=p.SEED)
+FOREST = ForestSettings(trees=300, max_depth=8, min_leaf_rows=20, seed=p.SEED, max_rows=MAX_FITTED_ROWS)
 BOOSTED = BoostingSettings(
     trees=300,
     max_depth=5,
@@ -18,6 +21,7 @@ BOOSTED = BoostingSettings(
     min_child_weight=5.0,
     leaf_penalty=1.0,
     seed=p.SEED,
+    max_rows=MAX_FITTED_ROWS,
 )
 # The lighter boosted model of the feature studies.
 EXPLORATORY_BOOSTED = replace(BOOSTED, max_depth=4, row_sampling=0.8, feature_sampling=0.8, min_child_weight=2.0)

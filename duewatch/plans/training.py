@@ -67,7 +67,7 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the holdout with boosted trees, fitted on all development loans."""
+    """Score the holdout with boosted trees, fitted on the development loans or ``MAX_FITTED_ROWS`` of them."""
     return _holdout_probabilities(spark, data_dir, settings.BOOSTED)
 
 

@@ -4,6 +4,7 @@ import gzip
 from datetime import date
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
@@ -48,6 +49,12 @@ def test_an_extract_without_a_required_column_is_refused(spark, tmp_path):
         preparation.model_dataset(spark, data_folder(tmp_path, loans_raw=made_up.raw_rows({}).drop("rental90")))
 
 
+def test_another_table_is_never_taken_for_the_model_ready_one(spark, tmp_path):
+    pq.write_table(made_up.new_loans(20), tmp_path / "new_loans.parquet")
+    with pytest.raises(InputRefused, match="loan_features"):
+        populations.monitoring_populations(spark, str(tmp_path))
+
+
 def test_files_in_a_folder_read_like_their_contents_in_a_table(spark, tmp_path):
     many = "\n".join(csv_line(aon=number) for number in range(300))
     contents = {
