@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from duewatch.errors import InputRefused, TooLarge
 from duewatch.llm.batches import list_offsets, per_text, raw_bytes
+from duewatch.llm.pieces import PieceCutter
 
 MAX_FILE_BYTES = 64 << 20
-# The pattern by which byte-level tokenizers cut a text into pieces. No merge crosses from one piece to the next.
-PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED_PIECES, _REMEMBERED_CHARS = 500_000, 40
 _GONE = -1
 
@@ -59,7 +58,7 @@ class _Encoder(dict):
         self.added = {text: array("i", [token]).tobytes() for text, token in vocabulary["added"].items()}
         longest_first = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
         self.split_at_added = regex.compile(f"({longest_first or '(?!)'})").split
-        self.pieces = regex.compile(PIECE).findall
+        self.pieces = PieceCutter()
 
     def __missing__(self, piece: str) -> bytes:
         ids = array("i", merge_symbols([self.byte_ids[byte] for byte in piece.encode()], self.merges)).tobytes()
@@ -71,7 +70,7 @@ class _Encoder(dict):
 
     def _packed_ids(self, text: str) -> bytes:
         return b"".join(
-            self.added.get(part) or b"".join(map(self.__getitem__, self.pieces(part, concurrent=False)))
+            self.added.get(part) or b"".join(map(self.__getitem__, self.pieces(part)))
             for part in self.split_at_added(text)
         )
 
@@ -134,7 +133,6 @@ class BytePairCodec:
     ``path`` is a file where the application starts; a bare name is looked up in the folder ``TOKENIZER_DIR``.
     Nothing is added, padded or cut off, however long a text or a word is. The string of an added token, such as
     ``<|endoftext|>``, becomes that token. Rows are handled one by one, so repeated rows get equal results.
-    Letters and digits are those of the ``regex`` module, whose Unicode version may be newer than that library's.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from duewatch.errors import InputRefused
 from duewatch.llm import jobs
 from duewatch.llm.bpe import BytePairCodec, _Encoder, _read_vocabulary, merge_symbols
+from duewatch.llm.pieces import PieceCutter
 from tests.llm.made_up import ODD_TEXTS, as_tuples, prose, table, with_clashing_columns
 from tests.support import read_frame
 
@@ -42,13 +43,22 @@ def test_the_lowest_rank_merges_first_then_the_leftmost_and_stale_entries_are_sk
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs"])).map("".join))
 def test_any_text_gets_the_ids_of_the_library(encoder, library, text):
     assert encoder.encode(pa.array([text]))[0].as_py() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("plane", range(17))
+def test_every_code_point_is_cut_as_in_the_library(library, plane):
+    points = (point for point in range(plane << 16, (plane + 1) << 16) if not 0xD800 <= point < 0xE000)
+    text = "".join(f"a{chr(point)}1{chr(point)}!" for point in points)
+    wanted = [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert not [pair for pair in zip(PieceCutter()(text), wanted, strict=True) if pair[0] != pair[1]][:1]
+
+
 def test_odd_and_very_long_texts_make_an_exact_round_trip(spark, codec, library):
     texts = [*ODD_TEXTS, "a <|endoftext|><|endoftext|> b", prose(1, 100_000), "ab" * 50_000, " " * 20_000]
+    texts += ["a letter newer than Unicode 16: \U000323b0's"]
     documents = with_clashing_columns(table(spark, [(None, text) for text in texts + texts[:5]]))
     rows = documents.withColumn("ids", codec.encode("text")).withColumn("back", codec.decode("ids")).collect()
     assert len(rows) == len(texts) + 5
