@@ -135,7 +135,8 @@ def link_quotations(
     any other, and a null text is empty. Messages of the same time cannot quote each other and are ordered by a
     hash. Rows equal in all four columns are one message, and each of them gets its results.
     """
-    places = reading_order(stored_alone(messages.sparkSession, lambda: _parents(messages, columns, min_share)))
+    links = stored_alone(messages.sparkSession, lambda: _parents(messages, columns, min_share))
+    places = reading_order(links, F.col("message.scope"))
     stripped = F.col(ROW).withField(columns.text, evaluated_once(_parsed_lines(F.col(ROW)[columns.text]), _own_words))
     return unpacked(
         packed(messages, message=columns.key()).withColumn(ROW, stripped).join(places, "message", "left"),

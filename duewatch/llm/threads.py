@@ -1,16 +1,53 @@
 """Reading order in forests of replies, however deep or wide, with built-in functions only.
 
-A walk round a tree stops at a message once on entering it and once after each of its replies. Every stop knows
-the stop before it, so the walks are linked lists, and pointer jumping sums along them in a logarithmic number of
-joins (Tarjan and Vishkin, 1985). Each stop is asked for by at most one other, so none of these joins has a hot key.
+The few links of an ordinary topic are gathered in one row, and sorted there by the paths that lead to them.
+
+Larger ones stay spread out. A walk round a tree stops at a message once on entering it and once after each of its
+replies. Every stop knows the stop before it, so the walks are linked lists, and pointer jumping sums along them in a
+logarithmic number of joins (Tarjan and Vishkin, 1985). Each stop is asked for by at most one other, so none of these
+joins has a hot key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duewatch.llm.columns import evaluated_once
+from duewatch.operators.joins import with_group_count
 from duewatch.operators.ordering import blockwise_row_numbers
 from duewatch.sources.storage import materialize
 
+MAX_GATHERED_LINKS = 1_000
+
+
+def _paths(links: Column) -> Column:
+    """For each link of a list in which parents come first, the indexes of the links from its root down to itself."""
+
+    def parent_indexes(messages: Column) -> Column:
+        return F.transform(links["parent"], lambda parent: F.array_position(messages, parent).cast("int") - 1)
+
+    def extended(paths: Column, parent: Column) -> Column:
+        to_parent = F.coalesce(F.get(paths, parent), F.array().cast("array<int>"))
+        return F.array_append(paths, F.array_append(to_parent, F.size(paths)))
+
+    return F.aggregate(evaluated_once(links["message"], parent_indexes), F.array().cast("array<array<int>>"), extended)
+
+
+def _ordered_by_paths(scoped: DataFrame) -> DataFrame:
+    links = F.col("links")
+
+    def placed(path: Column, link: Column) -> Column:
+        root, depth = links[path[0]]["parent"], F.size(path).cast("long")
+        return F.struct(path.alias("path"), link.withField("root", root).withField("depth", depth).alias("place"))
+
+    places = F.sort_array(F.zip_with(_paths(links), links, placed))["place"]
+    position = F.row_number().over(Window.partitionBy("scope", "col.root").orderBy("pos")).cast("long")
+    return (
+        scoped.groupBy("scope")
+        .agg(F.sort_array(F.collect_list(F.struct("message", "parent"))).alias("links"))
+        .select("scope", F.posexplode_outer(places))
+        .select("col.*", position.alias("position"))
+    )
+
 
 def _stop(message: str, replies_seen: Column) -> Column:
     return F.struct(F.col(message).alias("message"), replies_seen.cast("long").alias("seen"))
@@ -38,12 +75,7 @@ def _jumped(stops: DataFrame) -> DataFrame:
     return jumped.withColumns(changes).select(*stops.columns)
 
 
-def reading_order(links: DataFrame) -> DataFrame:
-    """Add to ``(message, parent)`` the ``root`` of the tree, the ``depth`` below it and the ``position`` in it.
-
-    The links are read twice. They must name a message once and hold no cycle. A root has position 0 and no row. A
-    message follows its parent, and comes with all replies below it before its next larger sibling.
-    """
+def _ordered_by_walks(links: DataFrame) -> DataFrame:
     moving = materialize(_walks(links))
     settled = moving.limit(0)
     while not moving.isEmpty():
@@ -51,3 +83,21 @@ def reading_order(links: DataFrame) -> DataFrame:
         moving, settled = jumped.where("NOT done"), settled.union(jumped.where("done"))
     entered = settled.where("stop.seen = 0")
     return entered.selectExpr("stop.message", "parent", "before.message AS root", "depth", "position")
+
+
+def reading_order(links: DataFrame, scope: Column, max_gathered: int = MAX_GATHERED_LINKS) -> DataFrame:
+    """Add to ``(message, parent)`` the ``root`` of the tree, the ``depth`` below it and the ``position`` in it.
+
+    A root has position 0 and no row. A message follows its parent, and comes with all replies below it before its
+    next larger sibling.
+
+    The links are read more than once. They must name a message once, with a parent that sorts before it, and a tree
+    must lie within one ``scope``. Scopes of up to ``max_gathered`` links take the short way, to the same result.
+    """
+    scoped = links.withColumn("scope", F.struct(scope))
+    is_large = F.col("count") > max_gathered
+    if not scoped.groupBy("scope").count().where(is_large).count():
+        return _ordered_by_paths(scoped)
+    counted = materialize(with_group_count(scoped, "scope", "message", "count"))
+    large = counted.where(is_large).select(*links.columns)
+    return _ordered_by_paths(counted.where(~is_large)).unionByName(_ordered_by_walks(large))

@@ -1,7 +1,10 @@
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from duewatch.llm.quotations import as_conversations, link_quotations
-from duewatch.llm.threads import reading_order
+from duewatch.llm.threads import MAX_GATHERED_LINKS, reading_order
 from tests.llm.made_up import ODD_TEXTS, as_tuples, prose, table, with_clashing_columns
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -55,7 +58,16 @@ def test_an_empty_table_has_no_conversations(spark):
     assert as_conversations(link_quotations(table(spark, [], SCHEMA))).isEmpty()
 
 
-def test_reading_order_of_deep_and_wide_trees_equals_a_recursive_walk(spark, tiny_blocks):
+def test_a_much_quoted_message_is_threaded_beside_a_small_topic(spark):
+    turns = range(1, MAX_GATHERED_LINKS + 2)
+    rows = [(None, 0, "ann", "Who is coming?"), *((None, turn, "guest", "> Who is coming?\nI am.") for turn in turns)]
+    linked = link_quotations(table(spark, rows + MAILS[:2], SCHEMA))
+    wanted = {(None, 0, 0, 0), *((None, turn, 1, turn) for turn in turns), (1, 10, 0, 0), (1, 20, 1, 1)}
+    assert as_tuples(linked, "conv_id", "turn", "depth", "position") == sorted(wanted, key=repr)
+
+
+@pytest.mark.parametrize("max_gathered", [0, 60, 1_000])
+def test_reading_order_of_deep_and_wide_trees_equals_a_recursive_walk(spark, tiny_blocks, max_gathered):
     draw = random.Random(3)
     parents = {n: n - 1 for n in range(1, 25)} | {n: 100 for n in range(101, 160)}
     parents |= {n: draw.randrange(200, n) for n in range(201, 260)}
@@ -71,5 +83,6 @@ def test_reading_order_of_deep_and_wide_trees_equals_a_recursive_walk(spark, tin
         for position, (message, depth) in enumerate(walk(root, 0))
         if position
     ]
-    found = reading_order(table(spark, parents.items(), "message long, parent long"))
+    links = table(spark, parents.items(), "message long, parent long")
+    found = reading_order(links, F.when(F.col("message") > 200, "random"), max_gathered)
     assert as_tuples(found) == sorted(wanted, key=repr)
