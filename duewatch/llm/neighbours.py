@@ -49,19 +49,56 @@ class Quantised(NamedTuple):
         lengths, errors = (scales * np.linalg.norm(part, axis=1) for part in (stretched, stretched - codes))
         return cls(ids, vectors, codes, scales, lengths, errors + _ROUNDING * lengths)
 
+    def take(self, rows: slice | np.ndarray) -> "Quantised":
+        return Quantised(*(part[rows] for part in self))
+
     def tiles(self, rows: int) -> Iterator["Quantised"]:
-        return (Quantised(*(part[start : start + rows] for part in self)) for start in range(0, len(self.ids), rows))
+        return (self.take(slice(start, start + rows)) for start in range(0, len(self.ids), rows))
+
+
+class ProductTile:
+    """The products of the codes of some queries, as rows, with those of some candidates, as columns."""
+
+    def __init__(self, queries: Quantised, candidates: Quantised):
+        self.queries, self.candidates = queries, candidates
+        # Sums of products of codes are whole numbers that these types hold exactly, and BLAS has no integer product.
+        exact = np.float32 if queries.codes.shape[1] * _LARGEST_CODE**2 < 1 << 24 else np.float64
+        self.products = queries.codes.astype(exact) @ candidates.codes.astype(exact).T
+
+    def _error(self, rows: np.ndarray | slice, errors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return (self.queries.lengths + self.queries.errors)[rows] * errors + self.queries.errors[rows] * lengths
+
+    def bounds(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A lower and an upper bound of the inner products of these pairs, by the Cauchy-Schwarz inequality."""
+        estimate = self.products[rows, columns] * self.candidates.scales[columns] * self.queries.scales[rows]
+        error = self._error(rows, self.candidates.errors[columns], self.candidates.lengths[columns])
+        return estimate - error, estimate + error
 
+    def assured(self, count: int) -> np.ndarray:
+        """For each query, an inner product that ``count`` of the candidates are sure to reach."""
+        relative = (self.candidates.scales / self.candidates.scales.max()).astype(self.products.dtype)
+        likeliest = np.argpartition(self.products * relative, -count)[:, -count:]
+        return self.bounds(np.arange(len(likeliest))[:, None], likeliest)[0].min(axis=1)
 
-def product_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarray, np.ndarray]:
-    """A lower and an upper bound of every inner product, by the Cauchy-Schwarz inequality."""
-    # Sums of products of codes are whole numbers that these types hold exactly, and BLAS has no integer product.
-    exact = np.float32 if queries.codes.shape[1] * _LARGEST_CODE**2 < 1 << 24 else np.float64
-    estimate = (queries.codes.astype(exact) @ candidates.codes.astype(exact).T) * candidates.scales
-    estimate *= queries.scales[:, None]
-    factors = np.column_stack([queries.lengths + queries.errors, queries.errors])
-    error = factors @ np.array([candidates.errors, candidates.lengths])
-    return estimate - error, estimate + error
+    def survivors(self, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of all pairs whose upper bound reaches the query's ``to_beat``.
+
+        The bound is first solved for the product of codes, at the candidates' worst error and scale. If their scales
+        are alike, that rules out nearly every pair with one comparison.
+        """
+        scales = self.candidates.scales
+        worst = self._error(slice(None), self.candidates.errors.max(), self.candidates.lengths.max())
+        needed = (to_beat - worst) / self.queries.scales
+        least = np.floor(np.minimum(needed / scales.min(), needed / scales.max()))
+        least = np.where(np.isfinite(least), least, -np.inf).astype(self.products.dtype)
+        rows, columns = np.divmod(np.flatnonzero(self.products >= least[:, None]), len(scales))
+        beaten = self.bounds(rows, columns)[1] < to_beat[rows]
+        return rows[~beaten], columns[~beaten]
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """The place, from 0, of each of some sorted values among its equals."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
 def _exact_products(queries: Quantised, candidates: Quantised, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -77,17 +114,23 @@ def _exact_products(queries: Quantised, candidates: Quantised, rows: np.ndarray,
 def _best_in_block(queries: Quantised, block: Quantised, k: int, skip_own: bool) -> pa.RecordBatch:
     rows, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     to_beat = np.full(len(queries.ids), -np.inf)
-    for tile in block.tiles(_TILE_CANDIDATES):
-        lower, upper = product_bounds(queries, tile)
-        own = (queries.ids[:, None] == tile.ids) & skip_own
-        if len(tile.ids) >= k and np.isneginf(to_beat).any():
-            to_beat = np.fmax(to_beat, np.partition(np.where(own, -np.inf, lower), -k)[:, -k])
-        new_rows, columns = np.nonzero(~((upper < to_beat[:, None]) | own))
+    tiles = list(block.tiles(_TILE_CANDIDATES))
+    for tile in tiles:
+        products = ProductTile(queries, tile)
+        if len(tile.ids) > k and np.isneginf(to_beat).any():
+            # One more than k, since the query itself may be among them.
+            to_beat = np.fmax(to_beat, products.assured(k + 1))
+        new_rows, columns = products.survivors(to_beat)
+        if skip_own:
+            others = queries.ids[new_rows] != tile.ids[columns]
+            new_rows, columns = new_rows[others], columns[others]
         scores = np.append(scores, _exact_products(queries, tile, new_rows, columns))
         rows, ids = np.append(rows, new_rows), np.append(ids, tile.ids[columns])
+        if len(rows) < 2 * k * len(queries.ids) and tile is not tiles[-1]:
+            continue
 
         order = np.lexsort((ids, -scores, rows))
-        place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        place = _places(rows[order])
         last, best = order[place == k - 1], order[place < k]
         to_beat[rows[last]] = scores[last]
         rows, ids, scores = rows[best], ids[best], scores[best]
@@ -100,6 +143,15 @@ def _quantised(table: pa.Table) -> Quantised:
     return Quantised.of(table["id"].to_numpy(), values.reshape(table.num_rows, -1))
 
 
+def _contenders(block: Quantised, k: int) -> Quantised:
+    """The candidates by falling scale. Ties go to the smaller id, so only ``k + 1`` copies of a vector can ever win."""
+    whole_vectors = block.vectors.view(f"V{block.vectors[0].nbytes}").ravel()
+    kinds = np.unique(whole_vectors, return_inverse=True)[1]
+    order = np.lexsort((block.ids, kinds))
+    order = order[_places(kinds[order]) <= k]
+    return block.take(order[np.argsort(-block.scales[order])])
+
+
 def _merge(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Stream the lists of each query, which arrive together, through a heap of its ``k`` best so far."""
 
@@ -166,7 +218,7 @@ def nearest_neighbours(
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not (asked.num_rows and offered.num_rows):
             return pa.table({})
-        block, tiles = _quantised(offered), _quantised(asked).tiles(_TILE_QUERIES)
+        block, tiles = _contenders(_quantised(offered), k), _quantised(asked).tiles(_TILE_QUERIES)
         return pa.Table.from_batches([_best_in_block(tile, block, k, skip_own) for tile in tiles])
 
     queries, candidates = (_usable(side, id_column, vector_column) for side in (queries, candidates))

@@ -5,7 +5,7 @@ from operator import add
 import numpy as np
 import pytest
 
-from duewatch.llm.neighbours import Quantised, _best_in_block, nearest_neighbours, product_bounds
+from duewatch.llm.neighbours import ProductTile, Quantised, _best_in_block, _contenders, nearest_neighbours
 from tests.llm.made_up import as_tuples, table, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -32,15 +32,42 @@ def brute_force(all_vectors: np.ndarray, queries: range, k: int) -> list[tuple]:
 def test_bounds_hold_every_product_and_are_tight(width):
     drawn = vectors(200, width)
     coded = Quantised.of(np.arange(200), drawn)
-    lower, upper = product_bounds(coded, coded)
+    lower, upper = ProductTile(coded, coded).bounds(*np.indices((200, 200)))
     assert coded.codes.dtype == np.int8
     assert ((lower <= drawn @ drawn.T) & (drawn @ drawn.T <= upper)).all()
     assert (upper - lower < 0.06 * np.outer(coded.lengths, coded.lengths)).all()
 
 
+@pytest.mark.parametrize("width", [1, 64, 1_500])
+@pytest.mark.parametrize("share_below", [0.05, 0.5, 0.99])
+def test_no_pair_that_reaches_the_mark_is_pruned(width, share_below):
+    drawn = vectors(200, width)
+    coded, products = Quantised.of(np.arange(200), drawn), drawn @ drawn.T
+    to_beat = np.quantile(products, share_below, axis=1, method="lower")
+    survives = np.zeros(products.shape, bool)
+    survives[ProductTile(coded, coded).survivors(to_beat)] = True
+    assert survives[products >= to_beat[:, None]].all()
+
+
+def test_few_other_pairs_survive():
+    drawn = np.random.default_rng(0).uniform(-1, 1, (1_000, 64))
+    coded = Quantised.of(np.arange(1_000), drawn)
+    rows, _ = ProductTile(coded, coded).survivors(np.quantile(drawn @ drawn.T, 0.98, axis=1))
+    assert len(rows) < 0.03 * 1_000**2
+
+
+def test_surplus_copies_leave_the_block_and_the_smallest_ids_still_win():
+    ids, copies = np.arange(100), np.ones((100, 4))
+    block = _contenders(Quantised.of(ids[::-1], copies), 3)
+    best = _best_in_block(Quantised.of(ids, copies), block, 3, True)["ids"].to_pylist()
+    assert sorted(block.ids) == [0, 1, 2, 3]
+    assert best == [[other for other in range(4) if other != query][:3] for query in ids]
+
+
 def test_a_block_of_many_tiles_equals_brute_force():
-    drawn, ids = vectors(7_000), np.arange(7_000)
-    best = _best_in_block(Quantised.of(ids[:30], drawn[:30]), Quantised.of(ids[::-1], drawn[::-1]), 20, True)
+    drawn, ids = vectors(15_000), np.arange(15_000)
+    block = _contenders(Quantised.of(ids[::-1], drawn[::-1]), 20)
+    best = _best_in_block(Quantised.of(ids[:30], drawn[:30]), block, 20, True)
     found = zip(best["ids"].flatten().to_pylist(), best["scores"].flatten().to_pylist(), strict=True)
     assert list(found) == [row[2:] for row in brute_force(drawn, range(30), 20)]
 
