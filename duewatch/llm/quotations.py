@@ -102,7 +102,8 @@ def _sentences(messages: DataFrame, columns: MessageColumns) -> DataFrame:
 
 def _parents(messages: DataFrame, columns: MessageColumns, min_share: float) -> DataFrame:
     sentences = materialize(_sentences(messages.where(F.isnotnull(columns.sent)), columns))
-    salted = sentences.withColumn(SALT, salt("message"))
+    # Only quotations have a salt, so an original goes only where it is asked for.
+    salted = sentences.withColumn(SALT, F.when(F.col("passage.level") > 0, salt("message")))
     originals = salted_totals(salted, "sentence", F.expr("min(message) FILTER (WHERE passage.level = 0) AS parent"))
     evidence = F.struct(-F.col("passage.level"), "matched", "parent")
     return (
