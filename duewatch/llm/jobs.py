@@ -21,12 +21,14 @@ from duewatch.llm.quotations import as_conversations, link_quotations
 from duewatch.llm.repetition import judge_repetition
 from duewatch.llm.simhash import near_duplicate_groups
 from duewatch.llm.toxicity import fit_toxicity
+from duewatch.operators.splits import seeded_sample
 from duewatch.sources.storage import materialize, removes_stages
 from duewatch.sources.tables import load
 
 MIXTURE = Mixture(weights=(5, 2, 1), budget=1.0, max_copies=3)
 TOKENIZER = "byte_bpe_50k.json"
 MAX_EXAMPLES = 200_000
+SEED = 42
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
@@ -35,7 +37,7 @@ def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
 
 def _examples(documents: DataFrame, labelled: DataFrame, max_examples: int) -> DataFrame:
     """The labelled documents, or a repeatable random ``max_examples`` of them, which bounds the broadcast of ids."""
-    ids = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    ids = seeded_sample(labelled.select("doc_id").dropna().distinct(), "doc_id", max_examples, SEED)
     return documents.join(F.broadcast(ids), "doc_id", "semi")
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from duewatch.llm import jobs
 from duewatch.llm.toxicity import Examples, Training, fit_shard, fit_toxicity, risk_slopes
-from tests.llm.made_up import ODD_TEXTS, prose, table, with_clashing_columns
+from tests.llm.made_up import ODD_TEXTS, as_tuples, prose, table, with_clashing_columns
 from tests.support import as_pandas, data_folder, read_frame, read_table
 
 # Stand-ins for insults, made up for the test.
@@ -78,3 +78,12 @@ def test_the_job_is_accurate_on_held_out_documents_and_blind_to_their_labels(spa
     labels.loc[judged.index, "toxic"] = 1 - judged.toxic
     flipped = data_folder(tmp_path, documents=read_table(data, "documents"), labels=pa.Table.from_pandas(labels))
     assert as_pandas(jobs.toxicity_scores(spark, flipped), "doc_id").equals(scores)
+
+
+def test_examples_are_bounded_labelled_and_the_same_in_any_layout(spark):
+    documents = table(spark, [(n, "text") for n in range(500)])
+    labelled = table(spark, zip([None, *range(0, 500, 2), *range(0, 100, 2)]), "doc_id long")
+    drawn = as_tuples(jobs._examples(documents, labelled, 30), "doc_id")
+    assert len(set(drawn)) == len(drawn) == 30 and all(doc_id % 2 == 0 for (doc_id,) in drawn)
+    assert as_tuples(jobs._examples(documents, labelled.repartition(7), 30), "doc_id") == drawn
+    assert jobs._examples(documents, labelled, 1_000).count() == 250
