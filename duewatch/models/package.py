@@ -58,6 +58,12 @@ class ModelPackage:
         raw, calibrated = np.array(self.knots).T
         return partial(np.interp, xp=raw, fp=calibrated)
 
+    @property
+    def score_of_prediction(self) -> Callable[[np.ndarray], np.ndarray]:
+        """What the trees predict, be it a probability or its log-odds, to calibrated scores."""
+        calibrate = self.calibrator
+        return (lambda log_odds: calibrate(_sigmoid(log_odds))) if self.sums_log_odds else calibrate
+
     def inputs(self) -> Column:
         """A row's features in package order, with missing ones filled."""
         return filled_array(self.fill_values)

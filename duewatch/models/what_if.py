@@ -34,7 +34,7 @@ class Move:
 
 def _rescored(package: ModelPackage, replacements: Sequence[tuple[str, Column]]) -> Column:
     """A struct of the calibrated score ``before``, and a list of those ``after`` each single replacement."""
-    calibrate, width = package.calibrator, len(package.features)
+    calibrate, width = package.score_of_prediction, len(package.features)
     targets = [package.features.index(feature) for feature, _ in replacements]
 
     def compute(trees: TreeEnsemble, matrix: np.ndarray) -> pa.Array:
@@ -122,7 +122,7 @@ class CounterfactualSearch:
             )
             for names in combinations(features, at_once)
         ]
-        calibrate, threshold, scales = self.package.calibrator, self.threshold, self._scales
+        calibrate, threshold, scales = self.package.score_of_prediction, self.threshold, self._scales
 
         def compute(trees: TreeEnsemble, rows: np.ndarray) -> pa.Array:
             before = calibrate(trees.leaves.predict(rows))

@@ -1,6 +1,7 @@
 """Why the deployed model scores a loan as it does, and what would change its mind. No job samples.
 
-Give a job a ``package_path`` to have it explain a newly saved forest instead.
+Give a job a ``package_path`` to have it explain a newly saved package instead. The base value and contributions of a
+forest add up to the raw score, and those of boosted trees to its log-odds.
 """
 
 from fractions import Fraction
@@ -12,6 +13,7 @@ from duewatch import portfolio as p
 from duewatch.errors import InputRefused
 from duewatch.functions.labels import display_name, item_at
 from duewatch.functions.matrices import each_item
+from duewatch.functions.probability import sigmoid
 from duewatch.functions.values import filled
 from duewatch.models import permutation, shapley, what_if
 from duewatch.models.package import ModelPackage
@@ -22,7 +24,7 @@ from duewatch.operators.small import collect_bounded, literal_table
 from duewatch.operators.splits import tag_periods
 from duewatch.operators.summaries import place
 from duewatch.plans.evaluation import TYPICAL_CASES
-from duewatch.plans.inputs import explained_package, training_rows
+from duewatch.plans.inputs import deployed_package, training_rows
 from duewatch.plans.selection import SHUFFLES
 from duewatch.sources.reports import Output
 from duewatch.sources.storage import materialize, removes_stages
@@ -45,8 +47,9 @@ def _contributions(package: ModelPackage, loans: DataFrame, keep: list[str]) ->
 
 def shap_values(spark: SparkSession, data_dir: str, package_path: str | None = None) -> DataFrame:
     """Split each holdout loan's raw score into the base value and one exact contribution per feature."""
-    holdout = _holdout(training_rows(spark, data_dir))
-    return _contributions(explained_package(spark, data_dir, package_path), holdout, ["row_id"]).drop("feature_index")
+    package = deployed_package(spark, data_dir, package_path)
+    cells = _contributions(package, _holdout(training_rows(spark, data_dir)), ["row_id"]).drop("feature_index")
+    return cells.withColumn("raw_score", sigmoid(F.col("raw_score"))) if package.sums_log_odds else cells
 
 
 @removes_stages
@@ -55,7 +58,7 @@ def shap_global_importance(
 ) -> DataFrame:
     """Rank features by their mean absolute contribution, in development and again in the holdout."""
     loans = tag_periods(training_rows(spark, data_dir), "day", (p.DEVELOPMENT, p.HOLDOUT))
-    package = explained_package(spark, data_dir, package_path)
+    package = deployed_package(spark, data_dir, package_path)
     means = shapley.mean_contributions(_contributions(package, loans, ["period"]), ["period"])
     ranked = means.withColumn("importance_rank", place(["period"], F.desc("mean_abs_shap"), F.asc("feature_index")))
     return Output(spark, output_dir).table("shap_importance", ranked.drop("feature_index"))
@@ -95,7 +98,7 @@ def reason_codes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, package_path: str | None = None
 ) -> DataFrame:
     """Name the five features that weigh most in the score of every flagged holdout loan."""
-    package = explained_package(spark, data_dir, package_path)
+    package = deployed_package(spark, data_dir, package_path)
     scored = materialize(package.score(_holdout(training_rows(spark, data_dir))))
     return Output(spark, output_dir).table("reason_codes", flagged_reasons(package, scored, ["row_id"]))
 
@@ -105,7 +108,7 @@ def case_explanations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, package_path: str | None = None
 ) -> DataFrame:
     """Explain in full, in plain feature names, a low, a typical and a high score and the two closest calls."""
-    package = explained_package(spark, data_dir, package_path)
+    package = deployed_package(spark, data_dir, package_path)
     scored = materialize(package.score(tag_periods(training_rows(spark, data_dir), "day", [p.HOLDOUT])))
     cases = example_cases(scored, "row_id", ["period"], TYPICAL_CASES, p.OPERATING_THRESHOLD)
     reasons = _reasons(package, cases, ["case_name", "row_id"], len(package.features))
@@ -115,7 +118,7 @@ def case_explanations(
 
 def permutation_importance(spark: SparkSession, data_dir: str, package_path: str | None = None) -> DataFrame:
     """Shuffle each feature across the holdout and record how much ROC AUC the deployed model loses."""
-    package = explained_package(spark, data_dir, package_path)
+    package = deployed_package(spark, data_dir, package_path)
     pairs = permutation.pair_with_donors(_holdout(training_rows(spark, data_dir)), package.features, SHUFFLES, p.SEED)
     losses = permutation.auc_losses(permutation.shuffled_scores(pairs, package.trees, package.fill_values))
     return losses.select(
@@ -152,7 +155,7 @@ def perturbation_sensitivity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, package_path: str | None = None
 ) -> DataFrame:
     """Nudge each influential feature by a tenth of its spread, to see whether small errors swing scores."""
-    package, rows = explained_package(spark, data_dir, package_path), training_rows(spark, data_dir)
+    package, rows = deployed_package(spark, data_dir, package_path), training_rows(spark, data_dir)
     training = rows.where(p.TRAINING.contains("day")).withColumns(filled(package.fill_values))
     ranges = collect_bounded(quantiles(training, p.INFLUENTIAL_FEATURES, {"low": 0, "q1": 0.25, "q3": 0.75, "high": 1}))
     if not ranges:
@@ -174,14 +177,14 @@ def perturbation_sensitivity(
 def median_sensitivity(spark: SparkSession, data_dir: str, package_path: str | None = None) -> DataFrame:
     """For each holdout loan, how its risk would differ if one feature at a time were the training median."""
     holdout = _holdout(training_rows(spark, data_dir))
-    return what_if.typical_value_effects(holdout, explained_package(spark, data_dir, package_path), "row_id")
+    return what_if.typical_value_effects(holdout, deployed_package(spark, data_dir, package_path), "row_id")
 
 
 def _search_singles(
     spark: SparkSession, data_dir: str, package_path: str | None
 ) -> tuple[what_if.CounterfactualSearch, DataFrame]:
     """The search, and the holdout loans with their nearest single change as ``best``."""
-    package, rows = explained_package(spark, data_dir, package_path), training_rows(spark, data_dir)
+    package, rows = deployed_package(spark, data_dir, package_path), training_rows(spark, data_dir)
     training = rows.where(p.TRAINING.contains("day"))
     search = what_if.CounterfactualSearch(package, training, p.OPERATING_THRESHOLD, (*SINGLE_GRID, *PAIR_GRID))
     best = search.nearest(package.features, SINGLE_GRID, at_once=1)

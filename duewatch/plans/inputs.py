@@ -161,10 +161,3 @@ def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def deployed_package(spark: SparkSession, data_dir: str, package_path: str | None = None) -> ModelPackage:
     """The package saved at ``package_path`` or, without one, the deployed version in the data folder."""
     return open_package(spark, package_path or table_path(data_dir, "model_packages"), p.DEPLOYED_VERSION)
-
-
-def explained_package(spark: SparkSession, data_dir: str, package_path: str | None = None) -> ModelPackage:
-    package = deployed_package(spark, data_dir, package_path)
-    if package.sums_log_odds:
-        raise InputRefused("Explanations split a mean of probabilities, so they need a forest package")
-    return package

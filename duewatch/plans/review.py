@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duewatch import portfolio as p
 from duewatch.operators.cleaning import first_unmet
 from duewatch.plans.explanation import flagged_reasons
-from duewatch.plans.inputs import CLEANING, DELIVERY_TYPES, delivered_lines, explained_package
+from duewatch.plans.inputs import CLEANING, DELIVERY_TYPES, delivered_lines, deployed_package
 from duewatch.plans.preparation import rejected_lines
 from duewatch.sources import deliveries
 from duewatch.sources.reports import Output
@@ -37,7 +37,7 @@ def deliveries_to_review(
     are equal once cleaned, the first by file and line stays. Results name a loan by these two and never by its
     customer. Deliveries are the files in ``landing_dir`` or, without one, the ``loan_files`` table.
     """
-    output, package = Output(spark, output_dir), explained_package(spark, data_dir, package_path)
+    output, package = Output(spark, output_dir), deployed_package(spark, data_dir, package_path)
     unmet = first_unmet({"missing_customer": F.isnotnull(p.CUSTOMER), "unreadable_date": F.isnotnull(p.DATE)})
     parsed = deliveries.parse_lines(delivered_lines(spark, data_dir, landing_dir), DELIVERY_TYPES)
     lines = materialize(parsed.withColumn("reason", F.when(F.col("status") == "ok", unmet)))
