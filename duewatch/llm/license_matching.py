@@ -5,23 +5,41 @@ header wherever it stands, and a licence file by its full wording. Terms are wor
 ``1 + ln(count)`` times ``1 + ln((1 + licences) / (1 + licences that use the term))``.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from duewatch.errors import InputRefused, TooLarge
 from duewatch.llm.batches import as_lists, per_text
+from duewatch.llm.license_texts import PROPRIETARY, SPDX_TAG
 from duewatch.llm.terms import Words, pair_hashes, with_pairs
 
 MAX_TEMPLATE_BYTES = 16 << 20
 _PRODUCTS_AT_ONCE = 1 << 16
 
 
+def _with_plain_tags(texts: pa.Array) -> pa.Array:
+    """Spell out an SPDX expression as one tagged line per licence, without exceptions and version ranges."""
+
+    def spelled_out(tag: re.Match) -> str:
+        bare = re.sub(r"(?i)\sWITH\s+\S+|-only\b|-or-later\b", "", tag[1])
+        return "".join(f"\n{SPDX_TAG} {operand}" for operand in re.split(r"(?i)\s(?:OR|AND)\s", bare))
+
+    if not pc.any(pc.match_substring_regex(texts, SPDX_TAG)).as_py():
+        return texts
+    return pa.array([re.sub(f"{SPDX_TAG}(.*)", spelled_out, text) for text in texts.to_pylist()], texts.type)
+
+
 def _passage_numbers(words: Words) -> Iterator[np.ndarray]:
-    """For each word, the number of its line, of its sentence, of its paragraph and of its text."""
+    """For each word, the number of its text, of its paragraph, of its sentence and of its line.
+
+    Any line without a word ends a paragraph, since in a comment even the blank ones start with a marker.
+    """
 
     def opened_after(offsets: np.ndarray) -> np.ndarray:
         opens = np.zeros(len(words.starts) + 1, bool)
@@ -32,8 +50,8 @@ def _passage_numbers(words: Words) -> Iterator[np.ndarray]:
     feeds = np.flatnonzero(data == ord("\n"))
     stops = np.flatnonzero(((data == ord(".")) | (data == ord("!")) | (data == ord("?")))[:-1] & ~shown[1:])
     texts = np.diff(words.owners, prepend=-1) != 0
-    paragraphs = texts | opened_after(feeds[~np.logical_or.reduceat(shown, feeds)])
-    for opens in (texts | opened_after(feeds), paragraphs | opened_after(stops), paragraphs, texts):
+    paragraphs = texts | (np.diff(np.searchsorted(feeds, words.starts), prepend=0) > 1)
+    for opens in (texts, paragraphs, paragraphs | opened_after(stops), texts | opened_after(feeds)):
         yield np.cumsum(opens) - 1
 
 
@@ -86,7 +104,7 @@ class LicenseMatcher:
         return np.bincount(cells, terms, (rows[-1] + 1) * len(self.names)).reshape(-1, len(self.names))
 
     def _best_templates(self, passage: np.ndarray, code: np.ndarray, weight: np.ndarray) -> Iterator[tuple]:
-        """In portions of bounded work: the passages that match, and their templates, cosines and vector lengths."""
+        """In portions of bounded work: the passages that match, and their templates and cosines."""
         known = code < len(self._vocabulary)
         lengths = np.sqrt(np.bincount(passage, weight**2))
         # No cosine exceeds the part of a vector's length that lies in known terms, which rules out nearly all prose.
@@ -98,26 +116,38 @@ class LicenseMatcher:
             passages, rows = np.unique(passage[some], return_inverse=True)
             cosines = (self._products(rows, code[some], weight[some]) / lengths[passages, None]).round(12)
             close = cosines.max(axis=1) >= self.min_cosine
-            yield passages[close], cosines[close].argmax(axis=1), cosines[close].max(axis=1), lengths[passages[close]]
+            yield passages[close], cosines[close].argmax(axis=1), cosines[close].max(axis=1)
 
-    def _match(self, texts: pa.Array) -> pa.ListArray:
-        words, found = Words(texts), []
-        codes = self._codes(words)
+    def _matching_passages(self, words: Words) -> Iterator[tuple[int, str, float]]:
+        """The first word, licence and cosine of each match that is closer than any of the larger passages around it."""
+        codes, around = self._codes(words), np.zeros(len(words.owners))
         for numbers in _passage_numbers(words):
-            for passages, templates, cosines, lengths in self._best_templates(*self._weights(*codes, numbers)):
-                owners = words.owners[np.searchsorted(numbers, passages)]
-                found += zip(owners, -(cosines * lengths).round(9), self.names[templates], -cosines, strict=True)
-        strongest: dict[tuple[int, str], float] = {}
-        for owner, _, name, negated in sorted(found):
-            strongest.setdefault((owner, name), -negated)
+            for passages, templates, cosines in self._best_templates(*self._weights(*codes, numbers)):
+                starts, ends = (np.searchsorted(numbers, passages, side) for side in ("left", "right"))
+                for start, end, name, cosine in zip(starts, ends, self.names[templates], cosines, strict=True):
+                    if cosine > around[start:end].min():
+                        around[start:end] = around[start:end].clip(min=cosine)
+                        yield start, name, cosine
+
+    def _match(self, texts: pa.Array) -> pa.ListArray:
+        words = Words(_with_plain_tags(texts))
+
+        def precedence(match: tuple[int, str, float]) -> tuple:
+            start, name, cosine = match
+            return words.owners[start], name == PROPRIETARY, start, -cosine
+
+        closest: dict[tuple[int, str], float] = {}
+        for start, name, cosine in sorted(self._matching_passages(words), key=precedence):
+            key = words.owners[start], name
+            closest[key] = max(cosine, closest.get(key, 0))
         fields = pa.struct({"license": pa.string(), "cosine": pa.float64()})
-        matches = pa.array([(name, cosine) for (_, name), cosine in strongest.items()], fields)
-        return as_lists(matches, np.array([owner for owner, _ in strongest]), len(texts))
+        matches = pa.array([(name, cosine) for (_, name), cosine in closest.items()], fields)
+        return as_lists(matches, np.array([owner for owner, _ in closest]), len(texts))
 
     def matches(self, text: Column | str) -> Column:
-        """Each ``license`` that a text holds, with the ``cosine`` of its weightiest passage; none if null or empty.
+        """Each ``license`` that a text holds, with the ``cosine`` of its closest passage; none if null or empty.
 
-        The weightiest comes first, then the first by name. A passage weighs its cosine times the length of its
-        vector, so that a full grant outweighs the "All rights reserved" above it.
+        They come in the order of the text, since a work names its own licence before those of what it bundles. Only
+        "All rights reserved", which often stands above a grant, comes last.
         """
         return per_text(self._match, text, "array<struct<license: string, cosine: double>>")

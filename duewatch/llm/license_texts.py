@@ -1,6 +1,7 @@
 """The wordings by which common licences are recognised, under their SPDX identifiers."""
 
 PROPRIETARY = "LicenseRef-proprietary"
+SPDX_TAG = "SPDX-License-Identifier:"
 
 # The names that a one-line notice gives to each licence, besides its identifier.
 _NAMES = {
@@ -9,12 +10,22 @@ _NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License", "the Simplified BSD License"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "Zlib": ["the zlib License"],
+    "PSF-2.0": ["the Python Software Foundation License Version 2"],
+    "EPL-1.0": ["the Eclipse Public License v 1.0"],
+    "EPL-2.0": ["the Eclipse Public License v 2.0"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the LGPLv3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPLv3"],
+    "GFDL-1.2": ["the GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
     "Unlicense": ["the Unlicense"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "CC-BY-4.0": ["a Creative Commons Attribution 4.0 International License"],
@@ -60,6 +71,10 @@ compliance with the License. You may obtain a copy of the License at
 _APACHE_TERMS = """Unless required by applicable law or agreed to in writing, software distributed under the License is
 distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the
 License for the specific language governing permissions and limitations under the License."""
+_APACHE_CONTRIBUTED = """The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you
+may not use this file except in compliance with the License."""
+_ZLIB_GRANT = """Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:"""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at"""
 _GNU_GRANT = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
@@ -71,19 +86,34 @@ _TEXTS = {
     "ISC": [_ISC_GRANT],
     "BSD-2-Clause": [_BSD.format(third_clause="")],
     "BSD-3-Clause": [_BSD.format(third_clause=_BSD_THIRD_CLAUSE), _BSD_THIRD_CLAUSE],
-    "Apache-2.0": [_APACHE_GRANT, _APACHE_GRANT + _APACHE_TERMS, "Apache License Version 2.0, January 2004"],
+    "Apache-2.0": [
+        *(_APACHE_GRANT, _APACHE_GRANT + _APACHE_TERMS, _APACHE_CONTRIBUTED),
+        "Apache License Version 2.0, January 2004",
+    ],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+    "Zlib": [_ZLIB_GRANT],
     "MPL-2.0": [_MOZILLA],
+    "GPL-1.0": [_GNU_GRANT.format("General", 1), "GNU General Public License Version 1, February 1989"],
     "GPL-2.0": [_GNU_GRANT.format("General", 2), "GNU General Public License Version 2, June 1991"],
     "GPL-3.0": [_GNU_GRANT.format("General", 3), "GNU General Public License Version 3, 29 June 2007"],
-    "LGPL-2.1": [_GNU_GRANT.format("Lesser General", 2.1)],
+    "LGPL-2.0": [_GNU_GRANT.format("Library General", 2), "GNU Library General Public License Version 2, June 1991"],
+    "LGPL-2.1": [
+        _GNU_GRANT.format("Lesser General", 2.1),
+        "GNU Lesser General Public License Version 2.1, February 1999",
+    ],
     "LGPL-3.0": [_GNU_GRANT.format("Lesser General", 3), "GNU Lesser General Public License Version 3, 29 June 2007"],
-    "AGPL-3.0": [_GNU_GRANT.format("Affero General", 3)],
+    "AGPL-3.0": [
+        _GNU_GRANT.format("Affero General", 3),
+        "GNU Affero General Public License Version 3, 19 November 2007",
+    ],
+    "GFDL-1.2": ["GNU Free Documentation License Version 1.2, November 2002"],
+    "GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
 TEMPLATES = {
     identifier: [
-        f"SPDX-License-Identifier: {identifier}",
+        f"{SPDX_TAG} {identifier}",
         *(notice.format(identifier) for notice in _NOTICES[1:]),
         *(notice.format(name) for name in names for notice in _NOTICES),
         *_TEXTS.get(identifier, []),

@@ -20,7 +20,8 @@ def matched(matcher: LicenseMatcher, *texts: str) -> list[list[dict]]:
     return matcher._match(pa.array(texts, pa.string())).to_pylist()
 
 
-def test_cosines_equal_those_of_dense_vectors():
+@pytest.mark.parametrize("least", [0.1, 0.3])
+def test_cosines_equal_those_of_dense_vectors(least):
     def terms(text: str) -> Counter:
         words = re.findall(r"[a-z0-9]+", text.lower())
         return Counter([*words, *zip(words, words[1:], strict=False)])
@@ -37,10 +38,10 @@ def test_cosines_equal_those_of_dense_vectors():
     draw = random.Random(0)
     # Each wording on one line, with a tenth of its words deliberately replaced for the test.
     texts = [" ".join(w if draw.random() > 0.1 else "xyz" for w in re.findall(r"\w+", text)) for text in FULL.values()]
-    for text, found in zip(texts, matched(LicenseMatcher(TEMPLATES, 0.3), *texts), strict=True):
+    for text, found in zip(texts, matched(LicenseMatcher(TEMPLATES, least), *texts), strict=True):
         own = unit_vector(text)
         cosine, name = max((sum(own.get(t, 0) * w for t, w in vector.items()), name) for name, vector in templates)
-        assert found == [{"license": name, "cosine": pytest.approx(cosine)}]
+        assert found == ([{"license": name, "cosine": pytest.approx(cosine)}] if cosine >= least else [])
 
 
 def test_every_wording_is_recognised_as_a_wrapped_comment_inside_other_text():
@@ -51,6 +52,35 @@ def test_every_wording_is_recognised_as_a_wrapped_comment_inside_other_text():
         assert {matches[0]["license"] for matches in found} == {name}
 
 
+@pytest.mark.parametrize(
+    ("expression", "names"),
+    [
+        ("GPL-3.0-or-later", ["GPL-3.0"]),
+        ("LGPL-2.1+", ["LGPL-2.1"]),
+        ("MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+        ("((GPL-2.0-only WITH Linux-syscall-note) or BSD-3-Clause) AND Zlib", ["GPL-2.0", "BSD-3-Clause", "Zlib"]),
+        ("LicenseRef-unheard-of", []),
+        ("", []),
+    ],
+)
+def test_every_licence_of_an_spdx_expression_is_found(expression, names):
+    _, found = matched(LicenseMatcher(TEMPLATES), "No tag.", f"/* SPDX-License-Identifier: {expression} */\nint x;")
+    assert [match["license"] for match in found] == names
+
+
+def test_a_bare_comment_marker_separates_a_header_from_the_text_around_it():
+    paragraphs = [prose(1, 50), textwrap.fill(FULL["MPL-2.0"]), prose(2, 50)]
+    comment = textwrap.indent("\n\n".join(paragraphs), "# ", lambda line: True)
+    assert matched(LicenseMatcher(TEMPLATES), comment) == [[{"license": "MPL-2.0", "cosine": 1.0}]]
+
+
+def test_the_own_licence_precedes_bundled_ones_and_a_shared_disclaimer_names_no_other():
+    bundling = f"Licensed under the Apache License, Version 2.0.\n\nIt bundles a parser:\n\n{FULL['MIT']}"
+    in_paragraphs = FULL["BSD-3-Clause"].replace("THIS SOFTWARE IS", "\n\nTHIS SOFTWARE IS")
+    found = matched(LicenseMatcher(TEMPLATES), bundling, in_paragraphs)
+    assert [[match["license"] for match in matches] for matches in found] == [["Apache-2.0", "MIT"], ["BSD-3-Clause"]]
+
+
 def test_a_grant_outweighs_reserved_rights_and_prose_matches_nothing():
     matcher = LicenseMatcher(TEMPLATES)
     (found,) = matched(matcher, f"Copyright 2020 Somebody. All rights reserved.\n\n{FULL['BSD-2-Clause']}")
