@@ -105,7 +105,7 @@ def _parents(messages: DataFrame, columns: MessageColumns, min_share: float) ->
     # Only quotations have a salt, so an original goes only where it is asked for.
     salted = sentences.withColumn(SALT, F.when(F.col("passage.level") > 0, salt("message")))
     originals = salted_totals(salted, "sentence", F.expr("min(message) FILTER (WHERE passage.level = 0) AS parent"))
-    evidence = F.struct(-F.col("passage.level"), "matched", "parent")
+    evidence = F.struct(-F.col("passage.level"), "parent")
     return (
         salted.where("passage.level > 0")
         .join(originals, ["sentence", SALT])
@@ -113,8 +113,8 @@ def _parents(messages: DataFrame, columns: MessageColumns, min_share: float) ->
         .distinct()
         .drop("sentence", SALT)
         .repartition("message")
-        .groupBy("message", "passage", "parent")
-        .agg(F.sum("chars").alias("matched"))
+        .groupBy("message", "passage")
+        .agg(F.sum("chars").alias("matched"), F.max("parent").alias("parent"))
         .where(F.col("matched") >= min_share * F.col("passage.chars"))
         .groupBy("message")
         .agg(F.max(evidence)["parent"].alias("parent"))
@@ -126,8 +126,8 @@ def link_quotations(
 ) -> DataFrame:
     """Strip each message of its quotations, and place it in the thread that they reveal.
 
-    A passage comes from the message that first wrote ``min_share`` or more of its characters. A message replies to
-    the source of its least nested passage that has one; the longer match, then the later source, breaks a tie.
+    A passage is traced if earlier messages wrote ``min_share`` or more of its characters. A message replies to the
+    latest source of its least nested traced passages, since a greeting or signature in them goes back further.
     ``replies_to`` and ``thread`` are the keys of that message and of the one that began the thread. ``depth``
     counts the replies in between. ``position``, from 0, puts a message after the one it answers, and puts its own
     replies before the next answer to the same message.

@@ -37,6 +37,18 @@ def test_quotations_give_threads_in_reading_order_without_the_quotes(spark):
     assert parts[10, 1].chat == "<|cy|>\nOnce is enough.\n<|dee|>\nAgreed."
 
 
+def test_a_long_signature_does_not_lead_to_the_first_mail_that_had_it(spark):
+    # Two exchanges that are made up for the test, with the signature in a paragraph of its own and not.
+    signature = "This mail is meant for its recipients only. Please do not print it."
+    rows = []
+    for topic, gap in enumerate(["\n\n", "\n"]):
+        first, second = (f"{words}{gap}{signature}" for words in ("Lunch?", "Dinner?"))
+        reply = "Gladly.\n> " + second.replace("\n", "\n> ")
+        rows += [(topic, 1, "ann", first), (topic, 2, "ann", second), (topic, 3, "bob", reply)]
+    replies = link_quotations(table(spark, rows, SCHEMA)).where("replies_to IS NOT NULL")
+    assert as_tuples(replies, "conv_id", "turn", "replies_to.sent") == [(0, 3, 2), (1, 3, 2)]
+
+
 def test_nulls_ties_repeated_rows_and_very_long_texts(spark):
     long = prose(1, 60_000, line_words=3)
     reply = (None, 2, None, "> Hello there.\nHi.")
