@@ -2,6 +2,8 @@
 
 import json
 import math
+import tracemalloc
+from collections.abc import Callable
 from datetime import date
 from pathlib import Path
 
@@ -85,3 +87,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for found, wanted in zip(_sorted_rows(actual, names), _sorted_rows(expected, names), strict=True):
         wrong = {name: pair for name, *pair in zip(names, found, wanted, strict=True) if not _same(*pair)}
         assert not wrong, f"{wrong} in row {found}"
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy allocate at one time for some work."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
