@@ -1,6 +1,7 @@
 """Empty stretches in the values of a measure, which betray a second regime of impossible ones."""
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from duewatch.operators.ordering import with_previous
 from duewatch.sources.storage import materialize
 
 _FINITE = "abs({0}) < double('inf')"
+_MASK_BITS = 63
 
 
 def widest_gaps(frame: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -30,29 +32,50 @@ def widest_gaps(frame: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def _side_masks(levels: Mapping[str, float]) -> dict[str, str]:
+    """SQL for integers ``below_<n>`` and ``above_<n>``, with a bit for each field that is finite and on that side."""
+    masks = {}
+    for word, fields in enumerate(batched(levels, _MASK_BITS)):
+        values = ", ".join(f"double({quoted(field)})" for field in reversed(fields))
+        limits = ", ".join(double_sql(levels[field]) for field in reversed(fields))
+        for side, test in (("below", "<"), ("above", ">=")):
+            bits = f"zip_with(array({values}), array({limits}), (x, y) -> {_FINITE.format('x')} AND x {test} y)"
+            masks[f"{side}_{word}"] = f"aggregate({bits}, 0L, (mask, is_set) -> 2 * mask + if(is_set, 1, 0))"
+    return masks
+
+
 def crossings(frame: DataFrame, levels: Mapping[str, float], entity: str, order: Sequence[str]) -> DataFrame:
     """Per ``field``: the steps between an entity's consecutive finite values, and the jumps to or from its level.
 
-    ``order`` must identify a row. Only the histories that reach both sides of a level are sorted.
+    ``order`` must identify a row. Rows and entities carry two bits per field, and only the histories that reach both
+    sides of a level are sorted.
     """
-    side = f"if({_FINITE}, {{0}} >= {{1}}, NULL)"
-    sides = [side.format(quoted(field), double_sql(level)) for field, level in levels.items()]
-    rows = materialize(frame.selectExpr(entity, *order, f"array({', '.join(sides)}) AS sides"))
-
-    def per_field(aggregate: str) -> str:
-        return f"array({', '.join(aggregate.format(at) for at in range(len(levels)))})"
-
-    entities = materialize(
-        rows.groupBy(entity).agg(
-            F.expr(per_field("greatest(count(sides[{}]) - 1, 0)")).alias("steps"),
-            F.expr(per_field("min(sides[{0}]) != max(sides[{0}])")).alias("mixed"),
-        )
+    masks, position = _side_masks(levels), F.explode(F.lit(list(range(len(levels))))).alias("pos")
+    rows = materialize(frame.selectExpr(entity, *order, *[f"{sql} AS {name}" for name, sql in masks.items()]))
+    entities = materialize(rows.groupBy(entity).agg(*[F.bit_or(name).alias(f"ever_{name}") for name in masks]))
+    words = range(len(masks) // 2)
+
+    def has_bit(mask: str) -> str:
+        choices = " ".join(f"WHEN {word} THEN {mask.format(word)}" for word in words)
+        return f"getbit(CASE pos DIV {_MASK_BITS} {choices} END, pos % {_MASK_BITS}) = 1"
+
+    # An entity takes one step fewer than it has values.
+    signed = rows.selectExpr(*masks, "1 AS sign").union(entities.drop(entity).withColumn("sign", F.lit(-1)))
+    steps = (
+        signed.groupBy(*masks)
+        .agg(F.sum("sign").alias("steps"))
+        .select("*", position)
+        .groupBy("pos")
+        .agg(F.expr(f"sum(if({has_bit('below_{0} | above_{0}')}, steps, 0)) AS step_count"))
+    )
+    mixed = "(ever_below_{0} & ever_above_{0})"
+    crossing = entities.where(" OR ".join(f"{mixed.format(word)} != 0" for word in words))
+    cells = materialize(
+        salted_join(rows, crossing, entity, F.struct(*order))
+        .select("*", position)
+        .where(has_bit(mixed + " & (below_{0} | above_{0})"))
+        .selectExpr(entity, *order, "pos", f"{has_bit('above_{0}')} AS side")
     )
-    steps = entities.select(F.posexplode("steps")).groupBy("pos").agg(F.sum("col").alias("step_count"))
-    crossing = entities.where("array_contains(mixed, true)").drop("steps")
-    histories = salted_join(rows, crossing, entity, F.struct(*order))
-    cells = histories.select("*", F.posexplode("sides").alias("pos", "side"))
-    cells = materialize(cells.where("mixed[pos] AND side IS NOT NULL").select(entity, *order, "pos", "side"))
     changes = with_previous(cells, [entity, "pos"], order, "side").where("side != previous")
     counted = steps.join(changes.groupBy("pos").agg(F.count("*").alias("jump_count")), "pos", "left").fillna(0)
     return counted.select(F.lit(list(levels))[F.col("pos")].alias("field"), "step_count", "jump_count")
