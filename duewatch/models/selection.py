@@ -4,16 +4,17 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.dates import Period
+from duewatch.functions.matrices import as_lists, as_matrix, matrix_row
 from duewatch.functions.probability import seeded_hash
-from duewatch.functions.values import number_sql
 from duewatch.models.logistic import Design, Problem
-from duewatch.models.preprocessing import in_sets, training_sets
-from duewatch.operators.metrics import roc_auc, score_curve
+from duewatch.models.preprocessing import Inputs, in_sets, training_sets
 from duewatch.operators.ordering import row_numbers
+from duewatch.operators.ranking import variant_rankings
 from duewatch.operators.small import collect_bounded, literal_table
 from duewatch.operators.summaries import fold_statistics
 
@@ -48,20 +49,27 @@ class FoldSelection:
 
     def _held_out_auc(self, fits: Mapping[tuple, np.ndarray]) -> dict[tuple[int, float], float]:
         """Per group and C, the mean ROC AUC of the parts, each scored by the model that left it out."""
-        held_out = []
+        slopes = np.zeros((len(self.sets) * CV_PARTS, len(self.features), len(C_GRID)))
         for (group, c, part), weights in fits.items():
-            facts = self.sets[group].facts.values()
-            slopes = weights[1:] / [each.deviation or np.inf for each in facts]
-            held_out.append((group, c, part, slopes.tolist(), [each.fill_value for each in facts]))
-        schema = "`group` int, c double, part long, slopes array<double>, fills array<double>"
-        models = F.broadcast(literal_table(self.spark, held_out, schema))
+            if part is not None:
+                deviations = [each.deviation or np.inf for each in self.sets[group].facts.values()]
+                slopes[group * CV_PARTS + part, :, C_GRID.index(c)] = weights[1:] / deviations
+        inputs = [Inputs.of(training, self.features) for training in self.sets]
+
         # Centring and the intercept shift all scores of a part alike, so they do not affect its ranking.
-        terms = [f"coalesce({number_sql(name)}, fills[{at}]) * slopes[{at}]" for at, name in enumerate(self.features)]
-        scored = self.rows.join(models, ["group", "part"]).withColumn("score", F.expr(" + ".join(terms)))
-        keys = ["group", "c", "part"]
-        parts = score_curve(scored, keys).groupBy(*keys).agg(roc_auc().alias("roc_auc"))
-        means = parts.groupBy("group", "c").agg(F.round(F.avg("roc_auc"), 12))
-        return {(group, c): auc for group, c, auc in collect_bounded(means)}
+        # Terms are added in order, so that equal rows are tied exactly.
+        def score(models: pa.Array, values: pa.Array) -> pa.Array:
+            models, matrix, scores = models.to_numpy(), as_matrix(values), np.empty((len(values), len(C_GRID)))
+            for model in np.unique(models):
+                columns = inputs[model // CV_PARTS].pick(matrix[models == model]).T.copy()
+                scores[models == model] = sum(map(np.outer, slopes[model], columns)).T
+            return as_lists(scores)
+
+        model = F.col("group") * CV_PARTS + F.col("part")
+        scores = F.arrow_udf(score, "array<double>")(model, matrix_row([], self.features))
+        parts = variant_rankings(self.rows.withColumn("scores", scores), ["group", "part"], "row_id")
+        means = parts.groupBy("group", "variant").agg(F.round(F.avg("roc_auc"), 12))
+        return {(group, C_GRID[variant]): auc for group, variant, auc in collect_bounded(means)}
 
     def sparse(self) -> DataFrame:
         """Per fold and feature, the L1 coefficient at the C with the best cross-validated ROC AUC.
