@@ -1,10 +1,15 @@
 """The cost of growing forest trees."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from duewatch.functions.dates import Period
 from duewatch.models import forest
-from duewatch.models.forest import ForestSettings, grow_trees
+from duewatch.models.forest import ForestSettings, grow_forests, grow_trees
+from duewatch.models.node_rows import NodeRows
+from duewatch.models.preprocessing import FeatureFacts, TrainingSet
 from tests.support import peak_bytes
 
 
@@ -26,3 +31,43 @@ def test_a_sample_too_large_for_packed_counts_grows_the_same_trees(sample, monke
     monkeypatch.setattr(forest, "_COUNT_BITS", 8)
     (plain,) = grow_trees(*sample, settings, [0])
     assert len(packed.cut) > 1_000 and all(map(np.array_equal, packed, plain))
+
+
+@pytest.mark.parametrize("width", [1, 4, 5, 12, 20])
+@pytest.mark.parametrize("large_node_rows", [1, 2_000])
+def test_forests_grown_together_equal_those_grown_alone_level_by_level(sample, width, large_node_rows, monkeypatch):
+    bins, outcomes = np.vstack([sample[0], sample[0] // 40])[:width, :30_000].copy(), sample[1][:30_000]
+    deep = ForestSettings(max_depth=None, min_leaf_rows=200)
+    forests = [(range(width), ForestSettings()), (range(width)[::-2], ForestSettings()), (range(width), deep)]
+    monkeypatch.setattr(forest, "_LARGE_NODE_ROWS", large_node_rows)
+    together = list(grow_forests(bins, outcomes, forests, [0, 1]))
+    monkeypatch.setattr(forest, "_COUNT_BITS", 8)
+    alone = [next(grow_trees(bins[own], outcomes, settings, [tree])) for tree in (0, 1) for own, settings in forests]
+    assert all(all(map(np.array_equal, *pair)) for pair in zip(together, alone, strict=True))
+
+
+def test_forests_on_one_sample_draw_each_bootstrap_once_and_count_shared_nodes_once(sample, monkeypatch):
+    draws, counted, draw, counts = [], [], forest.bootstrap, NodeRows.counts
+
+    def counting(node: NodeRows, some: slice) -> np.ndarray:
+        counted.append(len(node.records[some]))
+        return counts(node, some)
+
+    monkeypatch.setattr(forest, "bootstrap", lambda *arguments: draws.append(arguments) or draw(*arguments))
+    monkeypatch.setattr(NodeRows, "counts", counting)
+    settings = ForestSettings(max_depth=3, features_per_split=12)
+    trees = list(grow_forests(*sample, [(range(12), settings)] * 3, [0]))
+    # The root, and at most half of the rows on each of the two levels below it.
+    assert len(trees) == 3 and len(draws) == 1 and trees[0].cover[0] < sum(counted) <= 2 * trees[0].cover[0]
+
+
+def test_only_forests_with_the_same_sample_and_seed_share_tasks():
+    training = TrainingSet(Period("train"), 900, 100, dict.fromkeys("abc", FeatureFacts()))
+    settings = ForestSettings(trees=40)
+    others = [(training, replace(settings, **change)) for change in ({"seed": 1}, {"max_rows": 500})]
+    requests = [(training.using("ab"), settings), (training.using("ca"), settings), *others]
+    tasks = list(forest._tasks(requests, dict.fromkeys(range(4), list(range(40))), cores=4))
+    assert {tuple(owners) for *_, owners in tasks} == {(0, 1), (2,), (3,)}
+    for number in range(4):
+        shares = [grow.keywords["trees"] for *_, grow, owners in tasks if number in owners]
+        assert sum(shares, ()) == tuple(range(40))
